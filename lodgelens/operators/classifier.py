@@ -1,0 +1,78 @@
+"""A naive Bayes classifier over hashed terms.
+
+It learns in a single pass, and hashing fixes the model's size whatever the vocabulary, so applying
+it is a projection that needs no shuffle.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lodgelens.sources.warehouse import Warehouse
+
+
+def _hashed(rows: DataFrame, terms: Column, buckets: int) -> DataFrame:
+    hashing = HashingTF(numFeatures=buckets, inputCol="_terms", outputCol="_features")
+    return hashing.transform(rows.withColumn("_terms", F.coalesce(terms, F.array())))
+
+
+@dataclass(frozen=True)
+class TermClassifier:
+    """With fewer than two labels there is nothing to tell apart, and no ``model``."""
+
+    labels: Sequence[str]
+    model: NaiveBayesModel | None
+
+    @classmethod
+    def fit(
+        cls, examples: DataFrame, labels: Sequence[str], buckets: int, smoothing: float
+    ) -> TermClassifier:
+        """Learn from rows of (label, terms, weight). ``labels`` lists all labels that can occur."""
+        if len(labels) < 2:
+            return cls(labels, None)
+        index = F.array_position(F.lit(list(labels)), F.col("label")) - 1
+        learner = NaiveBayes(
+            featuresCol="_features",
+            weightCol="weight",
+            rawPredictionCol="_log_joint",
+            probabilityCol="",
+            predictionCol="",
+            smoothing=smoothing,
+        )
+        # One empty example per label keeps a label that has no others in the model.
+        one_row = examples.sparkSession.range(1, numPartitions=1)
+        priors = one_row.select(F.explode(F.lit(list(labels))), F.array(), F.lit(1.0))
+        indexed = examples.select("label", "terms", "weight").union(priors)
+        indexed = indexed.withColumn("label", index.cast("double"))
+        return cls(labels, learner.fit(_hashed(indexed, F.col("terms"), buckets)))
+
+    def save(self, warehouse: Warehouse, name: str) -> None:
+        """Store the classifier as the current one of that name; earlier ones stay readable."""
+        folder = f"_models/{name}/{uuid.uuid4().hex}" if self.model else None
+        if folder:
+            self.model.save((warehouse.root / folder).path)
+        warehouse.journal(name).add({"labels": list(self.labels), "folder": folder})
+
+    @classmethod
+    def load(cls, warehouse: Warehouse, name: str) -> TermClassifier:
+        stored = warehouse.journal(name).last
+        if stored is None:
+            raise FileNotFoundError(f"{warehouse.root.path} holds no model {name}")
+        folder = stored["folder"]
+        model = NaiveBayesModel.load((warehouse.root / folder).path) if folder else None
+        return cls(stored["labels"], model)
+
+    def with_evidence(self, rows: DataFrame, terms: Column) -> DataFrame:
+        """Add ``evidence``: for each label in turn, the log probability of it and the terms."""
+        if self.model is None:
+            return rows.withColumn("evidence", F.array_repeat(F.lit(0.0), len(self.labels)))
+        weighed = self.model.transform(_hashed(rows, terms, self.model.numFeatures))
+        return weighed.select(*rows.columns, vector_to_array(F.col("_log_joint")).alias("evidence"))

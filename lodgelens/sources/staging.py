@@ -1,0 +1,35 @@
+"""Writing a DataFrame once and reading it back, with figures gathered on the way."""
+
+from typing import Any, NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from lodgelens.session import scratch_path
+
+
+class Written(NamedTuple):
+    """The rows of a write as read back from their files, and what was observed about them."""
+
+    frame: DataFrame
+    rows: int
+    figures: dict[str, Any]
+
+
+def write_parquet(frame: DataFrame, path: str, **figures: Column) -> Written:
+    """Write to a new folder. The aggregates in ``figures`` cost no second pass over the rows."""
+    observation = Observation()
+    observed = {"rows": F.count("*"), **figures}
+    frame.observe(observation, *(c.alias(name) for name, c in observed.items())).write.parquet(path)
+    values = dict(observation.get)
+    read_back = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return Written(read_back, values.pop("rows"), values)
+
+
+def stage(frame: DataFrame, **figures: Column) -> Written:
+    """Write an intermediate result to the shared folder.
+
+    This cuts the lineage in a way that survives the loss of executors, lets several readers prune
+    columns, and gives the planner the true size when it decides whether to broadcast.
+    """
+    return write_parquet(frame, scratch_path(frame.sparkSession, "stage"), **figures)
