@@ -3,17 +3,22 @@
 import math
 import os
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lodgelens import schemas
+from lodgelens.sources.locations import Location
 
 TABLES = {**schemas.DECLARED, "prior_metrics": schemas.METRICS[:3]}
 
@@ -55,6 +60,50 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def frame(spark: SparkSession, columns: str, *rows: tuple) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema))
+
+
+def evaluate(
+    spark: SparkSession, function: Callable[[str], Column], values: Iterable, kind: str = "string"
+) -> dict:
+    """What a column function gives for each of the values."""
+    inputs = frame(spark, f"value {kind}", *((value,) for value in values))
+    return dict(inputs.select("value", function("value")).collect())
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stopped_before(entry: str) -> Iterator[None]:
+    """Expect the block to be stopped just before it writes a bookkeeping file with this in its path."""
+    create_json = Location.create_json
+
+    def stop_or_create(location: Location, content: dict) -> None:
+        if entry in location.path:
+            raise InterruptedError("stopped by the test")
+        create_json(location, content)
+
+    with mock.patch.object(Location, "create_json", stop_or_create):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
+def commit_of(table: str, version: int) -> str:
+    return f"/{table}/_versions/{version:08d}"
+
+
 def duck(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
