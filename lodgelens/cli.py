@@ -53,6 +53,7 @@ _READERS = {
     float: (float, "X"),
     date: (date.fromisoformat, "DATE"),
     datetime: (_instant, "UTC_TIME"),
+    datetime | None: (_instant, "UTC_TIME"),
     Pace: (Pace, "INTERVAL"),
     PhotoService: (_service, "URL"),
 }

@@ -23,7 +23,7 @@ OTHER_COUNTRY = "Other/Unknown"
 LEXICON_ROUTE, COMPOUND_ROUTE = "lexicon", "compound"
 
 # Letters that hardly any language but Vietnamese uses, and the share of a text that gives it away.
-_VIETNAMESE_LETTERS = "[ăđơưẠ-ỹ]"
+_VIETNAMESE_LETTERS = "[Ă-ăĐ-đƠ-ơƯ-ưẠ-ỹ]"
 _VIETNAMESE_PERCENT = 5
 
 
@@ -73,6 +73,8 @@ def detected_route(is_vietnamese: Column) -> Column:
 
 def looks_vietnamese(text: Column | str) -> Column:
     """Detect Vietnamese without a model, by the share of letters peculiar to it."""
-    lowered = F.lower(text)
-    peculiar = F.regexp_count(lowered, F.lit(_VIETNAMESE_LETTERS)).cast("bigint")
-    return peculiar * 100 > F.length(lowered).cast("bigint") * _VIETNAMESE_PERCENT
+    peculiar = F.regexp_count(text, F.lit(_VIETNAMESE_LETTERS)).cast("bigint")
+    characters = F.length(F.lower(text)).cast("bigint")
+    # Most texts have no letter in this whole span, which is much quicker to see.
+    is_candidate = F.rlike(text, F.lit("[Ă-ưẠ-ỹ]"))
+    return is_candidate & (peculiar * 100 > characters * _VIETNAMESE_PERCENT)

@@ -11,8 +11,10 @@ WHITE_SPACE = (
 )
 WORD_CHARACTERS = r"\p{L}\p{N}_"
 
-_NEITHER_SPACE_NOR_PUNCTUATION = r"[^\p{IsWhite_Space}\p{Punct}]"
-_UNSPACED_SCRIPTS = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
+# Thai, and all from the CJK radicals up: scripts whose texts are read character by character.
+_SYLLABIC = r"\x{0E00}-\x{0E7F}\x{2E80}-\x{10FFFF}"
+ALPHABETIC_LETTER = rf"[\p{{L}}&&[^{_SYLLABIC}]]"
+
 _NORMALIZER = "com.ibm.icu.text.Normalizer"
 
 
@@ -42,9 +44,8 @@ def words(text: Column | str) -> Column:
 
 
 def words_of_any_script(text: Column | str) -> Column:
-    """Lower-cased, composed words; in scripts written without spaces, each character is one."""
-    spaced_word = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED_SCRIPTS}]]+"
-    return matches(F.lower(compose(text)), rf"{spaced_word}|\p{{L}}")
+    """Lower-cased, composed words; in East Asian scripts, each character is one."""
+    return matches(F.lower(compose(text)), rf"{ALPHABETIC_LETTER}+|\p{{L}}")
 
 
 def spaced_tokens(text: Column | str) -> Column:
@@ -52,8 +53,7 @@ def spaced_tokens(text: Column | str) -> Column:
 
     Inner punctuation stays, so that "wasn't" and "check-in" are one token each.
     """
-    run = f"{_NEITHER_SPACE_NOR_PUNCTUATION}++"
-    return matches(text, rf"{run}(?:\p{{Punct}}++{run})*+")
+    return matches(text, r"[^\p{IsWhite_Space}\p{Punct}]\P{IsWhite_Space}*(?<!\p{Punct})")
 
 
 def word_pairs(tokens: Column | str) -> Column:

@@ -1,19 +1,19 @@
 """Looking up every term of a text in a table, keeping the terms in their row and order."""
 
 import json
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
 from lodgelens.operators.joins import lookup_join
+from lodgelens.sources.staging import stage
 
 MOST_INLINE_TERMS = 20_000
 
 
 class Dictionary:
-    """A table with one ``entry`` per ``term``.
+    """A table with one ``entry`` per ``term``, computed once when the dictionary is made.
 
     Up to ``most_inline_terms`` terms travel with the plan as a constant, and a lookup is a plain
     projection: the texts, which are most of the data, are neither exploded nor shuffled. A larger
@@ -21,33 +21,30 @@ class Dictionary:
     """
 
     def __init__(
-        self, table: DataFrame, term: Column, entry: Column, most_inline_terms: int = MOST_INLINE_TERMS
+        self,
+        table: DataFrame,
+        term: Column,
+        entry: Column,
+        most_inline_terms: int = MOST_INLINE_TERMS,
     ):
-        self._table = table.select(term.alias("term"), entry.alias("entry")).dropna()
-        self._most_inline_terms = most_inline_terms
+        table = table.select(term.alias("term"), entry.alias("entry")).dropna()
+        hashed = table.select(F.hash("term"), "term", F.to_json(F.struct("entry")))
+        entries = hashed.take(most_inline_terms + 1)
+        self._table = self._buckets = None
+        if len(entries) > most_inline_terms:
+            self._table = stage(table).frame
+        else:
+            self._buckets = _hash_buckets(entries, table.schema["entry"].dataType)
 
     def look_up(self, rows: DataFrame, terms: str, into: str) -> DataFrame:
         """Add the array ``into``: for each element of the array ``terms``, its entry or null."""
         if self._buckets is None:
             return self._look_up_by_join(rows, terms, into)
-        buckets, count = self._buckets
-        entries = F.transform(
-            terms, lambda term: F.try_element_at(F.get(buckets, F.pmod(F.hash(term), count)), term)
-        )
-        return rows.withColumn(into, entries)
-
-    @cached_property
-    def _buckets(self) -> tuple[Column, int] | None:
-        """The terms hashed into small maps, since Spark searches a map from end to end."""
-        fields = (F.hash("term"), "term", F.to_json(F.struct("entry")))
-        entries = self._table.select(*fields).take(self._most_inline_terms + 1)
-        if len(entries) > self._most_inline_terms:
-            return None
-        buckets = [{} for _ in range(len(entries) + 1)]
-        for hashed, term, entry in entries:
-            buckets[hashed % len(buckets)][term] = json.loads(entry)["entry"]
-        schema = ArrayType(MapType(StringType(), self._table.schema["entry"].dataType))
-        return F.from_json(F.lit(json.dumps(buckets)), schema), len(buckets)
+        return rows.withColumn(into, F.transform(terms, self._inline_entry))
+
+    def _inline_entry(self, term: Column) -> Column:
+        bucket = F.get(self._buckets, F.pmod(F.hash(term), F.size(self._buckets)))
+        return F.try_element_at(bucket, term)
 
     def _look_up_by_join(self, rows: DataFrame, terms: str, into: str) -> DataFrame:
         keyed = rows.withColumn("_digest", F.unhex(F.sha2(F.to_json(terms), 256)))
@@ -59,3 +56,11 @@ class Dictionary:
         )
         entries = F.transform(terms, lambda term: F.try_element_at("_found", term))
         return lookup_join(keyed, found, "_digest").select(*rows.columns, entries.alias(into))
+
+
+def _hash_buckets(entries: list[Row], entry_type: DataType) -> Column:
+    """The entries as a constant array of small maps, since Spark searches a map from end to end."""
+    buckets = [{} for _ in range(len(entries) + 1)]
+    for hashed, term, entry in entries:
+        buckets[hashed % len(buckets)][term] = json.loads(entry)["entry"]
+    return F.from_json(F.lit(json.dumps(buckets)), ArrayType(MapType(StringType(), entry_type)))

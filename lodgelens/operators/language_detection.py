@@ -1,74 +1,125 @@
 """Telling a text's language from its character n-grams (after Cavnar and Trenkle, 1994)."""
 
-from collections.abc import Iterable
+from __future__ import annotations
 
+import uuid
+from dataclasses import dataclass
+
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.language import two_letter_code
-from lodgelens.functions.text import compose, has_letter, matches
-from lodgelens.operators.classifier import TermClassifier
-from lodgelens.operators.partitioning import spread
+from lodgelens.functions.text import ALPHABETIC_LETTER, compose, has_letter, matches
 from lodgelens.sources.staging import stage
+from lodgelens.sources.warehouse import Warehouse
 
+DETECTOR = "language_detector"
 FALLBACK_LANGUAGE = "en"
 
-# The overlapping grams of each length in words that have a '_' at both ends.
-_GRAM_PATTERNS = {1: "([^_])", 2: "(?=(..))", 3: "(?=(.[^_].))"}
-# Letters tell the script and trigrams the language; bigrams would add a third to the cost.
-_DETECTOR_GRAM_LENGTHS = (1, 3)
+# The overlapping grams of one, two and three characters in words that have a '_' at both ends.
+# The dot after a lookahead steps over a whole code point, not half of one.
+_GRAM_PATTERNS = ("([^_])", "(?=(..)).", "(?=(.[^_].)).")
 # With at most 26 x 26 codes, this keeps the model under 180 MB; a dozen codes take 3 MB.
 _BUCKETS = 2**15
 _SMOOTHING = 0.01
 
 
-def _grams(padded: str, lengths: Iterable[int]) -> Column:
-    # Consuming a character after each lookahead steps over whole code points, not halves of them.
-    patterns = (_GRAM_PATTERNS[length] + ("." if length > 1 else "") for length in lengths)
-    return F.concat(*(matches(padded, pattern, 1) for pattern in patterns))
-
-
-def gram_counts(
-    reviews: DataFrame, text: Column, lengths: Iterable[int] = tuple(_GRAM_PATTERNS)
-) -> DataFrame:
-    """The ``occurrences`` of each ``gram`` in the texts declared with each ``lang_code``.
+def _word_counts(reviews: DataFrame) -> DataFrame:
+    """The ``count`` of each ``word`` between spaces, per declared ``lang_code``.
 
-    Words are counted first, so each distinct word is cut into grams only once.
+    Counting these first leaves the costly cutting into grams to be done once per distinct word.
     """
-    declared = reviews.select(two_letter_code("language").alias("lang_code"), "text").dropna()
     return (
-        spread(declared)
-        .select("lang_code", F.lower(text).alias("lowered"))
-        .select("lang_code", F.explode(matches("lowered", r"\p{L}+")).alias("word"))
+        reviews.select(two_letter_code("language").alias("lang_code"), "text")
+        .dropna()
+        .select("lang_code", F.explode(F.split("text", " ")).alias("word"))
         .groupBy("lang_code", "word")
         .count()
-        .withColumn("padded", F.concat(F.lit("_"), "word", F.lit("_")))
-        .select("lang_code", "count", F.explode(_grams("padded", lengths)).alias("gram"))
-        .groupBy("lang_code", "gram")
-        .agg(F.sum("count").alias("occurrences"))
     )
 
 
-def train_detector(reviews: DataFrame) -> TermClassifier:
-    """Learn the languages of the reviews that declare one by a two-letter code."""
-    profiles = gram_counts(reviews, compose("text"), _DETECTOR_GRAM_LENGTHS)
-    staged = stage(profiles, codes=F.collect_set("lang_code"))
-    examples = staged.frame.select(
-        F.col("lang_code").alias("label"),
-        F.array("gram").alias("terms"),
-        F.col("occurrences").alias("weight"),
-    )
-    return TermClassifier.fit(examples, sorted(staged.figures["codes"]), _BUCKETS, _SMOOTHING)
-
-
-def with_detected_language(
-    rows: DataFrame, detector: TermClassifier, fallback: str = FALLBACK_LANGUAGE
-) -> DataFrame:
-    """Add the ``detected_language`` of ``text``; a text without letters gets the fallback."""
-    framed = F.concat(F.lit(" "), F.lower(compose("text")), F.lit(" "))
-    padded = rows.withColumn("_padded", F.regexp_replace(framed, r"\P{L}+", "_"))
-    weighed = detector.with_evidence(padded, _grams("_padded", _DETECTOR_GRAM_LENGTHS))
-    best = F.array_position("evidence", F.array_max("evidence")).cast("int") - 1
-    code = F.get(F.lit(list(detector.labels)).cast("array<string>"), best)
-    detected = F.coalesce(F.when(has_letter("text"), code), F.lit(fallback))
-    return weighed.select(*rows.columns, detected.alias("detected_language"))
+def _count_grams(word_counts: DataFrame, grams: Column) -> DataFrame:
+    exploded = word_counts.select("lang_code", "count", F.explode(grams).alias("gram"))
+    return exploded.groupBy("lang_code", "gram").agg(F.sum("count").alias("occurrences"))
+
+
+def gram_counts(reviews: DataFrame) -> DataFrame:
+    """The ``occurrences`` of each ``gram`` in the texts declared with each ``lang_code``."""
+    framed = F.concat(F.lit(" "), F.lower("word"), F.lit(" "))
+    padded = _word_counts(reviews).withColumn("padded", F.regexp_replace(framed, r"\P{L}+", "_"))
+    grams = F.concat(*(matches("padded", pattern, 1) for pattern in _GRAM_PATTERNS))
+    return _count_grams(padded, grams)
+
+
+def _disjoint_grams(text: str) -> Column:
+    """Every word cut into threes of letters, and East Asian text into single characters.
+
+    They cover the whole text with a sixth as many grams as the overlapping ones.
+    """
+    grams = matches(F.lower(compose(text)), rf"{ALPHABETIC_LETTER}{{1,3}}+|\p{{L}}")
+    return F.coalesce(grams, F.array())
+
+
+def _hashed(rows: DataFrame, grams: Column) -> DataFrame:
+    hashing = HashingTF(numFeatures=_BUCKETS, inputCol="_grams", outputCol="_features")
+    return hashing.transform(rows.withColumn("_grams", grams))
+
+
+@dataclass(frozen=True)
+class LanguageDetector:
+    """A naive Bayes model over hashed grams, and the language codes that it chooses between.
+
+    It learns in one pass, and hashing fixes its size whatever the vocabulary, so applying it is a
+    projection that needs no shuffle. With fewer than two codes there is no choice and no model.
+    """
+
+    codes: list[str]
+    model: NaiveBayesModel | None
+
+    @classmethod
+    def fit(cls, reviews: DataFrame) -> LanguageDetector:
+        """Learn the languages of the reviews that declare one by a two-letter code."""
+        words = _word_counts(reviews).withColumn("grams", _disjoint_grams("word"))
+        counts = stage(_count_grams(words, F.col("grams")), codes=F.collect_set("lang_code"))
+        codes = sorted(counts.figures["codes"])
+        if len(codes) < 2:
+            return cls(codes, None)
+        index = F.array_position(F.lit(codes), F.col("lang_code")) - 1
+        learner = NaiveBayes(
+            featuresCol="_features",
+            weightCol="occurrences",
+            predictionCol="_code_index",
+            rawPredictionCol="",
+            probabilityCol="",
+            smoothing=_SMOOTHING,
+        )
+        examples = _hashed(counts.frame.withColumn("label", index), F.array("gram"))
+        return cls(codes, learner.fit(examples))
+
+    def save(self, warehouse: Warehouse) -> None:
+        """Store the detector as the warehouse's current one; earlier ones stay readable."""
+        folder = f"_models/{DETECTOR}/{uuid.uuid4().hex}" if self.model else None
+        if folder:
+            self.model.save((warehouse.root / folder).path)
+        warehouse.journal(DETECTOR).add({"codes": self.codes, "folder": folder})
+
+    @classmethod
+    def load(cls, warehouse: Warehouse) -> LanguageDetector:
+        stored = warehouse.journal(DETECTOR).last
+        if stored is None:
+            raise FileNotFoundError(f"{warehouse.root.path} holds no language detector")
+        folder = stored["folder"]
+        model = NaiveBayesModel.load((warehouse.root / folder).path) if folder else None
+        return cls(stored["codes"], model)
+
+    def detect(self, rows: DataFrame, fallback: str = FALLBACK_LANGUAGE) -> DataFrame:
+        """Add the ``detected_language`` of ``text``; a text without letters gets the fallback."""
+        if self.model:
+            judged = self.model.transform(_hashed(rows, _disjoint_grams("text")))
+        else:
+            judged = rows.withColumn("_code_index", F.lit(0))
+        code = F.get(F.lit(self.codes).cast("array<string>"), F.col("_code_index").cast("int"))
+        detected = F.coalesce(F.when(has_letter("text"), code), F.lit(fallback))
+        return judged.select(*rows.columns, detected.alias("detected_language"))

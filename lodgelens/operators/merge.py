@@ -47,17 +47,35 @@ def update_matches(
     return joined.withColumns({**merged, "matched": matched}).drop("_update")
 
 
-def upsert(target: DataFrame, source: DataFrame, key: str, on_match: str = "updated") -> DataFrame:
-    """Let each source row replace all target rows with its key, or add it if there are none.
+def upsert(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """Update the target rows that have a source row's key, and insert the other source rows.
 
-    ``action`` says which happened: ``on_match``, 'inserted', or 'kept' for the other target rows.
+    ``action`` says which happened: 'updated', 'inserted', or 'kept' for the other target rows.
     Null is a key like any other, so that merging the same source again adds nothing.
     """
+    rows = require_unique(source, key).select(F.struct(*source.columns).alias("_source"))
+    same_key = F.col(key).eqNullSafe(F.col("_source")[key])
+    joined = target.withColumn("_stored", F.lit(True)).join(rows, same_key, "full")
+    is_kept = F.isnull("_source")
+    merged = {
+        name: F.when(is_kept, F.col(name)).otherwise(F.col("_source")[name])
+        for name in source.columns
+    }
+    action = F.when(is_kept, "kept").when(F.col("_stored"), "updated").otherwise("inserted")
+    return joined.withColumns({**merged, "action": action}).drop("_source", "_stored")
+
+
+def replace_by_key(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """Let each source row take the place of all target rows with its key, or add it.
+
+    ``action`` says which happened: 'replaced', 'inserted', or 'kept' for the other target rows.
+    A null key matches nothing.
+    """
     source = require_unique(source, key)
-    kept = lookup_join(target, source.select(key), key, "left_anti", match_nulls=True)
-    stored_keys = target.select(key).distinct().withColumn("action", F.lit(on_match))
-    written = lookup_join(source, stored_keys, key, match_nulls=True).fillna("inserted", "action")
-    return kept.withColumn("action", F.lit("kept")).unionByName(written, allowMissingColumns=True)
+    kept = lookup_join(target, source.select(key), key, "left_anti")
+    stored_keys = target.select(key).distinct().withColumn("action", F.lit("replaced"))
+    written = source.join(stored_keys, key, "left").fillna("inserted", "action")
+    return kept.withColumn("action", F.lit("kept")).unionByName(written)
 
 
 def count_actions(*actions: str) -> dict[str, Column]:

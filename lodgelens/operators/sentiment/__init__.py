@@ -1,4 +1,4 @@
-"""Rule-based sentiment scorers.
+"""Sentiment scorers, by rules and learned.
 
 Each takes rows and a text column and adds ``score``, between -1 and 1. They are built from Spark's
 own functions and, with a lexicon of ordinary size, need no shuffle.

@@ -4,6 +4,8 @@ The rules and their constants are the core of the method in Hutto and Gilbert, "
 Rule-based Model for Sentiment Analysis of Social Media Text", ICWSM 2014.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ CAPITALS_EMPHASIS = 0.733
 BOOSTER_DAMPING = (1.0, 0.95, 0.9)
 CONTRAST_WORD, BEFORE_CONTRAST, AFTER_CONTRAST = "but", 0.5, 1.5
 EXCLAMATION_EMPHASIS, MOST_EXCLAMATIONS = 0.292, 4
-QUESTION_EMPHASIS, MANY_QUESTIONS_EMPHASIS = 0.18, 0.96
+# The emphasis of none, one, two, three, and more question marks.
+QUESTION_EMPHASIS = (0.0, 0.0, 0.36, 0.54, 0.96)
 NORMALISATION = 15
 
 # Valences that cancel leave a floating-point residue, which emphasis must not blow up.
@@ -23,81 +26,98 @@ _NEGLIGIBLE = 1e-9
 _KINDS = ("valence", "booster", "negator")
 
 
-def english_dictionary(lexicon: DataFrame, most_inline_terms: int = MOST_INLINE_TERMS) -> Dictionary:
-    """Index a lexicon of (term, kind, weight). An entry has its weight under the name of its kind."""
+def english_dictionary(
+    lexicon: DataFrame, most_inline_terms: int = MOST_INLINE_TERMS
+) -> Dictionary:
+    """Index a lexicon of (term, kind, weight). An entry holds its weight under its kind's name."""
     weights = (F.when(F.col("kind") == kind, F.col("weight")).alias(kind) for kind in _KINDS)
     return Dictionary(lexicon, F.col("term"), F.struct(*weights), most_inline_terms)
 
 
+def with_compound_score(
+    rows: DataFrame, text: Column, dictionary: Dictionary, into: str = "score"
+) -> DataFrame:
+    """Score by valences with capitals, boosters, negation, contrast and punctuation."""
+    prepared = with_entries(rows.withColumn("_text", text), spaced_tokens("_text"), dictionary)
+    has_small_letter = F.col("_text").rlike(r"\p{Ll}")
+    scored = with_summed_score(prepared, _value_in_context, has_small_letter, into)
+    return scored.select(*rows.columns, into)
+
+
+def _value_in_context(index: Column) -> Column:
+    """A token's valence after capitals and the three tokens before it."""
+
+    def modified(value: Column, distance: Column) -> Column:
+        earlier = entry_at(index - distance)
+        boosted = away_from_zero(value, earlier["booster"] * damping(distance))
+        return F.coalesce(boosted, value * earlier["negator"], value)
+
+    stressed = away_from_zero(entry_at(index)["valence"], capitals_emphasis(index))
+    return F.aggregate(modifier_distances(), stressed, modified)
+
+
 def with_entries(rows: DataFrame, tokens: Column, dictionary: Dictionary) -> DataFrame:
-    """Add three parallel arrays: ``_tokens``, their lower-cased ``_terms`` and their ``_entries``."""
+    """Add three parallel arrays: ``_tokens``, their lower-cased ``_terms`` and ``_entries``."""
     tokenised = rows.withColumn("_tokens", tokens)
     lowered = tokenised.withColumn("_terms", F.transform("_tokens", lambda token: F.lower(token)))
     return dictionary.look_up(lowered, "_terms", "_entries")
 
 
-def is_in_capitals(index: Column) -> Column:
-    token = F.get("_tokens", index)
-    return (token != F.get("_terms", index)) & (token == F.upper(token))
-
-
-def away_from_zero(value: Column, amount: Column) -> Column:
-    return value + F.when(value < 0, -amount).otherwise(amount)
-
+def with_summed_score(
+    rows: DataFrame, value_at: Callable[[Column], Column], capitals_stand_out: Column, into: str
+) -> DataFrame:
+    """Sum the values of the tokens with a valence, weigh contrast and punctuation, and normalise.
 
-def with_score_of_values(rows: DataFrame, values: Column, into: str) -> DataFrame:
-    """Sum one value per token, allow for contrast and punctuation in ``_text``, and normalise."""
+    ``rows`` has the arrays of ``with_entries`` and the ``_text`` they were taken from.
+    """
     contrast, total = F.col("_contrast"), F.col("_total")
 
-    def weighted(value: Column, index: Column) -> Column:
-        factor = F.when(index < contrast, BEFORE_CONTRAST).when(index > contrast, AFTER_CONTRAST)
-        return value * factor.otherwise(1.0)
+    def add_token(so_far: Column, index: Column) -> Column:
+        weight = F.when(index < contrast, BEFORE_CONTRAST).when(index > contrast, AFTER_CONTRAST)
+        added = so_far + value_at(index) * weight.otherwise(1.0)
+        return F.when(entry_at(index)["valence"].isNull(), so_far).otherwise(added)
 
-    first_contrast = F.nullif(F.array_position("_terms", CONTRAST_WORD), F.lit(0)) - 1
-    summed = F.aggregate(
-        F.transform(values, weighted), F.lit(0.0), lambda so_far, v: F.coalesce(v + so_far, so_far)
-    )
+    of_whole_text = {
+        "_contrast": F.nullif(F.array_position("_terms", CONTRAST_WORD), F.lit(0)) - 1,
+        "_capitals": F.when(capitals_stand_out, CAPITALS_EMPHASIS).otherwise(0.0),
+    }
+    indexes = F.sequence(F.lit(0), F.size("_entries"))
     emphasised = F.when(F.abs(total) > _NEGLIGIBLE, away_from_zero(total, _punctuation_emphasis()))
     return (
-        rows.withColumn("_contrast", first_contrast)
-        .withColumn("_total", summed)
+        rows.withColumns(of_whole_text)
+        .withColumn("_total", F.aggregate(indexes, F.lit(0.0), add_token))
         .withColumn("_total", emphasised.otherwise(0.0))
         .withColumn(into, F.round(total / F.sqrt(total * total + NORMALISATION), 3))
     )
 
 
-def _punctuation_emphasis() -> Column:
-    exclamations = F.least(occurrences("_text", "!"), F.lit(MOST_EXCLAMATIONS))
-    questions = occurrences("_text", "?")
-    return exclamations * EXCLAMATION_EMPHASIS + (
-        F.when(questions <= 1, 0.0)
-        .when(questions <= 3, questions * QUESTION_EMPHASIS)
-        .otherwise(MANY_QUESTIONS_EMPHASIS)
-    )
+def entry_at(index: Column) -> Column:
+    """The lexicon's entry for a token; null if it has none or the text has no such token."""
+    return F.get("_entries", index)
 
 
-def with_compound_score(
-    rows: DataFrame, text: Column, dictionary: Dictionary, into: str = "score"
-) -> DataFrame:
-    """Score by valences with capitals, boosters, negation, contrast and punctuation."""
-    prepared = with_entries(rows.withColumn("_text", text), spaced_tokens("_text"), dictionary)
-    # Capitals only stand out in a text that has small letters too.
-    prepared = prepared.withColumn(
-        "_capitals", F.when(F.col("_text").rlike(r"\p{Ll}"), CAPITALS_EMPHASIS).otherwise(0.0)
-    )
-    scored = with_score_of_values(prepared, F.transform("_entries", _value_in_context), into)
-    return scored.select(*rows.columns, into)
+def is_in_capitals(index: Column) -> Column:
+    token = F.get("_tokens", index)
+    return (token != F.get("_terms", index)) & (token == F.upper(token))
 
 
-def _value_in_context(entry: Column, index: Column) -> Column:
-    """A token's valence after capitals and the three tokens before it; null if it has none."""
+def capitals_emphasis(index: Column) -> Column:
+    return F.when(is_in_capitals(index), F.col("_capitals")).otherwise(0.0)
 
-    def modified(value: Column, distance: Column) -> Column:
-        earlier = F.get("_entries", index - distance)
-        boost = earlier["booster"] * F.element_at(F.lit(list(BOOSTER_DAMPING)), distance)
-        return F.coalesce(away_from_zero(value, boost), value * earlier["negator"], value)
-
-    valence = entry["valence"]
-    stressed = F.when(is_in_capitals(index), away_from_zero(valence, F.col("_capitals")))
-    distances = F.sequence(F.lit(1), F.lit(len(BOOSTER_DAMPING)))
-    return F.when(valence.isNotNull(), F.aggregate(distances, stressed.otherwise(valence), modified))
+
+def modifier_distances() -> Column:
+    return F.sequence(F.lit(1), F.lit(len(BOOSTER_DAMPING)))
+
+
+def damping(distance: Column) -> Column:
+    return F.element_at(F.lit(list(BOOSTER_DAMPING)), distance)
+
+
+def away_from_zero(value: Column, amount: Column) -> Column:
+    return value + F.when(value < 0, -1.0).otherwise(1.0) * amount
+
+
+def _punctuation_emphasis() -> Column:
+    exclamations = F.least(occurrences("_text", "!"), F.lit(MOST_EXCLAMATIONS))
+    questions = F.least(occurrences("_text", "?"), F.lit(len(QUESTION_EMPHASIS) - 1))
+    return exclamations * EXCLAMATION_EMPHASIS + F.get(F.lit(list(QUESTION_EMPHASIS)), questions)

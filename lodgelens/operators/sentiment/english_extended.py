@@ -1,7 +1,6 @@
 """The remaining rules of the English method: emoticons, emoji, idioms and special negations."""
 
 import json
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,16 +65,13 @@ _IDIOM_SPANS = ((0, 2), (0, 1), (-1, 1), (-1, 0), (-2, 0))
 
 def with_extended_score(rows: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
     """Add ``score`` by the complete rule set, given a lexicon of (term, kind, weight)."""
-    spark = rows.sparkSession
-    supplemented = lexicon.unionByName(_supplement(spark).join(lexicon, "term", "left_anti"))
-    prepared = english.with_entries(
-        _with_emoji_described(rows, text), _tokens("_text"), english.english_dictionary(supplemented)
+    supplement = _supplement(rows.sparkSession).join(lexicon, "term", "left_anti")
+    dictionary = english.english_dictionary(lexicon.unionByName(supplement))
+    prepared = english.with_entries(_with_emoji_described(rows, text), _tokens("_text"), dictionary)
+    has_plain_token = F.exists(
+        "_tokens", lambda token: (token != F.upper(token)) | (token == F.lower(token))
     )
-    # Capitals only stand out if some tokens aren't in capitals.
-    plain_tokens = F.filter("_tokens", lambda _, index: ~english.is_in_capitals(index))
-    emphasis = F.when(F.size(plain_tokens) > 0, english.CAPITALS_EMPHASIS).otherwise(0.0)
-    values = F.transform("_entries", _value_in_context)
-    scored = english.with_score_of_values(prepared.withColumn("_capitals", emphasis), values, "score")
+    scored = english.with_summed_score(prepared, _value_in_context, has_plain_token, "score")
     return scored.select(*rows.columns, "score")
 
 
@@ -103,7 +99,8 @@ def _with_emoji_described(rows: DataFrame, text: str) -> DataFrame:
     names = Dictionary(code_points, of_character("toString"), F.lower(of_character("getName")))
 
     def describe(so_far: Column, emoji: Column) -> Column:
-        return F.replace(so_far, emoji["_emoji"], F.concat_ws(" ", F.lit(""), emoji["_name"], F.lit("")))
+        name = F.concat(F.lit(" "), F.coalesce(emoji["_name"], F.lit("")), F.lit(" "))
+        return F.replace(so_far, emoji["_emoji"], name)
 
     found = rows.withColumn("_emoji", F.array_distinct(matches(text, _EMOJI)))
     described = F.aggregate(F.arrays_zip("_emoji", "_name"), F.col(text), describe)
@@ -111,54 +108,58 @@ def _with_emoji_described(rows: DataFrame, text: str) -> DataFrame:
 
 
 def _tokens(text: str) -> Column:
-    """The pieces between white space. Words lose their outer punctuation; emoticons keep it."""
+    """The pieces between white space.
 
-    def cleaned(piece: Column) -> Column:
-        word = F.regexp_replace(piece, r"^\p{Punct}+|(?<!\p{Punct})\p{Punct}++$", "")
-        return F.when(F.length(word) > 2, word).otherwise(piece)
+    A piece loses its outer punctuation only if three characters remain, so emoticons stay whole.
+    """
+    solid, mark = r"\P{IsWhite_Space}", r"\p{Punct}"
+    word = f"{solid}{{3,}}(?<!{mark})"
+    return matches(text, f"(?:{mark}++(?={word}))?({word}|{solid}+){mark}*", 1)
 
-    return F.transform(matches(text, r"\P{IsWhite_Space}+"), cleaned)
 
+def _term_at(index: Column) -> Column:
+    return F.coalesce(F.get("_terms", index), F.lit(""))
 
-def _value_in_context(entry: Column, index: Column) -> Column:
-    """A token's valence after all rules that look at its neighbours; null if it has none."""
 
-    def at(offset: Column | int) -> Column:
-        return F.coalesce(F.get("_terms", index + offset), F.lit(""))
+def _value_in_context(index: Column) -> Column:
+    """A token's valence after all rules that look at its neighbours."""
+    at = {offset: _term_at(index + offset) for offset in range(-3, 3)}
 
     def phrase(first: int, last: int) -> Column:
-        return F.concat_ws(" ", *map(at, range(first, last + 1)))
+        return F.concat_ws(" ", *(at[offset] for offset in range(first, last + 1)))
 
     idioms = F.from_json(F.lit(json.dumps(IDIOMS)), "map<string, double>")
-    idiom = F.coalesce(*(F.try_element_at(idioms, phrase(*span)) for span in _IDIOM_SPANS))
-    after_no = (at(-1) == "no") | (at(-2) == "no") | ((at(-3) == "no") & at(-1).isin("or", "nor"))
-    valence = F.coalesce(idiom, entry["valence"]) * F.when(after_no, NEGATION).otherwise(1.0)
-    emphasis = F.when(english.is_in_capitals(index), F.col("_capitals")).otherwise(0.0)
+    in_idiom = (F.try_element_at(idioms, phrase(*span)) for span in _IDIOM_SPANS)
+    valence = F.coalesce(*in_idiom, english.entry_at(index)["valence"])
+    after_no = (at[-1] == "no") | (at[-2] == "no") | ((at[-3] == "no") & at[-1].isin("or", "nor"))
     hedged = phrase(-2, -1).isin(*HEDGE_PHRASES) | phrase(-3, -2).isin(*HEDGE_PHRASES)
-    start = english.away_from_zero(valence, emphasis - F.when(hedged, BOOST).otherwise(0.0))
-
-    distances = F.sequence(F.lit(1), F.lit(len(english.BOOSTER_DAMPING)))
-    value = F.aggregate(distances, start, lambda so_far, back: _modified(so_far, index, back, at))
-    after_least = (at(-1) == "least") & ~at(-2).isin("at", "very")
-    only_modifies = (phrase(0, 1) == "kind of") | (
-        (at(0) == "no") & F.get("_entries", index + 1)["valence"].isNotNull()
+    start = english.away_from_zero(
+        valence * F.when(after_no, NEGATION).otherwise(1.0),
+        english.capitals_emphasis(index) - F.when(hedged, BOOST).otherwise(0.0),
+    )
+    value = F.aggregate(
+        english.modifier_distances(), start, lambda so_far, back: _modified(so_far, index, back)
     )
-    counts = entry["valence"].isNotNull() & ~only_modifies
-    return F.when(counts, value * F.when(after_least, NEGATION).otherwise(1.0))
+
+    after_least = (at[-1] == "least") & ~at[-2].isin("at", "very")
+    negates_next = (at[0] == "no") & english.entry_at(index + 1)["valence"].isNotNull()
+    only_modifies = negates_next | (phrase(0, 1) == "kind of")
+    return value * F.when(only_modifies, 0.0).when(after_least, NEGATION).otherwise(1.0)
 
 
-def _modified(value: Column, index: Column, back: Column, at: Callable[..., Column]) -> Column:
+def _modified(value: Column, index: Column, back: Column) -> Column:
     """Apply the token ``back`` places earlier, be it a booster or a negator."""
-    earlier = F.get("_entries", index - back)
-    emphasis = F.when(english.is_in_capitals(index - back), F.col("_capitals")).otherwise(0.0)
-    boost = (earlier["booster"] + emphasis) * F.element_at(F.lit(list(english.BOOSTER_DAMPING)), back)
+    place = index - back
+    earlier, term = english.entry_at(place), _term_at(place)
+    boost = (earlier["booster"] + english.capitals_emphasis(place)) * english.damping(back)
 
     def negator_before(negator: str, *followers: str) -> Column:
-        return (back > 1) & (at(-back) == negator) & (at(-1).isin(*followers) | at(1 - back).isin(*followers))
+        followed = _term_at(index - 1).isin(*followers) | _term_at(place + 1).isin(*followers)
+        return (back > 1) & (term == negator) & followed
 
     factor = (
         F.when(negator_before("never", "so", "this"), EMPHATIC_NEVER)
         .when(negator_before("without", "doubt"), 1.0)
-        .otherwise(F.coalesce(earlier["negator"], F.when(at(-back).contains("n't"), NEGATION)))
+        .otherwise(F.coalesce(earlier["negator"], F.when(term.contains("n't"), NEGATION)))
     )
     return F.coalesce(english.away_from_zero(value, boost), value * factor, value)

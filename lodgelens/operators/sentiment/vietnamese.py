@@ -1,12 +1,9 @@
 """Sentiment of Vietnamese text, from weighted phrases."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.functions.text import compose, occurrences, words
+from lodgelens.functions.text import WORD_CHARACTERS, compose, words
 from lodgelens.operators.dictionary import MOST_INLINE_TERMS, Dictionary
 
 # The built-in lexicon: ten praising and ten complaining phrases with their weights.
@@ -38,8 +35,8 @@ FULL_SCALE = 3.0
 
 
 def _scaled(total: Column) -> Column:
-    clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.coalesce(total, F.lit(0.0)) / FULL_SCALE))
-    return F.round(clamped, 3)
+    score = F.coalesce(total, F.lit(0.0)) / FULL_SCALE
+    return F.round(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), score)), 3)
 
 
 def with_lexicon_score(rows: DataFrame, text: Column | str, into: str = "score") -> DataFrame:
@@ -49,16 +46,20 @@ def with_lexicon_score(rows: DataFrame, text: Column | str, into: str = "score")
     that equals it. So 'không tốt' comes out mildly positive. Stored scores rest on that rule;
     ``with_phrase_score`` is the stricter alternative.
     """
-    tokens = F.col("_tokens")
-
-    def contribution(phrase: str, weight: float) -> Column:
-        count = F.lit(1) if " " in phrase else occurrences(tokens, f" {phrase} ") + 1
-        return F.when(tokens.contains(phrase.replace(" ", "  ")), count * weight).otherwise(0.0)
-
-    # Every token gets its own space on each side, so that equal neighbours are both counted.
-    padded = F.concat(F.lit(" "), F.array_join(words(text), "  "), F.lit(" "))
-    total = reduce(add, (contribution(*entry) for entry in BUILT_IN_LEXICON.items()))
-    return rows.withColumn("_tokens", padded).withColumn(into, _scaled(total)).drop("_tokens")
+    total = sum(_times_counted(phrase) * weight for phrase, weight in BUILT_IN_LEXICON.items())
+    lowered = rows.withColumn("_lowered", F.lower(text))
+    return lowered.withColumn(into, _scaled(total)).drop("_lowered")
+
+
+def _times_counted(phrase: str) -> Column:
+    """The text isn't tokenised: patterns only run where a plain search finds the first word."""
+    lowered, (first, *others) = F.col("_lowered"), phrase.split()
+    if others:
+        count = lowered.rlike(f"[^{WORD_CHARACTERS}]+".join([first, *others])).cast("int")
+    else:
+        as_token = f"{first}(?<![{WORD_CHARACTERS}]{first})(?![{WORD_CHARACTERS}])"
+        count = F.regexp_count(lowered, F.lit(as_token)) + 1
+    return F.when(lowered.contains(first), count).otherwise(0)
 
 
 def with_phrase_score(

@@ -4,77 +4,139 @@ A text is taken to be about one topic, which suits reviews. Every language has t
 or the topics would just be the languages; all of them are fitted together, by one scan of the texts
 for each pass of expectation and maximisation.
 
-A term is 'language:word'. The bare 'language:' is in every text, so its counts are those of texts.
+A term is 'language:word'. Every text also holds the empty word, so its counts are those of texts.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgelens.operators.dictionary import Dictionary
+from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.ranking import top_per_group
 from lodgelens.sources.staging import stage
 
 _SMOOTHING = 0.05
+# A word is overused if its count lies this many standard deviations above the expected one.
+_LEAST_EXCESS = 3.0
+_MOST_WORDS_PER_LANGUAGE = 1_000
+_WORDS_PER_LABEL = 5
 
 
-def topic_terms(language: str, words: Column) -> Column:
-    """A text's terms: its distinct words and the empty one, each prefixed by the language."""
-    with_empty = F.array_append(F.array_distinct(words), "")
-    return F.transform(with_empty, lambda word: F.concat(language, F.lit(":"), word))
+def _term(word: Column | str) -> Column:
+    return F.concat("language", F.lit(":"), word)
 
 
-def language_of_term() -> Column:
+def _language_of_term() -> Column:
     return F.substring_index("term", ":", 1)
 
 
-def word_of_term() -> Column:
+def _word_of_term() -> Column:
     return F.substring_index("term", ":", -1)
 
 
+def overused_words(texts: DataFrame, chosen: Column) -> DataFrame:
+    """A vocabulary of the words that the ``chosen`` texts use markedly more than the others.
+
+    ``texts`` has their ``language`` and distinct ``words``. Each ``term`` gets a ``position`` in
+    its language: the empty word first, then the most clearly overused.
+    """
+    usage = (
+        texts.withColumns({"chosen": chosen, "word": F.explode(F.array_append("words", ""))})
+        .groupBy("language", "word")
+        .agg(F.count("*").alias("texts"), F.count_if("chosen").alias("chosen"))
+    )
+    counts = stage(usage.where(F.col("chosen") > 0)).frame
+    is_empty_word = F.col("word") == ""
+    rate = F.col("chosen") / F.col("texts")
+    rates = counts.where(is_empty_word).select("language", rate.alias("rate"))
+    expected = F.col("texts") * F.col("rate")
+    excess = F.try_divide(F.col("chosen") - expected, F.sqrt(expected * (1 - F.col("rate"))))
+    compared = lookup_join(counts, rates, "language", "inner")
+    overused = compared.where(is_empty_word | (excess >= _LEAST_EXCESS))
+    order = [is_empty_word.desc(), excess.desc(), "word"]
+    leading = top_per_group(overused, ["language"], order, _MOST_WORDS_PER_LANGUAGE)
+    return leading.select(_term("word").alias("term"), "position")
+
+
+def with_terms(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add the ``terms`` of the vocabulary that each text's ``words`` hold."""
+    known = Dictionary(vocabulary, F.col("term"), F.col("term"))
+    candidates = texts.withColumn("_candidates", F.transform(F.array_append("words", ""), _term))
+    found = known.look_up(candidates, "_candidates", "_known")
+    return found.select(*texts.columns, F.array_compact("_known").alias("terms"))
+
+
 def fit_topics(texts: DataFrame, vocabulary: DataFrame, topics: int, passes: int) -> DataFrame:
     """Give each ``term`` its ``counts``: for each topic, the expected texts on it with the term.
 
-    ``texts`` has their ``terms``. ``vocabulary`` has a limited number of terms per language, each
-    with a ``position``; they start out dealt to the topics in that order.
+    The vocabulary's terms start out dealt to the topics in the order of their positions.
     """
     dealt = (
-        F.when((F.col("position") % topics == topic) | (word_of_term() == ""), 1.0).otherwise(0.0)
+        F.when((F.col("position") % topics == topic) | (_word_of_term() == ""), 1.0).otherwise(0.0)
         for topic in range(topics)
     )
     model = vocabulary.select("term", F.array(*dealt).alias("counts"))
     counts = F.array(*(F.sum(F.col("memberships")[topic]) for topic in range(topics)))
     for _ in range(passes):
-        assigned = with_memberships(texts, model, topics).withColumn("term", F.explode("terms"))
-        model = stage(assigned.groupBy("term").agg(counts.alias("counts"))).frame
+        assigned = _with_memberships(texts, model, topics).withColumn("term", F.explode("terms"))
+        model = assigned.groupBy("term").agg(counts.alias("counts"))
     return model
 
 
-def with_memberships(texts: DataFrame, model: DataFrame, topics: int) -> DataFrame:
-    """Add ``memberships``: for each topic, the probability that the text is about it."""
+def with_topic(texts: DataFrame, model: DataFrame, topics: int) -> DataFrame:
+    """Add each text's likeliest ``topic``, from 1; null if it has no word of the vocabulary."""
+    likeliest = F.array_position("memberships", F.array_max("memberships")).cast("int")
+    topic = F.when(F.size("terms") > 1, likeliest)
+    return _with_memberships(texts, model, topics).select(*texts.columns, topic.alias("topic"))
+
+
+def topic_labels(model: DataFrame) -> DataFrame:
+    """The leading ``topic_words`` of each language's topics."""
+    words = model.where(_word_of_term() != "").select(
+        _language_of_term().alias("language"),
+        _word_of_term().alias("word"),
+        F.posexplode("counts").alias("index", "texts"),
+    )
+    used = words.where(F.round("texts") > 0).withColumn("topic", F.col("index") + 1)
+    topic = ["language", "topic"]
+    leading = top_per_group(used, topic, [F.desc("texts"), "word"], _WORDS_PER_LABEL)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    return leading.groupBy(*topic).agg(F.array_join(in_order, ", ").alias("topic_words"))
+
+
+def _with_memberships(texts: DataFrame, model: DataFrame, topics: int) -> DataFrame:
+    """Add ``memberships``: for each topic, the probability that the text is about it.
+
+    Making the model a dictionary computes it, so the lineage doesn't grow from pass to pass.
+    """
     log_weights = Dictionary(_with_log_weights(model, topics), F.col("term"), F.col("log_weights"))
     evidence, odds = F.col("_evidence"), F.col("_odds")
+    memberships = F.transform(odds, lambda chance: chance / F.col("_total"))
     return (
         log_weights.look_up(texts, "terms", "_log_weights")
         .withColumn("_evidence", _elementwise_sum(F.col("_log_weights")))
         .withColumn("_odds", F.transform(evidence, lambda e: F.exp(e - F.array_max(evidence))))
         .withColumn("_total", F.aggregate(odds, F.lit(0.0), lambda a, b: a + b))
-        .select(*texts.columns, F.transform(odds, lambda o: o / F.col("_total")).alias("memberships"))
+        .select(*texts.columns, memberships.alias("memberships"))
     )
 
 
 def _elementwise_sum(arrays: Column) -> Column:
-    rest = F.slice(arrays, F.lit(2), F.size(arrays))
-    return F.aggregate(rest, F.get(arrays, 0), lambda xs, ys: F.zip_with(xs, ys, lambda x, y: x + y))
+    first, rest = F.get(arrays, 0), F.slice(arrays, F.lit(2), F.size(arrays))
+    return F.aggregate(rest, first, lambda xs, ys: F.zip_with(xs, ys, lambda x, y: x + y))
 
 
 def _with_log_weights(model: DataFrame, topics: int) -> DataFrame:
     """A word's log probability in each topic; for the empty word, each topic's log prior odds."""
-    is_word = word_of_term() != ""
+    is_word = _word_of_term() != ""
     smoothed = model.withColumn("counts", F.transform("counts", lambda count: count + _SMOOTHING))
-    language = Window.partitionBy(language_of_term())
+    language = Window.partitionBy(_language_of_term())
     totals = F.array(
         *(F.sum(F.when(is_word, F.col("counts")[topic])).over(language) for topic in range(topics))
     )
-    log_weights = F.zip_with(
-        "counts", "totals", lambda count, total: F.log(count / F.when(is_word, total).otherwise(1.0))
-    )
-    return smoothed.withColumn("totals", totals).withColumn("log_weights", log_weights)
+
+    def log_weight(count: Column, total: Column) -> Column:
+        return F.log(count / F.when(is_word, total).otherwise(1.0))
+
+    totalled = smoothed.withColumn("totals", totals)
+    return totalled.withColumn("log_weights", F.zip_with("counts", "totals", log_weight))

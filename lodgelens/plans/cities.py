@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lodgelens.functions import measures
 from lodgelens.functions.language import country_label, usable_code
 from lodgelens.functions.text import trim_to_null
+from lodgelens.operators.cube import distinct_counts, for_every_subset
 from lodgelens.operators.hotels import with_city
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.mart import city_averages, listings_with_metrics
@@ -87,7 +88,8 @@ def stay_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     # The median is taken from counts per whole day, of which even the largest city has few.
     by_delay = (
         with_city(stays, read_table(spark, data_dir, "hotels_core"))
-        .groupBy("city", F.month("stay_date").alias("stay_month"), F.when(delay >= 0, delay).alias("delay"))
+        .withColumns({"stay_month": F.month("stay_date"), "delay": F.when(delay >= 0, delay)})
+        .groupBy("city", "stay_month", "delay")
         .agg(F.count("*").alias("stay_count"), *measures.rating_totals())
     )
     by_month = by_delay.groupBy("city", "stay_month").agg(
@@ -117,16 +119,16 @@ def dashboard_totals(spark: SparkSession, data_dir: str, output_dir: str | None
         "country_label": country_label("lang_code"),
         "trip_type": F.upper(trim_to_null("trip_type")),
     }
+    reviews = with_city(reviews, warehouse.read("hotels_core"), required=False).withColumns(filters)
+    finest = reviews.groupBy(*filters).agg(*measures.review_totals())
+    reviewers = distinct_counts(reviews, list(filters), "user_id", "reviewer_count")
     review_count, *means = measures.measures()
     totals = (
-        with_city(reviews, warehouse.read("hotels_core"), required=False)
-        .withColumns(filters)
-        .cube(*filters)
-        .agg(
-            F.grouping_id().cast("int").alias("totalled"),
-            F.countDistinct("user_id").alias("reviewer_count"),
-            *measures.review_totals(),
-        )
+        for_every_subset(finest, list(filters))
+        .withColumn("reviewer_count", F.lit(0))
+        .unionByName(reviewers, allowMissingColumns=True)
+        .groupBy("totalled", *filters)
+        .agg(*measures.sums("reviewer_count", *measures.REVIEW_TOTALS))
         .select("totalled", *filters, review_count, "reviewer_count", *means)
     )
     return warehouse.table("dashboard_totals").replace(totals).frame

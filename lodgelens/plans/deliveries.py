@@ -11,7 +11,7 @@ from lodgelens.functions.labels import has_valid_rating
 from lodgelens.functions.text import trim_to_null
 from lodgelens.operators import ingest
 from lodgelens.operators.joins import lookup_join
-from lodgelens.operators.merge import count_actions, update_matches, upsert
+from lodgelens.operators.merge import count_actions, replace_by_key, update_matches
 from lodgelens.sources.sheets import read_sheet
 from lodgelens.sources.staging import stage
 from lodgelens.sources.warehouse import Warehouse
@@ -142,8 +142,9 @@ def review_delivery_upsert(
 
     reviews = warehouse.table("hotel_reviews")
     delivered = ingest.last_written(ingest.typed_reviews(sheet, run_at), "review_id").drop("row_no")
-    merged = upsert(reviews.read(), delivered, "review_id", on_match="replaced")
-    written = reviews.replace(merged, trace=["action"], **count_actions("inserted", "replaced", "kept"))
+    merged = replace_by_key(reviews.read(), delivered, "review_id")
+    actions = count_actions("inserted", "replaced", "kept")
+    written = reviews.replace(merged, trace=["action"], **actions)
     warehouse.report("review_delivery_upsert", **written.figures, quarantined=set_aside.rows)
     return written.frame
 
@@ -178,6 +179,7 @@ def hotel_delivery_upsert(
     merged = updated.select(*stored.columns, action.alias("action")).unionByName(
         new.withColumn("action", F.lit("inserted"))
     )
-    written = hotels.replace(merged, trace=["action"], **count_actions("inserted", "updated", "kept"))
+    actions = count_actions("inserted", "updated", "kept")
+    written = hotels.replace(merged, trace=["action"], **actions)
     warehouse.report("hotel_delivery_upsert", **written.figures, quarantined=set_aside.rows)
     return written.frame

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lodgelens.clock import DEFAULT_RUN_AT
 from lodgelens.functions.documents import is_json_object
 from lodgelens.operators import photos
+from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.ranking import top_per_group
 from lodgelens.sources.tables import read_table
 from lodgelens.sources.warehouse import Warehouse
@@ -20,13 +21,13 @@ def _append_photos(
     run_at: datetime,
     per_hotel: int = photos.PHOTOS_PER_HOTEL,
 ) -> DataFrame:
-    """Append the hotels' photos in one commit, list those that got none, and return the new rows."""
+    """Append the hotels' photos in one commit, list those without any, and return the new rows."""
     answers = photos.latest_answers(warehouse.read("photo_searches"), per_hotel)
-    choices = photos.choose_queries(hotels, answers)
-    unlucky = choices.where(F.isnull("query_used")).select(hotels.columns)
-    missed = warehouse.table("hotels_without_results").replace(unlucky)
-    found = photos.photos_for(choices, answers, run_at)
+    found = photos.photos_for(photos.choose_queries(hotels, answers), answers, run_at)
     appended = warehouse.table("hotel_photos").append(found)
+    served = appended.frame.select("hotel_id").distinct()
+    unlucky = lookup_join(hotels, served, "hotel_id", "left_anti")
+    missed = warehouse.table("hotels_without_results").replace(unlucky)
     warehouse.report(job, photos_appended=appended.rows, hotels_without_results=missed.rows)
     return appended.frame
 
@@ -96,8 +97,10 @@ def hotels_without_own_photo(spark: SparkSession, data_dir: str) -> DataFrame:
     return choices.where(F.isnotnull("fallback")).select(*hotels.columns, "fallback", "query_used")
 
 
-def search_work_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``search_work_list``: each search still to be sent, and how many hotels wait for it."""
+def search_work_list(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write ``search_work_list``: each search still to be sent, and how many hotels await it."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     work = photos.open_searches(warehouse.read("hotels_core"), warehouse.read("photo_searches"))
     return warehouse.table("search_work_list").replace(work).frame
@@ -112,7 +115,8 @@ def search_results_flatten(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     answered = warehouse.read("photo_searches").where(F.col("status_code") == photos.HTTP_OK)
-    broken = warehouse.table("broken_search_responses").replace(answered.where(~is_json_object("body")))
+    quarantine = warehouse.table("broken_search_responses")
+    broken = quarantine.replace(answered.where(~is_json_object("body")))
     results = photos.explode_results(answered, photos.search_results())
     leading = ("request_id", "result_rank", "query_text")
     details = results.drop(*leading, *answered.columns).columns

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from lodgelens.functions import language
 from lodgelens.functions.measures import ratio
 from lodgelens.functions.text import has_letter
-from lodgelens.operators.classifier import TermClassifier
 from lodgelens.operators.joins import lookup_join
-from lodgelens.operators.language_detection import gram_counts, train_detector, with_detected_language
+from lodgelens.operators.language_detection import LanguageDetector, gram_counts
 from lodgelens.operators.origins import with_origin
 from lodgelens.operators.partitioning import spread
 from lodgelens.operators.sentiment.english import english_dictionary
@@ -18,17 +17,16 @@ from lodgelens.operators.sentiment.routing import is_scorable, score_by_route
 from lodgelens.sources.staging import stage
 from lodgelens.sources.warehouse import Warehouse
 
-DETECTOR = "language_detector"
 DEFAULT_TEST_FROM = date(2025, 1, 1)
 
 # Shorter texts say too little to hold a detector to account.
 _SHORTEST_TEST_TEXT = 40
 
 
-def _stored_detector(warehouse: Warehouse, examples: DataFrame, retrain: bool) -> TermClassifier:
+def _stored_detector(warehouse: Warehouse, examples: DataFrame, retrain: bool) -> LanguageDetector:
     if retrain:
-        train_detector(examples).save(warehouse, DETECTOR)
-    return TermClassifier.load(warehouse, DETECTOR)
+        LanguageDetector.fit(examples).save(warehouse)
+    return LanguageDetector.load(warehouse)
 
 
 def language_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,14 +61,14 @@ def language_detect(
     reviews = warehouse.read("hotel_reviews").select("review_id", "language", "created_date", "text")
     is_held_out = F.col("created_date") >= test_from
     detector = _stored_detector(warehouse, reviews.where(~is_held_out), retrain)
-    detected = with_detected_language(spread(reviews), detector)
-    stored = warehouse.table("detected_languages").replace(detected).frame
+    stored = warehouse.table("detected_languages").replace(detector.detect(spread(reviews))).frame
 
     code = language.two_letter_code("language")
-    testable = is_held_out & code.isin(detector.labels) & (F.length("text") >= _SHORTEST_TEST_TEXT)
+    testable = is_held_out & code.isin(detector.codes) & (F.length("text") >= _SHORTEST_TEST_TEXT)
     accuracy = F.avg((F.col("detected_language") == code).cast("int"))
-    results = stored.where(testable).groupBy(code).agg(F.count("*"), accuracy).collect()
-    by_language = {name: {"test_rows": rows, "accuracy": share} for name, rows, share in sorted(results)}
+    # One row per two-letter code.
+    results = sorted(stored.where(testable).groupBy(code).agg(F.count("*"), accuracy).collect())
+    by_language = {name: {"test_rows": rows, "accuracy": share} for name, rows, share in results}
     warehouse.report("language_detect", by_language=by_language)
     return stored
 
@@ -88,7 +86,7 @@ def score_reviews_detected(
     undecided = reviews.where(is_scorable() & language.declared_route("language").isNull())
     texts = spread(undecided.select("review_id", "text", "sentiment_score"))
     route = language.detected_route(F.col("detected_language") == "vi")
-    routed = with_detected_language(texts, detector).withColumn("route", route)
+    routed = detector.detect(texts).withColumn("route", route)
     scored = score_by_route(routed, english_dictionary(warehouse.read("english_lexicon")))
     return scored.select("review_id", "text", "route", "sentiment_score")
 
@@ -105,7 +103,7 @@ def infer_missing_origins(
     reviews = warehouse.read("hotel_reviews").select("review_id", "hotel_id", "language", "text")
     detector = _stored_detector(warehouse, reviews, retrain)
     undeclared = reviews.where(language.usable_code("language").isNull() & has_letter("text"))
-    labelled = with_detected_language(spread(undeclared), detector).select(
+    labelled = detector.detect(spread(undeclared)).select(
         *reviews.columns, language.country_label("detected_language").alias("country_label")
     )
     inferred = warehouse.table("inferred_origins").replace(labelled).frame

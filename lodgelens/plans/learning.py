@@ -8,29 +8,21 @@ from pyspark.sql import functions as F
 from lodgelens.functions.labels import is_negative
 from lodgelens.functions.language import primary_code, two_letter_code
 from lodgelens.functions.measures import share_within
-from lodgelens.functions.text import word_pairs, words_of_any_script
+from lodgelens.functions.text import words_of_any_script
 from lodgelens.operators import topics as mixture
-from lodgelens.operators.classifier import TermClassifier
-from lodgelens.operators.dictionary import Dictionary
+from lodgelens.operators.dictionary import MOST_INLINE_TERMS
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.partitioning import spread
-from lodgelens.operators.ranking import top_per_group
+from lodgelens.operators.sentiment.learned import learn_term_weights, with_learned_score
 from lodgelens.plans.languages import DEFAULT_TEST_FROM
 from lodgelens.sources.staging import stage
 from lodgelens.sources.warehouse import Warehouse
 
-SENTIMENT_MODEL = "sentiment_model"
 UNKNOWN_LANGUAGE = "und"
+NEGATIVE_STARS, POSITIVE_STARS = (1, 2), (4, 5)
 
-_BUCKETS = 2**18
-_SMOOTHING = 0.3
 _SCORE_BINS = 1_000
 
-# A word belongs to complaints if negative reviews use it this many standard deviations too often.
-_LEAST_EXCESS = 3.0
-_MOST_WORDS_PER_LANGUAGE = 1_000
-_WORDS_PER_TOPIC_LABEL = 5
-
 
 def sentiment_model(
     spark: SparkSession,
@@ -38,46 +30,36 @@ def sentiment_model(
     output_dir: str | None = None,
     *,
     test_from: date = DEFAULT_TEST_FROM,
+    model_terms: int = MOST_INLINE_TERMS,
     retrain: bool = True,
 ) -> DataFrame:
     """Learn sentiment from star ratings, and write every text's score to ``model_scores``.
 
-    The model learns words and word pairs from the reviews written before ``test_from``, taking
-    four and five stars as positive, one and two as negative. The run's report gives, per language,
-    how often it ranks a later positive review above a negative one. With ``retrain`` off, the
-    stored model is used.
+    The model, the table ``sentiment_model``, weighs up to ``model_terms`` words and word pairs. It
+    learns from the reviews written before ``test_from``, taking four and five stars as positive,
+    one and two as negative. The run's report gives, per language, how often it ranks a later
+    positive review above a negative one. With ``retrain`` off, the stored model is used.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    shown = ("review_id", "created_date", "rating", "text")
-    reviews = warehouse.read("hotel_reviews").where(F.isnotnull("text")).select(*shown, "language")
-    rating = F.col("rating")
-    label = F.when(rating.isin(1, 2), "negative").when(rating.isin(4, 5), "positive")
+    texts = warehouse.read("hotel_reviews").where(F.isnotnull("text"))
+    texts = spread(texts.select("review_id", "created_date", "rating", "text", "language"))
+    is_labelled = F.col("rating").isin(*NEGATIVE_STARS, *POSITIVE_STARS)
+    is_praise = F.col("rating").isin(*POSITIVE_STARS)
     is_held_out = F.col("created_date") >= test_from
 
+    model = warehouse.table("sentiment_model")
     if retrain:
-        examples = _with_terms(reviews.where(~is_held_out & label.isNotNull()))
-        examples = examples.select(label.alias("label"), "terms", F.lit(1.0).alias("weight"))
-        fitted = TermClassifier.fit(examples, ["negative", "positive"], _BUCKETS, _SMOOTHING)
-        fitted.save(warehouse, SENTIMENT_MODEL)
-    model = TermClassifier.load(warehouse, SENTIMENT_MODEL)
-
-    # Naive Bayes grows overconfident with every term, so long texts are scaled down.
-    log_odds = (F.col("evidence")[1] - F.col("evidence")[0]) / F.sqrt(F.size("terms") + 1)
-    scored = model.with_evidence(_with_terms(reviews), F.col("terms"))
-    scores = scored.select(*reviews.columns, F.tanh(log_odds / 2).alias("model_score"))
+        examples = texts.where(is_labelled & ~is_held_out)
+        model.replace(learn_term_weights(examples, is_praise, model_terms))
+    scores = with_learned_score(texts, model.read(), "model_score")
     stored = warehouse.table("model_scores").replace(scores).frame
 
-    tested = stored.where(is_held_out & label.isNotNull()).withColumn("positive", label == "positive")
+    tested = stored.where(is_labelled & is_held_out).withColumn("positive", is_praise)
     quality = {row.language: row.quality.asDict() for row in _ranking_quality(tested).collect()}
     warehouse.report("sentiment_model", by_language=quality)
     return stored.drop("language")
 
 
-def _with_terms(reviews: DataFrame) -> DataFrame:
-    tokenised = spread(reviews).withColumn("words", words_of_any_script("text"))
-    return tokenised.withColumn("terms", F.array_union("words", word_pairs("words")))
-
-
 def _ranking_quality(tested: DataFrame) -> DataFrame:
     """The area under the ROC curve per two-letter language, from a histogram of the scores."""
     language = F.coalesce(two_letter_code("language"), F.lit(UNKNOWN_LANGUAGE)).alias("language")
@@ -109,56 +91,29 @@ def complaint_topics(
     ``topics`` topics, over the words that negative reviews use markedly more than others; that
     leaves out stop words without a list of them. The fitted model is stored as
     ``complaint_topic_words``. Returns one row per hotel, language and topic, with the topic's
-    leading words and the hotel's negative reviews on it. Those with none of the words have no topic.
+    leading words and the hotel's negative reviews on it. Those without such a word have no topic.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    complains = F.coalesce(F.col("rating").isin(1, 2) | is_negative(), F.lit(False))
+    complains = F.coalesce(F.col("rating").isin(*NEGATIVE_STARS) | is_negative(), F.lit(False))
     language = F.coalesce(primary_code("language"), F.lit(UNKNOWN_LANGUAGE))
-    reviews = warehouse.read("hotel_reviews").where(F.isnotnull("text"))
-    texts = reviews.select("hotel_id", language.alias("language"), complains.alias("complains"), "text")
-    terms = mixture.topic_terms("language", F.col("words"))
-    texts = spread(texts).withColumn("words", words_of_any_script("text")).withColumn("terms", terms)
-
-    vocabulary = stage(_complaint_vocabulary(texts)).frame
-    known = Dictionary(vocabulary, F.col("term"), F.col("term"))
-    complaints = known.look_up(texts.where("complains"), "terms", "known")
-    complaints = stage(complaints.select("hotel_id", "language", F.array_compact("known").alias("terms"))).frame
+    reviews = (
+        warehouse.read("hotel_reviews")
+        .where(F.isnotnull("text"))
+        .select("hotel_id", language.alias("language"), complains.alias("complains"), "text")
+    )
+    texts = spread(reviews).withColumn("words", F.array_distinct(words_of_any_script("text")))
+
+    vocabulary = stage(mixture.overused_words(texts, F.col("complains"))).frame
+    complaints = mixture.with_terms(texts.where("complains"), vocabulary)
+    complaints = stage(complaints.select("hotel_id", "language", "terms")).frame
     fitted = mixture.fit_topics(complaints, vocabulary, topics, passes)
     model = warehouse.table("complaint_topic_words").replace(fitted).frame
 
-    likeliest = F.array_position("memberships", F.array_max("memberships")).cast("int")
     mix = (
-        mixture.with_memberships(complaints.where(F.isnotnull("hotel_id")), model, topics)
-        .groupBy("hotel_id", "language", F.when(F.size("terms") > 1, likeliest).alias("topic"))
+        mixture.with_topic(complaints.where(F.isnotnull("hotel_id")), model, topics)
+        .groupBy("hotel_id", "language", "topic")
         .agg(F.count("*").alias("review_count"))
     )
-    return lookup_join(mix, _topic_labels(model), ["language", "topic"]).select(
-        "hotel_id", "language", "topic", "topic_words", "review_count", share_within("review_count", "hotel_id")
-    )
-
-
-def _complaint_vocabulary(texts: DataFrame) -> DataFrame:
-    """Each language's terms that complaints overuse, the clearest first, after its empty term."""
-    usage = texts.select("complains", F.explode("terms").alias("term")).groupBy("term")
-    counts = usage.agg(F.count("*").alias("texts"), F.count_if("complains").alias("complaints"))
-    counts = stage(counts.where(F.col("complaints") > 0)).frame
-    counts = counts.withColumn("language", mixture.language_of_term())
-    is_empty_word = mixture.word_of_term() == ""
-    rates = counts.where(is_empty_word).select("language", (F.col("complaints") / F.col("texts")).alias("rate"))
-    expected = F.col("texts") * F.col("rate")
-    excess = F.try_divide(F.col("complaints") - expected, F.sqrt(expected * (1 - F.col("rate"))))
-    overused = lookup_join(counts, rates, "language", "inner").where(is_empty_word | (excess >= _LEAST_EXCESS))
-    order = [is_empty_word.desc(), excess.desc(), "term"]
-    return top_per_group(overused, ["language"], order, _MOST_WORDS_PER_LANGUAGE).select("term", "position")
-
-
-def _topic_labels(model: DataFrame) -> DataFrame:
-    words = model.select(
-        mixture.language_of_term().alias("language"),
-        mixture.word_of_term().alias("word"),
-        F.posexplode("counts").alias("index", "texts"),
-    )
-    used = words.where((F.col("word") != "") & (F.col("texts") >= 0.5)).withColumn("topic", F.col("index") + 1)
-    leading = top_per_group(used, ["language", "topic"], [F.desc("texts"), "word"], _WORDS_PER_TOPIC_LABEL)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
-    return leading.groupBy("language", "topic").agg(F.array_join(in_order, ", ").alias("topic_words"))
+    labelled = lookup_join(mix, mixture.topic_labels(model), ["language", "topic"])
+    share = share_within("review_count", "hotel_id")
+    return labelled.select("hotel_id", "language", "topic", "topic_words", "review_count", share)

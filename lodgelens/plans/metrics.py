@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lodgelens import schemas
 from lodgelens.operators.merge import count_actions, upsert
 from lodgelens.operators.metrics import all_review_metrics, rated_review_metrics
-from lodgelens.sources.staging import Written, stage
+from lodgelens.sources.staging import Written
 from lodgelens.sources.tables import Table
 from lodgelens.sources.warehouse import Warehouse
 
@@ -27,7 +27,7 @@ def upsert_metrics(warehouse: Warehouse) -> Written:
     """Upsert the measures over all stored reviews; the written rows tell their ``action``."""
     table = metrics_table(warehouse)
     target = widened_metrics(table)
-    fresh = stage(all_review_metrics(warehouse.read("hotel_reviews"))).frame
+    fresh = all_review_metrics(warehouse.read("hotel_reviews"))
     actions = count_actions("updated", "inserted", "kept")
     return table.replace(upsert(target, fresh, "hotel_id"), trace=["action"], **actions)
 
@@ -54,7 +54,8 @@ def hotel_metrics_rebuild(
     Per hotel: their number, mean rating, mean sentiment and the share that is positive.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    written = metrics_table(warehouse).replace(rated_review_metrics(warehouse.read("hotel_reviews")))
+    metrics = rated_review_metrics(warehouse.read("hotel_reviews"))
+    written = metrics_table(warehouse).replace(metrics)
     warehouse.report("hotel_metrics_rebuild", hotels=written.rows)
     return written.frame
 

@@ -117,11 +117,13 @@ def score_backfill(
 
     # Progress only counts while the reviews are still those it was made on.
     this_backfill = {"reviews_version": table.version}
+    months = _pending_months(pending)
     finished = progress.notes["months"] if progress.has_noted(this_backfill) else {}
+    if not finished.items() <= {(month.name, month.reviews) for month in months}:
+        finished = {}
     if not finished:
         progress.create(pending.withColumn("route", F.lit("")).schema)
-    months = [month for month in _pending_months(pending) if month.name not in finished]
-    for step in _steps(months, rows_per_step):
+    for step in _steps([month for month in months if month.name not in finished], rows_per_step):
         span = (F.timestamp_micros(F.lit(end)) for end in (step[0].earliest, step[-1].latest))
         scored = rescore(spread(pending.where(F.col("ingested_at").between(*span))), dictionary)
         finished = finished | {month.name: month.reviews for month in step}

@@ -1,6 +1,7 @@
 """Reading delivered sheets. Headers are matched whatever their case, padding and order."""
 
 import csv
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ _CSV_DIALECT = {
     "mode": "FAILFAST",
 }
 _MOST_HEADER_LAYOUTS = 100
+# Spark reads a path as a pattern, so these have to be escaped in the name of a file.
+_PATTERN_CHARACTER = re.compile(r"[][{}*?\\]")
 
 
 def _column_name(header: str) -> str:
@@ -49,31 +52,41 @@ def read_csv_sheet(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
     A file whose cells span lines can't be split, so large deliveries should come as many files.
     """
-    types = {field.name: field.dataType for field in schema}
-    sheets = []
-    for header_line, files in _files_by_header(spark, path, schema).items():
-        headers = next(csv.reader([header_line.removeprefix("\N{BYTE ORDER MARK}")]))
-        layout = [StructField(h, types.get(_column_name(h), schemas.STRING)) for h in headers]
-        sheet = spark.read.schema(StructType(layout)).options(**_CSV_DIALECT).csv(files)
-        sheets.append(_as_declared(sheet, schema, f"header of {files[0]}"))
-    if not sheets:
+    layouts = _files_by_header(spark, path, schema)
+    if not layouts:
         raise FileNotFoundError(f"{path} holds no CSV file")
+    sheets = (_read_csv_files(spark, files, header, schema) for header, files in layouts.items())
     return reduce(DataFrame.unionByName, sheets)
 
 
+def _read_csv_files(
+    spark: SparkSession, files: list[str], header_line: str, schema: StructType
+) -> DataFrame:
+    types = {field.name: field.dataType for field in schema}
+    headers = next(csv.reader([header_line.removeprefix("\N{BYTE ORDER MARK}")]))
+    layout = [StructField(name, types.get(_column_name(name), schemas.STRING)) for name in headers]
+    # Left to detect the line ending, Spark would also rewrite it inside the cells.
+    line_ending = "\r\n" if header_line.endswith("\r") else "\n"
+    reader = spark.read.schema(StructType(layout)).options(**_CSV_DIALECT, lineSep=line_ending)
+    sheet = reader.csv([_PATTERN_CHARACTER.sub(r"\\\g<0>", file) for file in files])
+    return _as_declared(sheet, schema, f"header of {files[0]}")
+
+
 def _files_by_header(spark: SparkSession, path: str, schema: StructType) -> dict[str, list[str]]:
     """Group the files by their first line, reading no more than the first split of each."""
+    first_column = schema.names[0]
     lines = (
-        spark.read.text(path)
+        spark.read.text(path, lineSep="\n")
         .where(F.col("_metadata.file_block_start") == 0)
         .select(F.col("_metadata.file_path").alias("file"), "value")
         .withColumn("line", F.monotonically_increasing_id())
     )
     # Blanking the lines that can't be a header keeps the prose out of the aggregation.
-    candidate = F.when(F.col("value").rlike(f"(?i){schema.names[0]}"), F.col("value"))
+    candidate = F.when(F.col("value").rlike(f"(?i){first_column}"), F.col("value")).otherwise("")
     file = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
     layouts = (
-        lines.select("file", "line", F.coalesce(candidate, F.lit("")).alias("header"))
+        lines.groupBy("file", candidate.alias("header"))
+        .agg(F.min("line").alias("line"))
         .groupBy("file")
         .agg(F.min_by("header", "line").alias("header"))
         .groupBy("header")
@@ -84,5 +97,5 @@ def _files_by_header(spark: SparkSession, path: str, schema: StructType) -> dict
         raise schemas.SchemaError(f"{path}: over {_MOST_HEADER_LAYOUTS} different header lines")
     files = dict(layouts)
     if "" in files:
-        raise schemas.SchemaError(f"{files[''][0]}: no header with {schema.names[0]} in line 1")
+        raise schemas.SchemaError(f"{files[''][0]}: no header with {first_column} in line 1")
     return files

@@ -25,7 +25,8 @@ def test_options_follow_the_parameters():
     options = parse("dashboard_mart --data-dir d --no-rebuild-metrics")
     assert (options.job, options.output_dir, options.rebuild_metrics) == (dashboard_mart, None, False)
     assert parse("stream_best_photo --data-dir d --pace 5minutes").pace == Pace(every="5minutes")
-    age = datetime.now(timezone.utc) - parse("load_hotels --data-dir d").run_at
+    run_at = parse("load_hotels --data-dir d").run_at
+    age = datetime.now(timezone.utc) - run_at
     assert timedelta(0) <= age < timedelta(minutes=1)
 
 

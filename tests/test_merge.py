@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lodgelens.operators.merge import update_matches, upsert
+from lodgelens.operators.merge import replace_by_key, update_matches, upsert
 from tests.support import frame, tuples
 
 
@@ -32,17 +32,29 @@ def test_update_of_changes_only_stamps_rows_that_differ(rows):
 
 def test_upsert_twice_equals_upsert_once_even_for_the_null_key(rows):
     source = rows((None, 7), ("a", None), ("new", 3))
-    once = upsert(rows(("a", 1), ("a", 2), ("stale", 1)), source, "key")
+    once = upsert(rows(("a", 1), ("stale", 1)), source, "key")
     assert tuples(once) == [
         (None, 7, "inserted"),
         ("a", None, "updated"),
         ("new", 3, "inserted"),
         ("stale", 1, "kept"),
     ]
-    assert tuples(upsert(once.drop("action"), source, "key").drop("action")) == tuples(once.drop("action"))
+    twice = upsert(once.drop("action"), source, "key")
+    assert tuples(twice.drop("action")) == tuples(once.drop("action"))
 
 
-@pytest.mark.parametrize("merge", [update_matches, upsert])
+def test_a_replacement_stands_for_all_rows_of_its_key(rows):
+    target = rows((None, 1), ("a", 1), ("a", 2), ("stale", 1), ("stale", 1))
+    assert tuples(replace_by_key(target, rows(("a", None), ("new", 3)), "key")) == [
+        (None, 1, "kept"),
+        ("a", None, "replaced"),
+        ("new", 3, "inserted"),
+        ("stale", 1, "kept"),
+        ("stale", 1, "kept"),
+    ]
+
+
+@pytest.mark.parametrize("merge", [update_matches, upsert, replace_by_key])
 def test_a_source_with_a_repeated_key_is_refused(rows, merge):
     with pytest.raises(Exception, match="more than one row with key a"):
         merge(rows(("a", 1)), rows(("a", 2), ("a", 3)), "key").collect()
