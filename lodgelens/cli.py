@@ -23,14 +23,22 @@ Job = Callable[..., DataFrame]
 
 def find_jobs() -> dict[str, Job]:
     """The public functions of the job modules that start with ``(spark, data_dir)``, by name."""
-    jobs = {}
-    for package in (plans, streaming):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                is_own = function.__module__ == found.name and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    jobs[name] = function
-    return jobs
+    modules = (
+        importlib.import_module(found.name)
+        for package in (plans, streaming)
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    )
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _is_job(function)
+    }
+
+
+def _is_job(function: Callable) -> bool:
+    parameters = list(inspect.signature(function).parameters)
+    return parameters[:2] == ["spark", "data_dir"] and not function.__name__.startswith("_")
 
 
 def _instant(text: str) -> datetime:
@@ -69,11 +77,15 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=reader, metavar=placeholder, required=True)
         return
     default = datetime.now(timezone.utc) if parameter.name == "run_at" else parameter.default
-    command.add_argument(flag, type=reader, metavar=placeholder, default=default, help="default: %(default)s")
+    command.add_argument(
+        flag, type=reader, metavar=placeholder, default=default, help="default: %(default)s"
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="lodgelens", description="Hotel review analytics on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="lodgelens", description="Hotel review analytics on Spark."
+    )
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(find_jobs().items()):
@@ -81,7 +93,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
-        command.add_argument("--save-to", metavar="PATH", help="write the result to this new Parquet folder")
+        command.add_argument(
+            "--save-to", metavar="PATH", help="write the result to this new Parquet folder"
+        )
         command.set_defaults(job=job)
     return parser
 

@@ -38,6 +38,8 @@ def object_members(text: Column | str) -> Column:
     entries = F.map_entries(F.from_json(marked, "map<string, string>", _STRICT))
     members = F.transform(
         entries,
-        lambda entry: F.struct(F.substr(entry["key"], F.lit(2)).alias("name"), entry["value"].alias("value")),
+        lambda entry: F.struct(
+            F.substr(entry["key"], F.lit(2)).alias("name"), entry["value"].alias("value")
+        ),
     )
     return F.when(is_json_object(text), members)

@@ -24,6 +24,14 @@ def has_valid_rating() -> Column:
     return F.col("rating").between(1, 5)
 
 
+def is_rated_high() -> Column:
+    return F.col("rating").isin(4, 5)
+
+
+def is_rated_low() -> Column:
+    return F.col("rating").isin(1, 2)
+
+
 def sentiment_label(score: str = "sentiment_score", unscored: str = "Neutral") -> Column:
     """'Positive', 'Negative' or 'Neutral'; a null score gets the label ``unscored``."""
     return (

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# As 64-bit hashes, this many keys make a broadcast of about 100 MB.
+MOST_BROADCAST_KEYS = 2_000_000
+
 
 def lookup_join(
     rows: DataFrame,
@@ -26,3 +29,15 @@ def lookup_join(
     equal = Column.eqNullSafe if match_nulls else Column.__eq__
     condition = [equal(F.col(key), F.col(copy)) for key, copy in copies.items()]
     return rows.join(rekeyed.drop(*copies), condition, how).drop(*copies.values())
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str, wanted_rows: int) -> DataFrame:
+    """Drop, ahead of any shuffle, rows whose key is not among the ``wanted``.
+
+    This only saves work, and an exact join has to follow. ``wanted`` has ``wanted_rows`` rows at
+    most; if that is too many to broadcast, all rows stay.
+    """
+    if wanted_rows > MOST_BROADCAST_KEYS:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")

@@ -48,7 +48,7 @@ def _side(widest: float) -> Column:
 
 
 def _searches(candidates: DataFrame, needed: int, widest: float) -> DataFrame:
-    """Per site, a ``reach`` that is sure to hold its neighbours and the grid ``level`` to suit it."""
+    """Per site, a ``reach`` that is sure to hold its neighbours, and the ``level`` of its grid."""
     point = F.col("point")
     finest = math.ceil(math.log2(widest / _TIE_WIDTH))
     levelled = candidates.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(finest))))

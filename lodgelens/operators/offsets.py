@@ -52,7 +52,9 @@ def fit_adjusted_ratings(
         if converged or steps == most_steps:
             break
         momentum = progress / last_progress if steps else 0.0
-        length = progress / (figures["curvature"] - (momentum * progress / last_length if steps else 0))
+        length = progress / (
+            figures["curvature"] - (momentum * progress / last_length if steps else 0)
+        )
         hotels = _advance(hotels, momentum, length)
         last_progress, last_length = progress, length
 
@@ -63,7 +65,7 @@ def fit_adjusted_ratings(
 
 
 def _with_reviewer_shares(pairs: DataFrame, mean: float, penalty: float) -> DataFrame:
-    """Add each pair's ``share`` in its reviewer's offset, and that reviewer's stars over the mean."""
+    """Add each pair's ``share`` in its reviewer's offset, and their stars above the mean."""
     reviewers = pairs.groupBy("user_id").agg(
         (F.sum("reviews") + penalty).alias("mass"),
         (F.sum("stars") - F.sum("reviews") * mean).alias("reviewer_surplus"),

@@ -7,7 +7,7 @@ from lodgelens.functions.language import country_label, usable_code
 
 
 def with_origin(reviews: DataFrame, code: Column | None = None) -> DataFrame:
-    """Keep the reviews that have a language code, by default a usable one; add ``country_label``."""
+    """Add ``country_label``, keeping the reviews with a ``code``, by default a usable one."""
     coded = reviews.withColumn("_code", usable_code("language") if code is None else code)
     labelled = coded.where(F.isnotnull("_code")).withColumn("country_label", country_label("_code"))
     return labelled.drop("_code")

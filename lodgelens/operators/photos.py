@@ -13,6 +13,7 @@ from lodgelens import schemas
 from lodgelens.functions.documents import parse_object
 from lodgelens.functions.text import trim
 from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.ranking import top_per_group
 from lodgelens.sources.staging import stage
 
 HTTP_OK = 200
@@ -68,23 +69,33 @@ def searchable(hotels: DataFrame) -> DataFrame:
     return hotels.select("hotel_id", "name", "parent_geo").dropna(subset=["hotel_id", "name"])
 
 
-def with_ladder(hotels: DataFrame, answers: DataFrame) -> DataFrame:
-    """Add ``query_N`` and ``found_N`` for each rung; ``found_N`` is null while it is unanswered."""
+def one_listing_each(hotels: DataFrame) -> DataFrame:
+    """Of each hotel's searchable rows, the first by name and city."""
+    order = ["name", F.asc_nulls_last("parent_geo")]
+    return top_per_group(searchable(hotels), ["hotel_id"], order, 1).drop("position")
+
+
+def ladder_queries() -> dict[int, Column]:
+    """A hotel's query on each rung."""
     city = F.coalesce("parent_geo", F.lit(""))
-    queries = {
-        NAME_AND_CITY_RUNG: F.concat("name", F.lit(" "), city),
-        NAME_RUNG: F.col("name"),
-        CITY_RUNG: F.concat(city, F.lit(" hotel")),
+    return {
+        NAME_AND_CITY_RUNG: trim(F.concat("name", F.lit(" "), city)),
+        NAME_RUNG: trim("name"),
+        CITY_RUNG: trim(F.concat(city, F.lit(" hotel"))),
+        GENERIC_RUNG: F.lit(GENERIC_QUERY),
     }
-    for rung, words in queries.items():
-        query, found = f"query_{rung}", f"found_{rung}"
-        outcomes = answers.select(F.col("query_text").alias(query), F.col("found").alias(found))
-        hotels = lookup_join(hotels.withColumn(query, trim(words)), outcomes, query)
+
+
+def with_ladder(hotels: DataFrame, answers: DataFrame) -> DataFrame:
+    """Add ``query_N`` and ``found_N`` for each rung; ``found_N`` is null while it is unanswered."""
+    ladders = hotels.withColumns({f"query_{n}": query for n, query in ladder_queries().items()})
+    outcomes = answers.select("query_text", "found")
+    for rung in (NAME_AND_CITY_RUNG, NAME_RUNG, CITY_RUNG):
+        query = f"query_{rung}"
+        ladders = lookup_join(ladders, outcomes.toDF(query, f"found_{rung}"), query)
     # All hotels share the last query, so its outcome is a single value and needs no join.
-    generic = answers.where(F.col("query_text") == GENERIC_QUERY).select("found").scalar()
-    return hotels.withColumns(
-        {f"query_{GENERIC_RUNG}": F.lit(GENERIC_QUERY), f"found_{GENERIC_RUNG}": generic}
-    )
+    generic = outcomes.where(F.col("query_text") == GENERIC_QUERY).select("found").scalar()
+    return ladders.withColumn(f"found_{GENERIC_RUNG}", generic)
 
 
 def first_step(*, stop_at_unanswered: bool = False) -> Column:
@@ -98,15 +109,12 @@ def first_step(*, stop_at_unanswered: bool = False) -> Column:
 
 
 def choose_queries(hotels: DataFrame, answers: DataFrame) -> DataFrame:
-    """Add ``query_used``, the first query with results (null if none), its rung and ``is_fallback``."""
+    """Add the ``rung``, ``query_used`` and ``is_fallback`` of the first query with results."""
     query = F.col("_step.query")
     by_name = query.isin(F.col(f"query_{NAME_AND_CITY_RUNG}"), F.col(f"query_{NAME_RUNG}"))
-    return (
-        with_ladder(hotels, answers)
-        .withColumn("_step", first_step())
-        .select(
-            *hotels.columns, "_step.rung", query.alias("query_used"), (~by_name).alias("is_fallback")
-        )
+    climbed = with_ladder(hotels, answers).withColumn("_step", first_step())
+    return climbed.select(
+        *hotels.columns, "_step.rung", query.alias("query_used"), (~by_name).alias("is_fallback")
     )
 
 
@@ -125,7 +133,9 @@ def open_searches(hotels: DataFrame, searches: DataFrame) -> DataFrame:
         ladders.select("hotel_id", first_step(stop_at_unanswered=True).alias("step"))
         .where(F.isnotnull("step") & F.isnull("step.found"))
         .groupBy(F.col("step.query").alias("query_text"))
-        .agg(F.countDistinct("hotel_id").alias("hotel_count"), F.min("step.rung").alias("best_rung"))
+        .agg(
+            F.countDistinct("hotel_id").alias("hotel_count"), F.min("step.rung").alias("best_rung")
+        )
     )
     failures = (
         searches.where(~F.col("status_code").eqNullSafe(HTTP_OK))

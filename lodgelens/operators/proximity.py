@@ -73,7 +73,7 @@ def _cubes(points: DataFrame, side: float) -> DataFrame:
 
 
 def _neighbouring(cubes: DataFrame) -> DataFrame:
-    """The pairs (a, b) of cubes near each other, with the two ``leaders`` that a link would join."""
+    """The pairs (a, b) of nearby cubes, with the two ``leaders`` that a link would join."""
     at, block_side = F.col("cube.at"), 2 * _CUBES_IN_REACH
     nearby = F.explode(geo.grid_cells_near(at, _CUBES_IN_REACH, block_side))
     seeking, residing = (
@@ -97,7 +97,9 @@ def _links(
     within_reach = geo.norm(*gaps) <= reach
     while True:
         verdict = (
-            F.when((geo.chord_m(a["sample"], b["sample"]) <= reach) | (side < _SMALLEST_SIDE), "linked")
+            F.when(
+                (geo.chord_m(a["sample"], b["sample"]) <= reach) | (side < _SMALLEST_SIDE), "linked"
+            )
             .when(F.least(a["size"], b["size"]) <= sparse_cube, "sparse")
             .otherwise("crowded")
         )

@@ -48,10 +48,11 @@ def with_running_weight(
     ranged = stage(ranged).frame
     subtotals = ranged.groupBy(*group, "_range").agg(F.sum(weight).alias("_subtotal"))
     whole_group = Window.partitionBy(*group)
+    running_total = F.sum("_subtotal").over(whole_group.orderBy("_range"))
     offsets = subtotals.select(
         *group,
         "_range",
-        (F.sum("_subtotal").over(whole_group.orderBy("_range")) - F.col("_subtotal")).alias("_offset"),
+        (running_total - F.col("_subtotal")).alias("_offset"),
         F.sum("_subtotal").over(whole_group).alias("group_weight"),
     )
     in_range = (

@@ -46,7 +46,9 @@ def with_lexicon_score(rows: DataFrame, text: Column | str, into: str = "score")
     that equals it. So 'không tốt' comes out mildly positive. Stored scores rest on that rule;
     ``with_phrase_score`` is the stricter alternative.
     """
-    total = sum(_times_counted(phrase) * weight for phrase, weight in BUILT_IN_LEXICON.items())
+    parts = [_times_counted(phrase) * weight for phrase, weight in BUILT_IN_LEXICON.items()]
+    # As one long sum, the parts would become a method too large for the JVM to compile.
+    total = F.aggregate(F.array(*parts), F.lit(0.0), lambda so_far, part: so_far + part)
     lowered = rows.withColumn("_lowered", F.lower(text))
     return lowered.withColumn(into, _scaled(total)).drop("_lowered")
 

@@ -1,4 +1,4 @@
-"""Setting up a warehouse from tables that already exist."""
+"""Setting up a warehouse from tables that already exist, and keeping its files in shape."""
 
 from functools import reduce
 
@@ -10,19 +10,34 @@ from lodgelens.sources.tables import read_table
 from lodgelens.sources.warehouse import Warehouse
 
 
-def create_base_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def create_base_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Create the namespace and the typed hotels, reviews and photos tables, and fill them.
 
     All three inputs are checked against the declared schemas before any table is replaced.
     Returns, for each column as the catalog now shows it, its type and its rows and nulls.
     """
-    inputs = {name: read_table(spark, data_dir, name, validate=True) for name in schemas.BASE_TABLES}
+    inputs = {
+        name: read_table(spark, data_dir, name, validate=True) for name in schemas.BASE_TABLES
+    }
     warehouse = Warehouse(spark, data_dir, output_dir)
     warehouse.create_namespace()
     for name, rows in inputs.items():
         warehouse.table(name).replace(rows)
-    profiles = (_column_profile(name, spark.table(f"{warehouse.namespace}.{name}")) for name in inputs)
-    return reduce(DataFrame.unionByName, profiles)
+    created = {name: spark.table(f"{warehouse.namespace}.{name}") for name in inputs}
+    return reduce(DataFrame.unionByName, (_column_profile(*table) for table in created.items()))
+
+
+def compact_table(spark: SparkSession, data_dir: str, *, table: str) -> DataFrame:
+    """Rewrite a table of the warehouse ``data_dir`` as one folder.
+
+    Streams and appends leave many small folders, and the catalog only shows upserted rows once
+    they are folded in. No other job may write to the table meanwhile. Returns its rows.
+    """
+    stored = Warehouse(spark, data_dir, data_dir).own_table(table)
+    stored.compact()
+    return stored.read()
 
 
 def _column_profile(name: str, table: DataFrame) -> DataFrame:

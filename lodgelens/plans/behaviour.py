@@ -66,14 +66,18 @@ def hotel_rolling_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reviewer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow reviewers by the year of their first review: how many write again, and how they rate."""
-    reviews = read_table(spark, data_dir, "hotel_reviews").dropna(subset=["user_id", "created_date"])
+    """Follow reviewers by the year of their first review: how many return, and how they rate."""
+    reviews = read_table(spark, data_dir, "hotel_reviews")
     cohorts = (
-        reviews.groupBy("user_id", F.year("created_date").alias("review_year"))
+        reviews.dropna(subset=["user_id", "created_date"])
+        .groupBy("user_id", F.year("created_date").alias("review_year"))
         .agg(F.count("*").alias("review_count"), *measures.rating_totals())
         .withColumn("cohort_year", F.min("review_year").over(Window.partitionBy("user_id")))
         .groupBy("cohort_year", "review_year")
-        .agg(F.count("*").alias("reviewer_count"), *measures.sums("review_count", *measures.RATING_TOTALS))
+        .agg(
+            F.count("*").alias("reviewer_count"),
+            *measures.sums("review_count", *measures.RATING_TOTALS),
+        )
     )
     cohort_size = F.max("reviewer_count").over(Window.partitionBy("cohort_year"))
     return cohorts.select(
@@ -110,5 +114,6 @@ def review_bursts(
         _total("reviews", recent).alias("recent_count"),
         _total("reviews", baseline).alias("baseline_count"),
     )
-    has_risen = F.col("recent_count") * BASELINE_DAYS >= F.col("baseline_count") * BURST_DAYS * min_rise
+    recent_pace = F.col("recent_count") * BASELINE_DAYS
+    has_risen = recent_pace >= F.col("baseline_count") * BURST_DAYS * min_rise
     return counted.where((F.col("recent_count") >= min_reviews) & has_risen)

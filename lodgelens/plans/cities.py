@@ -106,7 +106,9 @@ def stay_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dashboard_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dashboard_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write ``dashboard_totals``: review totals for every choice of city, origin and trip type.
 
     A filter that is left open is null. ``totalled`` tells that from an unknown value: it adds 4

@@ -38,10 +38,12 @@ STAYS_BY_MONTH = f"""
     WHERE city IS NOT NULL AND stay_date IS NOT NULL GROUP BY city, stay_month"""
 
 FILTER_TOTALS = f"""
-    SELECT grouping(city, country_label, trip_type)::INT AS totalled, city, country_label, trip_type,
+    SELECT grouping(city, country_label, trip_type)::INT AS totalled,
+        city, country_label, trip_type,
         count(*) AS review_count, count(DISTINCT user_id) AS reviewer_count, {MEANS}
     FROM (
-        SELECT city, {country()} AS country_label, upper(nullif({trim("trip_type")}, '')) AS trip_type,
+        SELECT city, {country()} AS country_label,
+            upper(nullif({trim("trip_type")}, '')) AS trip_type,
             user_id, rating, sentiment_score
         FROM hotel_reviews LEFT JOIN {CITIES} USING (hotel_id))
     GROUP BY CUBE (city, country_label, trip_type) HAVING count(*) > 0"""

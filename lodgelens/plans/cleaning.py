@@ -12,7 +12,9 @@ from lodgelens.sources.tables import Table
 from lodgelens.sources.warehouse import Warehouse
 
 # Of two rows of one review, the one that is greater in these columns is the current version.
-_REVIEW_PRECEDENCE = ("ingested_at", "text", "hotel_id", "rating", "created_date", "sentiment_score")
+_REVIEW_PRECEDENCE = (
+    "ingested_at", "text", "hotel_id", "rating", "created_date", "sentiment_score"
+)
 
 
 def _set_aside(table: Table, condition: Column, quarantine: Table) -> int:
@@ -52,13 +54,17 @@ def photo_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     set_aside = _set_aside(photos, F.isnull("photo_id"), warehouse.table("photos_without_id"))
     identified = photos.read().where(F.isnotnull("photo_id"))
     key = ["hotel_id", "photo_id"]
-    order = [F.desc("fetched_at"), "result_rank", "query_used", F.desc("likes"), F.desc("url_regular")]
+    order = [
+        F.desc("fetched_at"), "result_rank", "query_used", F.desc("likes"), F.desc("url_regular")
+    ]
     latest = top_per_group(identified, key, [*order, F.struct(*identified.columns)], 1)
     history = identified.groupBy(*key).agg(
         F.count("*").alias("copies"), F.min("fetched_at").alias("first_fetched_at")
     )
     trace = ["copies", "first_fetched_at"]
-    written = photos.replace(latest.join(history, key).select(*identified.columns, *trace), trace=trace)
+    written = photos.replace(
+        latest.join(history, key).select(*identified.columns, *trace), trace=trace
+    )
     warehouse.report("photo_dedup", kept=written.rows, set_aside=set_aside)
     shown = ("query_used", "result_rank", "url_regular", "likes", "fetched_at")
     return written.frame.select(*key, *shown, *trace)
@@ -80,6 +86,8 @@ def orphan_hotel_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = stage(by_hotel.agg(F.count("*").alias("row_count"))).frame
     sizes = counts.groupBy("table_name").agg(F.sum("row_count").alias("table_rows"))
     listed = warehouse.read("hotels_core").select("hotel_id").distinct()
-    orphans = lookup_join(counts.join(listed, "hotel_id", "left_anti"), sizes, "table_name", "inner")
+    orphans = lookup_join(
+        counts.join(listed, "hotel_id", "left_anti"), sizes, "table_name", "inner"
+    )
     share = F.col("row_count") / F.col("table_rows")
     return orphans.select("table_name", "hotel_id", "row_count", share.alias("share_of_table"))

@@ -8,7 +8,8 @@ CURRENT_REVIEWS = """
     QUALIFY 1 = row_number() OVER (
         PARTITION BY review_id
         ORDER BY ingested_at DESC, text DESC NULLS LAST, hotel_id DESC NULLS LAST,
-            rating DESC NULLS LAST, created_date DESC NULLS LAST, sentiment_score DESC NULLS LAST)"""
+            rating DESC NULLS LAST, created_date DESC NULLS LAST,
+            sentiment_score DESC NULLS LAST)"""
 
 CURRENT_PHOTOS = """
     SELECT hotel_id, photo_id, query_used, result_rank, url_regular, likes, fetched_at,

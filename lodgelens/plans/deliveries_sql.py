@@ -16,7 +16,8 @@ QUARANTINE_REASONS = f"""
         WHERE (created_date IS NULL AND {sql.trim("createddate")} <> '')
             OR (stay_date IS NULL AND {sql.trim("staydate")} <> '')
     UNION ALL SELECT row_no, review_id, 'superseded' FROM typed t WHERE EXISTS (
-        SELECT 1 FROM typed later WHERE later.review_id = t.review_id AND later.row_no > t.row_no)"""
+        SELECT 1 FROM typed later
+        WHERE later.review_id = t.review_id AND later.row_no > t.row_no)"""
 
 _CELL_READERS = {
     ("raw_hotels", "locationid"): sql.as_id,

@@ -8,21 +8,16 @@ from pyspark.sql import functions as F
 from lodgelens.clock import DEFAULT_RUN_AT
 from lodgelens.functions.documents import is_json_object
 from lodgelens.operators import photos
-from lodgelens.operators.joins import lookup_join
-from lodgelens.operators.ranking import top_per_group
+from lodgelens.operators.joins import lookup_join, prefilter
+from lodgelens.sources.staging import stage
 from lodgelens.sources.tables import read_table
 from lodgelens.sources.warehouse import Warehouse
 
 
 def _append_photos(
-    warehouse: Warehouse,
-    job: str,
-    hotels: DataFrame,
-    run_at: datetime,
-    per_hotel: int = photos.PHOTOS_PER_HOTEL,
+    warehouse: Warehouse, job: str, hotels: DataFrame, answers: DataFrame, run_at: datetime
 ) -> DataFrame:
     """Append the hotels' photos in one commit, list those without any, and return the new rows."""
-    answers = photos.latest_answers(warehouse.read("photo_searches"), per_hotel)
     found = photos.photos_for(photos.choose_queries(hotels, answers), answers, run_at)
     appended = warehouse.table("hotel_photos").append(found)
     served = appended.frame.select("hotel_id").distinct()
@@ -43,11 +38,13 @@ def enrich_photos(
     """Append photos for every hotel, from the first of its four searches that has results.
 
     The searches are for name and city, name, city, and a generic one; photos from the last two
-    are marked as fallbacks. Photos already stored are appended again. Returns the appended rows.
+    are marked as fallbacks. Photos already stored are appended again, and hotels that get none
+    are listed in ``hotels_without_results``. Returns the appended rows.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     hotels = photos.searchable(warehouse.read("hotels_core"))
-    return _append_photos(warehouse, "enrich_photos", hotels, run_at, per_hotel)
+    answers = photos.latest_answers(warehouse.read("photo_searches"), per_hotel)
+    return _append_photos(warehouse, "enrich_photos", hotels, answers, run_at)
 
 
 def enrich_photos_batch(
@@ -59,11 +56,16 @@ def enrich_photos_batch(
     limit: int = 20,
     test_mode: bool = False,
 ) -> DataFrame:
-    """Append photos for the first ``limit`` hotels by id, or in ``test_mode`` for the first alone."""
+    """Append photos for the first ``limit`` hotels by id; in ``test_mode``, for the first alone."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     hotels = photos.searchable(warehouse.read("hotels_core"))
-    batch = hotels.orderBy(*hotels.columns).limit(min(limit, 1) if test_mode else limit)
-    return _append_photos(warehouse, "enrich_photos_batch", batch, run_at)
+    batch = stage(hotels.orderBy(*hotels.columns).limit(min(limit, 1) if test_mode else limit))
+    ladder = F.array(*photos.ladder_queries().values())
+    queries = batch.frame.select(F.explode(ladder).alias("query_text"))
+    log = warehouse.read("photo_searches")
+    searches = prefilter(log, queries, "query_text", batch.rows * len(photos.RUNGS))
+    answers = photos.latest_answers(searches)
+    return _append_photos(warehouse, "enrich_photos_batch", batch.frame, answers, run_at)
 
 
 def enrich_missing_photos(
@@ -75,13 +77,36 @@ def enrich_missing_photos(
 ) -> DataFrame:
     """Append photos only for hotels that have none, so that running it again adds nothing."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    listings = photos.searchable(warehouse.read("hotels_core"))
-    order = ["name", F.asc_nulls_last("parent_geo")]
-    pending = top_per_group(listings, ["hotel_id"], order, 1).drop("position")
+    pending = photos.one_listing_each(warehouse.read("hotels_core"))
     stored = warehouse.table("hotel_photos")
     if stored.exists():
         pending = pending.join(stored.read().select("hotel_id").distinct(), "hotel_id", "left_anti")
-    return _append_photos(warehouse, "enrich_missing_photos", pending, run_at)
+    answers = photos.latest_answers(warehouse.read("photo_searches"))
+    return _append_photos(warehouse, "enrich_missing_photos", pending, answers, run_at)
+
+
+def upgrade_fallback_photos(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_at: datetime = DEFAULT_RUN_AT,
+) -> DataFrame:
+    """Append photos of their own for hotels that have only fallbacks so far.
+
+    A search by name that once found nothing may since have been answered. The fallbacks stay, and
+    running it again adds nothing. Returns the appended rows.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    stored = warehouse.table("hotel_photos")
+    kinds = stored.read().groupBy("hotel_id").agg(F.bool_and("is_fallback").alias("only_fallbacks"))
+    listings = photos.one_listing_each(warehouse.read("hotels_core"))
+    pending = listings.join(kinds.where("only_fallbacks"), "hotel_id", "left_semi")
+    answers = photos.latest_answers(warehouse.read("photo_searches"))
+    by_name = photos.choose_queries(pending, answers).where(~F.col("is_fallback"))
+    appended = stored.append(photos.photos_for(by_name, answers, run_at))
+    warehouse.report("upgrade_fallback_photos", photos_appended=appended.rows)
+    return appended.frame
 
 
 def hotels_without_own_photo(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,14 @@ RESULTS = f"ifnull(json_extract(if({IS_OBJECT}, body, '{{}}'), '$.results[*]'),
 
 _PHOTO_DETAILS = """
     photo ->> '$.urls.regular' AS url_regular, photo ->> '$.urls.thumb' AS url_thumb,
-    photo ->> '$.user.name' AS photographer_name, photo ->> '$.user.username' AS photographer_username,
+    photo ->> '$.user.name' AS photographer_name,
+    photo ->> '$.user.username' AS photographer_username,
     photo ->> '$.links.html' AS photo_page, photo ->> '$.color' AS color,
     ifnull((photo ->> '$.likes')::BIGINT, 0) AS likes"""
 
 _SEARCHABLE = """
-    SELECT hotel_id, name, parent_geo FROM hotels_core WHERE hotel_id IS NOT NULL AND name IS NOT NULL"""
+    SELECT hotel_id, name, parent_geo FROM hotels_core
+    WHERE hotel_id IS NOT NULL AND name IS NOT NULL"""
 
 
 def _ladders(hotels: str) -> str:
@@ -21,12 +23,14 @@ def _ladders(hotels: str) -> str:
     WITH numbered AS MATERIALIZED (
         SELECT row_number() OVER () AS n, hotel_id, name, parent_geo,
             list_transform(
-                [concat(name, ' ', parent_geo), name, concat(parent_geo, ' hotel'), 'hotel interior'],
+                [concat(name, ' ', parent_geo), name,
+                    concat(parent_geo, ' hotel'), 'hotel interior'],
                 lambda query: {trim("query")}) AS queries
         FROM ({hotels}) WHERE hotel_id IS NOT NULL AND name IS NOT NULL),
     answers AS (
         SELECT query_text, {RESULTS} AS results FROM photo_searches WHERE status_code = 200
-        QUALIFY 1 = row_number() OVER (PARTITION BY query_text ORDER BY requested_at DESC, request_id DESC))
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY query_text ORDER BY requested_at DESC, request_id DESC))
     SELECT *
     FROM (SELECT *, unnest(queries) AS query_text, unnest([1, 2, 3, 4]) AS rung FROM numbered)
     LEFT JOIN answers USING (query_text))"""
@@ -55,6 +59,15 @@ PHOTOS_FOR_BARE_HOTELS = found_photos(f"""
     SELECT * FROM ({_SEARCHABLE}) ANTI JOIN hotel_photos USING (hotel_id)
     QUALIFY 1 = row_number() OVER (PARTITION BY hotel_id ORDER BY name, parent_geo NULLS LAST)""")
 
+_WITH_ONLY_FALLBACKS = f"""
+    SELECT * FROM ({_SEARCHABLE})
+    SEMI JOIN hotel_photos USING (hotel_id)
+    ANTI JOIN (SELECT hotel_id FROM hotel_photos WHERE NOT is_fallback) USING (hotel_id)
+    QUALIFY 1 = row_number() OVER (PARTITION BY hotel_id ORDER BY name, parent_geo NULLS LAST)"""
+
+OWN_PHOTOS_AFTER_FALLBACKS = f"""
+    SELECT * FROM ({found_photos(_WITH_ONLY_FALLBACKS)}) WHERE NOT is_fallback"""
+
 HOTELS_WITHOUT_OWN_PHOTO = f"""
     SELECT hotel_id, name, parent_geo,
         CASE min(hit) WHEN 3 THEN 'city' WHEN 4 THEN 'generic' ELSE 'none' END AS fallback,
@@ -64,7 +77,8 @@ HOTELS_WITHOUT_OWN_PHOTO = f"""
 
 OPEN_SEARCHES = f"""
     SELECT query_text, count(DISTINCT hotel_id) AS hotel_count, min(rung) AS best_rung,
-        (SELECT count(*) FROM photo_searches s WHERE s.query_text = stops.query_text) AS failed_requests
+        (SELECT count(*) FROM photo_searches s WHERE s.query_text = stops.query_text)
+            AS failed_requests
     FROM (
         SELECT * FROM {_ladders(_SEARCHABLE)} WHERE results IS NULL OR len(results) > 0
         QUALIFY rung = min(rung) OVER (PARTITION BY n)) stops

@@ -83,14 +83,19 @@ def approx_complaint_phrases(
     frequent = F.call_function(
         "approx_top_k", F.col("phrase"), F.lit(math.ceil(2 / min_share)), F.lit(tracked)
     )
-    negative = read_table(spark, data_dir, "hotel_reviews").where(F.isnotnull("text") & is_negative())
+    reviews = read_table(spark, data_dir, "hotel_reviews")
+    negative = reviews.where(F.isnotnull("text") & is_negative())
     return (
         spread(negative.select("language", "text"))
         .select(language_group("language").alias("language_group"), words("text").alias("words"))
         .select("language_group", F.explode(word_pairs("words")).alias("phrase"))
         .groupBy("language_group")
         .agg(frequent.alias("frequent"), F.count("*").alias("total_phrases"))
-        .select("language_group", F.inline("frequent").alias("phrase", "count_estimate"), "total_phrases")
+        .select(
+            "language_group",
+            F.inline("frequent").alias("phrase", "count_estimate"),
+            "total_phrases",
+        )
         .where(F.col("count_estimate") >= F.col("total_phrases") * threshold)
     )
 
@@ -115,9 +120,13 @@ def sentiment_audit_sample(
     identity = F.struct(F.lit(seed), *member[:2], F.col("sentiment_score") + 0.0, "text")
     population = (
         warehouse.read("hotel_reviews")
-        .withColumns({"language_group": language_group("language"), "sentiment_label": sentiment_label()})
+        .withColumns(
+            {"language_group": language_group("language"), "sentiment_label": sentiment_label()}
+        )
         .dropna(subset=member)
-        .select(*member, "sentiment_label", F.unhex(F.sha2(F.to_json(identity), 256)).alias("ticket"))
+        .select(
+            *member, "sentiment_label", F.unhex(F.sha2(F.to_json(identity), 256)).alias("ticket")
+        )
     )
     tickets = stage(population.select(*stratum, "ticket").distinct()).frame
     sizes = tickets.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))

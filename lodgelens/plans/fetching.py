@@ -50,5 +50,7 @@ def fetch_open_searches(
             break
         last_id = written.figures["last_id"]
 
-    warehouse.report("fetch_open_searches", requests=requests, answered=answered, finished=not written.rows)
+    warehouse.report(
+        "fetch_open_searches", requests=requests, answered=answered, finished=not written.rows
+    )
     return log.read().where(F.col("request_id") > last_earlier_id)

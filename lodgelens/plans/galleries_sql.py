@@ -13,7 +13,8 @@ GALLERIES = """
             min(result_rank) AS best_rank, max(ifnull(likes, 0)) AS likes,
             max(fetched_at) AS last_fetched_at
         FROM hotel_photos WHERE url_regular IS NOT NULL GROUP BY ALL)
-    JOIN (SELECT hotel_id, min(name) AS hotel_name FROM hotels_core GROUP BY ALL) USING (hotel_id)"""
+    JOIN (SELECT hotel_id, min(name) AS hotel_name FROM hotels_core GROUP BY ALL)
+        USING (hotel_id)"""
 
 COVERAGE_BY_CITY = f"""
     SELECT city, count(DISTINCT hotel_id) AS hotel_count,

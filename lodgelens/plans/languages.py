@@ -29,13 +29,15 @@ def _stored_detector(warehouse: Warehouse, examples: DataFrame, retrain: bool) -
     return LanguageDetector.load(warehouse)
 
 
-def language_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def language_profiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write ``language_profiles``: how often each language uses each run of one to three letters.
 
     A '_' in a gram marks the start or end of a word.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    counts = gram_counts(warehouse.read("hotel_reviews"), F.col("text"))
+    counts = gram_counts(warehouse.read("hotel_reviews"))
     sized = counts.select("lang_code", "gram", F.length("gram").alias("gram_length"), "occurrences")
     grams = stage(sized).frame
     totals = grams.groupBy("lang_code", "gram_length").agg(F.sum("occurrences").alias("total"))
@@ -58,7 +60,9 @@ def language_detect(
     per language on the later ones. With ``retrain`` off, the stored detector is used.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    reviews = warehouse.read("hotel_reviews").select("review_id", "language", "created_date", "text")
+    reviews = warehouse.read("hotel_reviews").select(
+        "review_id", "language", "created_date", "text"
+    )
     is_held_out = F.col("created_date") >= test_from
     detector = _stored_detector(warehouse, reviews.where(~is_held_out), retrain)
     stored = warehouse.table("detected_languages").replace(detector.detect(spread(reviews))).frame
@@ -76,7 +80,7 @@ def language_detect(
 def score_reviews_detected(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, retrain: bool = True
 ) -> DataFrame:
-    """Score the reviews whose declared language picks no scorer, routing them by a learned detector.
+    """Score the reviews whose declared language picks no scorer, routed by a learned detector.
 
     The reviews table isn't changed. With ``retrain`` off, the stored detector is used.
     """

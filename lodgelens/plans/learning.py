@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodgelens.functions.labels import is_negative
+from lodgelens.functions.labels import is_negative, is_rated_high, is_rated_low
 from lodgelens.functions.language import primary_code, two_letter_code
 from lodgelens.functions.measures import share_within
 from lodgelens.functions.text import words_of_any_script
@@ -19,7 +19,6 @@ from lodgelens.sources.staging import stage
 from lodgelens.sources.warehouse import Warehouse
 
 UNKNOWN_LANGUAGE = "und"
-NEGATIVE_STARS, POSITIVE_STARS = (1, 2), (4, 5)
 
 _SCORE_BINS = 1_000
 
@@ -43,18 +42,17 @@ def sentiment_model(
     warehouse = Warehouse(spark, data_dir, output_dir)
     texts = warehouse.read("hotel_reviews").where(F.isnotnull("text"))
     texts = spread(texts.select("review_id", "created_date", "rating", "text", "language"))
-    is_labelled = F.col("rating").isin(*NEGATIVE_STARS, *POSITIVE_STARS)
-    is_praise = F.col("rating").isin(*POSITIVE_STARS)
+    is_labelled = is_rated_high() | is_rated_low()
     is_held_out = F.col("created_date") >= test_from
 
     model = warehouse.table("sentiment_model")
     if retrain:
         examples = texts.where(is_labelled & ~is_held_out)
-        model.replace(learn_term_weights(examples, is_praise, model_terms))
+        model.replace(learn_term_weights(examples, is_rated_high(), model_terms))
     scores = with_learned_score(texts, model.read(), "model_score")
     stored = warehouse.table("model_scores").replace(scores).frame
 
-    tested = stored.where(is_labelled & is_held_out).withColumn("positive", is_praise)
+    tested = stored.where(is_labelled & is_held_out).withColumn("positive", is_rated_high())
     quality = {row.language: row.quality.asDict() for row in _ranking_quality(tested).collect()}
     warehouse.report("sentiment_model", by_language=quality)
     return stored.drop("language")
@@ -94,7 +92,7 @@ def complaint_topics(
     leading words and the hotel's negative reviews on it. Those without such a word have no topic.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    complains = F.coalesce(F.col("rating").isin(*NEGATIVE_STARS) | is_negative(), F.lit(False))
+    complains = F.coalesce(is_rated_low() | is_negative(), F.lit(False))
     language = F.coalesce(primary_code("language"), F.lit(UNKNOWN_LANGUAGE))
     reviews = (
         warehouse.read("hotel_reviews")

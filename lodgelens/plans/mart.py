@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lodgelens.functions.measures import REVIEW_TOTALS, measures, review_totals, sums
 from lodgelens.functions.text import fold_place
 from lodgelens.operators import mart
-from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.joins import lookup_join, prefilter
 from lodgelens.operators.metrics import rated_review_metrics
 from lodgelens.plans.metrics import metrics_table
 from lodgelens.sources.staging import Written, stage
@@ -20,6 +20,8 @@ DEFAULT_FIRST_BUILD_BEFORE = datetime(2025, 9, 24, tzinfo=timezone.utc)
 
 # The note on a table that says which loads it reflects: those before this many microseconds.
 _LOADS_BEFORE = "loads_before"
+# The note that ties the mart to the totals it was first built from.
+_FIRST_BUILD = "first_build"
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
@@ -33,7 +35,11 @@ def publish_mart(warehouse: Warehouse, metrics: DataFrame, notes: Notes | None =
 
 
 def dashboard_mart(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, rebuild_metrics: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    rebuild_metrics: bool = True,
 ) -> DataFrame:
     """Build the dashboard's wide table: each hotel with position, measures, photo, stars and label.
 
@@ -55,22 +61,24 @@ def mart_incremental_refresh(
     output_dir: str | None = None,
     *,
     first_build_before: datetime = DEFAULT_FIRST_BUILD_BEFORE,
+    start_over: bool = False,
 ) -> DataFrame:
     """Apply the review loads that came since the mart was last brought up to date.
 
-    A warehouse that has no mart yet first gets one from the loads before ``first_build_before``.
-    New loads are added to the stored ``mart_totals``; older reviews aren't aggregated again, so
-    after they were edited or rescored the mart has to be rebuilt instead. Each table records the
-    loads it reflects, which makes a repeated or restarted run harmless. Returns the mart, with
-    ``refreshed`` marking the hotels that the loads could affect; the others are left as they were.
+    The first run builds a mart from the loads before ``first_build_before``. New loads are added
+    to the stored ``mart_totals``; older reviews aren't aggregated again, so after they were edited
+    or rescored the job has to ``start_over``. Each table records the loads it reflects, which
+    makes a repeated or restarted run harmless. Returns the mart, with ``refreshed`` marking the
+    hotels that the loads could affect; the others are left as they were.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     rated = warehouse.read("hotel_reviews").dropna(subset=["hotel_id", "rating"])
     totals = warehouse.own_table("mart_totals")
-    if not totals.exists():
+    if start_over or not totals.exists():
         cutoff = (first_build_before - _EPOCH) // timedelta(microseconds=1)
-        totals.replace(_hotel_totals(rated.where(~_loaded_since(cutoff))), notes={_LOADS_BEFORE: cutoff})
-    if _LOADS_BEFORE not in warehouse.own_table(MART_TABLE).notes:
+        notes = {_LOADS_BEFORE: cutoff, _FIRST_BUILD: totals.version}
+        totals.replace(_hotel_totals(rated.where(~_loaded_since(cutoff))), notes=notes)
+    if not warehouse.own_table(MART_TABLE).has_noted({_FIRST_BUILD: totals.notes[_FIRST_BUILD]}):
         publish_mart(warehouse, totals.read().select("hotel_id", *measures()), totals.notes)
 
     _add_new_loads(totals, rated)
@@ -90,7 +98,8 @@ def _loaded_since(microseconds: int) -> Column:
 
 
 def _hotel_totals(reviews: DataFrame) -> DataFrame:
-    return reviews.groupBy("hotel_id").agg(*review_totals(), F.max("ingested_at").alias("ingested_at"))
+    latest_load = F.max("ingested_at").alias("ingested_at")
+    return reviews.groupBy("hotel_id").agg(*review_totals(), latest_load)
 
 
 def _add_new_loads(totals: Table, reviews: DataFrame) -> None:
@@ -112,7 +121,7 @@ def _refreshed(stored: DataFrame, totals: DataFrame, is_touched: Column) -> Data
     borrows = F.isnull("average_rating") | F.isnull("average_sentiment")
     refreshed = F.coalesce(F.col("touched") | (borrows & F.col("city_touched")), F.lit(False))
     row = F.when(refreshed, F.struct(*mart.MART_COLUMNS)).otherwise(F.col("_before"))
-    chosen = mart.with_display_measures(listings).select(row.alias("row"), refreshed.alias("refreshed"))
+    chosen = mart.with_display_measures(listings).withColumns({"row": row, "refreshed": refreshed})
     return chosen.select("row.*", "refreshed")
 
 
@@ -122,10 +131,11 @@ def hotel_search(spark: SparkSession, data_dir: str, *, place: str = "lam vinh k
     Their ratings are those that the mart shows.
     """
     hotels = read_table(spark, data_dir, "hotels_core")
-    found = hotels.where(fold_place("parent_geo") == fold_place(F.lit(place)))
-    metrics = rated_review_metrics(read_table(spark, data_dir, "hotel_reviews"))
+    found = stage(hotels.where(fold_place("parent_geo") == fold_place(F.lit(place))))
+    reviews = read_table(spark, data_dir, "hotel_reviews")
+    metrics = rated_review_metrics(prefilter(reviews, found.frame, "hotel_id", found.rows))
     ratings = metrics.select("hotel_id", "review_count", "average_rating")
-    listings = stage(mart.listings_with_metrics(found, ratings)).frame
+    listings = stage(mart.listings_with_metrics(found.frame, ratings)).frame
     return mart.with_display_measures(mart.with_city_averages(listings)).select(
         "hotel_id",
         "hotel_name",

@@ -14,15 +14,18 @@ def _plain(degrees: str) -> str:
 
 def mart(hotels: str, metrics: str, photos: str) -> str:
     return f"""
-    SELECT * EXCLUDE cover, round(positive_ratio_filled * 100, 1) AS positive_pct, cover AS photo_url,
-        repeat('★', 1 + len(list_filter([2, 3, 4, 4.5], lambda step: step <= average_rating_filled)))
+    SELECT * EXCLUDE cover, round(positive_ratio_filled * 100, 1) AS positive_pct,
+        cover AS photo_url,
+        repeat('★', 1 + len(list_filter(
+            [2, 3, 4, 4.5], lambda step: step <= average_rating_filled)))
             AS rating_stars,
         {sql.label("average_sentiment_filled")} AS sentiment_label
     FROM (
         SELECT hotel_id, name AS hotel_name, parent_geo AS city, parent_geo_id, latitude, longitude,
             {_plain("latitude")} || ',' || {_plain("longitude")} AS lat_long,
             ifnull(m.review_count, 0) AS review_count,
-            {_filled("average_rating")}, {_filled("average_sentiment")}, {_filled("positive_ratio")},
+            {_filled("average_rating")}, {_filled("average_sentiment")},
+            {_filled("positive_ratio")},
             (
                 SELECT url_regular FROM {photos} p
                 WHERE p.hotel_id = h.hotel_id AND url_regular IS NOT NULL
@@ -47,4 +50,4 @@ HOTELS_OF_PLACE = f"""
     SELECT hotel_id, hotel_name, city, latitude, longitude, review_count, average_rating_filled,
         rating_stars
     FROM ({DASHBOARD_MART})
-    WHERE replace(strip_accents(lower({sql.trim("city")})), 'đ', 'd') = 'lam vinh khue'"""
+    WHERE {sql.folded("city")} = 'lam vinh khue'"""

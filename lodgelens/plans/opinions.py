@@ -1,17 +1,21 @@
-"""What reviews say about hotels: stars against text, aspects, and the reviews worth showing."""
+"""What reviews say about hotels: stars against text, the reviews worth showing, fair ratings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.functions.documents import object_members
-from lodgelens.functions.labels import has_valid_rating, is_negative, is_positive, sentiment_label
+from lodgelens.functions.labels import (
+    has_valid_rating,
+    is_negative,
+    is_positive,
+    is_rated_high,
+    is_rated_low,
+    sentiment_label,
+)
 from lodgelens.functions.language import language_group
-from lodgelens.functions.measures import ratio, share_within
+from lodgelens.functions.measures import share_within
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.offsets import fit_adjusted_ratings
-from lodgelens.operators.partitioning import spread
 from lodgelens.operators.ranking import greatest_per_key, top_per_group
-from lodgelens.sources.staging import stage
 from lodgelens.sources.tables import read_table
 from lodgelens.sources.warehouse import Warehouse
 
@@ -37,15 +41,17 @@ def hotel_rating_sentiment_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     rating, score = F.col("rating"), F.col("sentiment_score")
     # Spark's corr fails on a constant column under ANSI rules, and one review is such a column.
     both_vary = (F.min(rating) < F.max(rating)) & (F.min(score) < F.max(score))
-    correlation = F.try_divide(F.covar_pop(rating, score), F.stddev_pop(rating) * F.stddev_pop(score))
+    correlation = F.try_divide(
+        F.covar_pop(rating, score), F.stddev_pop(rating) * F.stddev_pop(score)
+    )
     clashes = F.col("high_but_negative") + F.col("low_but_positive")
     return (
         comparable.groupBy("hotel_id")
         .agg(
             F.count("*").alias("review_count"),
             F.when(both_vary, correlation).alias("correlation"),
-            F.count_if((rating >= 4) & is_negative()).alias("high_but_negative"),
-            F.count_if((rating <= 2) & is_positive()).alias("low_but_positive"),
+            F.count_if(is_rated_high() & is_negative()).alias("high_but_negative"),
+            F.count_if(is_rated_low() & is_positive()).alias("low_but_positive"),
         )
         .withColumn("contradiction_share", clashes / F.col("review_count"))
     )
@@ -61,7 +67,8 @@ def helpful_reviews(spark: SparkSession, data_dir: str, *, top: int = 3) -> Data
         read_table(spark, data_dir, "hotel_reviews")
         .dropna(subset=["hotel_id", "review_id"])
         .where((is_positive() | is_negative()) & F.col("text").rlike(r"\P{IsWhite_Space}"))
-        .withColumns({"sentiment_label": sentiment_label(), "votes": F.coalesce("helpful_votes", F.lit(0))})
+        .withColumn("sentiment_label", sentiment_label())
+        .withColumn("votes", F.coalesce("helpful_votes", F.lit(0)))
         .select(*group, "review_id", "votes", "created_date", "text")
     )
     merits = candidates.drop("text")
@@ -75,36 +82,6 @@ def helpful_reviews(spark: SparkSession, data_dir: str, *, top: int = 3) -> Data
     )
 
 
-def aspect_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack the marks for rooms, service and other aspects, and compare each hotel with all.
-
-    A mark is a member of ``additional_ratings`` whose value is an integer from 1 to 5. If a name
-    is repeated, its last member counts.
-    """
-    reviews = read_table(spark, data_dir, "hotel_reviews")
-    documents = spread(reviews.select("hotel_id", "additional_ratings").dropna())
-    members = documents.select("hotel_id", object_members("additional_ratings").alias("members"))
-    last_first = members.withColumn("members", F.reverse("members"))
-    is_last_of_name = F.array_position("members.name", F.col("member.name")) == F.col("index") + 1
-    mark = F.col("member.value").cast("int")
-    by_hotel = (
-        last_first.select("*", F.posexplode_outer("members").alias("index", "member"))
-        .where(F.col("member.value").isin("1", "2", "3", "4", "5") & is_last_of_name)
-        .groupBy("hotel_id", F.col("member.name").alias("aspect"))
-        .agg(
-            F.count("*").alias("mark_count"),
-            F.sum(mark).alias("mark_sum"),
-            F.count_if(mark <= 2).alias("low_marks"),
-        )
-    )
-    by_hotel = stage(by_hotel).frame
-    overall = by_hotel.groupBy("aspect").agg((F.sum("mark_sum") / F.sum("mark_count")).alias("overall_mark"))
-    average_mark = ratio("mark_sum", "mark_count").alias("average_mark")
-    return lookup_join(by_hotel, overall, "aspect", "inner").select(
-        "hotel_id", "aspect", "mark_count", average_mark, "low_marks", "overall_mark"
-    )
-
-
 def reviewer_adjusted_ratings(
     spark: SparkSession,
     data_dir: str,
@@ -122,6 +99,9 @@ def reviewer_adjusted_ratings(
     reviews = warehouse.read("hotel_reviews").dropna(subset=["hotel_id", "user_id"])
     fit = fit_adjusted_ratings(reviews.where(has_valid_rating()), penalty, tolerance)
     warehouse.report(
-        "reviewer_adjusted_ratings", converged=fit.converged, steps=fit.steps, error_bound=fit.error_bound
+        "reviewer_adjusted_ratings",
+        converged=fit.converged,
+        steps=fit.steps,
+        error_bound=fit.error_bound,
     )
     return fit.ratings

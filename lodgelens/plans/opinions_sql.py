@@ -24,7 +24,8 @@ _BY_HELPFULNESS = "ORDER BY votes DESC, created_date DESC NULLS LAST, review_id,
 
 MOST_HELPFUL_REVIEWS = f"""
     SELECT hotel_id, sentiment_label,
-        row_number() OVER (PARTITION BY hotel_id, sentiment_label {_BY_HELPFULNESS})::INT AS position,
+        row_number() OVER (PARTITION BY hotel_id, sentiment_label {_BY_HELPFULNESS})::INT
+            AS position,
         review_id, votes, created_date, text
     FROM (
         SELECT *, {label("sentiment_score")} AS sentiment_label, ifnull(helpful_votes, 0) AS votes
@@ -34,18 +35,3 @@ MOST_HELPFUL_REVIEWS = f"""
         QUALIFY 1 = row_number() OVER (
             PARTITION BY hotel_id, sentiment_label, review_id {_BY_HELPFULNESS}))
     QUALIFY position <= 3"""
-
-ASPECT_MARKS = """
-    WITH documents AS MATERIALIZED (
-        SELECT row_number() OVER () AS n, hotel_id, additional_ratings FROM hotel_reviews
-        WHERE hotel_id IS NOT NULL
-            AND if(json_valid(additional_ratings), json_type(additional_ratings) = 'OBJECT', false)),
-    members AS (
-        SELECT hotel_id, m.key AS aspect, m.value::VARCHAR AS mark
-        FROM documents, json_each(additional_ratings) m
-        QUALIFY m.id = max(m.id) OVER (PARTITION BY n, m.key))
-    SELECT hotel_id, aspect, count(*) AS mark_count, avg(mark::INT) AS average_mark,
-        count(*) FILTER (mark IN ('1', '2')) AS low_marks,
-        sum(sum(mark::INT)) OVER (PARTITION BY aspect) / sum(count(*)) OVER (PARTITION BY aspect)
-            AS overall_mark
-    FROM members WHERE mark IN ('1', '2', '3', '4', '5') GROUP BY hotel_id, aspect"""

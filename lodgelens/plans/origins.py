@@ -43,7 +43,7 @@ def country_stats_regional(
 
 
 def language_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each declared language value which origin it stands for and which scorer it picks."""
+    """Show for each declared language value its traveller origin and the scorer it picks."""
     return (
         read_table(spark, data_dir, "hotel_reviews")
         .groupBy("language")
@@ -76,7 +76,8 @@ def city_origin_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("hotel_id", F.year("created_date").alias("review_year"), "country_label")
         .agg(F.count("*").alias("review_count"))
     )
-    year_before = Window.partitionBy("city", "country_label").orderBy("review_year").rangeBetween(-1, -1)
+    in_order = Window.partitionBy("city", "country_label").orderBy("review_year")
+    year_before = in_order.rangeBetween(-1, -1)
     previous_count = F.coalesce(F.sum("review_count").over(year_before), F.lit(0))
     return (
         with_city(by_hotel, read_table(spark, data_dir, "hotels_core"))

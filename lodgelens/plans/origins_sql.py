@@ -11,7 +11,8 @@ COUNTRY_COUNTS = f"""
 REGIONAL_COUNTRY_COUNTS = f"""
     SELECT hotel_id, {country("cut")} AS country_label, count(*) AS review_count,
         count(*) FILTER (cut <> code) AS recovered_count
-    FROM (SELECT hotel_id, {CODE} AS code, regexp_extract(code, '^[^-_]*') AS cut FROM hotel_reviews)
+    FROM (SELECT hotel_id, {CODE} AS code, regexp_extract(code, '^[^-_]*') AS cut
+        FROM hotel_reviews)
     WHERE country_label IS NOT NULL GROUP BY ALL"""
 
 LANGUAGE_VALUES = f"""
@@ -26,7 +27,8 @@ ORIGIN_MIX = f"""
     SELECT hotel_id, country_label, count(*) AS review_count,
         count(*) / sum(count(*)) OVER (PARTITION BY hotel_id) AS share,
         avg(rating) AS average_rating,
-        row_number() OVER (PARTITION BY hotel_id ORDER BY count(*) DESC, country_label) = 1 AS is_top
+        row_number() OVER (PARTITION BY hotel_id ORDER BY count(*) DESC, country_label) = 1
+            AS is_top
     FROM {LABELLED_REVIEWS} WHERE hotel_id IS NOT NULL GROUP BY hotel_id, country_label"""
 
 CITY_ORIGINS_BY_YEAR = f"""
@@ -34,7 +36,9 @@ CITY_ORIGINS_BY_YEAR = f"""
         SELECT city, year(created_date)::INT AS review_year, country_label, count(*) AS review_count
         FROM {LABELLED_REVIEWS} JOIN {CITIES} USING (hotel_id)
         WHERE city IS NOT NULL AND created_date IS NOT NULL GROUP BY ALL)
-    SELECT y.*, y.review_count / sum(y.review_count) OVER (PARTITION BY y.city, y.review_year) AS share,
+    SELECT y.*,
+        y.review_count / sum(y.review_count) OVER (PARTITION BY y.city, y.review_year) AS share,
         coalesce(p.review_count, 0) AS previous_count, y.review_count / p.review_count - 1 AS growth
     FROM years y LEFT JOIN years p
-        ON y.city = p.city AND y.country_label = p.country_label AND y.review_year = p.review_year + 1"""
+        ON y.city = p.city AND y.country_label = p.country_label
+        AND y.review_year = p.review_year + 1"""

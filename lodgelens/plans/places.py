@@ -28,7 +28,9 @@ def hotel_position_check(spark: SparkSession, data_dir: str, *, far_m: float = 5
     centres = (
         exact_median(degrees, ["parent_geo", "axis"], "degrees")
         .groupBy("parent_geo")
-        .agg(*(F.max(F.when(F.col("axis") == a, F.col("median"))).alias(c) for a, c in zip(axes, centre)))
+        .pivot("axis", list(axes))
+        .agg(F.max("median"))
+        .toDF("parent_geo", *centre)
     )
     exchanged = axes[::-1]
     fits_exchanged = is_valid_position(*exchanged) & (distance_m(exchanged, centre) <= far_m)
@@ -38,7 +40,9 @@ def hotel_position_check(spark: SparkSession, data_dir: str, *, far_m: float = 5
         .when(distance_m(axes, centre) > far_m, "far")
     )
     checked = lookup_join(hotels, centres, "parent_geo").withColumn("problem", problem)
-    return checked.where(F.isnotnull("problem")).select("hotel_id", "name", "parent_geo", *axes, "problem")
+    return checked.where(F.isnotnull("problem")).select(
+        "hotel_id", "name", "parent_geo", *axes, "problem"
+    )
 
 
 def hotel_map_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +96,6 @@ def duplicate_listings(spark: SparkSession, data_dir: str, *, link_m: float = 15
     name_key = F.regexp_replace(F.lower("name"), r"[^\p{L}\p{N}]+", "")
     hotels = read_table(spark, data_dir, "hotels_core")
     comparable = hotels.where(F.isnotnull("hotel_id") & is_valid_position() & (name_key != ""))
-    groups = proximity_groups(comparable, link_m, name_key).withColumnRenamed("group_id", "canonical_id")
+    groups = proximity_groups(comparable, link_m, name_key).toDF("hotel_id", "canonical_id")
     sizes = groups.groupBy("canonical_id").agg(F.count("*").alias("group_size"))
     return lookup_join(groups, sizes.where(F.col("group_size") > 1), "canonical_id", "inner")

@@ -20,7 +20,8 @@ def _chained(places: str, linked: str) -> str:
     """Each hotel with the smallest id that a chain of links leads to."""
     return f"""(
     WITH RECURSIVE links AS MATERIALIZED (
-        SELECT DISTINCT a.hotel_id, b.hotel_id AS other FROM {places} a JOIN {places} b ON {linked}),
+        SELECT DISTINCT a.hotel_id, b.hotel_id AS other
+        FROM {places} a JOIN {places} b ON {linked}),
     reached AS (
         SELECT * FROM links
         UNION
@@ -32,7 +33,8 @@ MISPLACED_HOTELS = f"""
     SELECT hotel_id, name, parent_geo, a.latitude, a.longitude,
         CASE WHEN a.latitude IS NULL OR a.longitude IS NULL THEN 'missing'
             WHEN valid THEN if(b.latitude IS NOT NULL AND {_distance()} > 50000, 'far', NULL)
-            WHEN abs(a.latitude) <= 90 OR abs(a.latitude) > 180 OR abs(a.longitude) > 90 THEN 'invalid'
+            WHEN abs(a.latitude) <= 90 OR abs(a.latitude) > 180 OR abs(a.longitude) > 90
+                THEN 'invalid'
             WHEN {_distance("a.longitude", "a.latitude")} <= 50000 THEN 'swapped'
             ELSE 'invalid' END AS problem
     FROM (SELECT *, {VALID_POSITION} AS valid FROM hotels_core) a

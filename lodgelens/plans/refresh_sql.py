@@ -6,5 +6,7 @@ from lodgelens.plans.scoring_sql import rescored
 from lodgelens.plans.shared_sql import TYPED_HOTELS, metrics, typed_reviews
 
 MART_FROM_SHEETS = mart(
-    f"({TYPED_HOTELS})", metrics(rescored(f"({typed_reviews()})")), f"({found_photos(TYPED_HOTELS)})"
+    f"({TYPED_HOTELS})",
+    metrics(rescored(f"({typed_reviews()})")),
+    f"({found_photos(TYPED_HOTELS)})",
 )

@@ -11,7 +11,9 @@ from lodgelens.sources.tables import read_table
 from lodgelens.sources.warehouse import Warehouse
 
 
-def merge_review_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_review_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Give the stored reviews their latest score from ``score_updates``, even a null one.
 
     Updates for unknown reviews add no row; they are kept in ``unmatched_score_updates``. Returns
@@ -25,7 +27,9 @@ def merge_review_scores(spark: SparkSession, data_dir: str, output_dir: str | No
     strays = lookup_join(updates, reviews.select("review_id").distinct(), "review_id", "left_anti")
     unmatched = warehouse.table("unmatched_score_updates").replace(strays)
     warehouse.report("merge_review_scores", **written.figures, updates_unmatched=unmatched.rows)
-    return written.frame.select("review_id", "hotel_id", "sentiment_score", "ingested_at", "matched")
+    return written.frame.select(
+        "review_id", "hotel_id", "sentiment_score", "ingested_at", "matched"
+    )
 
 
 def score_change_report(spark: SparkSession, data_dir: str) -> DataFrame:

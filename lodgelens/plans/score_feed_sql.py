@@ -8,7 +8,8 @@ WINNING_UPDATES = """(
         PARTITION BY review_id ORDER BY scored_at DESC, sentiment_score DESC NULLS LAST))"""
 
 MERGED_SCORES = f"""
-    SELECT review_id, hotel_id, if(scored_at IS NULL, sentiment_score, new_score) AS sentiment_score,
+    SELECT review_id, hotel_id,
+        if(scored_at IS NULL, sentiment_score, new_score) AS sentiment_score,
         ingested_at, scored_at IS NOT NULL AS matched
     FROM hotel_reviews LEFT JOIN {WINNING_UPDATES} USING (review_id)"""
 

@@ -1,12 +1,14 @@
-"""Each sentiment scorer on its own, over the stored reviews. No table is changed."""
+"""Each sentiment scorer on its own, and how well they do. No table is changed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.functions.language import language_group
+from lodgelens.functions.labels import is_negative, is_positive, is_rated_high, is_rated_low
+from lodgelens.functions.language import language_group, primary_code
 from lodgelens.operators.partitioning import spread
 from lodgelens.operators.sentiment.english import english_dictionary, with_compound_score
 from lodgelens.operators.sentiment.english_extended import with_extended_score
+from lodgelens.operators.sentiment.routing import is_scorable, rescore
 from lodgelens.operators.sentiment.vietnamese import with_lexicon_score, with_phrase_score
 from lodgelens.sources.tables import read_table
 
@@ -34,7 +36,8 @@ def en_compound_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     english = reviews.where(F.isnotnull("text") & (language_group("language") == "en"))
     stored_score = F.col("sentiment_score").alias("stored_score")
     texts = spread(english.select("review_id", "hotel_id", stored_score, "text"))
-    return with_extended_score(texts, "text", read_table(spark, data_dir, "english_lexicon")).drop("text")
+    lexicon = read_table(spark, data_dir, "english_lexicon")
+    return with_extended_score(texts, "text", lexicon).drop("text")
 
 
 def phrase_lexicon_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,4 +48,30 @@ def phrase_lexicon_score(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = read_table(spark, data_dir, "hotel_reviews")
     vietnamese = reviews.where(F.isnotnull("text") & (language_group("language") == "vi"))
     texts = spread(vietnamese.select("review_id", "hotel_id", "text"))
-    return with_phrase_score(texts, "text", read_table(spark, data_dir, "phrase_lexicon")).drop("text")
+    lexicon = read_table(spark, data_dir, "phrase_lexicon")
+    return with_phrase_score(texts, "text", lexicon).drop("text")
+
+
+def scorer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the scores that ``score_reviews`` would give against the stars, by language and scorer.
+
+    Of the reviews with clearly good or bad stars, it counts those whose label agrees, those whose
+    label says the opposite, and those that score 0. Many of the last kind mean that a language
+    needs a lexicon of its own, or the learned model.
+    """
+    reviews = read_table(spark, data_dir, "hotel_reviews")
+    clear = reviews.where(is_scorable() & (is_rated_high() | is_rated_low()))
+    texts = spread(clear.select("review_id", "language", "rating", "text", "sentiment_score"))
+    agrees = F.when(is_rated_high(), is_positive()).otherwise(is_negative())
+    contradicts = F.when(is_rated_high(), is_negative()).otherwise(is_positive())
+    return (
+        rescore(texts, english_dictionary(read_table(spark, data_dir, "english_lexicon")))
+        .groupBy(primary_code("language").alias("lang_code"), "route")
+        .agg(
+            F.count("*").alias("review_count"),
+            F.count_if(agrees).alias("agreeing"),
+            F.count_if(contradicts).alias("contradicting"),
+            F.count_if(F.col("sentiment_score") == 0).alias("scoring_zero"),
+        )
+        .withColumn("accuracy", F.col("agreeing") / F.col("review_count"))
+    )

@@ -86,3 +86,31 @@ PHRASE_SCORES = f"""
     SELECT review_id, hotel_id, count(weight) AS match_count,
         round(greatest(-1, least(1, coalesce(sum(weight), 0) / 3)), 3) AS score
     FROM texts LEFT JOIN counted USING (n) GROUP BY n, review_id, hotel_id"""
+
+
+def rescored(reviews: str) -> str:
+    """All columns of the reviews with new scores, and their ``route`` and ``stored_score``."""
+    return rf"""(
+    WITH {numbered(reviews)}
+    SELECT texts.* EXCLUDE (n, sentiment_score), texts.sentiment_score AS stored_score,
+        CASE WHEN review_id IS NULL OR text IS NULL THEN NULL
+            WHEN {sql.CODE} LIKE 'vi%' THEN 'lexicon'
+            WHEN {sql.CODE} LIKE 'en%' THEN 'compound'
+            WHEN 20 * len(regexp_extract_all(lower(text), '[ăđơư\x{{1EA0}}-\x{{1EF9}}]'))
+                > length(lower(text)) THEN 'lexicon'
+            ELSE 'compound' END AS route,
+        CASE route WHEN 'lexicon' THEN vi.score WHEN 'compound' THEN en.score
+            ELSE stored_score END AS sentiment_score
+    FROM texts
+    JOIN ({LEXICON_SCORE_BY_ROW}) vi USING (n)
+    JOIN ({COMPOUND_SCORE_BY_ROW}) en USING (n))"""
+
+
+ACCURACY_BY_LANGUAGE = f"""
+    SELECT nullif(regexp_extract({sql.CODE}, '^([a-z]{{1,4}})([-_]|$)', 1), '') AS lang_code, route,
+        count(*) AS review_count,
+        count(*) FILTER (sentiment_score * sign(rating - 3) > 0.3) AS agreeing,
+        count(*) FILTER (sentiment_score * sign(rating - 3) < -0.3) AS contradicting,
+        count(*) FILTER (sentiment_score = 0) AS scoring_zero, agreeing / review_count AS accuracy
+    FROM {rescored("hotel_reviews")}
+    WHERE route IS NOT NULL AND rating IN (1, 2, 4, 5) GROUP BY lang_code, route"""

@@ -22,7 +22,7 @@ _NOTHING_SCORED = {"reviews_fetched": 0, "reviews_scored": 0}
 
 
 def _among_first_ids(reviews: DataFrame, limit: int | None) -> Column:
-    """The scorable reviews with one of the ``limit`` smallest ids; all, if the limit is 0 or none."""
+    """The scorable reviews with one of the ``limit`` smallest ids; all, if it is 0 or none."""
     if not limit:
         return is_scorable()
     ids = reviews.where(is_scorable()).select("review_id").distinct()
@@ -81,17 +81,22 @@ def sentiment_refresh(
     return metrics.frame.drop("action")
 
 
-def sentiment_trial_run(spark: SparkSession, data_dir: str, *, limit: int | None = 500) -> DataFrame:
+def sentiment_trial_run(
+    spark: SparkSession, data_dir: str, *, limit: int | None = 500
+) -> DataFrame:
     """Show stored and new scores side by side for the ``limit`` smallest ids, changing nothing.
 
     A limit of 0 or none means all reviews.
     """
     reviews = read_table(spark, data_dir, "hotel_reviews")
     shown = ("review_id", "hotel_id", "language", "rating", "created_date")
-    chosen = reviews.where(_among_first_ids(reviews, limit)).select(*shown, "text", "sentiment_score")
+    texts = reviews.select(*shown, "text", "sentiment_score")
+    chosen = texts.where(_among_first_ids(reviews, limit))
     dictionary = english_dictionary(read_table(spark, data_dir, "english_lexicon"))
     scored = rescore(chosen.withColumn("stored_score", F.col("sentiment_score")), dictionary)
-    return scored.select(*shown, "stored_score", "route", F.col("sentiment_score").alias("new_score"))
+    return scored.select(
+        *shown, "stored_score", "route", F.col("sentiment_score").alias("new_score")
+    )
 
 
 def score_backfill(
@@ -130,7 +135,9 @@ def score_backfill(
         progress.append(scored, notes={**this_backfill, "months": finished})
 
     if finished:
-        table.replace(reviews.where(~is_pending).unionByName(progress.read().select(reviews.columns)))
+        table.replace(
+            reviews.where(~is_pending).unionByName(progress.read().select(reviews.columns))
+        )
     warehouse.report("score_backfill", scored_per_month=finished)
     return progress.read().select("review_id", "hotel_id", "load_month", "route", "sentiment_score")
 
@@ -138,7 +145,9 @@ def score_backfill(
 def _pending_months(pending: DataFrame) -> list[Row]:
     instant = F.unix_micros("ingested_at")
     months = pending.groupBy(F.col("load_month").cast("string").alias("name")).agg(
-        F.count("*").alias("reviews"), F.min(instant).alias("earliest"), F.max(instant).alias("latest")
+        F.count("*").alias("reviews"),
+        F.min(instant).alias("earliest"),
+        F.max(instant).alias("latest"),
     )
     return sorted(months.collect(), key=lambda month: month.earliest)
 

@@ -1,27 +1,7 @@
 """The results of ``scoring`` in DuckDB SQL."""
 
 from lodgelens.plans.metrics_sql import upserted_metrics
-from lodgelens.plans.scorers_sql import COMPOUND_SCORE_BY_ROW, LEXICON_SCORE_BY_ROW, numbered
-from lodgelens.plans.shared_sql import CODE
-
-
-def rescored(reviews: str) -> str:
-    """All columns of the reviews with new scores, and their ``route`` and ``stored_score``."""
-    return rf"""(
-    WITH {numbered(reviews)}
-    SELECT texts.* EXCLUDE (n, sentiment_score), texts.sentiment_score AS stored_score,
-        CASE WHEN review_id IS NULL OR text IS NULL THEN NULL
-            WHEN {CODE} LIKE 'vi%' THEN 'lexicon'
-            WHEN {CODE} LIKE 'en%' THEN 'compound'
-            WHEN 20 * len(regexp_extract_all(lower(text), '[ăđơư\x{{1EA0}}-\x{{1EF9}}]'))
-                > length(lower(text)) THEN 'lexicon'
-            ELSE 'compound' END AS route,
-        CASE route WHEN 'lexicon' THEN vi.score WHEN 'compound' THEN en.score
-            ELSE stored_score END AS sentiment_score
-    FROM texts
-    JOIN ({LEXICON_SCORE_BY_ROW}) vi USING (n)
-    JOIN ({COMPOUND_SCORE_BY_ROW}) en USING (n))"""
-
+from lodgelens.plans.scorers_sql import rescored
 
 _RESCORED = rescored("hotel_reviews")
 

@@ -28,6 +28,10 @@ def trim(text: str) -> str:
     return f"regexp_replace({text}, '^{SPACE}+|{SPACE}+$', '', 'g')"
 
 
+def folded(name: str) -> str:
+    return f"replace(strip_accents(lower({trim(name)})), 'đ', 'd')"
+
+
 def words(text: str) -> str:
     return rf"regexp_extract_all(lower({text}), '[\p{{L}}\p{{N}}_]+')"
 

@@ -66,7 +66,9 @@ def hotel_praise_and_complaints(spark: SparkSession, data_dir: str, *, top: int
     dictionary = english_dictionary(read_table(spark, data_dir, "english_lexicon"))
     mentions = F.array_distinct(F.array_compact(F.transform("entries", mention)))
     counts = (
-        dictionary.look_up(texts.withColumn("terms", spaced_tokens(F.lower("text"))), "terms", "entries")
+        dictionary.look_up(
+            texts.withColumn("terms", spaced_tokens(F.lower("text"))), "terms", "entries"
+        )
         .select("hotel_id", F.inline(mentions))
         .groupBy("hotel_id", "side", "term")
         .agg(F.count("*").alias("review_count"))
@@ -92,7 +94,9 @@ def lexicon_suggestions(
     warehouse = Warehouse(spark, data_dir, output_dir)
     rated = _english_texts(warehouse.read("hotel_reviews")).where(has_valid_rating())
     lexicon = warehouse.read("english_lexicon").withColumnRenamed("term", "token")
-    valences = lexicon.where(F.col("kind") == "valence").select("token", F.col("weight").alias("lexicon_weight"))
+    valences = lexicon.where(F.col("kind") == "valence").select(
+        "token", F.col("weight").alias("lexicon_weight")
+    )
     surplus = F.col("stars") - F.col("review_count") * rated.agg(F.avg("rating")).scalar()
     weights = (
         spread(rated.select("rating", "text"))

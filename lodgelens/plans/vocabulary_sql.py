@@ -9,7 +9,8 @@ TERM_COUNTS = f"""
         count(DISTINCT n) FILTER (sentiment_score > 0.3) AS positive_reviews,
         count(DISTINCT n) FILTER (sentiment_score < -0.3) AS negative_reviews
     FROM (
-        SELECT n, sentiment_score, {LANGUAGE_GROUP} AS language_group, unnest({words("text")}) AS token
+        SELECT n, sentiment_score, {LANGUAGE_GROUP} AS language_group,
+            unnest({words("text")}) AS token
         FROM texts)
     GROUP BY ALL"""
 

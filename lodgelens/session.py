@@ -13,6 +13,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot key even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM doesn't compile longer methods, so Spark had better not generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams and iterative jobs run the same stages again and again, more than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Unlike the default INT96, this type has statistics, so filters on load time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state has a row per hotel or more and must not have to fit in the heap.
@@ -48,5 +54,5 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Return a path in the shared folder that nothing has used yet."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark).rstrip('/')}/lodgelens/{application}/{purpose}_{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark).rstrip('/')}/lodgelens/{spark.sparkContext.applicationId}"
+    return f"{folder}/{purpose}_{uuid.uuid4().hex}"

@@ -87,5 +87,8 @@ class Journal:
             present, absent = absent, absent * 2
         while absent - present > 1:
             middle = (present + absent) // 2
-            present, absent = (middle, absent) if self._entry(middle).exists() else (present, middle)
+            if self._entry(middle).exists():
+                present = middle
+            else:
+                absent = middle
         return present

@@ -23,8 +23,8 @@ PhotoService = Callable[[str], tuple[int | None, str | None]]
 ATTEMPTS = 3
 DEFAULT_REQUESTS_PER_SECOND = 1 / 0.35
 
-_THROTTLED_OR_UNAUTHORISED = (401, 403, 429)
-_FIRST_SERVER_ERROR = 500
+# Outcomes that say nothing about the search: a timeout, a refused key, throttling, a server error.
+_TURNED_AWAY = {None, 401, 403, 429, *range(500, 600)}
 # After this many searches in a row were turned away, a worker leaves the rest for another time.
 _PATIENCE = 5
 
@@ -36,7 +36,9 @@ def http_service(url: str, access_key: str, per_page: int = 3, timeout: float =
         parameters = {"query": query, "per_page": per_page, "client_id": access_key}
         try:
             try:
-                response = urllib.request.urlopen(f"{url}?{urllib.parse.urlencode(parameters)}", timeout=timeout)
+                response = urllib.request.urlopen(
+                    f"{url}?{urllib.parse.urlencode(parameters)}", timeout=timeout
+                )
             except urllib.error.HTTPError as refusal:
                 response = refusal
             with response:
@@ -71,7 +73,7 @@ def send_searches(
                     next_turn, sent_at = time.monotonic() + pause, datetime.now(timezone.utc)
                     status, body = service(query)
                     log.append((request_id + attempt, query, sent_at, status, body))
-                    if status and status < _FIRST_SERVER_ERROR and status not in _THROTTLED_OR_UNAUTHORISED:
+                    if status not in _TURNED_AWAY:
                         turned_away = 0
                         break
             if log:

@@ -20,7 +20,7 @@ from lodgelens.operators.joins import lookup_join
 from lodgelens.sources.locations import Journal, Location
 from lodgelens.sources.staging import Written, write_parquet
 
-# Upserts are folded into the table when they amount to this share of its rows, or this many folders.
+# Upserts are folded into the table once they reach this share of its rows, or this many folders.
 _COMPACT_AT_SHARE = 0.5
 _COMPACT_AT_FOLDERS = 200
 
@@ -216,7 +216,9 @@ def find_table(
     return rows
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, validate: bool = False) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, *, validate: bool = False
+) -> DataFrame:
     """Like ``find_table``, for a table that has to be there."""
     table = find_table(spark, data_dir, name, validate=validate)
     if table is None:

@@ -4,6 +4,7 @@ import logging
 import re
 from functools import cache
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,6 +66,8 @@ class Warehouse:
         self.spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {_quoted(self.root.uri)}"
         )
+        if not self._has_namespace():
+            raise RuntimeError(f"{self.namespace} belongs to another folder of the same name")
 
     def create_view(self, view: str, table: str) -> None:
         """Create or replace a view that always shows the current rows of a table."""
@@ -73,11 +76,18 @@ class Warehouse:
             f"AS SELECT * FROM {self.namespace}.{table}"
         )
 
+    def _has_namespace(self) -> bool:
+        catalog = self.spark.catalog
+        if not catalog.databaseExists(self.namespace):
+            return False
+        location = Location(self.spark, catalog.getDatabase(self.namespace).locationUri)
+        return self.root.uri in (location.uri, unquote(location.uri))
+
     def _register(self, name: str, table: Table) -> None:
         """Point an external catalog table at the current files. Dropping one leaves its files."""
-        catalog, qualified = self.spark.catalog, f"{self.namespace}.{name}"
-        if not catalog.databaseExists(self.namespace):
+        if not self._has_namespace():
             return
+        catalog, qualified = self.spark.catalog, f"{self.namespace}.{name}"
         location = _quoted(Location(self.spark, table.data_path).uri)
         if catalog.tableExists(qualified):
             if catalog.getTable(qualified).tableType != "EXTERNAL":

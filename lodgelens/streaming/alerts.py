@@ -64,7 +64,8 @@ def _days_of_touched_runs(known: DataFrame, arrived: DataFrame, longest_gap_days
 
     The windows see one row per hotel and day, however many reviews the hotel has.
     """
-    flagged = known.select(*_DAY, F.lit(False).alias("arrived")).union(arrived.select(*_DAY, F.lit(True)))
+    earlier = known.select(*_DAY, F.lit(False).alias("arrived"))
+    flagged = earlier.union(arrived.select(*_DAY, F.lit(True)))
     in_order = Window.partitionBy("hotel_id").orderBy("created_date")
     gap = F.datediff("created_date", F.lag("created_date").over(in_order))
     start = F.when(gap.isNull() | (gap > longest_gap_days), F.col("created_date"))

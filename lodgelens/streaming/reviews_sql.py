@@ -12,6 +12,7 @@ LABELLED_SCORES = f"""
     FROM {rescored("hotel_reviews")} WHERE route IS NOT NULL"""
 
 SCORES_AFTER_FEED = f"""
-    SELECT review_id, hotel_id, if(scored_at IS NULL, sentiment_score, new_score) AS sentiment_score,
+    SELECT review_id, hotel_id,
+        if(scored_at IS NULL, sentiment_score, new_score) AS sentiment_score,
         scored_at
     FROM hotel_reviews LEFT JOIN {WINNING_UPDATES} USING (review_id)"""

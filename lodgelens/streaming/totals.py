@@ -68,7 +68,9 @@ def stream_hotel_metrics(
         newer = stage(sinks.superseding(counted, latest, "review_id", _VERSION_PRECEDENCE)).frame
         withdrawn = sinks.stored_rows_for(counted, newer, ["review_id"])
         # The totals go first: once the versions are replaced, the difference is gone.
-        sinks.add_to_totals(metrics, _net_totals(newer, withdrawn), ["hotel_id"], number, with_measures)
+        sinks.add_to_totals(
+            metrics, _net_totals(newer, withdrawn), ["hotel_id"], number, with_measures
+        )
         counted.upsert(newer, ["review_id"])
 
     run_stream(warehouse, "stream_hotel_metrics", versions, apply_batch, pace)
@@ -92,7 +94,10 @@ def _net_totals(added: DataFrame, withdrawn: DataFrame) -> DataFrame:
         .agg(
             F.sum(F.col("rating").cast("double") * sign).alias("rating_sum"),
             F.sum(score).alias("score_sum"),
-            *(F.sum(F.when(holds, sign).otherwise(0)).alias(name) for name, holds in counted_if.items()),
+            *(
+                F.sum(F.when(holds, sign).otherwise(0)).alias(name)
+                for name, holds in counted_if.items()
+            ),
         )
     )
 
@@ -117,6 +122,9 @@ def stream_city_weeks(
     )
     key = ["city", "week_start"]
 
+    def with_average(totals: DataFrame) -> DataFrame:
+        return totals.select("*", measures.average_rating())
+
     def apply_batch(reviews: DataFrame, number: int) -> None:
         changes = with_city(reviews, hotels, required=False).groupBy(*key).agg(
             F.count("*").alias("review_count"),
@@ -124,9 +132,7 @@ def stream_city_weeks(
             F.count_if("late").alias("late_count"),
             *measures.rating_totals(),
         )
-        sinks.add_to_totals(
-            weeks, changes, key, number, lambda totals: totals.select("*", measures.average_rating())
-        )
+        sinks.add_to_totals(weeks, changes, key, number, with_average)
 
     run_stream(warehouse, "stream_city_weeks", arriving, apply_batch, pace)
     return weeks.read().drop(*measures.RATING_TOTALS)

@@ -17,6 +17,7 @@ METRICS_OF_CURRENT_REVIEWS = metrics("""(
 WEEKLY_CITY_TOTALS = f"""
     SELECT city, date_trunc('week', created_date)::DATE AS week_start, count(*) AS review_count,
         avg(rating) AS average_rating, count(*) FILTER (sentiment_score < -0.3) AS negative_count,
-        count(*) FILTER (make_timestamp(epoch_us(ingested_at))::DATE - created_date > 7) AS late_count
+        count(*) FILTER (make_timestamp(epoch_us(ingested_at))::DATE - created_date > 7)
+            AS late_count
     FROM hotel_reviews LEFT JOIN {CITIES} USING (hotel_id)
     WHERE created_date IS NOT NULL GROUP BY ALL"""

@@ -26,7 +26,8 @@ INSTANTS = [
     utc(2025, 9, 23, 23, 59, 59, 999_999),
 ]
 WORDS = """
-    good GOOD Good! bad BAD "dirty" clean, very VERY barely not never wasn't but BUT the room ... ?? !
+    good GOOD Good! bad BAD "dirty" clean, very VERY barely not never wasn't but BUT
+    the room ... ?? !
     :) check-in a_b 42 tốt TỐT tốt, không hài lòng tuyệt vời buồn tệ tệ! rất phòng đẹp 部屋 방 𐐀𐐨 🌴
 """.split()
 WORDS.append(unicodedata.normalize("NFD", "không tốt"))
@@ -46,8 +47,12 @@ ASPECTS = [
     '[{"rooms": 4}]',
 ]
 ID_CELLS = [None, "", " ", "1", "1.0", " 2.00 ", f"3{NBSP}", "4.5", "007", "-5.0", "id", "77", "78"]
-INTEGER_CELLS = [None, "", "5", "4", "1", "+3", "-2", "5.0", " 2 ", "4.5", "1e1", "five", "٥", "9" * 20]
-DATE_CELLS = [None, " ", "2024-02-29", "2025-02-29", " 2025-03-01 ", "2025-3-1", "2025-03", "0000-01-01"]
+INTEGER_CELLS = [
+    None, "", "5", "4", "1", "+3", "-2", "5.0", " 2 ", "4.5", "1e1", "five", "٥", "9" * 20
+]
+DATE_CELLS = [
+    None, " ", "2024-02-29", "2025-02-29", " 2025-03-01 ", "2025-3-1", "2025-03", "0000-01-01"
+]
 DATE_CELLS += ["2025-03-01T23:59:59", "2025-03-01 24:00:00", "2025-03-01 10:00", "14/03/2025"]
 DEGREE_CELLS = [None, "", "16", "16.", ".5", "-1.605E+01", " 108.25\t", "16,05", "NaN", "Infinity"]
 DEGREE_CELLS += ["1e999", "1d", "0x1p3", "0.0000004", "-0.0000004", "100.0000005", "1e20"]
@@ -66,7 +71,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "hotels_core": rows(_hotel, 90, repeats=10),
         "hotel_reviews": rows(_review, 600, repeats=60),
         "prior_metrics": [
-            {"hotel_id": str(n), "review_count": rng.randint(0, 12), "average_rating": rng.choice([None, 4.5])}
+            {
+                "hotel_id": str(n),
+                "review_count": rng.randint(0, 12),
+                "average_rating": rng.choice([None, 4.5]),
+            }
             for n in range(20, 50)
         ],
         "score_updates": rows(_score_update, 200, repeats=20),
@@ -148,7 +157,15 @@ def _hotel(rng: random.Random) -> dict:
         "Date Line": (north, 180 - east if east > 0 else -180 - east),
         "Pole": (90 - abs(north), rng.uniform(-180, 180)),
     }.get(city, (16 + north, 108 + east))
-    odd = [(None, 108.0), (0.0, 0.0), (0.0, 5.0), (108.0, 16.0), (16.0, 108.0), (17.0, 108.0), (200.0, 9.0)]
+    odd = [
+        (None, 108.0),
+        (0.0, 0.0),
+        (0.0, 5.0),
+        (108.0, 16.0),
+        (16.0, 108.0),
+        (17.0, 108.0),
+        (200.0, 9.0),
+    ]
     latitude, longitude = rng.choice(odd) if rng.random() < 0.3 else usual
     return {
         "hotel_id": rng.choice(HOTEL_IDS),
@@ -194,7 +211,9 @@ def _photo(rng: random.Random) -> dict:
         "hotel_id": rng.choice(["1"] * 10 + HOTEL_IDS[1:25] + ["unlisted"]),
         "query_used": rng.choice(["Sea Inn", "hotel interior"]),
         "result_rank": rng.randint(1, 2),
-        "url_regular": rng.choice([None, None, "", *(f"https://img.example/{n}" for n in range(4))]),
+        "url_regular": rng.choice(
+            [None, None, "", *(f"https://img.example/{n}" for n in range(4))]
+        ),
         "photographer_name": rng.choice([None, "Ann Other", "An Other"]),
         "photographer_username": rng.choice([None, "ann", "Ann"]),
         "likes": rng.choice([None, -1, 0, 7]),
@@ -210,15 +229,21 @@ def _search(rng: random.Random) -> dict:
             {},
             {"id": None, "urls": None, "user": None, "links": None, "likes": None},
             {"id": "p", "urls": {"regular": "https://img.example/p"}, "likes": 3, "extra": [1]},
-            {"id": "q", "user": {"name": 'Mây "Q"', "username": "q"}, "links": {"html": "h"}, "color": ""},
+            {
+                "id": "q",
+                "user": {"name": 'Mây "Q"', "username": "q"},
+                "links": {"html": "h"},
+                "color": "",
+            },
         ],
         k=rng.randint(1, 5),
     )
     good = json.dumps({"total": len(results), "results": results})
     bad = [None, "", "null", "[]", "{}", '{"results": []}', '{"results": null}', '{"results": "x"}']
     bad += ['{"results": {"id": "p"}}', good[:-1], good + "]", good + good, f"[{good}]", "<html>"]
+    queries = [f"{name} {city}"] * 4 + [name, f"{city} hotel", "hotel interior"]
     return {
-        "query_text": rng.choice([f"{name} {city}"] * 4 + [name, f"{city} hotel", "hotel interior"]).strip(),
+        "query_text": rng.choice(queries).strip(),
         "requested_at": rng.choice(INSTANTS),
         "status_code": rng.choice([None, 403, 200, 200, 200, 200]),
         "body": good if rng.random() < 0.4 else rng.choice(bad),

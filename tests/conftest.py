@@ -14,7 +14,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # Far from UTC and off the full hour, to expose anything that depends on the zone.
             "spark.sql.session.timeZone": "Pacific/Marquesas",
         },

@@ -1,12 +1,16 @@
 """Each job whose result SQL can state, with that SQL."""
 
 from lodgelens.plans import (
+    aspects,
+    aspects_sql,
     base_tables,
     base_tables_sql,
     behaviour,
     behaviour_sql,
     cities,
     cities_sql,
+    city_names,
+    city_names_sql,
     cleaning,
     cleaning_sql,
     deliveries,
@@ -70,6 +74,7 @@ SQL_OF_JOB = {
     scorers.vi_lexicon_score: scorers_sql.LEXICON_SCORES,
     scorers.en_compound_score: scorers_sql.COMPOUND_SCORES,
     scorers.phrase_lexicon_score: scorers_sql.PHRASE_SCORES,
+    scorers.scorer_accuracy: scorers_sql.ACCURACY_BY_LANGUAGE,
     scoring.score_reviews: scoring_sql.SCORED_REVIEWS,
     scoring.sentiment_refresh: scoring_sql.METRICS_AFTER_SCORING,
     scoring.sentiment_trial_run: scoring_sql.TRIAL_SCORES,
@@ -88,6 +93,7 @@ SQL_OF_JOB = {
     enrichment.enrich_photos: enrichment_sql.PHOTOS_FOR_ALL_HOTELS,
     enrichment.enrich_photos_batch: enrichment_sql.PHOTOS_FOR_FIRST_HOTELS,
     enrichment.enrich_missing_photos: enrichment_sql.PHOTOS_FOR_BARE_HOTELS,
+    enrichment.upgrade_fallback_photos: enrichment_sql.OWN_PHOTOS_AFTER_FALLBACKS,
     enrichment.hotels_without_own_photo: enrichment_sql.HOTELS_WITHOUT_OWN_PHOTO,
     enrichment.search_work_list: enrichment_sql.OPEN_SEARCHES,
     enrichment.search_results_flatten: enrichment_sql.PHOTO_CANDIDATES,
@@ -99,6 +105,8 @@ SQL_OF_JOB = {
     cities.hotel_vs_city: cities_sql.HOTEL_STANDINGS,
     cities.stay_seasonality: cities_sql.STAYS_BY_MONTH,
     cities.dashboard_totals: cities_sql.FILTER_TOTALS,
+    city_names.city_spellings: city_names_sql.SPELLINGS_OF_CITIES,
+    city_names.infer_missing_cities: city_names_sql.SUGGESTED_CITIES,
     places.hotel_position_check: places_sql.MISPLACED_HOTELS,
     places.hotel_map_cells: places_sql.MAP_CELLS,
     places.hotels_nearby: places_sql.NEAREST_HOTELS,
@@ -111,7 +119,8 @@ SQL_OF_JOB = {
     opinions.rating_sentiment_agreement: opinions_sql.STARS_BY_LABEL,
     opinions.hotel_rating_sentiment_gap: opinions_sql.STAR_SENTIMENT_GAPS,
     opinions.helpful_reviews: opinions_sql.MOST_HELPFUL_REVIEWS,
-    opinions.aspect_ratings: opinions_sql.ASPECT_MARKS,
+    aspects.aspect_ratings: aspects_sql.ASPECT_MARKS,
+    aspects.aspect_sentiment: aspects_sql.ASPECT_SCORES,
     vocabulary.review_term_counts: vocabulary_sql.TERM_COUNTS,
     vocabulary.hotel_praise_and_complaints: vocabulary_sql.PRAISE_AND_COMPLAINTS,
     languages.language_profiles: languages_sql.GRAM_PROFILES,

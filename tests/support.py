@@ -62,7 +62,9 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 def frame(spark: SparkSession, columns: str, *rows: tuple) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(columns))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema)
+    )
 
 
 def evaluate(
@@ -87,7 +89,7 @@ def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[Non
 
 @contextmanager
 def stopped_before(entry: str) -> Iterator[None]:
-    """Expect the block to be stopped just before it writes a bookkeeping file with this in its path."""
+    """Stop the block just before it writes a bookkeeping file with ``entry`` in its path."""
     create_json = Location.create_json
 
     def stop_or_create(location: Location, content: dict) -> None:

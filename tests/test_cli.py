@@ -23,7 +23,8 @@ def test_every_job_is_a_command_with_help():
 
 def test_options_follow_the_parameters():
     options = parse("dashboard_mart --data-dir d --no-rebuild-metrics")
-    assert (options.job, options.output_dir, options.rebuild_metrics) == (dashboard_mart, None, False)
+    assert options.job is dashboard_mart
+    assert (options.output_dir, options.rebuild_metrics) == (None, False)
     assert parse("stream_best_photo --data-dir d --pace 5minutes").pace == Pace(every="5minutes")
     run_at = parse("load_hotels --data-dir d").run_at
     age = datetime.now(timezone.utc) - run_at

@@ -47,7 +47,9 @@ def test_the_first_search_with_results_gives_three_photos(spark, given, out):
 
 
 def test_test_mode_takes_one_hotel_and_appends_nothing_if_it_has_no_results(spark, given, out):
-    data_dir = given(hotels_core=[hotel(2, "Sea"), hotel(1, "Lost")], photo_searches=[answer("Sea", "a")])
+    data_dir = given(
+        hotels_core=[hotel(2, "Sea"), hotel(1, "Lost")], photo_searches=[answer("Sea", "a")]
+    )
     assert enrichment.enrich_photos_batch(spark, data_dir, out, test_mode=True).isEmpty()
     assert Warehouse(spark, data_dir, out).table("hotel_photos").version == 0
 
@@ -65,7 +67,9 @@ def test_missing_photos_are_added_once_over_stops_and_repeats(spark, awkward_dir
 
 def test_broken_answers_are_quarantined_and_refusals_are_not(spark, given, out):
     cut_off = answer("a", "p")["body"][:-2]
-    searches = [answer("a"), {"query_text": "a", "body": cut_off}, {"query_text": "a", "status_code": 500}]
+    searches = [
+        answer("a"), {"query_text": "a", "body": cut_off}, {"query_text": "a", "status_code": 500}
+    ]
     data_dir = given(photo_searches=searches)
     assert enrichment.search_results_flatten(spark, data_dir, out).isEmpty()
     broken = Warehouse(spark, data_dir, out).read("broken_search_responses")
@@ -116,7 +120,10 @@ def test_the_http_service_reports_answers_refusals_and_timeouts():
     refused = urllib.error.HTTPError("url", 403, "Forbidden", {}, io.BytesIO(b"slow down"))
     # The access key is made up for the test.
     search = http_service("https://photos.example/search", "made-up-key")
-    with mock.patch("urllib.request.urlopen", side_effect=[answered, refused, TimeoutError()]) as urlopen:
-        assert [search("Sea & Sun") for _ in range(3)] == [(200, "ảnh"), (403, "slow down"), (None, None)]
+    responses = [answered, refused, TimeoutError()]
+    with mock.patch("urllib.request.urlopen", side_effect=responses) as urlopen:
+        assert [search("Sea & Sun") for _ in range(3)] == [
+            (200, "ảnh"), (403, "slow down"), (None, None)
+        ]
     url = "https://photos.example/search?query=Sea+%26+Sun&per_page=3&client_id=made-up-key"
     urlopen.assert_called_with(url, timeout=10)

@@ -17,7 +17,8 @@ REVIEWS_WITH_CITY = f"hotel_reviews JOIN {CITIES} USING (hotel_id) WHERE city IS
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request, awkward_dir, empty_dir):
-    return {"sample": sample_dir("sf0.1"), "awkward": awkward_dir, "empty": empty_dir}[request.param]
+    folders = {"sample": sample_dir("sf0.1"), "awkward": awkward_dir, "empty": empty_dir}
+    return folders[request.param]
 
 
 def test_reviewer_estimates(spark, data_dir):
@@ -26,14 +27,18 @@ def test_reviewer_estimates(spark, data_dir):
         FROM {REVIEWS_WITH_CITY} AND user_id IS NOT NULL AND created_date IS NOT NULL
         GROUP BY ROLLUP (city, review_year) HAVING count(*) > 0"""
     estimated = tuples(estimates.approx_city_reviewers(spark, data_dir))
-    for (*group, estimate), (*true_group, reviewers) in zip(estimated, tuples(duck(data_dir, exact)), strict=True):
+    for (*group, estimate), (*true_group, reviewers) in zip(
+        estimated, tuples(duck(data_dir, exact)), strict=True
+    ):
         assert group == true_group
         assert estimate == pytest.approx(reviewers, rel=0.05, abs=2)
 
 
 def test_later_loads_are_merged_into_the_stored_sketches(spark, given, out):
     def after_load(day, users):
-        review = {"hotel_id": "1", "created_date": date(2025, 1, 1), "ingested_at": utc(2025, 1, day)}
+        review = {
+            "hotel_id": "1", "created_date": date(2025, 1, 1), "ingested_at": utc(2025, 1, day)
+        }
         data_dir = given(
             hotels_core=[{"hotel_id": "1", "parent_geo": "Hue"}],
             hotel_reviews=[review | {"user_id": user} for user in users],
@@ -46,13 +51,15 @@ def test_later_loads_are_merged_into_the_stored_sketches(spark, given, out):
 
 
 def test_quantile_estimates(spark, data_dir):
-    exact = f"SELECT city, list(sentiment_score) FROM {REVIEWS_WITH_CITY} AND sentiment_score IS NOT NULL"
+    scored = f"{REVIEWS_WITH_CITY} AND sentiment_score IS NOT NULL"
+    exact = f"SELECT city, list(sentiment_score) FROM {scored}"
     scores_of = dict(tuples(duck(data_dir, f"{exact} GROUP BY city")))
     rows = estimates.approx_sentiment_quantiles(spark, data_dir).collect()
     assert sorted(row.city for row in rows) == sorted(scores_of)
     for row in rows:
         scores = scores_of[row.city]
-        assert (row.score_count, row.min_score, row.max_score) == (len(scores), min(scores), max(scores))
+        assert row.score_count == len(scores)
+        assert (row.min_score, row.max_score) == (min(scores), max(scores))
         for share, estimate in {0.1: row.p10, 0.5: row.p50, 0.9: row.p90}.items():
             assert estimate in scores
             assert sum(score < estimate for score in scores) <= (share + 0.002) * len(scores) + 1
@@ -60,7 +67,8 @@ def test_quantile_estimates(spark, data_dir):
 
 
 def assert_frequent_phrases(spark, data_dir):
-    texts = f"SELECT {LANGUAGE_GROUP}, {words('text')} FROM hotel_reviews WHERE sentiment_score < -0.3"
+    negative = "hotel_reviews WHERE sentiment_score < -0.3"
+    texts = f"SELECT {LANGUAGE_GROUP}, {words('text')} FROM {negative}"
     counts, totals = Counter(), Counter()
     for group, tokens in tuples(duck(data_dir, f"{texts} AND text IS NOT NULL")):
         counts.update((group, " ".join(pair)) for pair in zip(tokens, tokens[1:]))
@@ -84,7 +92,9 @@ def test_phrase_estimates_with_far_more_phrases_than_the_sketch_tracks(spark, gi
         return str(rng.randrange(10**6) if rng.random() < 0.5 else int(rng.paretovariate(0.7)))
 
     texts = (" ".join(word() for _ in range(300)) for _ in range(1_000))
-    assert_frequent_phrases(spark, given(hotel_reviews=[{"text": t, "sentiment_score": -1.0} for t in texts]))
+    assert_frequent_phrases(
+        spark, given(hotel_reviews=[{"text": t, "sentiment_score": -1.0} for t in texts])
+    )
 
 
 def test_the_audit_sample_is_even_and_unbiased(spark, data_dir):
@@ -96,7 +106,8 @@ def test_the_audit_sample_is_even_and_unbiased(spark, data_dir):
     member, stratum = list(members.columns), ["language_group", "sentiment_label"]
     members["size"] = members.groupby(stratum)["text"].transform("size")
     for column in ("review_id", "sentiment_score"):
-        members[f"place_by_{column}"] = (members.groupby(stratum)[column].rank() - 0.5) / members["size"]
+        ranks = members.groupby(stratum)[column].rank()
+        members[f"place_by_{column}"] = (ranks - 0.5) / members["size"]
 
     sample = estimates.sentiment_audit_sample(spark, data_dir).toArrow().to_pandas()
     drawn = pd.merge(sample, members, on=member, validate="one_to_one")

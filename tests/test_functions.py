@@ -15,11 +15,15 @@ from tests.support import evaluate, frame, tuples, utc
 TEXT_CASES = {
     text.trim: {f"{NBSP}\n a b{WIDE_SPACE}\t": "a b", "à": "à", " ": "", None: None},
     text.words: {"Phòng TỐT, a_b 42!": ["phòng", "tốt", "a_b", "42"], "?!": [], None: None},
-    text.spaced_tokens: {f'"Wasn\'t" ... check-in!{NBSP}“OK”': ["Wasn't", "check-in", "“OK”"], "": []},
+    text.spaced_tokens: {
+        f'"Wasn\'t" ... check-in!{NBSP}“OK”': ["Wasn't", "check-in", "“OK”"], "": []
+    },
     text.words_of_any_script: {"Café 部屋は 7": ["café", "部", "屋", "は"], None: None},
     text.compose: {unicodedata.normalize("NFD", "tuyệt vời"): "tuyệt vời", None: None},
     text.fold_place: {" Đà NẴNG ": "da nang", None: None},
-    cells.as_id: {"12.0": "12", " 12.00 ": "12", "012": "012", "1.50": "1.50", "a.0": "a.0", " ": None},
+    cells.as_id: {
+        "12.0": "12", " 12.00 ": "12", "012": "012", "1.50": "1.50", "a.0": "a.0", " ": None
+    },
     cells.as_integer: {
         "5": 5,
         " +5.00 ": 5,
@@ -47,12 +51,18 @@ TEXT_CASES = {
         "2025-03": None,
         "14/03/2025": None,
     },
-    language.usable_code: {" RU ": "ru", "vi\n": "vi", "zhCN": "zhcn", "en-us": None, "English": None},
-    language.primary_code: {"en-US": "en", "en_AU": "en", "zhCN": "zhcn", "-en": None, "abcde-x": None},
+    language.usable_code: {
+        " RU ": "ru", "vi\n": "vi", "zhCN": "zhcn", "en-us": None, "English": None
+    },
+    language.primary_code: {
+        "en-US": "en", "en_AU": "en", "zhCN": "zhcn", "-en": None, "abcde-x": None
+    },
     language.country_label: {"ru": "Russia", "zhcn": "Other/Unknown", None: None},
     language.language_group: {" VI-vn ": "vi", "English": "en", "fr": "other", None: "other"},
     language.declared_route: {"vie": "lexicon", "EN": "compound", "fr": None, "": None},
-    language.looks_vietnamese: {"Đ" + "a" * 18: True, "đ" + "a" * 19: False, "très élevé": False, "": False},
+    language.looks_vietnamese: {
+        "Đ" + "a" * 18: True, "đ" + "a" * 19: False, "très élevé": False, "": False
+    },
     documents.is_json_object: {
         ' {"a": [1, {"b": null}], "a": 2}\n': True,
         "{}": True,
@@ -83,7 +93,9 @@ def test_star_bands_include_their_lower_bound(spark):
 
 
 def test_scores_on_the_threshold_and_missing_scores_are_neutral(spark):
-    expected = {0.3: "Neutral", 0.31: "Positive", -0.3: "Neutral", -0.31: "Negative", None: "Neutral"}
+    expected = {
+        0.3: "Neutral", 0.31: "Positive", -0.3: "Neutral", -0.31: "Negative", None: "Neutral"
+    }
     assert evaluate(spark, labels.sentiment_label, expected, "double") == expected
 
 
@@ -116,7 +128,9 @@ def test_mean_in_hundredths_is_exact_and_takes_halves_to_even(spark):
 
 
 def test_utc_date_and_hour_ignore_the_session_time_zone(spark):
-    instants = frame(spark, "at timestamp", (utc(1969, 12, 31, 23, 59, 59, 5),), (utc(2025, 3, 1, 0, 10),))
+    instants = frame(
+        spark, "at timestamp", (utc(1969, 12, 31, 23, 59, 59, 5),), (utc(2025, 3, 1, 0, 10),)
+    )
     assert tuples(instants.select(dates.utc_date("at"), dates.utc_hour("at"))) == [
         (date(1969, 12, 31), utc(1969, 12, 31, 23)),
         (date(2025, 3, 1), utc(2025, 3, 1)),

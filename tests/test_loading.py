@@ -15,7 +15,9 @@ def warehouse(spark, awkward_dir, out):
     return Warehouse(spark, awkward_dir, out)
 
 
-def test_base_tables_are_typed_catalog_tables_and_can_be_created_again(spark, awkward_dir, out, warehouse):
+def test_base_tables_are_typed_catalog_tables_and_can_be_created_again(
+    spark, awkward_dir, out, warehouse
+):
     first = create_base_tables(spark, awkward_dir, out).toArrow()
     assert_same_rows(create_base_tables(spark, awkward_dir, out), first)
     for name, schema in schemas.BASE_TABLES.items():
@@ -26,7 +28,9 @@ def test_base_tables_are_typed_catalog_tables_and_can_be_created_again(spark, aw
 
 def test_no_base_table_is_replaced_if_one_input_is_malformed(spark, given, out):
     data_dir = given()
-    pq.write_table(arrow_table("hotel_photos", []).drop_columns("likes"), f"{data_dir}/hotel_photos.parquet")
+    pq.write_table(
+        arrow_table("hotel_photos", []).drop_columns("likes"), f"{data_dir}/hotel_photos.parquet"
+    )
     with pytest.raises(schemas.SchemaError, match="hotel_photos: likes is missing"):
         create_base_tables(spark, data_dir, out)
     assert Warehouse(spark, data_dir, out).table("hotels_core").version == 0
@@ -35,7 +39,9 @@ def test_no_base_table_is_replaced_if_one_input_is_malformed(spark, given, out):
 @pytest.mark.parametrize(
     "job, table", [(loading.load_hotels, "hotels_core"), (loading.load_reviews, "hotel_reviews")]
 )
-def test_a_load_replaces_the_table_and_reports_its_rows(spark, awkward_dir, out, warehouse, job, table):
+def test_a_load_replaces_the_table_and_reports_its_rows(
+    spark, awkward_dir, out, warehouse, job, table
+):
     loaded = job(spark, awkward_dir, out)
     assert warehouse.read(table).schema == schemas.BASE_TABLES[table]
     assert_same_rows(warehouse.read(table), loaded.drop("row_no"))
@@ -85,11 +91,14 @@ def test_quarantine_keeps_raw_cells_and_passes_the_rest_on_typed(spark, given, o
         (deliveries.hotel_delivery_upsert, "hotels_core", "delivered_hotels_without_id"),
     ],
 )
-def test_merging_a_delivery_again_changes_nothing(spark, awkward_dir, out, warehouse, job, table, quarantine):
+def test_merging_a_delivery_again_changes_nothing(
+    spark, awkward_dir, out, warehouse, job, table, quarantine
+):
     merged = job(spark, awkward_dir, out)
     actions = dict(merged.groupBy("action").count().collect())
     set_aside = warehouse.read(quarantine).count()
-    assert set_aside and warehouse.last_report(job.__name__) == {**actions, "quarantined": set_aside}
+    assert set_aside
+    assert warehouse.last_report(job.__name__) == {**actions, "quarantined": set_aside}
     job(spark, awkward_dir, out)
     assert_same_rows(warehouse.read(table), merged.drop("action"))
 

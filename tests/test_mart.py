@@ -1,6 +1,5 @@
 """The mart: its fills, its incremental refresh and the full refresh that ends in it."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from lodgelens.plans import mart, mart_sql, refresh_sql
@@ -16,11 +15,14 @@ def test_gaps_are_filled_by_the_unweighted_city_mean(spark, given, out):
     data_dir = given(
         hotels_core=[{"hotel_id": hotel, "parent_geo": city} for hotel, city in cities.items()],
         hotel_reviews=[{"hotel_id": hotel, "rating": rating} for hotel, rating in ratings],
-        hotel_photos=[{"hotel_id": h, "url_regular": url, "likes": likes} for h, url, likes in photos],
+        hotel_photos=[
+            {"hotel_id": h, "url_regular": url, "likes": likes} for h, url, likes in photos
+        ],
     )
     mart.dashboard_mart(spark, data_dir, out)
     view = spark.table(f"{Warehouse(spark, data_dir, out).namespace}.{mart.MART_VIEW}")
-    assert tuples(view.select("hotel_id", "review_count", "average_rating_filled", "photo_url")) == [
+    shown = view.select("hotel_id", "review_count", "average_rating_filled", "photo_url")
+    assert tuples(shown) == [
         ("1", 100, 5.0, "b"),
         ("2", 1, 3.0, None),
         ("3", 0, 4.0, None),
@@ -74,7 +76,9 @@ def test_a_later_load_is_added_without_the_older_reviews(spark, given, out):
     ]
 
 
-def test_a_full_refresh_stopped_after_every_stage_ends_like_an_unbroken_one(spark, awkward_dir, out):
+def test_a_full_refresh_stopped_after_every_stage_ends_like_an_unbroken_one(
+    spark, awkward_dir, out
+):
     unbroken, broken = (Warehouse(spark, awkward_dir, f"{out}_{run}") for run in "ab")
     full_refresh(spark, awkward_dir, unbroken.root.path)
     stages = len(unbroken.last_report("full_refresh"))
@@ -87,7 +91,9 @@ def test_a_full_refresh_stopped_after_every_stage_ends_like_an_unbroken_one(spar
     result = full_refresh(spark, awkward_dir, broken.root.path)
     assert broken.table("hotel_reviews").version == reviews_version
     assert_same_rows(result, duck(awkward_dir, refresh_sql.MART_FROM_SHEETS))
-    for table in ("hotels_core", "hotel_reviews", "hotel_metrics", "hotel_photos", "hotel_country_stats"):
+    for table in (
+        "hotels_core", "hotel_reviews", "hotel_metrics", "hotel_photos", "hotel_country_stats"
+    ):
         assert_same_rows(broken.read(table), unbroken.read(table))
 
 

@@ -45,18 +45,26 @@ def test_language_detection_on_later_reviews(spark, data_dir, out):
     by_code = correct.groupby(tested["code"]).agg(test_rows="size", accuracy="mean")
     assert correct.mean() > 0.97 and by_code.query("test_rows >= 20")["accuracy"].min() > 0.85
     reported = Warehouse(spark, data_dir, out).last_report("language_detect")["by_language"]
-    pd.testing.assert_frame_equal(pd.DataFrame.from_dict(reported, "index"), by_code, check_names=False)
+    pd.testing.assert_frame_equal(
+        pd.DataFrame.from_dict(reported, "index"), by_code, check_names=False
+    )
 
 
 def test_the_detector_learns_from_earlier_reviews_only_and_can_be_reused(spark, given, out):
     def detected(rows, **options):
-        reviews = [{"language": code, "text": text, "created_date": day} for code, text, day in rows]
+        reviews = [
+            {"language": code, "text": text, "created_date": day} for code, text, day in rows
+        ]
         result = languages.language_detect(spark, given(hotel_reviews=reviews), out, **options)
         return {row.text: row.detected_language for row in result.collect()}
 
-    taught = [("vi", "phòng rất đẹp", EARLY), (" RU", "хороший номер", EARLY), ("uk", "номер", LATE)]
+    taught = [
+        ("vi", "phòng rất đẹp", EARLY), (" RU", "хороший номер", EARLY), ("uk", "номер", LATE)
+    ]
     assert list(map(detected(taught).get, ["phòng rất đẹp", "номер"])) == ["vi", "ru"]
-    expected = {unicodedata.normalize("NFD", "RẤT ĐẸP"): "vi", "хорошо": "ru", "10/10": "en", None: "en"}
+    expected = {
+        unicodedata.normalize("NFD", "RẤT ĐẸP"): "vi", "хорошо": "ru", "10/10": "en", None: "en"
+    }
     assert detected([(None, text, None) for text in expected], retrain=False) == expected
 
 
@@ -71,7 +79,8 @@ def test_detected_vietnamese_goes_to_the_lexicon(spark, data_dir):
     lexicon_share = (long["route"] == "lexicon").groupby(long["text"].map(is_vietnamese)).mean()
     assert lexicon_share[True] > 0.97 and lexicon_share[False] < 0.01
 
-    undecided = f"hotel_reviews WHERE review_id IS NOT NULL AND text IS NOT NULL AND {LANGUAGE_GROUP} = 'other'"
+    scorable = "review_id IS NOT NULL AND text IS NOT NULL"
+    undecided = f"hotel_reviews WHERE {scorable} AND {LANGUAGE_GROUP} = 'other'"
     both_scores = f"""
         WITH {scorers_sql.numbered(undecided)}
         SELECT review_id, text, vi.score AS lexicon, en.score AS compound FROM texts
@@ -87,7 +96,8 @@ def test_detected_vietnamese_goes_to_the_lexicon(spark, data_dir):
 
 def test_inferred_origins_agree_with_regional_codes(spark, data_dir, out):
     rows = as_pandas(languages.infer_missing_origins(spark, data_dir, out))
-    hinted = rows["language"].str.strip().str.lower().str.extract("^([a-z]{2})[-_]")[0].map(COUNTRY_LABELS)
+    codes = rows["language"].str.strip().str.lower()
+    hinted = codes.str.extract("^([a-z]{2})[-_]")[0].map(COUNTRY_LABELS)
     tested = hinted.notna() & (rows["text"].str.len() >= 40)
     assert tested.sum() > 50 and (rows["country_label"] == hinted)[tested].mean() > 0.97
 
@@ -98,7 +108,9 @@ def test_inferred_origins_agree_with_regional_codes(spark, data_dir, out):
 
 
 def area_under_curve(rows):
-    positive, negative = (rows["model_score"][rows["rating"].isin(r)].to_numpy() for r in ((4, 5), (1, 2)))
+    positive, negative = (
+        rows["model_score"][rows["rating"].isin(r)].to_numpy() for r in ((4, 5), (1, 2))
+    )
     return (np.sign(positive[:, None] - negative).mean() + 1) / 2
 
 
@@ -148,7 +160,9 @@ def test_planted_complaint_topics_are_found_in_each_language(spark, given):
             complaint = " ".join(rng.sample(vocabulary.split(), 3))
             reviews.append(review | {"rating": 1, "text": f"the hotel {complaint}"})
             reviews.append(review | {"rating": 5, "text": "the hotel"})
-    reviews.append({"hotel_id": "vague", "language": "en", "sentiment_score": -0.9, "text": "the hotel"})
+    reviews.append(
+        {"hotel_id": "vague", "language": "en", "sentiment_score": -0.9, "text": "the hotel"}
+    )
 
     mix = as_pandas(learning.complaint_topics(spark, given(hotel_reviews=reviews)))
     assert mix.groupby("hotel_id")["share"].sum().to_numpy() == pytest.approx(1)
@@ -161,7 +175,9 @@ def test_planted_complaint_topics_are_found_in_each_language(spark, given):
 def exact_adjusted_ratings(data_dir):
     usable = "SELECT hotel_id, user_id, rating FROM hotel_reviews WHERE rating BETWEEN 1 AND 5"
     rows = duck(data_dir, usable).to_pandas().dropna()
-    hotels, reviewers = (pd.get_dummies(rows[side], dtype=float) for side in ("hotel_id", "user_id"))
+    hotels, reviewers = (
+        pd.get_dummies(rows[side], dtype=float) for side in ("hotel_id", "user_id")
+    )
     design, mean = np.hstack([hotels, reviewers]), rows["rating"].mean()
     system = design.T @ design + 5 * np.eye(design.shape[1])
     offsets = np.linalg.solve(system, design.T @ (rows["rating"] - mean))
@@ -172,11 +188,16 @@ def exact_adjusted_ratings(data_dir):
 def test_adjusted_ratings_reach_the_exact_minimum(spark, given, out, awkward_dir, data_dir, tables):
     # A chain of regular guests, each torn between two hotels, is slow for simpler methods.
     regulars = [
-        {"hotel_id": str(guest + other), "user_id": str(guest), "rating": 3 + other * (guest % 3 - 1)}
+        {
+            "hotel_id": str(guest + other),
+            "user_id": str(guest),
+            "rating": 3 + other * (guest % 3 - 1),
+        }
         for guest in range(12)
         for other in [0] * 150 + [1] * 40
     ]
-    data_dir = {"sample": data_dir, "awkward": awkward_dir, "regulars": given(hotel_reviews=regulars)}[tables]
+    others = {"awkward": awkward_dir, "regulars": given(hotel_reviews=regulars)}
+    data_dir = others.get(tables, data_dir)
     result = reviewer_adjusted_ratings(spark, data_dir, out)
     adjusted = {row.hotel_id: row.adjusted_rating for row in result.collect()}
     assert adjusted == pytest.approx(exact_adjusted_ratings(data_dir), rel=0.0005)

@@ -56,10 +56,13 @@ def test_crowds_poles_and_the_date_line(spark, uneven_dir, job, sql):
 
 
 @pytest.mark.parametrize("gap, districts", [(299.9, 1), (300.1, 2)])
-def test_two_crowded_streets_are_linked_only_if_two_of_their_hotels_are(spark, given, gap, districts):
+def test_two_crowded_streets_are_linked_only_if_two_of_their_hotels_are(
+    spark, given, gap, districts
+):
     def street(across):
         along = (step * 1.5 for step in range(100))
-        return [((a + across) * METRE / math.sqrt(2), 1 + (a - across) * METRE / math.sqrt(2)) for a in along]
+        step = METRE / math.sqrt(2)
+        return [((a + across) * step, 1 + (a - across) * step) for a in along]
 
     data_dir = given(hotels_core=hotels(street(0) + street(302) + street(gap)[40:41]))
     positions = hotel_positions(read_table(spark, data_dir, "hotels_core"))
@@ -69,7 +72,9 @@ def test_two_crowded_streets_are_linked_only_if_two_of_their_hotels_are(spark, g
 
 def test_components_of_a_long_shuffled_chain_a_star_and_a_loop(spark):
     chain = random.Random(5).sample(range(100, 400), 300)
-    edges = [*zip(chain, chain[1:]), *((99, leaf) for leaf in range(50, 99)), (1, 1), (2, 3), (3, 2)]
+    edges = [
+        *zip(chain, chain[1:]), *((99, leaf) for leaf in range(50, 99)), (1, 1), (2, 3), (3, 2)
+    ]
     components = connected_components(frame(spark, "a int, b int", *edges))
     expected = [(3, 2), *((n, 50) for n in range(51, 100)), *((n, 100) for n in range(101, 400))]
     assert tuples(components) == expected

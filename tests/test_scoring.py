@@ -10,7 +10,16 @@ from lodgelens.plans import scoring, scoring_sql
 from lodgelens.plans.metrics import upsert_hotel_metrics
 from lodgelens.plans.score_feed import merge_review_scores
 from lodgelens.sources.warehouse import Warehouse
-from tests.support import arrow_table, assert_same_rows, commit_of, duck, frame, stopped_before, tuples, utc
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    commit_of,
+    duck,
+    frame,
+    stopped_before,
+    tuples,
+    utc,
+)
 
 
 @pytest.fixture
@@ -60,7 +69,9 @@ def test_refresh_stopped_between_its_merges_ends_the_same(spark, awkward_dir, ou
 
 def test_metrics_gain_only_the_columns_they_lack(spark, given, out):
     data_dir = given()
-    half = frame(spark, "hotel_id string, review_count bigint, positive_ratio double", ("h", 1, 0.5))
+    half = frame(
+        spark, "hotel_id string, review_count bigint, positive_ratio double", ("h", 1, 0.5)
+    )
     Warehouse(spark, data_dir, out).table("hotel_metrics").replace(half)
     widened = upsert_hotel_metrics(spark, data_dir, out).select(schemas.METRICS.names)
     assert (widened.schema, tuples(widened)) == (schemas.METRICS, [("h", 1, None, None, 0.5)])
@@ -68,7 +79,9 @@ def test_metrics_gain_only_the_columns_they_lack(spark, given, out):
 
 def test_an_absent_metrics_table_is_created(spark, tmp_path):
     scores = (0.3, 0.31, None, -1.0)
-    reviews = arrow_table("hotel_reviews", [{"hotel_id": "h", "sentiment_score": s} for s in scores])
+    reviews = arrow_table(
+        "hotel_reviews", [{"hotel_id": "h", "sentiment_score": s} for s in scores]
+    )
     pq.write_table(reviews, tmp_path / "hotel_reviews.parquet")
     (row,) = upsert_hotel_metrics(spark, str(tmp_path)).collect()
     assert (row.review_count, row.positive_ratio, row.action) == (4, 0.25, "inserted")
@@ -88,7 +101,8 @@ def test_backfill_skips_finished_months_after_a_stop(spark, awkward_dir, out, wa
     before = warehouse.read("hotel_reviews")
     with stopped_before(commit_of("backfilled_reviews", 4)):
         scoring.score_backfill(spark, awkward_dir, out, rows_per_step=1)
-    assert list(warehouse.table("backfilled_reviews").notes["months"]) == ["1969-12-01", "2025-01-01"]
+    finished = warehouse.table("backfilled_reviews").notes["months"]
+    assert list(finished) == ["1969-12-01", "2025-01-01"]
 
     scored = scoring.score_backfill(spark, awkward_dir, out)
     assert_same_rows(scored, duck(awkward_dir, scoring_sql.BACKFILLED_SCORES))
@@ -109,4 +123,4 @@ def test_backfill_notices_reviews_that_came_for_a_finished_month(spark, given, o
     pq.write_table(grown, Path(data_dir) / "hotel_reviews.parquet")
     scoring.score_backfill(spark, data_dir, out)
     stored = Warehouse(spark, data_dir, out).read("hotel_reviews")
-    assert tuples(stored.select("review_id", "sentiment_score")) == [(name, 0.667) for name in "123"]
+    assert tuples(stored.select("review_id", "sentiment_score")) == [(n, 0.667) for n in "123"]

@@ -104,7 +104,8 @@ def test_extended_rules(spark, lexicon):
         "": 0,
         None: 0,
     }
-    assert dict(with_extended_score(texts(spark, sums), "text", lexicon).collect()) == normalised(sums)
+    scored = with_extended_score(texts(spark, sums), "text", lexicon)
+    assert dict(scored.collect()) == normalised(sums)
 
 
 def test_extended_rules_agree_broadly_with_the_core_rules(spark):

@@ -67,7 +67,9 @@ def test_one_bad_header_refuses_the_folder(spark, tmp_path, sheet, headers, comp
 def test_parquet_headers_are_trimmed_and_checked(spark, tmp_path):
     hotels = arrow_table("raw_hotels", [{"locationid": "1"}])
     path = tmp_path / "raw_hotels.parquet"
-    pq.write_table(hotels.rename_columns({"locationid": " locationId ", "parentgeo": "parentGeo"}), path)
+    pq.write_table(
+        hotels.rename_columns({"locationid": " locationId ", "parentgeo": "parentGeo"}), path
+    )
     assert_same_rows(read_sheet(spark, str(tmp_path), "raw_hotels"), hotels)
 
     pq.write_table(hotels.drop_columns("name").set_column(0, "row_no", [["1"]]), path)

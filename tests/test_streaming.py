@@ -46,7 +46,7 @@ class Inbox:
 
 
 def forget_last_batch(out: str) -> None:
-    """Leave the saved progress as if the stream had stopped just before recording its last batch."""
+    """Leave the saved progress as if the stream had stopped before recording its last batch."""
     (commits,) = Path(out).glob("_streams/*/commits")
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     for name in (str(last), f".{last}.crc"):
@@ -97,7 +97,9 @@ def test_an_edit_moves_a_review_to_another_hotel(spark, tmp_path, out):
 def test_a_late_review_joins_two_runs(spark, tmp_path, out):
     def after_days(*days):
         negative = {"hotel_id": "h", "sentiment_score": -0.5}
-        inbox.deliver([negative | {"review_id": str(d), "created_date": date(2025, 1, d)} for d in days])
+        inbox.deliver(
+            [negative | {"review_id": str(d), "created_date": date(2025, 1, d)} for d in days]
+        )
         runs = alerts.stream_negative_runs(spark, inbox.data_dir, out).collect()
         return sorted((run.first_date.day, run.last_date.day, run.review_count) for run in runs)
 

@@ -22,7 +22,9 @@ def rows(spark):
 def test_a_table_can_be_replaced_by_a_query_over_itself(warehouse, rows):
     table = warehouse.table("t")
     table.replace(rows(("a", 1)))
-    written = table.replace(table.read().withColumn("value", F.col("value") + 1), top=F.max("value"))
+    written = table.replace(
+        table.read().withColumn("value", F.col("value") + 1), top=F.max("value")
+    )
     assert (written.rows, written.figures) == (1, {"top": 2})
     assert tuples(warehouse.read("t")) == [("a", 2)]
 
@@ -62,7 +64,9 @@ def test_append_copies_standing_rows_and_skips_empty_input(spark, warehouse):
 def test_upserts_replace_insert_and_remove_by_key_before_and_after_compaction(warehouse, rows):
     bystanders = [(f"z{n:02}", 0) for n in range(30)]
     table = warehouse.table("t")
-    table.replace(rows((None, 1), ("twice", 1), ("twice", 2), ("gone", 1), ("back", 1), *bystanders))
+    table.replace(
+        rows((None, 1), ("twice", 1), ("twice", 2), ("gone", 1), ("back", 1), *bystanders)
+    )
     untouched_files = table.data_path
     for changes in (
         [(None, 5), ("twice", 5), ("new", 5), ("back", -1)],
