@@ -24,20 +24,27 @@ def lookup_join(
     that was just aggregated by the key doesn't: it is already in place, and the hot key would stay
     in one task. Joining on a computed copy of its key gives it the shuffle that allows the split.
     """
-    copies = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
+    copies = {key: f"_lookup_{key}" for key in _names(on)}
     rekeyed = lookup.withColumns({copy: F.greatest(key, key) for key, copy in copies.items()})
     equal = Column.eqNullSafe if match_nulls else Column.__eq__
     condition = [equal(F.col(key), F.col(copy)) for key, copy in copies.items()]
     return rows.join(rekeyed.drop(*copies), condition, how).drop(*copies.values())
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, key: str, wanted_rows: int) -> DataFrame:
-    """Drop, ahead of any shuffle, rows whose key is not among the ``wanted``.
+def prefilter(
+    rows: DataFrame, wanted: DataFrame, on: str | Sequence[str], wanted_rows: int
+) -> DataFrame:
+    """Drop, ahead of any shuffle, rows whose key is not among the ``wanted``. Null is a key too.
 
     This only saves work, and an exact join has to follow. ``wanted`` has ``wanted_rows`` rows at
     most; if that is too many to broadcast, all rows stay.
     """
     if wanted_rows > MOST_BROADCAST_KEYS:
         return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(key).alias("_wanted")))
-    return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
+    key_hash = F.xxhash64(*_names(on))
+    hashes = F.broadcast(wanted.select(key_hash.alias("_wanted")))
+    return rows.join(hashes, key_hash == F.col("_wanted"), "left_semi")
+
+
+def _names(on: str | Sequence[str]) -> Sequence[str]:
+    return [on] if isinstance(on, str) else on

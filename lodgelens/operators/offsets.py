@@ -6,6 +6,7 @@ linear system in the hotels' offsets alone. It is solved by conjugate gradients
 Chronopoulos and Gear (1989), which takes one Spark job per step.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -37,7 +38,8 @@ def fit_adjusted_ratings(
 
     hotels = _starting_point(pairs, mean, penalty)
     adjusted = F.col("offset") + mean
-    last_progress = last_length = None
+    # Against these, the first step gets no momentum.
+    last_progress = last_length = math.inf
     for steps in range(most_steps + 1):
         hotels, _, figures = stage(
             _with_image_of_trial(hotels, pairs, penalty),
@@ -51,10 +53,8 @@ def fit_adjusted_ratings(
         converged = error_bound <= tolerance * (figures["lowest"] - error_bound)
         if converged or steps == most_steps:
             break
-        momentum = progress / last_progress if steps else 0.0
-        length = progress / (
-            figures["curvature"] - (momentum * progress / last_length if steps else 0)
-        )
+        momentum = progress / last_progress
+        length = progress / (figures["curvature"] - momentum * progress / last_length)
         hotels = _advance(hotels, momentum, length)
         last_progress, last_length = progress, length
 

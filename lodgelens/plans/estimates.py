@@ -10,6 +10,7 @@ from lodgelens.functions.language import language_group
 from lodgelens.functions.measures import sums
 from lodgelens.functions.text import word_pairs, words
 from lodgelens.operators.hotels import with_city
+from lodgelens.operators.joins import prefilter
 from lodgelens.operators.partitioning import spread
 from lodgelens.operators.ranking import top_per_group
 from lodgelens.sources.staging import stage
@@ -116,22 +117,24 @@ def sentiment_audit_sample(
     warehouse = Warehouse(spark, data_dir, output_dir)
     member = ["review_id", "language_group", "sentiment_score", "text"]
     stratum = ["language_group", "sentiment_label"]
-    # Adding zero makes -0.0 and 0.0 the same member.
-    identity = F.struct(F.lit(seed), *member[:2], F.col("sentiment_score") + 0.0, "text")
     population = (
         warehouse.read("hotel_reviews")
-        .withColumns(
-            {"language_group": language_group("language"), "sentiment_label": sentiment_label()}
-        )
-        .dropna(subset=member)
-        .select(
-            *member, "sentiment_label", F.unhex(F.sha2(F.to_json(identity), 256)).alias("ticket")
-        )
+        .dropna(subset=["review_id", "sentiment_score", "text"])
+        .withColumn("language_group", language_group("language"))
+        .select(*member, sentiment_label().alias("sentiment_label"))
+        .withColumn("ticket", F.xxhash64(F.lit(seed), *member))
     )
-    tickets = stage(population.select(*stratum, "ticket").distinct()).frame
-    sizes = tickets.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
-    drawn = top_per_group(tickets, stratum, ["ticket"], per_stratum).join(sizes, stratum)
+    # The ticket only has to tell apart the versions of one review, so no text is shuffled.
+    entry = [*stratum, "ticket", "review_id"]
+    entries = stage(population.select(*entry).distinct()).frame
+    sizes = entries.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
+    drawn = top_per_group(entries, stratum, ["ticket", "review_id"], per_stratum)
+    winners = stage(drawn.join(sizes, stratum))
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))
-    winners = stage(drawn.select("ticket", "stratum_size", weight.alias("sample_weight"))).frame
-    sample = population.join(winners, "ticket").drop("ticket").distinct()
+    sample = (
+        prefilter(population, winners.frame, "review_id", winners.rows)
+        .join(winners.frame, entry)
+        .select(*member, "sentiment_label", "stratum_size", weight.alias("sample_weight"))
+        .distinct()
+    )
     return warehouse.table("sentiment_audit_sample").replace(sample).frame

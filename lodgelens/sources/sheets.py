@@ -4,7 +4,7 @@ import csv
 import re
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -52,29 +52,42 @@ def read_csv_sheet(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
     A file whose cells span lines can't be split, so large deliveries should come as many files.
     """
-    layouts = _files_by_header(spark, path, schema)
+    files = _headers_of_files(spark, path, schema.names[0])
+    layouts = dict(files.groupBy("header").agg(F.min("file")).take(_MOST_HEADER_LAYOUTS + 1))
     if not layouts:
         raise FileNotFoundError(f"{path} holds no CSV file")
-    sheets = (_read_csv_files(spark, files, header, schema) for header, files in layouts.items())
+    if len(layouts) > _MOST_HEADER_LAYOUTS:
+        raise schemas.SchemaError(f"{path}: over {_MOST_HEADER_LAYOUTS} different header lines")
+    if "" in layouts:
+        raise schemas.SchemaError(f"{layouts['']}: no header with {schema.names[0]} in line 1")
+
+    def paths_with(header: str) -> list[str]:
+        if len(layouts) == 1:
+            return [path]
+        names = files.where(F.col("header") == header).select("file").collect()
+        return [_PATTERN_CHARACTER.sub(r"\\\g<0>", name) for (name,) in names]
+
+    sheets = (
+        _as_declared(_csv_reader(spark, header, schema).csv(paths_with(header)), schema, example)
+        for header, example in layouts.items()
+    )
     return reduce(DataFrame.unionByName, sheets)
 
 
-def _read_csv_files(
-    spark: SparkSession, files: list[str], header_line: str, schema: StructType
-) -> DataFrame:
+def _csv_reader(spark: SparkSession, header_line: str, schema: StructType) -> DataFrameReader:
     types = {field.name: field.dataType for field in schema}
     headers = next(csv.reader([header_line.removeprefix("\N{BYTE ORDER MARK}")]))
     layout = [StructField(name, types.get(_column_name(name), schemas.STRING)) for name in headers]
     # Left to detect the line ending, Spark would also rewrite it inside the cells.
     line_ending = "\r\n" if header_line.endswith("\r") else "\n"
-    reader = spark.read.schema(StructType(layout)).options(**_CSV_DIALECT, lineSep=line_ending)
-    sheet = reader.csv([_PATTERN_CHARACTER.sub(r"\\\g<0>", file) for file in files])
-    return _as_declared(sheet, schema, f"header of {files[0]}")
+    return spark.read.schema(StructType(layout)).options(**_CSV_DIALECT, lineSep=line_ending)
+
 
+def _headers_of_files(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """Each ``file`` with its first line as ``header``, or '' if that doesn't name the column.
 
-def _files_by_header(spark: SparkSession, path: str, schema: StructType) -> dict[str, list[str]]:
-    """Group the files by their first line, reading no more than the first split of each."""
-    first_column = schema.names[0]
+    No more than the first split of each file is read.
+    """
     lines = (
         spark.read.text(path, lineSep="\n")
         .where(F.col("_metadata.file_block_start") == 0)
@@ -82,20 +95,11 @@ def _files_by_header(spark: SparkSession, path: str, schema: StructType) -> dict
         .withColumn("line", F.monotonically_increasing_id())
     )
     # Blanking the lines that can't be a header keeps the prose out of the aggregation.
-    candidate = F.when(F.col("value").rlike(f"(?i){first_column}"), F.col("value")).otherwise("")
-    file = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
-    layouts = (
+    candidate = F.when(F.col("value").rlike(f"(?i){column}"), F.col("value")).otherwise("")
+    return (
         lines.groupBy("file", candidate.alias("header"))
         .agg(F.min("line").alias("line"))
         .groupBy("file")
         .agg(F.min_by("header", "line").alias("header"))
-        .groupBy("header")
-        .agg(F.sort_array(F.collect_list(file)).alias("files"))
-        .take(_MOST_HEADER_LAYOUTS + 1)
+        .withColumn("file", F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))))
     )
-    if len(layouts) > _MOST_HEADER_LAYOUTS:
-        raise schemas.SchemaError(f"{path}: over {_MOST_HEADER_LAYOUTS} different header lines")
-    files = dict(layouts)
-    if "" in files:
-        raise schemas.SchemaError(f"{files[''][0]}: no header with {first_column} in line 1")
-    return files

@@ -80,14 +80,19 @@ class Table:
         """Whether a write with these notes has taken effect."""
         return bool(notes) and notes.items() <= self.notes.items()
 
-    def read(self) -> DataFrame:
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. ``narrow`` may drop keys, which it does before upserts are applied."""
         if not self.version:
             standing = self._standing()
             if standing is None:
                 raise FileNotFoundError(f"there is no table {self.folder.path}")
-            return standing
-        rows = self._scan(self._state["parts"], self.schema)
-        return self._with_upserts(rows) if self._state["upserts"] else rows
+            return narrow(standing)
+        rows = narrow(self._scan(self._state["parts"], self.schema))
+        if not self._state["upserts"]:
+            return rows
+        schema = self.schema.add("_removed", schemas.BOOLEAN).add("_upsert", schemas.BIGINT)
+        upserts = narrow(self._scan(self._state["upserts"], schema))
+        return _with_upserts(rows, upserts, self._state["key"])
 
     def create(self, schema: StructType) -> None:
         """Make the table empty, with the given columns."""
@@ -159,15 +164,6 @@ class Table:
         """Rewrite the current rows as one folder."""
         self.replace(self.read())
 
-    def _with_upserts(self, rows: DataFrame) -> DataFrame:
-        key = self._state["key"]
-        schema = self.schema.add("_removed", schemas.BOOLEAN).add("_upsert", schemas.BIGINT)
-        upserts = self._scan(self._state["upserts"], schema)
-        latest = upserts.groupBy(*key).agg(F.max("_upsert").alias("_upsert"))
-        untouched = lookup_join(rows, latest, key, "left_anti", match_nulls=True)
-        current = lookup_join(upserts, latest, [*key, "_upsert"], "left_semi", match_nulls=True)
-        return untouched.unionByName(current.where(~F.col("_removed")).select(rows.columns))
-
     def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
         paths = [(self.folder / part).path for part in parts]
         return self.folder.spark.read.schema(schema).parquet(*paths)
@@ -192,6 +188,13 @@ class Table:
         self._on_commit(self)
 
 
+def _with_upserts(rows: DataFrame, upserts: DataFrame, key: Sequence[str]) -> DataFrame:
+    latest = upserts.groupBy(*key).agg(F.max("_upsert").alias("_upsert"))
+    untouched = lookup_join(rows, latest, key, "left_anti", match_nulls=True)
+    current = lookup_join(upserts, latest, [*key, "_upsert"], "left_semi", match_nulls=True)
+    return untouched.unionByName(current.where(~F.col("_removed")).select(rows.columns))
+
+
 def find_table(
     spark: SparkSession, data_dir: str, name: str, *, validate: bool = False
 ) -> DataFrame | None:

@@ -8,7 +8,7 @@ from lodgelens.operators.joins import lookup_join
 from lodgelens.sources.staging import stage
 from lodgelens.sources.warehouse import Warehouse
 from lodgelens.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
-from lodgelens.streaming.sinks import open_sink, stored_rows_for
+from lodgelens.streaming.sinks import candidates_for, open_sink
 
 NEGATIVE_RUNS = """
     hotel_id string, first_date date, last_date date, review_count bigint, worst_score double
@@ -40,19 +40,15 @@ def stream_negative_runs(
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         # Appending a batch twice does no harm, since a run counts distinct reviews.
-        arrived = history.append(batch).frame
-        known = stored_rows_for(history, arrived.select("hotel_id").distinct(), ["hotel_id"])
-        days = stage(_days_of_touched_runs(known, arrived, longest_gap_days)).frame
-        runs = lookup_join(history.read(), days, _DAY, "inner").groupBy(*_RUN).agg(
-            F.max("created_date").alias("last_date"),
-            F.countDistinct("review_id").alias("review_count"),
-            F.min("sentiment_score").alias("worst_score"),
-        )
+        arrived = history.append(batch)
+        known = candidates_for(history, arrived, ["hotel_id"])
+        days = stage(_days_of_touched_runs(known, arrived.frame, longest_gap_days)).frame
+        runs = _counted_runs(known, days).where(F.col("review_count") >= min_reviews)
+        # An alert whose first day is now a later day of a run has become part of that run.
         later_days = days.where(F.col("created_date") > F.col("first_date")).select(*_DAY)
-        absorbed = stored_rows_for(alerts, later_days.toDF(*_RUN), _RUN).select(*_RUN)
-        changes = runs.where(F.col("review_count") >= min_reviews).unionByName(
-            absorbed, allowMissingColumns=True
-        )
+        raised = candidates_for(alerts, arrived, ["hotel_id"]).select(*_RUN)
+        absorbed = raised.join(later_days.toDF(*_RUN), _RUN, "left_semi")
+        changes = runs.unionByName(absorbed, allowMissingColumns=True)
         alerts.upsert(changes, _RUN, remove_if=F.isnull("review_count"))
 
     run_stream(warehouse, "stream_negative_runs", negative, apply_batch, pace)
@@ -78,3 +74,12 @@ def _days_of_touched_runs(known: DataFrame, arrived: DataFrame, longest_gap_days
         .where("touched")
         .select(*_DAY, "first_date")
     )
+
+
+def _counted_runs(reviews: DataFrame, days: DataFrame) -> DataFrame:
+    by_run = lookup_join(reviews, days, _DAY, "inner").groupBy(*_RUN)
+    return by_run.agg(
+        F.max("created_date").alias("last_date"),
+        F.countDistinct("review_id").alias("review_count"),
+        F.min("sentiment_score").alias("worst_score"),
+    )

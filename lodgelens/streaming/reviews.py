@@ -18,7 +18,7 @@ from lodgelens.operators.sentiment.routing import is_scorable, rescore
 from lodgelens.sources.staging import stage
 from lodgelens.sources.warehouse import Warehouse
 from lodgelens.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
-from lodgelens.streaming.sinks import open_sink, superseding
+from lodgelens.streaming.sinks import candidates_for, open_sink, superseding
 
 REVIEW_SCORES = """
     review_id string, hotel_id string, ingested_at timestamp,
@@ -90,11 +90,11 @@ def stream_score_merge(
     applied = open_sink(warehouse, "applied_scores", schemas.SCORE_UPDATES)
 
     def apply_batch(updates: DataFrame, _: int) -> None:
-        newer = stage(superseding(applied, winning_updates(updates), "review_id", PRECEDENCE)).frame
-        rescored = lookup_join(reviews.read().drop("sentiment_score"), newer, "review_id", "inner")
+        newer = stage(superseding(applied, winning_updates(updates), "review_id", PRECEDENCE))
+        stored = candidates_for(reviews, newer, ["review_id"]).drop("sentiment_score")
         # In this order, a stop between the two writes makes the restart repeat both.
-        reviews.upsert(rescored, ["review_id"])
-        applied.upsert(newer, ["review_id"])
+        reviews.upsert(lookup_join(stored, newer.frame, "review_id", "inner"), ["review_id"])
+        applied.upsert(newer.frame, ["review_id"])
 
     feed = read_stream(warehouse, "score_updates", pace)
     run_stream(warehouse, "stream_score_merge", feed, apply_batch, pace)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lodgelens.operators.joins import lookup_join
-from lodgelens.sources.staging import stage
+from lodgelens.operators.joins import lookup_join, prefilter
+from lodgelens.sources.staging import Written, stage
 from lodgelens.sources.tables import Table
 from lodgelens.sources.warehouse import Warehouse
 from lodgelens.streaming.runner import Pace, run_stream
@@ -30,23 +30,30 @@ def keep_aggregate(
     return table.read()
 
 
-def stored_rows_for(table: Table, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows with a key that occurs in the batch.
+def candidates_for(table: Table, batch: Written, key: Sequence[str]) -> DataFrame:
+    """The stored rows that the batch may touch, for an exact join to choose from.
 
-    The batch should be staged: knowing it to be small, Spark leaves the large table unshuffled.
+    Unless the batch is very large, all others are dropped as they are read and never shuffled.
     """
-    return lookup_join(table.read(), batch.select(*key), key, "left_semi", match_nulls=True)
+    return table.read(lambda rows: prefilter(rows, batch.frame, key, batch.rows))
+
+
+def stored_rows_for(table: Table, batch: Written, key: Sequence[str]) -> DataFrame:
+    """The stored rows with a key that occurs in the batch, null being a key too."""
+    if table.is_empty:
+        return table.read()
+    keys = batch.frame.select(*key)
+    return lookup_join(candidates_for(table, batch, key), keys, key, "left_semi", match_nulls=True)
 
 
 def superseding(table: Table, batch: DataFrame, key: str, precedence: Sequence[str]) -> DataFrame:
     """Of a batch with one row per key, the rows that are new or outrank the stored one."""
     if table.is_empty:
         return batch
-    batch = stage(batch).frame
-    rank = F.struct(*precedence)
-    stored = stored_rows_for(table, batch, [key]).select(key, rank.alias("_stored"))
+    staged, rank = stage(batch), F.struct(*precedence)
+    stored = candidates_for(table, staged, [key]).select(key, rank.alias("_stored"))
     outranks = F.isnull("_stored") | (rank > F.col("_stored"))
-    return lookup_join(batch, stored, key).where(outranks).drop("_stored")
+    return lookup_join(staged.frame, stored, key).where(outranks).drop("_stored")
 
 
 def add_to_totals(
@@ -65,8 +72,8 @@ def add_to_totals(
         return
     totals = changes
     if not table.is_empty:
-        changes = stage(changes).frame
+        staged = stage(changes)
         added = (F.sum(f.name).cast(f.dataType).alias(f.name) for f in changes.drop(*key).schema)
-        stored = stored_rows_for(table, changes, key).select(changes.columns)
-        totals = stored.unionByName(changes).groupBy(*key).agg(*added)
+        stored = stored_rows_for(table, staged, key).select(changes.columns)
+        totals = stored.unionByName(staged.frame).groupBy(*key).agg(*added)
     table.upsert(derive(totals), key, remove_if=F.col("review_count") == 0, notes=applied)

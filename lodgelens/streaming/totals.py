@@ -65,13 +65,12 @@ def stream_hotel_metrics(
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         latest = greatest_per_key(batch, ["review_id"], _VERSION_PRECEDENCE)
-        newer = stage(sinks.superseding(counted, latest, "review_id", _VERSION_PRECEDENCE)).frame
+        newer = stage(sinks.superseding(counted, latest, "review_id", _VERSION_PRECEDENCE))
         withdrawn = sinks.stored_rows_for(counted, newer, ["review_id"])
+        changes = _net_totals(newer.frame, withdrawn)
         # The totals go first: once the versions are replaced, the difference is gone.
-        sinks.add_to_totals(
-            metrics, _net_totals(newer, withdrawn), ["hotel_id"], number, with_measures
-        )
-        counted.upsert(newer, ["review_id"])
+        sinks.add_to_totals(metrics, changes, ["hotel_id"], number, with_measures)
+        counted.upsert(newer.frame, ["review_id"])
 
     run_stream(warehouse, "stream_hotel_metrics", versions, apply_batch, pace)
     return metrics.read().drop(*behind_measures)

@@ -1,6 +1,8 @@
 """The command line."""
 
+import re
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pytest
 
@@ -46,3 +48,8 @@ def test_a_job_runs_and_its_result_is_saved(spark, given, out, tmp_path, monkeyp
     stored = read_table(spark, out, "hotels_core")
     assert tuples(stored.select("hotel_id", "created_at")) == [("1", utc(2026, 3, 1, 8))]
     assert spark.read.parquet(result).first().row_no == 1
+
+
+def test_the_list_of_jobs_names_every_job():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(cli.find_jobs())

@@ -65,6 +65,18 @@ def test_missing_photos_are_added_once_over_stops_and_repeats(spark, awkward_dir
     assert_same_rows(warehouse.read("hotel_photos"), before.union(appended))
 
 
+def test_only_hotels_with_nothing_but_fallbacks_are_upgraded_and_only_once(spark, given, out):
+    stored = [("1", True), ("2", True), ("2", False), ("3", True)]
+    data_dir = given(
+        hotels_core=[hotel(1, "Sea"), hotel(2, "Sea"), hotel(3, "Hill"), hotel(4, "Sea")],
+        hotel_photos=[{"hotel_id": number, "is_fallback": kind} for number, kind in stored],
+        photo_searches=[answer("Sea", "own"), answer("hotel interior", "generic")],
+    )
+    appended = enrichment.upgrade_fallback_photos(spark, data_dir, out)
+    assert tuples(appended.select("hotel_id", "photo_id")) == [("1", "own")]
+    assert enrichment.upgrade_fallback_photos(spark, data_dir, out).isEmpty()
+
+
 def test_broken_answers_are_quarantined_and_refusals_are_not(spark, given, out):
     cut_off = answer("a", "p")["body"][:-2]
     searches = [

@@ -76,6 +76,18 @@ def test_a_later_load_is_added_without_the_older_reviews(spark, given, out):
     ]
 
 
+def test_starting_over_takes_in_edited_reviews_even_after_a_stop(spark, given, out):
+    def with_rating(stars):
+        review = {"hotel_id": "1", "rating": stars}
+        return given(hotels_core=[{"hotel_id": "1"}], hotel_reviews=[review])
+
+    mart.mart_incremental_refresh(spark, with_rating(5), out)
+    data_dir = with_rating(2)
+    with stopped_before(commit_of(mart.MART_TABLE, 2)):
+        mart.mart_incremental_refresh(spark, data_dir, out, start_over=True)
+    assert mart.mart_incremental_refresh(spark, data_dir, out).first().average_rating_filled == 2
+
+
 def test_a_full_refresh_stopped_after_every_stage_ends_like_an_unbroken_one(
     spark, awkward_dir, out
 ):

@@ -5,14 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.cube import distinct_counts
+from lodgelens.operators.joins import MOST_BROADCAST_KEYS, lookup_join, prefilter
 from lodgelens.operators.metrics import rated_review_metrics
 from lodgelens.operators.partitioning import spread
 from lodgelens.operators.ranking import exact_median, top_per_group, with_running_weight
 from lodgelens.operators.sentiment.english import english_dictionary
 from lodgelens.operators.sentiment.routing import rescore
 from lodgelens.sources.tables import read_table
-from tests.support import sample_dir, settings, tuples
+from tests.support import frame, sample_dir, settings, tuples
 
 # Makes small inputs take the paths of large ones.
 AS_IF_LARGE = {
@@ -62,6 +63,26 @@ def test_a_hot_key_is_split_even_if_the_lookup_was_just_aggregated(spark, skewed
         assert "skew=true" in executed_plan(lookup_join(skewed, lookup, "key", how))
 
 
+def test_keys_are_only_broadcast_while_they_are_few(spark, skewed):
+    wanted = frame(spark, "key bigint", (2,), (None,))
+    rows = skewed.withColumn("key", F.nullif("key", F.lit(0)))
+    assert prefilter(rows, wanted, "key", MOST_BROADCAST_KEYS + 1) is rows
+    with settings(spark, AS_IF_LARGE):
+        few = prefilter(rows, wanted, "key", 2)
+        assert "Exchange hashpartitioning" not in executed_plan(few)
+    assert tuples(few.groupBy("key").count()) == [(None, 20_000), (2, 40)]
+
+
+def test_values_are_not_shuffled_once_per_subset(spark, skewed):
+    rows = skewed.select("key", *((F.col("id") % n).alias(name) for name, n in zip("ab", (2, 7))))
+    counts = distinct_counts(rows, ["a", "b"], "key", "keys")
+    after_repeating = executed_plan(counts).partition("Generate explode")[0]
+    assert after_repeating.count("Exchange") == 1
+    assert not re.search(r"Exchange hashpartitioning.*key#", after_repeating)
+    cube = rows.cube("a", "b").agg(F.grouping_id(), F.countDistinct("key"))
+    assert tuples(counts.select("a", "b", "totalled", "keys")) == tuples(cube)
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     plan = executed_plan(top_per_group(skewed, ["key"], ["id"], 3))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)

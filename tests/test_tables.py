@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lodgelens.plans.base_tables import compact_table
 from lodgelens.sources.locations import Journal, Location, WriteConflict
 from lodgelens.sources.tables import read_table
 from lodgelens.sources.warehouse import Warehouse
@@ -102,6 +103,28 @@ def test_someone_elses_catalog_table_is_left_alone(spark, warehouse, rows):
     assert tuples(spark.table(f"{warehouse.namespace}.t")) == [("theirs", 1)]
 
 
+def test_a_namespace_stays_with_its_folder(spark, tmp_path, rows):
+    first, second = (
+        Warehouse(spark, str(tmp_path), str(tmp_path / parent / "two of a name"))
+        for parent in ("100% ours", "theirs")
+    )
+    first.create_namespace()
+    first.table("t").replace(rows(("first", 1)))
+    second.table("t").replace(rows(("second", 2)))
+    assert tuples(spark.table(f"{first.namespace}.t")) == [("first", 1)]
+    with pytest.raises(RuntimeError, match="belongs to another folder"):
+        second.create_namespace()
+
+
+def test_compacting_brings_upserts_into_the_catalog(spark, warehouse, rows, out):
+    warehouse.create_namespace()
+    warehouse.table("t").replace(rows(*((key, 1) for key in "abcd")))
+    warehouse.table("t").upsert(rows(("a", 2)), ["key"])
+    expected = [("a", 2), ("b", 1), ("c", 1), ("d", 1)]
+    assert tuples(compact_table(spark, out, table="t")) == expected
+    assert tuples(spark.table(f"{warehouse.namespace}.t")) == expected
+
+
 def test_a_missing_table_is_named(warehouse):
     with pytest.raises(FileNotFoundError, match="absent"):
         warehouse.read("absent")
