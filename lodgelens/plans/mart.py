@@ -104,11 +104,11 @@ def _hotel_totals(reviews: DataFrame) -> DataFrame:
 
 def _add_new_loads(totals: Table, reviews: DataFrame) -> None:
     arrived = reviews.where(_loaded_since(totals.notes[_LOADS_BEFORE]))
-    (newest,) = arrived.agg(F.unix_micros(F.max("ingested_at"))).first()
-    if newest is not None:
-        both = totals.read().unionByName(_hotel_totals(arrived)).groupBy("hotel_id")
+    new = stage(_hotel_totals(arrived), newest=F.unix_micros(F.max("ingested_at")))
+    if new.rows:
+        both = totals.read().unionByName(new.frame).groupBy("hotel_id")
         added = both.agg(*sums(*REVIEW_TOTALS), F.max("ingested_at").alias("ingested_at"))
-        totals.replace(added, notes={_LOADS_BEFORE: newest + 1})
+        totals.replace(added, notes={_LOADS_BEFORE: new.figures["newest"] + 1})
 
 
 def _refreshed(stored: DataFrame, totals: DataFrame, is_touched: Column) -> DataFrame:

@@ -6,7 +6,7 @@ is joined back by id: the texts are never shuffled, and repeated ids do no harm.
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.functions.dates import utc_date
@@ -14,10 +14,13 @@ from lodgelens.operators.partitioning import spread
 from lodgelens.operators.sentiment.english import english_dictionary
 from lodgelens.operators.sentiment.routing import is_scorable, rescore
 from lodgelens.plans.metrics import metrics_table, upsert_metrics, widened_metrics
-from lodgelens.sources.staging import Written
-from lodgelens.sources.tables import read_table
+from lodgelens.sources.staging import Written, stage
+from lodgelens.sources.tables import Notes, Table, read_table
 from lodgelens.sources.warehouse import Warehouse
 
+# Numbers of reviews by the first day of their month, such as '2025-03-01'.
+RowsByMonth = dict[str, int]
+
 _NOTHING_SCORED = {"reviews_fetched": 0, "reviews_scored": 0}
 
 
@@ -120,45 +123,46 @@ def score_backfill(
     pending = reviews.where(is_pending).withColumn("load_month", load_month)
     dictionary = english_dictionary(warehouse.read("english_lexicon"))
 
-    # Progress only counts while the reviews are still those it was made on.
+    counts = pending.groupBy(F.col("load_month").cast("string")).count()
+    rows_by_month = dict(sorted(counts.collect()))
     this_backfill = {"reviews_version": table.version}
-    months = _pending_months(pending)
-    finished = progress.notes["months"] if progress.has_noted(this_backfill) else {}
-    if not finished.items() <= {(month.name, month.reviews) for month in months}:
-        finished = {}
+    finished = _finished_months(progress, this_backfill, rows_by_month)
     if not finished:
         progress.create(pending.withColumn("route", F.lit("")).schema)
-    for step in _steps([month for month in months if month.name not in finished], rows_per_step):
-        span = (F.timestamp_micros(F.lit(end)) for end in (step[0].earliest, step[-1].latest))
-        scored = rescore(spread(pending.where(F.col("ingested_at").between(*span))), dictionary)
-        finished = finished | {month.name: month.reviews for month in step}
+
+    unfinished = {month: rows for month, rows in rows_by_month.items() if month not in finished}
+    steps = list(_steps(unfinished, rows_per_step))
+    if len(steps) > 1:
+        # The reviews lie in no order, so each step would read all of them to find its own.
+        pending = stage(_of_months(pending, unfinished), partition_by="load_month").frame
+    for months in steps:
+        scored = rescore(spread(_of_months(pending, months)), dictionary)
+        finished = finished | months
         progress.append(scored, notes={**this_backfill, "months": finished})
 
     if finished:
-        table.replace(
-            reviews.where(~is_pending).unionByName(progress.read().select(reviews.columns))
-        )
+        backfilled = progress.read().select(reviews.columns)
+        table.replace(reviews.where(~is_pending).unionByName(backfilled))
     warehouse.report("score_backfill", scored_per_month=finished)
     return progress.read().select("review_id", "hotel_id", "load_month", "route", "sentiment_score")
 
 
-def _pending_months(pending: DataFrame) -> list[Row]:
-    instant = F.unix_micros("ingested_at")
-    months = pending.groupBy(F.col("load_month").cast("string").alias("name")).agg(
-        F.count("*").alias("reviews"),
-        F.min(instant).alias("earliest"),
-        F.max(instant).alias("latest"),
-    )
-    return sorted(months.collect(), key=lambda month: month.earliest)
+def _finished_months(progress: Table, backfill: Notes, pending: RowsByMonth) -> RowsByMonth:
+    """What a stopped run finished. It only counts while the reviews are those it was made on."""
+    finished = progress.notes["months"] if progress.has_noted(backfill) else {}
+    return finished if finished.items() <= pending.items() else {}
+
+
+def _of_months(pending: DataFrame, months: RowsByMonth) -> DataFrame:
+    return pending.where(F.col("load_month").cast("string").isin(*months))
 
 
-def _steps(months: list[Row], rows_per_step: int) -> Iterator[list[Row]]:
-    step, rows = [], 0
-    for month in months:
-        step.append(month)
-        rows += month.reviews
-        if rows >= rows_per_step:
+def _steps(months: RowsByMonth, rows_per_step: int) -> Iterator[RowsByMonth]:
+    step = {}
+    for month, rows in months.items():
+        step[month] = rows
+        if sum(step.values()) >= rows_per_step:
             yield step
-            step, rows = [], 0
+            step = {}
     if step:
         yield step

@@ -41,6 +41,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._handle)
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._handle)
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._handle)
 

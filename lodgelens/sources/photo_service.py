@@ -21,6 +21,7 @@ from lodgelens import schemas
 PhotoService = Callable[[str], tuple[int | None, str | None]]
 
 ATTEMPTS = 3
+# The usual pace: one request every 0.35 seconds.
 DEFAULT_REQUESTS_PER_SECOND = 1 / 0.35
 
 # Outcomes that say nothing about the search: a timeout, a refused key, throttling, a server error.

@@ -20,6 +20,7 @@ _CSV_DIALECT = {
     "enforceSchema": False,
     "mode": "FAILFAST",
 }
+_IN_EVERY_HEADER = "locationid"
 _MOST_HEADER_LAYOUTS = 100
 # Spark reads a path as a pattern, so these have to be escaped in the name of a file.
 _PATTERN_CHARACTER = re.compile(r"[][{}*?\\]")
@@ -50,28 +51,30 @@ def read_sheet(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_csv_sheet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV file, or a folder of them, each with its own header. Empty cells become null.
 
-    A file whose cells span lines can't be split, so large deliveries should come as many files.
+    A single file may leave out ``row_no``, since its rows have an order. But a file whose cells
+    span lines can't be split, so large deliveries should come as many files.
     """
-    files = _headers_of_files(spark, path, schema.names[0])
+    files = _headers_of_files(spark, path)
     layouts = dict(files.groupBy("header").agg(F.min("file")).take(_MOST_HEADER_LAYOUTS + 1))
     if not layouts:
         raise FileNotFoundError(f"{path} holds no CSV file")
     if len(layouts) > _MOST_HEADER_LAYOUTS:
         raise schemas.SchemaError(f"{path}: over {_MOST_HEADER_LAYOUTS} different header lines")
     if "" in layouts:
-        raise schemas.SchemaError(f"{layouts['']}: no header with {schema.names[0]} in line 1")
+        raise schemas.SchemaError(f"{layouts['']}: no header with {_IN_EVERY_HEADER} in line 1")
+
+    sheets = []
+    for header, example in layouts.items():
+        paths = [path] if len(layouts) == 1 else _paths_of(files.where(F.col("header") == header))
+        sheet = _csv_reader(spark, header, schema).csv(paths)
+        if "row_no" not in map(_column_name, sheet.columns) and Location(spark, path).is_file():
+            sheet = sheet.withColumn("row_no", F.monotonically_increasing_id() + 1)
+        sheets.append(_as_declared(sheet, schema, example))
+    return reduce(DataFrame.unionByName, sheets)
 
-    def paths_with(header: str) -> list[str]:
-        if len(layouts) == 1:
-            return [path]
-        names = files.where(F.col("header") == header).select("file").collect()
-        return [_PATTERN_CHARACTER.sub(r"\\\g<0>", name) for (name,) in names]
 
-    sheets = (
-        _as_declared(_csv_reader(spark, header, schema).csv(paths_with(header)), schema, example)
-        for header, example in layouts.items()
-    )
-    return reduce(DataFrame.unionByName, sheets)
+def _paths_of(files: DataFrame) -> list[str]:
+    return [_PATTERN_CHARACTER.sub(r"\\\g<0>", row.file) for row in files.select("file").collect()]
 
 
 def _csv_reader(spark: SparkSession, header_line: str, schema: StructType) -> DataFrameReader:
@@ -83,8 +86,8 @@ def _csv_reader(spark: SparkSession, header_line: str, schema: StructType) -> Da
     return spark.read.schema(StructType(layout)).options(**_CSV_DIALECT, lineSep=line_ending)
 
 
-def _headers_of_files(spark: SparkSession, path: str, column: str) -> DataFrame:
-    """Each ``file`` with its first line as ``header``, or '' if that doesn't name the column.
+def _headers_of_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file`` with its first line as ``header``, or '' if that is no header.
 
     No more than the first split of each file is read.
     """
@@ -95,9 +98,9 @@ def _headers_of_files(spark: SparkSession, path: str, column: str) -> DataFrame:
         .withColumn("line", F.monotonically_increasing_id())
     )
     # Blanking the lines that can't be a header keeps the prose out of the aggregation.
-    candidate = F.when(F.col("value").rlike(f"(?i){column}"), F.col("value")).otherwise("")
+    candidate = F.when(F.col("value").rlike(f"(?i){_IN_EVERY_HEADER}"), F.col("value"))
     return (
-        lines.groupBy("file", candidate.alias("header"))
+        lines.groupBy("file", candidate.otherwise("").alias("header"))
         .agg(F.min("line").alias("line"))
         .groupBy("file")
         .agg(F.min_by("header", "line").alias("header"))

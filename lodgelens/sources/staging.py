@@ -16,20 +16,24 @@ class Written(NamedTuple):
     figures: dict[str, Any]
 
 
-def write_parquet(frame: DataFrame, path: str, **figures: Column) -> Written:
+def write_parquet(
+    frame: DataFrame, path: str, *, partition_by: str | None = None, **figures: Column
+) -> Written:
     """Write to a new folder. The aggregates in ``figures`` cost no second pass over the rows."""
     observation = Observation()
-    observed = {"rows": F.count("*"), **figures}
-    frame.observe(observation, *(c.alias(name) for name, c in observed.items())).write.parquet(path)
+    aggregates = (figure.alias(name) for name, figure in figures.items())
+    observed = frame.observe(observation, F.count("*").alias("rows"), *aggregates)
+    observed.write.parquet(path, partitionBy=partition_by)
     values = dict(observation.get)
     read_back = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return Written(read_back, values.pop("rows"), values)
 
 
-def stage(frame: DataFrame, **figures: Column) -> Written:
+def stage(frame: DataFrame, *, partition_by: str | None = None, **figures: Column) -> Written:
     """Write an intermediate result to the shared folder.
 
     This cuts the lineage in a way that survives the loss of executors, lets several readers prune
     columns, and gives the planner the true size when it decides whether to broadcast.
     """
-    return write_parquet(frame, scratch_path(frame.sparkSession, "stage"), **figures)
+    path = scratch_path(frame.sparkSession, "stage")
+    return write_parquet(frame, path, partition_by=partition_by, **figures)

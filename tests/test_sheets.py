@@ -54,7 +54,8 @@ def test_exports_load_like_the_sheet(spark, tmp_path, given, out, sheet):
     [
         (schemas.REVIEW_SHEET.names[:-1], "triptype is missing"),
         ([*schemas.REVIEW_SHEET.names, " Text"], "text is repeated"),
-        (schemas.REVIEW_SHEET.names[1:], "no header with row_no"),
+        (schemas.REVIEW_SHEET.names[1:], "row_no is missing"),
+        (["7", "a review, not a header"], "no header with locationid"),
     ],
 )
 def test_one_bad_header_refuses_the_folder(spark, tmp_path, sheet, headers, complaint):
@@ -64,6 +65,13 @@ def test_one_bad_header_refuses_the_folder(spark, tmp_path, sheet, headers, comp
         read_csv_sheet(spark, str(tmp_path), schemas.REVIEW_SHEET)
 
 
+def test_a_single_export_has_its_rows_numbered(spark, tmp_path):
+    hotels = arrow_table("raw_hotels", [{"locationid": "9", "name": "two\nlines"}, {"name": "x"}])
+    headers = ["locationId", "name", "parentGeo", "parentGeoId", "latitude", "longitude"]
+    write_csv(tmp_path / "raw_hotels.csv", hotels, headers)
+    assert_same_rows(read_sheet(spark, str(tmp_path), "raw_hotels"), hotels)
+
+
 def test_parquet_headers_are_trimmed_and_checked(spark, tmp_path):
     hotels = arrow_table("raw_hotels", [{"locationid": "1"}])
     path = tmp_path / "raw_hotels.parquet"
