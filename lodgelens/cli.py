@@ -6,13 +6,16 @@ import inspect
 import logging
 import os
 import pkgutil
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 
 from lodgelens import plans, streaming
+from lodgelens.schemas import SchemaError
 from lodgelens.session import build_session
+from lodgelens.sources.locations import WriteConflict
 from lodgelens.sources.photo_service import PhotoService, http_service
 from lodgelens.streaming.runner import Pace
 
@@ -66,31 +69,44 @@ _READERS = {
     PhotoService: (_service, "URL"),
 }
 
+# The options that many jobs share. The others are explained by their job's description.
+_HELP = {
+    "data_dir": "the warehouse, or the folder of input tables, to read",
+    "output_dir": "the warehouse to write to; without one, the job makes a dry run",
+    "run_at": "the instant to stamp on new rows; default: now",
+    "pace": "keep running, with a batch at this interval; default: catch up and stop",
+    "service": f"the address of the photo search; its access key is in {ACCESS_KEY_VARIABLE}",
+}
+
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = "--" + parameter.name.replace("_", "-")
+    is_required = parameter.default is parameter.empty
     if parameter.annotation is bool:
-        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
-        return
-    reader, placeholder = _READERS[parameter.annotation]
-    if parameter.default is parameter.empty:
-        command.add_argument(flag, type=reader, metavar=placeholder, required=True)
-        return
-    default = datetime.now(timezone.utc) if parameter.name == "run_at" else parameter.default
+        reading = {"action": argparse.BooleanOptionalAction}
+    else:
+        reader, placeholder = _READERS[parameter.annotation]
+        reading = {"type": reader, "metavar": placeholder}
     command.add_argument(
-        flag, type=reader, metavar=placeholder, default=default, help="default: %(default)s"
+        "--" + parameter.name.replace("_", "-"),
+        required=is_required,
+        default=datetime.now(timezone.utc) if parameter.name == "run_at" else parameter.default,
+        help=_HELP.get(parameter.name, None if is_required else "default: %(default)s"),
+        **reading,
     )
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(
-        prog="lodgelens", description="Hotel review analytics on Spark."
-    )
+    parser = argparse.ArgumentParser("lodgelens", description="Hotel review analytics on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(find_jobs().items()):
         about = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=about.partition("\n")[0], description=about)
+        command = commands.add_parser(
+            name,
+            help=about.partition("\n")[0],
+            description=about,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
         command.add_argument(
@@ -106,7 +122,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, save_to = options.pop("job"), options.pop("save_to")
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("lodgelens").setLevel(logging.INFO)
-    result = job(build_session(options.pop("master")), **options)
+    try:
+        result = job(build_session(options.pop("master")), **options)
+    except (FileNotFoundError, SchemaError, WriteConflict) as problem:
+        sys.exit(f"{job.__name__}: {problem}")
     if save_to:
         result.write.parquet(save_to)
     else:

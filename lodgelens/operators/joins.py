@@ -1,12 +1,16 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key is hot, and spare a large side its shuffle if they can."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# As 64-bit hashes, this many keys make a broadcast of about 100 MB.
-MOST_BROADCAST_KEYS = 2_000_000
+from lodgelens.sources.staging import stage
+
+MOST_BROADCAST_BYTES = 128 * 2**20
+# What a row and each of its fields take in a broadcast hash table, beyond their values.
+_ROW_BYTES, _FIELD_BYTES = 48, 16
+MOST_BROADCAST_KEYS = MOST_BROADCAST_BYTES // (_ROW_BYTES + _FIELD_BYTES)
 
 
 def lookup_join(
@@ -31,6 +35,18 @@ def lookup_join(
     return rows.join(rekeyed.drop(*copies), condition, how).drop(*copies.values())
 
 
+def broadcast_if_small(lookup: DataFrame, most_bytes: int = MOST_BROADCAST_BYTES) -> DataFrame:
+    """Stage and measure a lookup, and have it broadcast if it proves small enough.
+
+    Left alone, Spark learns the size of a computed lookup only after it has begun to shuffle the
+    other side too. That matters where the other side holds the texts.
+    """
+    values = F.octet_length(F.struct("*").cast("string"))
+    staged = stage(lookup, bytes=F.sum(values + _ROW_BYTES + _FIELD_BYTES * len(lookup.columns)))
+    is_small = (staged.figures["bytes"] or 0) <= most_bytes
+    return F.broadcast(staged.frame) if is_small else staged.frame
+
+
 def prefilter(
     rows: DataFrame, wanted: DataFrame, on: str | Sequence[str], wanted_rows: int
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.joins import broadcast_if_small, lookup_join
 
 
 def require_unique(source: DataFrame, key: str) -> DataFrame:
@@ -72,9 +72,11 @@ def replace_by_key(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     A null key matches nothing.
     """
     source = require_unique(source, key)
-    kept = lookup_join(target, source.select(key), key, "left_anti")
-    stored_keys = target.select(key).distinct().withColumn("action", F.lit("replaced"))
-    written = source.join(stored_keys, key, "left").fillna("inserted", "action")
+    keys = broadcast_if_small(source.select(key))
+    kept = lookup_join(target, keys, key, "left_anti")
+    stored_keys = target.select(key).distinct().join(keys, key, "left_semi")
+    replaced = stored_keys.withColumn("action", F.lit("replaced"))
+    written = source.join(replaced, key, "left").fillna("inserted", "action")
     return kept.withColumn("action", F.lit("kept")).unionByName(written)
 
 

@@ -10,10 +10,9 @@ from lodgelens.functions.cells import as_date, as_id, as_integer
 from lodgelens.functions.labels import has_valid_rating
 from lodgelens.functions.text import trim_to_null
 from lodgelens.operators import ingest
-from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.joins import broadcast_if_small, lookup_join
 from lodgelens.operators.merge import count_actions, replace_by_key, update_matches
 from lodgelens.sources.sheets import read_sheet
-from lodgelens.sources.staging import stage
 from lodgelens.sources.warehouse import Warehouse
 
 # The columns of each sheet in which a load can lose information.
@@ -38,7 +37,7 @@ def review_load_quarantine(
     delivered_hotels = read_sheet(spark, data_dir, "raw_hotels").select(as_id("locationid"))
     known_hotels = warehouse.read("hotels_core").select("hotel_id").union(delivered_hotels)
     # The rules run on a few narrow columns; the prose only meets their verdicts.
-    faults = stage(_faulty_rows(sheet, known_hotels)).frame
+    faults = broadcast_if_small(_faulty_rows(sheet, known_hotels))
 
     faulty = sheet.join(faults.select("row_no", "reasons"), "row_no")
     sound = ingest.typed_reviews(sheet.join(faults, "row_no", "left_anti"), run_at)

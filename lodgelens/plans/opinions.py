@@ -13,7 +13,7 @@ from lodgelens.functions.labels import (
 )
 from lodgelens.functions.language import language_group
 from lodgelens.functions.measures import share_within
-from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.joins import broadcast_if_small, lookup_join
 from lodgelens.operators.offsets import fit_adjusted_ratings
 from lodgelens.operators.ranking import greatest_per_key, top_per_group
 from lodgelens.sources.tables import read_table
@@ -74,7 +74,7 @@ def helpful_reviews(spark: SparkSession, data_dir: str, *, top: int = 3) -> Data
     merits = candidates.drop("text")
     best_versions = greatest_per_key(merits, [*group, "review_id"], by=["votes", "created_date"])
     order = [F.desc("votes"), F.desc("created_date"), "review_id"]
-    winners = top_per_group(best_versions, group, order, top)
+    winners = broadcast_if_small(top_per_group(best_versions, group, order, top))
     return (
         lookup_join(candidates, winners, merits.columns, "inner", match_nulls=True)
         .groupBy(*group, "position", "review_id", "votes", "created_date")

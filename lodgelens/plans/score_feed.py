@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.functions.labels import sentiment_label
-from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.joins import broadcast_if_small, lookup_join
 from lodgelens.operators.merge import update_matches
 from lodgelens.operators.scores import winning_updates
 from lodgelens.sources.tables import read_table
@@ -21,10 +21,11 @@ def merge_review_scores(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     table, updates = warehouse.table("hotel_reviews"), warehouse.read("score_updates")
-    reviews = table.read()
-    merged = update_matches(reviews, winning_updates(updates).drop("scored_at"), "review_id")
+    scores = broadcast_if_small(winning_updates(updates).drop("scored_at"))
+    merged = update_matches(table.read(), scores, "review_id")
     written = table.replace(merged, trace=["matched"], reviews_matched=F.count_if("matched"))
-    strays = lookup_join(updates, reviews.select("review_id").distinct(), "review_id", "left_anti")
+    matched = written.frame.where("matched").select("review_id").distinct()
+    strays = lookup_join(updates, matched, "review_id", "left_anti")
     unmatched = warehouse.table("unmatched_score_updates").replace(strays)
     warehouse.report("merge_review_scores", **written.figures, updates_unmatched=unmatched.rows)
     return written.frame.select(

@@ -7,15 +7,33 @@ import pytest
 from tests.expected import SQL_OF_JOB
 from tests.support import assert_same_rows, duck, sample_dir
 
+_JOBS_AT_ONCE = 6
+
+
+def compare(spark, job, data_dir):
+    try:
+        assert_same_rows(job(spark, data_dir), duck(data_dir, SQL_OF_JOB[job]))
+    except Exception as error:
+        error.add_note(f"with the tables in {data_dir}")
+        raise
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, empty_dir):
+    """Start the selected jobs side by side, since one alone leaves most cores idle."""
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    inputs = [(spark, sample_dir("sf0.01")), (shuffling, awkward_dir), (spark, empty_dir)]
+    selected = (item for item in request.session.items if item.module is request.module)
+    pool = ThreadPoolExecutor(_JOBS_AT_ONCE)
+    yield {
+        job: [pool.submit(compare, session, job, data_dir) for session, data_dir in inputs]
+        for job in (item.callspec.params["job"] for item in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
-def test_on_sample_awkward_and_empty_tables(spark, job, awkward_dir, empty_dir):
-    def compare(data_dir):
-        try:
-            assert_same_rows(job(spark, data_dir), duck(data_dir, SQL_OF_JOB[job]))
-        except Exception as error:
-            error.add_note(f"with the tables in {data_dir}")
-            raise
-
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(compare, [sample_dir("sf0.01"), awkward_dir, empty_dir]))
+def test_on_sample_awkward_and_empty_tables(job, comparisons):
+    for comparison in comparisons[job]:
+        comparison.result()

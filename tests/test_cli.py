@@ -50,6 +50,12 @@ def test_a_job_runs_and_its_result_is_saved(spark, given, out, tmp_path, monkeyp
     assert spark.read.parquet(result).first().row_no == 1
 
 
+def test_a_missing_input_ends_the_command_with_a_message(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    with pytest.raises(SystemExit, match="review_trend: .* holds no table hotel_reviews"):
+        cli.main(["review_trend", "--data-dir", str(tmp_path)])
+
+
 def test_the_list_of_jobs_names_every_job():
     listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
     assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(cli.find_jobs())

@@ -6,23 +6,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgelens.operators.cube import distinct_counts
-from lodgelens.operators.joins import MOST_BROADCAST_KEYS, lookup_join, prefilter
+from lodgelens.operators.joins import (
+    MOST_BROADCAST_KEYS,
+    broadcast_if_small,
+    lookup_join,
+    prefilter,
+)
+from lodgelens.operators.merge import update_matches
 from lodgelens.operators.metrics import rated_review_metrics
 from lodgelens.operators.partitioning import spread
 from lodgelens.operators.ranking import exact_median, top_per_group, with_running_weight
 from lodgelens.operators.sentiment.english import english_dictionary
 from lodgelens.operators.sentiment.routing import rescore
 from lodgelens.sources.tables import read_table
-from tests.support import frame, sample_dir, settings, tuples
-
-# Makes small inputs take the paths of large ones.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.coalescePartitions.enabled": False,
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.shuffle.partitions": 32,
-}
+from tests.support import AS_IF_LARGE, frame, sample_dir, settings, tuples
 
 
 def executed_plan(result):
@@ -63,6 +60,16 @@ def test_a_hot_key_is_split_even_if_the_lookup_was_just_aggregated(spark, skewed
         assert "skew=true" in executed_plan(lookup_join(skewed, lookup, "key", how))
 
 
+@pytest.mark.parametrize("most_bytes, join", [(10_000, "BroadcastHash"), (1_000, "SortMerge")])
+def test_a_merge_source_is_only_broadcast_if_it_measures_small(spark, skewed, most_bytes, join):
+    target = skewed.withColumn("note", F.lit("old"))
+    source = broadcast_if_small(frame(spark, "key bigint, note string", (2, "x" * 999)), most_bytes)
+    with settings(spark, AS_IF_LARGE):
+        merged = update_matches(target, source, "key")
+        assert f"{join}Join" in executed_plan(merged)
+    assert merged.where("matched").count() == 40
+
+
 def test_keys_are_only_broadcast_while_they_are_few(spark, skewed):
     wanted = frame(spark, "key bigint", (2,), (None,))
     rows = skewed.withColumn("key", F.nullif("key", F.lit(0)))
