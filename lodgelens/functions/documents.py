@@ -34,12 +34,11 @@ def object_members(text: Column | str) -> Column:
     Values are given as text. Those that were JSON strings keep an opening quote, which
     ``from_json`` alone would drop, making "4" and 4 look alike.
     """
+
+    def member(entry: Column) -> Column:
+        name = F.substr(entry["key"], F.lit(2))
+        return F.struct(name.alias("name"), entry["value"].alias("value"))
+
     marked = F.regexp_replace(text, _STRING, r'"\\"$1"')
     entries = F.map_entries(F.from_json(marked, "map<string, string>", _STRICT))
-    members = F.transform(
-        entries,
-        lambda entry: F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("name"), entry["value"].alias("value")
-        ),
-    )
-    return F.when(is_json_object(text), members)
+    return F.when(is_json_object(text), F.transform(entries, member))

@@ -35,31 +35,48 @@ def lookup_join(
     return rows.join(rekeyed.drop(*copies), condition, how).drop(*copies.values())
 
 
-def broadcast_if_small(lookup: DataFrame, most_bytes: int = MOST_BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Stage and measure a lookup, and have it broadcast if it proves small enough.
 
     Left alone, Spark learns the size of a computed lookup only after it has begun to shuffle the
     other side too. That matters where the other side holds the texts.
     """
-    values = F.octet_length(F.struct("*").cast("string"))
-    staged = stage(lookup, bytes=F.sum(values + _ROW_BYTES + _FIELD_BYTES * len(lookup.columns)))
-    is_small = (staged.figures["bytes"] or 0) <= most_bytes
-    return F.broadcast(staged.frame) if is_small else staged.frame
+    staged = stage(lookup, bytes=broadcast_bytes(lookup.columns))
+    return broadcast_if_within_bound(staged.frame, staged.figures["bytes"])
 
 
-def prefilter(
+def broadcast_bytes(columns: Sequence[str]) -> Column:
+    """An aggregate that measures what the rows' given columns would take in a broadcast."""
+    values = F.octet_length(F.struct(*columns).cast("string"))
+    return F.coalesce(F.sum(values + _ROW_BYTES + _FIELD_BYTES * len(columns)), F.lit(0))
+
+
+def broadcast_if_within_bound(lookup: DataFrame, measured_bytes: int) -> DataFrame:
+    return F.broadcast(lookup) if measured_bytes <= MOST_BROADCAST_BYTES else lookup
+
+
+def split_by_keys(
     rows: DataFrame, wanted: DataFrame, on: str | Sequence[str], wanted_rows: int
-) -> DataFrame:
-    """Drop, ahead of any shuffle, rows whose key is not among the ``wanted``. Null is a key too.
+) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, part the rows that may have a ``wanted`` key from those that can't.
 
-    This only saves work, and an exact join has to follow. ``wanted`` has ``wanted_rows`` rows at
-    most; if that is too many to broadcast, all rows stay.
+    Null is a key too. ``wanted`` has ``wanted_rows`` rows at most; if their hashes are too many to
+    broadcast, any row may have such a key.
     """
     if wanted_rows > MOST_BROADCAST_KEYS:
-        return rows
+        return rows, rows.where(F.lit(False))
     key_hash = F.xxhash64(*_names(on))
     hashes = F.broadcast(wanted.select(key_hash.alias("_wanted")))
-    return rows.join(hashes, key_hash == F.col("_wanted"), "left_semi")
+    is_wanted = key_hash == F.col("_wanted")
+    return rows.join(hashes, is_wanted, "left_semi"), rows.join(hashes, is_wanted, "left_anti")
+
+
+def prefilter(
+    rows: DataFrame, wanted: DataFrame, on: str | Sequence[str], wanted_rows: int
+) -> DataFrame:
+    """The rows that may have a ``wanted`` key. This only saves work; an exact join must follow."""
+    candidates, _ = split_by_keys(rows, wanted, on, wanted_rows)
+    return candidates
 
 
 def _names(on: str | Sequence[str]) -> Sequence[str]:

@@ -59,9 +59,8 @@ def with_city_averages(listings: DataFrame, *aggregates: Column) -> DataFrame:
 
     A join, because a window would bring all listings of the largest city into one task.
     """
-    return lookup_join(
-        listings, listings.groupBy("city").agg(*city_averages(), *aggregates), "city"
-    )
+    cities = listings.groupBy("city").agg(*city_averages(), *aggregates)
+    return lookup_join(listings, cities, "city")
 
 
 def with_display_measures(listings: DataFrame) -> DataFrame:

@@ -89,42 +89,47 @@ def _links(
     pairs: DataFrame, points: DataFrame, side: float, reach: float, sparse_cube: int
 ) -> Iterator[DataFrame]:
     """Yield the leaders of those pairs of cubes between which there is a link."""
-    a, b = F.col("a"), F.col("b")
-    gaps = (
-        F.greatest(a["low"][axis] - b["high"][axis], b["low"][axis] - a["high"][axis], F.lit(0.0))
-        for axis in geo.AXES
-    )
-    within_reach = geo.norm(*gaps) <= reach
+    verdict = F.col("verdict")
+    is_crowded = verdict == "crowded"
     while True:
-        verdict = (
-            F.when(
-                (geo.chord_m(a["sample"], b["sample"]) <= reach) | (side < _SMALLEST_SIDE), "linked"
-            )
-            .when(F.least(a["size"], b["size"]) <= sparse_cube, "sparse")
-            .otherwise("crowded")
-        )
-        ends = [F.struct(end["size"], end["cube"].alias("cube")) for end in (a, b)]
-        judged = pairs.where(within_reach).select(
-            "leaders",
-            F.least(*ends)["cube"].alias("smaller"),
-            F.greatest(*ends)["cube"].alias("larger"),
-            verdict.alias("verdict"),
-        )
-        staged = stage(judged, crowded=F.count_if(F.col("verdict") == "crowded"))
-        linked, sparse, crowded = (
-            staged.frame.where(F.col("verdict") == name) for name in ("linked", "sparse", "crowded")
-        )
-        compared = _expand(sparse, points.select(_cube(side), "point"))
+        judged = stage(_judged(pairs, side, reach, sparse_cube), crowded=F.count_if(is_crowded))
+        linked = judged.frame.where(verdict == "linked").select("leaders")
         yield linked.select("leaders.*")
-        yield compared.where(geo.chord_m(a, b) <= reach).select("leaders.*")
-        if not staged.figures["crowded"]:
+
+        sparse = judged.frame.where(verdict == "sparse")
+        compared = _expand(sparse, points.select(_cube(side), "point"))
+        yield compared.where(geo.chord_m(F.col("a"), F.col("b")) <= reach).select("leaders.*")
+
+        if not judged.figures["crowded"]:
             return
         side /= 2
         halves = _cubes(points, side)
-        undecided = crowded.join(linked.select("leaders"), "leaders", "left_anti")
+        undecided = judged.frame.where(is_crowded).join(linked, "leaders", "left_anti")
         pairs = _expand(undecided, halves.select("parent", F.struct(*halves.columns)))
 
 
+def _judged(pairs: DataFrame, side: float, reach: float, sparse_cube: int) -> DataFrame:
+    """Drop the pairs that are too far apart, and call the rest 'linked', 'sparse' or 'crowded'."""
+    a, b = F.col("a"), F.col("b")
+    gaps = (
+        F.greatest(a["low"][axis] - b["high"][axis], b["low"][axis] - a["high"][axis], F.lit(0.0))
+        for axis in geo.AXES
+    )
+    samples_are_linked = geo.chord_m(a["sample"], b["sample"]) <= reach
+    verdict = (
+        F.when(samples_are_linked | (side < _SMALLEST_SIDE), "linked")
+        .when(F.least(a["size"], b["size"]) <= sparse_cube, "sparse")
+        .otherwise("crowded")
+    )
+    ends = [F.struct(end["size"], end["cube"].alias("cube")) for end in (a, b)]
+    return pairs.where(geo.norm(*gaps) <= reach).select(
+        "leaders",
+        F.least(*ends)["cube"].alias("smaller"),
+        F.greatest(*ends)["cube"].alias("larger"),
+        verdict.alias("verdict"),
+    )
+
+
 def _expand(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     """Replace both cubes of each pair by what ``contents``, rows of (cube, item), has in them."""
     with_a = pairs.join(contents.toDF("smaller", "a"), "smaller")

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.joins import lookup_join, split_by_keys
 from lodgelens.operators.ranking import greatest_per_key, top_per_group
 from lodgelens.sources.staging import stage
 from lodgelens.sources.tables import Table
@@ -34,13 +34,27 @@ def review_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = No
     warehouse = Warehouse(spark, data_dir, output_dir)
     reviews = warehouse.table("hotel_reviews")
     set_aside = _set_aside(reviews, F.isnull("review_id"), warehouse.table("reviews_without_id"))
-    history = {"copies": F.count("*"), "first_ingested_at": F.min("ingested_at")}
-    identified = reviews.read().where(F.isnotnull("review_id"))
-    current = greatest_per_key(identified, ["review_id"], _REVIEW_PRECEDENCE, **history)
-    written = reviews.replace(current, trace=list(history))
+    current = _current_versions(reviews.read().where(F.isnotnull("review_id")))
+    trace = ["copies", "first_ingested_at"]
+    written = reviews.replace(current, trace=trace)
     warehouse.report("review_dedup", kept=written.rows, set_aside=set_aside)
     shown = ("hotel_id", "rating", "created_date", "text", "sentiment_score", "ingested_at")
-    return written.frame.select("review_id", *shown, *history)
+    return written.frame.select("review_id", *shown, *trace)
+
+
+def _current_versions(reviews: DataFrame) -> DataFrame:
+    """Most reviews have one row. Finding the others first spares most texts the shuffle."""
+    repeated = stage(reviews.groupBy("review_id").count().where(F.col("count") > 1))
+    contested, single = split_by_keys(reviews, repeated.frame, "review_id", repeated.rows)
+    chosen = greatest_per_key(
+        contested,
+        ["review_id"],
+        _REVIEW_PRECEDENCE,
+        copies=F.count("*"),
+        first_ingested_at=F.min("ingested_at"),
+    )
+    only_version = {"copies": F.lit(1), "first_ingested_at": F.col("ingested_at")}
+    return chosen.unionByName(single.withColumns(only_version))
 
 
 def photo_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,9 +76,8 @@ def photo_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         F.count("*").alias("copies"), F.min("fetched_at").alias("first_fetched_at")
     )
     trace = ["copies", "first_fetched_at"]
-    written = photos.replace(
-        latest.join(history, key).select(*identified.columns, *trace), trace=trace
-    )
+    kept = latest.join(history, key).select(*identified.columns, *trace)
+    written = photos.replace(kept, trace=trace)
     warehouse.report("photo_dedup", kept=written.rows, set_aside=set_aside)
     shown = ("query_used", "result_rank", "url_regular", "likes", "fetched_at")
     return written.frame.select(*key, *shown, *trace)
@@ -86,8 +99,7 @@ def orphan_hotel_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = stage(by_hotel.agg(F.count("*").alias("row_count"))).frame
     sizes = counts.groupBy("table_name").agg(F.sum("row_count").alias("table_rows"))
     listed = warehouse.read("hotels_core").select("hotel_id").distinct()
-    orphans = lookup_join(
-        counts.join(listed, "hotel_id", "left_anti"), sizes, "table_name", "inner"
-    )
+    unlisted = counts.join(listed, "hotel_id", "left_anti")
+    orphans = lookup_join(unlisted, sizes, "table_name", "inner")
     share = F.col("row_count") / F.col("table_rows")
     return orphans.select("table_name", "hotel_id", "row_count", share.alias("share_of_table"))

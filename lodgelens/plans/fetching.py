@@ -1,11 +1,16 @@
 """Working off the open photo searches."""
 
+import math
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens import schemas
 from lodgelens.operators.photos import HTTP_OK, open_searches
 from lodgelens.sources import photo_service
+from lodgelens.sources.staging import Written, stage
+from lodgelens.sources.tables import Table
 from lodgelens.sources.warehouse import Warehouse
 
 
@@ -17,14 +22,14 @@ def fetch_open_searches(
     service: photo_service.PhotoService,
     requests_per_second: float = photo_service.DEFAULT_REQUESTS_PER_SECOND,
     workers: int = 8,
-    searches_per_wave: int = 10_000,
+    searches_per_wave: int = 2_000,
 ) -> DataFrame:
     """Send the searches that hotels wait for, and append every response to ``photo_searches``.
 
     The searches go in waves, those that most hotels wait for first. Each wave is committed to the
-    log and the next is worked out from the log, so an empty answer moves its hotels on to their
-    next search, and a stopped run loses one wave at most. The run ends when a wave gets no answer:
-    either nothing is open or the service is unavailable. Returns the requests made.
+    log, so a stopped run or a lost executor repeats part of one wave at most. An empty answer moves
+    its hotels on to their next search, so the open searches are worked out again until none gets
+    an answer: either nothing is open or the service is unavailable. Returns the requests made.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     hotels, log = warehouse.read("hotels_core"), warehouse.table("photo_searches")
@@ -32,25 +37,42 @@ def fetch_open_searches(
         log.create(schemas.PHOTO_SEARCHES)
     (last_earlier_id,) = log.read().agg(F.coalesce(F.max("request_id"), F.lit(0))).first()
 
-    last_id, requests, answered = last_earlier_id, 0, 0
+    def send(searches: DataFrame) -> DataFrame:
+        return photo_service.send_searches(searches, service, workers, requests_per_second)
+
+    waves = []
     while True:
-        urgent = open_searches(hotels, log.read()).orderBy(
-            "failed_requests", F.desc("hotel_count"), "query_text"
-        )
-        request_id = F.monotonically_increasing_id() * photo_service.ATTEMPTS + last_id + 1
-        wave = urgent.limit(searches_per_wave).select(request_id.alias("request_id"), "query_text")
-        written = log.append(
-            photo_service.send_searches(wave, service, workers, requests_per_second),
-            answered=F.count_if(F.col("status_code") == HTTP_OK),
-            last_id=F.max("request_id"),
-        )
-        requests += written.rows
-        answered += written.figures["answered"]
-        if not written.figures["answered"]:
+        work = stage(open_searches(hotels, log.read()))
+        last_id = waves[-1].figures["last_id"] if waves else last_earlier_id
+        sent = list(_send_in_waves(work, send, log, last_id, searches_per_wave))
+        waves += sent
+        if not any(wave.figures["answered"] for wave in sent):
             break
-        last_id = written.figures["last_id"]
 
     warehouse.report(
-        "fetch_open_searches", requests=requests, answered=answered, finished=not written.rows
+        "fetch_open_searches",
+        requests=sum(wave.rows for wave in waves),
+        answered=sum(wave.figures["answered"] for wave in waves),
+        finished=not work.rows,
     )
     return log.read().where(F.col("request_id") > last_earlier_id)
+
+
+def _send_in_waves(
+    work: Written, send: Callable[[DataFrame], DataFrame], log: Table, last_id: int, wave_size: int
+) -> Iterator[Written]:
+    """Log and yield wave after wave, under ids after ``last_id``, until one gets no answer."""
+    is_of_this_work = F.col("request_id") > last_id
+    for _ in range(math.ceil(work.rows / wave_size)):
+        unsent = work.frame.join(log.read().where(is_of_this_work), "query_text", "left_anti")
+        urgent = unsent.orderBy("failed_requests", F.desc("hotel_count"), "query_text")
+        request_id = F.monotonically_increasing_id() * photo_service.ATTEMPTS + last_id + 1
+        wave = log.append(
+            send(urgent.limit(wave_size).select(request_id.alias("request_id"), "query_text")),
+            answered=F.count_if(F.col("status_code") == HTTP_OK),
+            last_id=F.max("request_id"),
+        )
+        yield wave
+        if not wave.figures["answered"]:
+            return
+        last_id = wave.figures["last_id"]

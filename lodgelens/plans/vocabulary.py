@@ -63,12 +63,11 @@ def hotel_praise_and_complaints(spark: SparkSession, data_dir: str, *, top: int
 
     reviews = _english_texts(read_table(spark, data_dir, "hotel_reviews"))
     texts = spread(reviews.select("hotel_id", "text").dropna())
+    tokenised = texts.withColumn("terms", spaced_tokens(F.lower("text")))
     dictionary = english_dictionary(read_table(spark, data_dir, "english_lexicon"))
     mentions = F.array_distinct(F.array_compact(F.transform("entries", mention)))
     counts = (
-        dictionary.look_up(
-            texts.withColumn("terms", spaced_tokens(F.lower("text"))), "terms", "entries"
-        )
+        dictionary.look_up(tokenised, "terms", "entries")
         .select("hotel_id", F.inline(mentions))
         .groupBy("hotel_id", "side", "term")
         .agg(F.count("*").alias("review_count"))

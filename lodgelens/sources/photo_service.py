@@ -7,10 +7,10 @@ Python's standard library and pandas.
 import http.client
 import time
 import urllib.error
-import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from urllib.parse import urlencode
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -34,12 +34,10 @@ def http_service(url: str, access_key: str, per_page: int = 3, timeout: float =
     """A service that answers ``GET url?query=...&per_page=...&client_id=...`` with JSON."""
 
     def search(query: str) -> tuple[int | None, str | None]:
-        parameters = {"query": query, "per_page": per_page, "client_id": access_key}
+        parameters = urlencode({"query": query, "per_page": per_page, "client_id": access_key})
         try:
             try:
-                response = urllib.request.urlopen(
-                    f"{url}?{urllib.parse.urlencode(parameters)}", timeout=timeout
-                )
+                response = urllib.request.urlopen(f"{url}?{parameters}", timeout=timeout)
             except urllib.error.HTTPError as refusal:
                 response = refusal
             with response:
@@ -63,20 +61,24 @@ def send_searches(
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         next_turn, turned_away = time.monotonic() + pause, 0
+
+        def attempts(request_id: int, query: str) -> Iterator[tuple]:
+            nonlocal next_turn, turned_away
+            for attempt in range(ATTEMPTS):
+                time.sleep(max(0.0, next_turn - time.monotonic()) + pause * (2**attempt - 1))
+                next_turn, sent_at = time.monotonic() + pause, datetime.now(timezone.utc)
+                status, body = service(query)
+                yield request_id + attempt, query, sent_at, status, body
+                if status not in _TURNED_AWAY:
+                    turned_away = 0
+                    return
+            turned_away += 1
+
         for batch in batches:
             log = []
             for request_id, query in zip(batch["request_id"], batch["query_text"]):
-                if turned_away == _PATIENCE:
-                    break
-                turned_away += 1
-                for attempt in range(ATTEMPTS):
-                    time.sleep(max(0.0, next_turn - time.monotonic()) + pause * (2**attempt - 1))
-                    next_turn, sent_at = time.monotonic() + pause, datetime.now(timezone.utc)
-                    status, body = service(query)
-                    log.append((request_id + attempt, query, sent_at, status, body))
-                    if status not in _TURNED_AWAY:
-                        turned_away = 0
-                        break
+                if turned_away < _PATIENCE:
+                    log.extend(attempts(request_id, query))
             if log:
                 yield pd.DataFrame(log, columns=columns).astype({"status_code": "Int32"})
 

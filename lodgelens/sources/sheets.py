@@ -42,7 +42,9 @@ def read_sheet(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = schemas.DECLARED[name]
     parquet, exports = (Location(spark, data_dir) / f"{name}.{kind}" for kind in ("parquet", "csv"))
     if parquet.exists():
-        return _as_declared(spark.read.parquet(parquet.path), schema, parquet.path)
+        # With one file's headers alone, the cells of files that pad theirs otherwise would be lost.
+        sheet = spark.read.parquet(parquet.path, mergeSchema=True)
+        return _as_declared(sheet, schema, parquet.path)
     if exports.exists():
         return read_csv_sheet(spark, exports.path, schema)
     raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")

@@ -7,6 +7,7 @@ lists the folders making up the table. Nothing is ever deleted.
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
@@ -16,17 +17,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lodgelens import schemas
-from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.joins import broadcast_bytes, broadcast_if_within_bound, lookup_join
 from lodgelens.sources.locations import Journal, Location
 from lodgelens.sources.staging import Written, write_parquet
 
-# Upserts are folded into the table once they reach this share of its rows, or this many folders.
+# Upserts are folded into the table once they reach this share of its rows.
 _COMPACT_AT_SHARE = 0.5
-_COMPACT_AT_FOLDERS = 200
+_MOST_UPSERT_FOLDERS = 200
 
 Notes = Mapping[str, Any]
 
 
+@dataclasses.dataclass(frozen=True)
+class _Contents:
+    """A journal entry: the folders of rows, and those of upserts that still have to be applied."""
+
+    schema: dict
+    parts: Sequence[str]
+    rows: int
+    notes: Notes = dataclasses.field(default_factory=dict)
+    key: Sequence[str] = ()
+    upserts: Sequence[str] = ()
+    upserted_rows: int = 0
+    upserted_key_bytes: int = 0
+
+
 class Table:
     """One table, as of the moment it was opened plus the writes made through this object.
 
@@ -52,27 +67,23 @@ class Table:
 
     @property
     def notes(self) -> Notes:
-        return self._state["notes"] if self.version else {}
+        return self._contents.notes if self.version else {}
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromJson(self._state["schema"])
+        return StructType.fromJson(self._contents.schema) if self.version else self.read().schema
 
     @property
     def is_empty(self) -> bool:
         """Whether the table is known, without reading it, to have no rows."""
-        return self.version > 0 and not self._state["rows"] and not self._state["upserts"]
+        return self.version > 0 and not self._contents.rows and not self._contents.upserts
 
     @property
     def data_path(self) -> str:
         """A path pattern under which plain Parquet readers find the rows, less pending upserts."""
-        parts = self._state["parts"]
+        parts = self._contents.parts
         return (self.folder / (parts[0] if len(parts) == 1 else f"{{{','.join(parts)}}}")).path
 
-    @property
-    def _state(self) -> dict:
-        return self._journal.last
-
     def exists(self) -> bool:
         return self.version > 0 or self._standing() is not None
 
@@ -87,18 +98,22 @@ class Table:
             if standing is None:
                 raise FileNotFoundError(f"there is no table {self.folder.path}")
             return narrow(standing)
-        rows = narrow(self._scan(self._state["parts"], self.schema))
-        if not self._state["upserts"]:
+        contents = self._contents
+        rows = narrow(self._scan(contents.parts, self.schema))
+        if not contents.upserts:
             return rows
-        schema = self.schema.add("_removed", schemas.BOOLEAN).add("_upsert", schemas.BIGINT)
-        upserts = narrow(self._scan(self._state["upserts"], schema))
-        return _with_upserts(rows, upserts, self._state["key"])
+        upserts, key = narrow(self._scan_upserts()), contents.key
+        latest = upserts.groupBy(*key).agg(F.max("_upsert").alias("_upsert"))
+        latest = broadcast_if_within_bound(latest, contents.upserted_key_bytes)
+        untouched = lookup_join(rows, latest, key, "left_anti", match_nulls=True)
+        current = lookup_join(upserts, latest, [*key, "_upsert"], "left_semi", match_nulls=True)
+        return untouched.unionByName(current.where(~F.col("_removed")).select(rows.columns))
 
     def create(self, schema: StructType) -> None:
-        """Make the table empty, with the given columns."""
+        """Make the table empty, with the given columns and no notes."""
         part = self._new_part()
         (self.folder / part).make_folder()
-        self._commit({**self._fresh_state(schema, part, 0), "notes": {}})
+        self._commit(_Contents(schema.jsonValue(), [part], rows=0))
 
     def replace(
         self,
@@ -114,20 +129,20 @@ class Table:
         the result, which spares computing the rows twice, but are no columns of the table.
         """
         part, written = self._write(frame, **figures)
-        state = self._fresh_state(written.frame.drop(*trace).schema, part, written.rows)
-        self._commit({**state, "notes": {**self.notes, **(notes or {})}})
+        schema = written.frame.drop(*trace).schema
+        self._commit(_Contents(schema.jsonValue(), [part], written.rows, self._notes_with(notes)))
         return written
 
     def append(self, frame: DataFrame, *, notes: Notes | None = None, **figures: Column) -> Written:
         """Add all of the rows or none. Without rows, an existing table is left alone."""
         if not self.exists():
             return self.replace(frame, notes=notes, **figures)
-        part, written = self._write(frame.select(self.read().columns), **figures)
+        part, written = self._write(frame.select(self.schema.names), **figures)
         if written.rows:
-            if not self.version or self._state["upserts"]:
+            if not self.version or self._contents.upserts:
                 self.compact()
-            earlier = self._state["parts"] if self._state["rows"] else []
-            self._amend(notes, parts=[*earlier, part], rows=self._state["rows"] + written.rows)
+            earlier = [] if self.is_empty else self._contents.parts
+            self._amend(notes, parts=[*earlier, part], rows=self._contents.rows + written.rows)
         return written
 
     def upsert(
@@ -147,27 +162,44 @@ class Table:
         if self.is_empty:
             self.replace(flagged.where(~F.col("_removed")).select(self.schema.names), notes=notes)
             return
-        if not self.version or self._state["key"] not in (None, list(key)):
+        if not self.version or (self._contents.upserts and list(self._contents.key) != list(key)):
             self.compact()
         number = F.lit(self.version).cast("bigint").alias("_upsert")
-        part, written = self._write(flagged.select(*self.schema.names, "_removed", number))
-        if not written.rows:
-            return
-        upserts = [*self._state["upserts"], part]
-        upserted_rows = self._state["upserted_rows"] + written.rows
-        self._amend(notes, key=list(key), upserts=upserts, upserted_rows=upserted_rows)
-        outgrown = upserted_rows >= self._state["rows"] * _COMPACT_AT_SHARE
-        if outgrown or len(upserts) >= _COMPACT_AT_FOLDERS:
-            self.compact()
+        numbered = flagged.select(*self.schema.names, "_removed", number)
+        part, written = self._write(numbered, key_bytes=broadcast_bytes([*key, "_upsert"]))
+        if written.rows:
+            self._amend(
+                notes,
+                key=key,
+                upserts=[*self._contents.upserts, part],
+                upserted_rows=self._contents.upserted_rows + written.rows,
+                upserted_key_bytes=self._contents.upserted_key_bytes + written.figures["key_bytes"],
+            )
+            self._tidy_upserts()
 
     def compact(self) -> None:
         """Rewrite the current rows as one folder."""
         self.replace(self.read())
 
+    @property
+    def _contents(self) -> _Contents:
+        return _Contents(**self._journal.last)
+
+    def _tidy_upserts(self) -> None:
+        if self._contents.upserted_rows >= self._contents.rows * _COMPACT_AT_SHARE:
+            self.compact()
+        elif len(self._contents.upserts) > _MOST_UPSERT_FOLDERS:
+            part, _ = self._write(self._scan_upserts())
+            self._amend(upserts=[part])
+
     def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
         paths = [(self.folder / part).path for part in parts]
         return self.folder.spark.read.schema(schema).parquet(*paths)
 
+    def _scan_upserts(self) -> DataFrame:
+        schema = self.schema.add("_removed", schemas.BOOLEAN).add("_upsert", schemas.BIGINT)
+        return self._scan(self._contents.upserts, schema)
+
     def _new_part(self) -> str:
         return f"v{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
 
@@ -175,26 +207,17 @@ class Table:
         part = self._new_part()
         return part, write_parquet(frame, (self.folder / part).path, **figures)
 
-    @staticmethod
-    def _fresh_state(schema: StructType, part: str, rows: int) -> dict:
-        no_upserts = {"key": None, "upserts": [], "upserted_rows": 0}
-        return {"schema": schema.jsonValue(), "parts": [part], "rows": rows, **no_upserts}
+    def _notes_with(self, notes: Notes | None) -> Notes:
+        return {**self.notes, **(notes or {})}
 
-    def _amend(self, notes: Notes | None, **changes: Any) -> None:
-        self._commit({**self._state, **changes, "notes": {**self.notes, **(notes or {})}})
+    def _amend(self, notes: Notes | None = None, **changes: Any) -> None:
+        self._commit(dataclasses.replace(self._contents, notes=self._notes_with(notes), **changes))
 
-    def _commit(self, state: dict) -> None:
-        self._journal.add(state)
+    def _commit(self, contents: _Contents) -> None:
+        self._journal.add(dataclasses.asdict(contents))
         self._on_commit(self)
 
 
-def _with_upserts(rows: DataFrame, upserts: DataFrame, key: Sequence[str]) -> DataFrame:
-    latest = upserts.groupBy(*key).agg(F.max("_upsert").alias("_upsert"))
-    untouched = lookup_join(rows, latest, key, "left_anti", match_nulls=True)
-    current = lookup_join(upserts, latest, [*key, "_upsert"], "left_semi", match_nulls=True)
-    return untouched.unionByName(current.where(~F.col("_removed")).select(rows.columns))
-
-
 def find_table(
     spark: SparkSession, data_dir: str, name: str, *, validate: bool = False
 ) -> DataFrame | None:

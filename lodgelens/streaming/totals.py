@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from lodgelens.functions import measures
 from lodgelens.functions.dates import utc_date
 from lodgelens.functions.labels import is_negative, is_positive
-from lodgelens.operators.hotels import with_city
+from lodgelens.operators.hotels import hotel_cities
+from lodgelens.operators.joins import broadcast_if_small, lookup_join
 from lodgelens.operators.origins import country_counts
 from lodgelens.operators.ranking import greatest_per_key
 from lodgelens.sources.staging import stage
@@ -106,11 +107,12 @@ def stream_city_weeks(
 ) -> DataFrame:
     """Keep ``city_weeks`` current: reviews, rating, negative and late reviews per city and week.
 
-    A late review corrects the week in which it was written, however long ago that is.
+    A late review corrects the week in which it was written, however long ago that is. Hotels keep
+    the city that they have when the stream starts.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     weeks = sinks.open_sink(warehouse, "city_weeks", CITY_WEEKS)
-    hotels = warehouse.read("hotels_core")
+    cities = broadcast_if_small(hotel_cities(warehouse.read("hotels_core")))
     dated = read_stream(warehouse, "hotel_reviews", pace).where(F.isnotnull("created_date"))
     arriving = dated.select(
         "hotel_id",
@@ -125,7 +127,7 @@ def stream_city_weeks(
         return totals.select("*", measures.average_rating())
 
     def apply_batch(reviews: DataFrame, number: int) -> None:
-        changes = with_city(reviews, hotels, required=False).groupBy(*key).agg(
+        changes = lookup_join(reviews, cities, "hotel_id").groupBy(*key).agg(
             F.count("*").alias("review_count"),
             F.count_if("negative").alias("negative_count"),
             F.count_if("late").alias("late_count"),

@@ -61,9 +61,12 @@ def test_a_hot_key_is_split_even_if_the_lookup_was_just_aggregated(spark, skewed
 
 
 @pytest.mark.parametrize("most_bytes, join", [(10_000, "BroadcastHash"), (1_000, "SortMerge")])
-def test_a_merge_source_is_only_broadcast_if_it_measures_small(spark, skewed, most_bytes, join):
+def test_a_merge_source_is_only_broadcast_if_it_measures_small(
+    spark, skewed, monkeypatch, most_bytes, join
+):
+    monkeypatch.setattr("lodgelens.operators.joins.MOST_BROADCAST_BYTES", most_bytes)
     target = skewed.withColumn("note", F.lit("old"))
-    source = broadcast_if_small(frame(spark, "key bigint, note string", (2, "x" * 999)), most_bytes)
+    source = broadcast_if_small(frame(spark, "key bigint, note string", (2, "x" * 999)))
     with settings(spark, AS_IF_LARGE):
         merged = update_matches(target, source, "key")
         assert f"{join}Join" in executed_plan(merged)

@@ -83,3 +83,12 @@ def test_parquet_headers_are_trimmed_and_checked(spark, tmp_path):
     pq.write_table(hotels.drop_columns("name").set_column(0, "row_no", [["1"]]), path)
     with pytest.raises(schemas.SchemaError, match="row_no is string, not bigint; name is missing"):
         read_sheet(spark, str(tmp_path), "raw_hotels")
+
+
+def test_parquet_files_that_pad_a_header_differently_are_refused(spark, tmp_path):
+    hotels, folder = arrow_table("raw_hotels", [{"name": "Inn"}]), tmp_path / "raw_hotels.parquet"
+    folder.mkdir()
+    pq.write_table(hotels, folder / "a.parquet")
+    pq.write_table(hotels.rename_columns({"name": "name "}), folder / "b.parquet")
+    with pytest.raises(schemas.SchemaError, match="name is repeated"):
+        read_sheet(spark, str(tmp_path), "raw_hotels")

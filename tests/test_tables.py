@@ -82,6 +82,19 @@ def test_upserts_replace_insert_and_remove_by_key_before_and_after_compaction(wa
     assert tuples(warehouse.spark.read.parquet(table.data_path)) == expected
 
 
+def test_many_small_upserts_are_gathered_without_rewriting_the_table(warehouse, rows, monkeypatch):
+    monkeypatch.setattr("lodgelens.sources.tables._MOST_UPSERT_FOLDERS", 2)
+    table = warehouse.table("t")
+    table.replace(rows(*((key, 0) for key in "abcdefgh")))
+    untouched_files = table.data_path
+    for change in [("a", 1), ("b", -1), ("a", 2)]:
+        table.upsert(rows(change), ["key"], remove_if=F.col("value") < 0)
+    stored = warehouse.read("t")
+    assert tuples(stored.where("key < 'd'")) == [("a", 2), ("c", 0)]
+    assert table.data_path == untouched_files
+    assert len({file.rpartition("/")[0] for file in stored.inputFiles()}) == 2
+
+
 def test_the_catalog_follows_the_tables(spark, warehouse, rows):
     warehouse.create_namespace()
     table, name = warehouse.table("t"), f"{warehouse.namespace}.t"
