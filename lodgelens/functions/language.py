@@ -50,8 +50,7 @@ def two_letter_code(language: Column | str) -> Column:
 def country_label(code: Column | str) -> Column:
     """The traveller origin for a language code; null for null."""
     labels = F.create_map(*(F.lit(item) for pair in COUNTRY_LABELS.items() for item in pair))
-    label = F.coalesce(F.try_element_at(labels, code), F.lit(OTHER_COUNTRY))
-    return F.when(F.isnotnull(code), label)
+    return F.coalesce(F.try_element_at(labels, code), F.when(F.isnotnull(code), OTHER_COUNTRY))
 
 
 def language_group(language: Column | str) -> Column:
@@ -66,11 +65,6 @@ def declared_route(language: Column | str) -> Column:
     return F.when(code.startswith("vi"), LEXICON_ROUTE).when(code.startswith("en"), COMPOUND_ROUTE)
 
 
-def detected_route(is_vietnamese: Column) -> Column:
-    """The scorer for a text of detected language."""
-    return F.when(is_vietnamese, LEXICON_ROUTE).otherwise(COMPOUND_ROUTE)
-
-
 def looks_vietnamese(text: Column | str) -> Column:
     """Detect Vietnamese without a model, by the share of letters peculiar to it."""
     peculiar = F.regexp_count(text, F.lit(_VIETNAMESE_LETTERS)).cast("bigint")

@@ -53,7 +53,7 @@ def gram_counts(reviews: DataFrame) -> DataFrame:
     return _count_grams(padded, grams)
 
 
-def _disjoint_grams(text: str) -> Column:
+def _disjoint_grams(text: Column | str) -> Column:
     """Every word cut into threes of letters, and East Asian text into single characters.
 
     They cover the whole text with a sixth as many grams as the overlapping ones.
@@ -114,12 +114,14 @@ class LanguageDetector:
         model = NaiveBayesModel.load((warehouse.root / folder).path) if folder else None
         return cls(stored["codes"], model)
 
-    def detect(self, rows: DataFrame, fallback: str = FALLBACK_LANGUAGE) -> DataFrame:
-        """Add the ``detected_language`` of ``text``; a text without letters gets the fallback."""
+    def detect(
+        self, rows: DataFrame, text: Column | str = "text", fallback: str = FALLBACK_LANGUAGE
+    ) -> DataFrame:
+        """Add the text's ``detected_language``; a text without letters gets the fallback."""
         if self.model:
-            judged = self.model.transform(_hashed(rows, _disjoint_grams("text")))
+            judged = self.model.transform(_hashed(rows, _disjoint_grams(text)))
         else:
             judged = rows.withColumn("_code_index", F.lit(0))
         code = F.get(F.lit(self.codes).cast("array<string>"), F.col("_code_index").cast("int"))
-        detected = F.coalesce(F.when(has_letter("text"), code), F.lit(fallback))
+        detected = F.coalesce(F.when(has_letter(text), code), F.lit(fallback))
         return judged.select(*rows.columns, detected.alias("detected_language"))

@@ -63,16 +63,23 @@ _EMOJI = "[" + "".join(f"{chr(block[0])}-{chr(block[-1])}" for block in _EMOJI_B
 _IDIOM_SPANS = ((0, 2), (0, 1), (-1, 1), (-1, 0), (-2, 0))
 
 
-def with_extended_score(rows: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
-    """Add ``score`` by the complete rule set, given a lexicon of (term, kind, weight)."""
-    supplement = _supplement(rows.sparkSession).join(lexicon, "term", "left_anti")
-    dictionary = english.english_dictionary(lexicon.unionByName(supplement))
-    prepared = english.with_entries(_with_emoji_described(rows, text), _tokens("_text"), dictionary)
+def extended_dictionary(lexicon: DataFrame) -> Dictionary:
+    """Index a lexicon of (term, kind, weight) together with the terms that the rules bring."""
+    supplement = _supplement(lexicon.sparkSession).join(lexicon, "term", "left_anti")
+    return english.english_dictionary(lexicon.unionByName(supplement))
+
+
+def with_extended_score(
+    rows: DataFrame, text: Column, dictionary: Dictionary, into: str = "score"
+) -> DataFrame:
+    """Score by the complete rule set, given an ``extended_dictionary``."""
+    described = _with_emoji_described(rows.withColumn("_text", text))
+    prepared = english.with_entries(described, _tokens("_text"), dictionary)
     has_plain_token = F.exists(
         "_tokens", lambda token: (token != F.upper(token)) | (token == F.lower(token))
     )
-    scored = english.with_summed_score(prepared, _value_in_context, has_plain_token, "score")
-    return scored.select(*rows.columns, "score")
+    scored = english.with_summed_score(prepared, _value_in_context, has_plain_token, into)
+    return scored.select(*rows.columns, into)
 
 
 def _supplement(spark: SparkSession) -> DataFrame:
@@ -87,8 +94,8 @@ def _supplement(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
-def _with_emoji_described(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``_text``, in which each emoji has given way to its Unicode name."""
+def _with_emoji_described(rows: DataFrame) -> DataFrame:
+    """Replace each emoji in ``_text`` by its Unicode name."""
 
     def of_character(method: str) -> Column:
         return F.java_method(F.lit("java.lang.Character"), F.lit(method), F.col("code_point"))
@@ -102,8 +109,8 @@ def _with_emoji_described(rows: DataFrame, text: str) -> DataFrame:
         name = F.concat(F.lit(" "), F.coalesce(emoji["_name"], F.lit("")), F.lit(" "))
         return F.replace(so_far, emoji["_emoji"], name)
 
-    found = rows.withColumn("_emoji", F.array_distinct(matches(text, _EMOJI)))
-    described = F.aggregate(F.arrays_zip("_emoji", "_name"), F.col(text), describe)
+    found = rows.withColumn("_emoji", F.array_distinct(matches("_text", _EMOJI)))
+    described = F.aggregate(F.arrays_zip("_emoji", "_name"), F.col("_text"), describe)
     return names.look_up(found, "_emoji", "_name").withColumn("_text", described)
 
 

@@ -7,11 +7,11 @@ from lodgelens.functions.language import (
     COMPOUND_ROUTE,
     LEXICON_ROUTE,
     declared_route,
-    detected_route,
     looks_vietnamese,
 )
-from lodgelens.operators.dictionary import Dictionary
-from lodgelens.operators.sentiment.english import with_compound_score
+from lodgelens.operators.language_detection import LanguageDetector
+from lodgelens.operators.sentiment.english import english_dictionary, with_compound_score
+from lodgelens.operators.sentiment.english_extended import extended_dictionary, with_extended_score
 from lodgelens.operators.sentiment.vietnamese import with_lexicon_score
 
 
@@ -20,24 +20,49 @@ def is_scorable() -> Column:
     return F.isnotnull("review_id") & F.isnotnull("text")
 
 
-def score_by_route(reviews: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """Set ``sentiment_score`` by the scorer that ``route`` names; a null route keeps the score.
+class ReviewScorer:
+    """Scores Vietnamese reviews with the built-in lexicon, and all others by the English rules.
 
-    Both scorers run in the same pass over the rows, each seeing only the texts routed to it.
+    The declared language picks the scorer. Where it picks none the text does: by the ``detector``
+    if there is one, else by its share of Vietnamese letters. ``full_rules`` adds emoticons, emoji,
+    idioms and special negations to the English rules.
     """
-    by_lexicon, by_rules = (F.col("route") == route for route in (LEXICON_ROUTE, COMPOUND_ROUTE))
-    scored = with_lexicon_score(reviews, F.when(by_lexicon, F.col("text")), "_by_lexicon")
-    scored = with_compound_score(scored, F.when(by_rules, F.col("text")), dictionary, "_by_rules")
-    score = F.when(by_lexicon, F.col("_by_lexicon")).when(by_rules, F.col("_by_rules"))
-    rescored = scored.withColumn("sentiment_score", score.otherwise(F.col("sentiment_score")))
-    return rescored.select(reviews.columns)
 
+    def __init__(
+        self,
+        english_lexicon: DataFrame,
+        *,
+        full_rules: bool = False,
+        detector: LanguageDetector | None = None,
+    ):
+        index = extended_dictionary if full_rules else english_dictionary
+        self._dictionary = index(english_lexicon)
+        self._with_english_score = with_extended_score if full_rules else with_compound_score
+        self._detector = detector
 
-def rescore(reviews: DataFrame, dictionary: Dictionary, where: Column | None = None) -> DataFrame:
-    """Score the reviews for which ``where`` holds, by default all scorable ones; add ``route``.
+    def rescore(self, reviews: DataFrame, where: Column | None = None) -> DataFrame:
+        """Set ``sentiment_score`` and add ``route``, by default for all scorable reviews.
 
-    The declared language picks the scorer. Where it picks none, the letters of the text do.
-    """
-    route = F.coalesce(declared_route("language"), detected_route(looks_vietnamese("text")))
-    routed = reviews.withColumn("route", F.when(is_scorable() if where is None else where, route))
-    return score_by_route(routed, dictionary)
+        Other rows keep their score and get a null route. Both scorers run in the same pass over
+        the rows, each seeing only the texts routed to it.
+        """
+        routed = self._with_route(reviews, is_scorable() if where is None else where)
+        by_lexicon, by_rules = F.col("route") == LEXICON_ROUTE, F.col("route") == COMPOUND_ROUTE
+        vietnamese, english = F.when(by_lexicon, F.col("text")), F.when(by_rules, F.col("text"))
+        scored = with_lexicon_score(routed, vietnamese, "_by_lexicon")
+        scored = self._with_english_score(scored, english, self._dictionary, "_by_rules")
+        score = F.when(by_lexicon, F.col("_by_lexicon")).when(by_rules, F.col("_by_rules"))
+        rescored = scored.withColumn("sentiment_score", score.otherwise(F.col("sentiment_score")))
+        return rescored.select(routed.columns)
+
+    def _with_route(self, reviews: DataFrame, where: Column) -> DataFrame:
+        declared = declared_route("language")
+        if self._detector:
+            undecided_text = F.when(where & declared.isNull(), F.col("text"))
+            judged = self._detector.detect(reviews, undecided_text)
+            is_vietnamese = F.col("detected_language") == "vi"
+        else:
+            judged, is_vietnamese = reviews, looks_vietnamese("text")
+        detected = F.when(is_vietnamese, LEXICON_ROUTE).otherwise(COMPOUND_ROUTE)
+        route = F.when(where, F.coalesce(declared, detected))
+        return judged.select(*reviews.columns, route.alias("route"))

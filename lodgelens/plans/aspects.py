@@ -36,12 +36,15 @@ def aspect_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = read_table(spark, data_dir, "hotel_reviews")
     documents = spread(reviews.select("hotel_id", "additional_ratings").dropna())
     last_first = documents.withColumn("members", F.reverse(object_members("additional_ratings")))
-    is_last_of_name = F.array_position("members.name", F.col("member.name")) == F.col("index") + 1
-    mark = F.col("member.value").cast("int")
+    mark = F.col("value").cast("int")
+
+    def is_mark(member: Column, index: Column) -> Column:
+        is_last_of_name = F.array_position("members.name", member["name"]) == index + 1
+        return member["value"].isin("1", "2", "3", "4", "5") & is_last_of_name
+
     by_hotel = stage(
-        last_first.select("*", F.posexplode_outer("members").alias("index", "member"))
-        .where(F.col("member.value").isin("1", "2", "3", "4", "5") & is_last_of_name)
-        .groupBy("hotel_id", F.col("member.name").alias("aspect"))
+        last_first.select("hotel_id", F.inline(F.filter("members", is_mark)))
+        .groupBy("hotel_id", F.col("name").alias("aspect"))
         .agg(
             F.count("*").alias("mark_count"),
             F.sum(mark).alias("mark_sum"),

@@ -12,8 +12,7 @@ from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.language_detection import LanguageDetector, gram_counts
 from lodgelens.operators.origins import with_origin
 from lodgelens.operators.partitioning import spread
-from lodgelens.operators.sentiment.english import english_dictionary
-from lodgelens.operators.sentiment.routing import is_scorable, score_by_route
+from lodgelens.operators.sentiment.routing import ReviewScorer, is_scorable
 from lodgelens.sources.staging import stage
 from lodgelens.sources.warehouse import Warehouse
 
@@ -88,11 +87,9 @@ def score_reviews_detected(
     reviews = warehouse.read("hotel_reviews")
     detector = _stored_detector(warehouse, reviews, retrain)
     undecided = reviews.where(is_scorable() & language.declared_route("language").isNull())
-    texts = spread(undecided.select("review_id", "text", "sentiment_score"))
-    route = language.detected_route(F.col("detected_language") == "vi")
-    routed = detector.detect(texts).withColumn("route", route)
-    scored = score_by_route(routed, english_dictionary(warehouse.read("english_lexicon")))
-    return scored.select("review_id", "text", "route", "sentiment_score")
+    texts = spread(undecided.select("review_id", "language", "text", "sentiment_score"))
+    scorer = ReviewScorer(warehouse.read("english_lexicon"), detector=detector)
+    return scorer.rescore(texts).select("review_id", "text", "route", "sentiment_score")
 
 
 def infer_missing_origins(

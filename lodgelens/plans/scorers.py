@@ -7,8 +7,8 @@ from lodgelens.functions.labels import is_negative, is_positive, is_rated_high,
 from lodgelens.functions.language import language_group, primary_code
 from lodgelens.operators.partitioning import spread
 from lodgelens.operators.sentiment.english import english_dictionary, with_compound_score
-from lodgelens.operators.sentiment.english_extended import with_extended_score
-from lodgelens.operators.sentiment.routing import is_scorable, rescore
+from lodgelens.operators.sentiment.english_extended import extended_dictionary, with_extended_score
+from lodgelens.operators.sentiment.routing import ReviewScorer, is_scorable
 from lodgelens.operators.sentiment.vietnamese import with_lexicon_score, with_phrase_score
 from lodgelens.sources.tables import read_table
 
@@ -36,8 +36,8 @@ def en_compound_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     english = reviews.where(F.isnotnull("text") & (language_group("language") == "en"))
     stored_score = F.col("sentiment_score").alias("stored_score")
     texts = spread(english.select("review_id", "hotel_id", stored_score, "text"))
-    lexicon = read_table(spark, data_dir, "english_lexicon")
-    return with_extended_score(texts, "text", lexicon).drop("text")
+    dictionary = extended_dictionary(read_table(spark, data_dir, "english_lexicon"))
+    return with_extended_score(texts, F.col("text"), dictionary).drop("text")
 
 
 def phrase_lexicon_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,8 @@ def scorer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     agrees = F.when(is_rated_high(), is_positive()).otherwise(is_negative())
     contradicts = F.when(is_rated_high(), is_negative()).otherwise(is_positive())
     return (
-        rescore(texts, english_dictionary(read_table(spark, data_dir, "english_lexicon")))
+        ReviewScorer(read_table(spark, data_dir, "english_lexicon"))
+        .rescore(texts)
         .groupBy(primary_code("language").alias("lang_code"), "route")
         .agg(
             F.count("*").alias("review_count"),

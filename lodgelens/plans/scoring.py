@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.functions.dates import utc_date
+from lodgelens.operators.language_detection import LanguageDetector
 from lodgelens.operators.partitioning import spread
-from lodgelens.operators.sentiment.english import english_dictionary
-from lodgelens.operators.sentiment.routing import is_scorable, rescore
+from lodgelens.operators.sentiment.routing import ReviewScorer, is_scorable
 from lodgelens.plans.metrics import metrics_table, upsert_metrics, widened_metrics
 from lodgelens.sources.staging import Written, stage
 from lodgelens.sources.tables import Notes, Table, read_table
@@ -33,29 +33,43 @@ def _among_first_ids(reviews: DataFrame, limit: int | None) -> Column:
     return is_scorable() & (F.col("review_id") <= F.lit(last_id))
 
 
-def write_scores(warehouse: Warehouse, limit: int | None = None) -> Written | None:
+def _write_scores(
+    warehouse: Warehouse, limit: int | None, full_rules: bool, use_detector: bool
+) -> Written | None:
     """Score the stored reviews, whose written rows tell their ``route``; none if none has text."""
     table = warehouse.table("hotel_reviews")
     reviews = table.read()
     if reviews.where(F.isnotnull("text")).isEmpty():
         return None
-    dictionary = english_dictionary(warehouse.read("english_lexicon"))
-    scored = rescore(spread(reviews), dictionary, _among_first_ids(reviews, limit))
+    scorer = ReviewScorer(
+        warehouse.read("english_lexicon"),
+        full_rules=full_rules,
+        detector=LanguageDetector.load(warehouse) if use_detector else None,
+    )
+    scored = scorer.rescore(spread(reviews), _among_first_ids(reviews, limit))
     return table.replace(
         scored, trace=["route"], reviews_fetched=F.count("text"), reviews_scored=F.count("route")
     )
 
 
 def score_reviews(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, limit: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    limit: int | None = None,
+    full_rules: bool = False,
+    use_detector: bool = False,
 ) -> DataFrame:
     """Score each review with the scorer for its language, and store the scores.
 
     Reviews without an id or a text keep the score they have and get no ``route``. A ``limit``
-    restricts the run to that many of the smallest ids.
+    restricts the run to that many of the smallest ids. ``full_rules`` scores English as
+    ``en_compound_full_rules`` does. With ``use_detector``, texts whose declared language picks no
+    scorer are routed by the detector that ``language_detect`` stored, not by their letters.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    written = write_scores(warehouse, limit)
+    written = _write_scores(warehouse, limit, full_rules, use_detector)
     warehouse.report("score_reviews", **(written.figures if written else _NOTHING_SCORED))
     if written:
         reviews = written.frame
@@ -65,7 +79,13 @@ def score_reviews(
 
 
 def sentiment_refresh(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, limit: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    limit: int | None = None,
+    full_rules: bool = False,
+    use_detector: bool = False,
 ) -> DataFrame:
     """Score the reviews as ``score_reviews`` does, then upsert each hotel's metrics.
 
@@ -73,7 +93,7 @@ def sentiment_refresh(
     has text, the metrics only gain their missing columns. Returns the metrics table.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    scored = write_scores(warehouse, limit)
+    scored = _write_scores(warehouse, limit, full_rules, use_detector)
     if scored is None:
         table = metrics_table(warehouse)
         warehouse.report("sentiment_refresh", **_NOTHING_SCORED, hotels_aggregated=0)
@@ -95,8 +115,8 @@ def sentiment_trial_run(
     shown = ("review_id", "hotel_id", "language", "rating", "created_date")
     texts = reviews.select(*shown, "text", "sentiment_score")
     chosen = texts.where(_among_first_ids(reviews, limit))
-    dictionary = english_dictionary(read_table(spark, data_dir, "english_lexicon"))
-    scored = rescore(chosen.withColumn("stored_score", F.col("sentiment_score")), dictionary)
+    scorer = ReviewScorer(read_table(spark, data_dir, "english_lexicon"))
+    scored = scorer.rescore(chosen.withColumn("stored_score", F.col("sentiment_score")))
     return scored.select(
         *shown, "stored_score", "route", F.col("sentiment_score").alias("new_score")
     )
@@ -121,7 +141,7 @@ def score_backfill(
     is_pending = is_scorable() & F.isnull("sentiment_score")
     load_month = F.trunc(utc_date("ingested_at"), "month")
     pending = reviews.where(is_pending).withColumn("load_month", load_month)
-    dictionary = english_dictionary(warehouse.read("english_lexicon"))
+    scorer = ReviewScorer(warehouse.read("english_lexicon"))
 
     counts = pending.groupBy(F.col("load_month").cast("string")).count()
     rows_by_month = dict(sorted(counts.collect()))
@@ -136,7 +156,7 @@ def score_backfill(
         # The reviews lie in no order, so each step would read all of them to find its own.
         pending = stage(_of_months(pending, unfinished), partition_by="load_month").frame
     for months in steps:
-        scored = rescore(spread(_of_months(pending, months)), dictionary)
+        scored = scorer.rescore(spread(_of_months(pending, months)))
         finished = finished | months
         progress.append(scored, notes={**this_backfill, "months": finished})
 

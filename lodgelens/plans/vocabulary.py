@@ -9,6 +9,7 @@ from lodgelens.functions.text import spaced_tokens, words
 from lodgelens.operators.partitioning import spread
 from lodgelens.operators.ranking import top_per_group
 from lodgelens.operators.sentiment.english import english_dictionary
+from lodgelens.sources.staging import stage
 from lodgelens.sources.tables import read_table
 from lodgelens.sources.warehouse import Warehouse
 
@@ -96,19 +97,25 @@ def lexicon_suggestions(
     valences = lexicon.where(F.col("kind") == "valence").select(
         "token", F.col("weight").alias("lexicon_weight")
     )
-    surplus = F.col("stars") - F.col("review_count") * rated.agg(F.avg("rating")).scalar()
-    weights = (
-        spread(rated.select("rating", "text"))
-        .select("rating", F.explode(F.array_distinct(words("text"))).alias("token"))
-        .groupBy("token")
-        .agg(F.count("*").alias("review_count"), F.sum("rating").alias("stars"))
-        .where(F.col("review_count") >= min_reviews)
-        .withColumn("learned_weight", surplus / (F.col("review_count") + _PRIOR_REVIEWS))
-        .join(valences, "token", "left")
-        .drop("stars")
-    )
+    weights = _word_weights(rated, min_reviews).join(valences, "token", "left")
     stored = warehouse.table("learned_word_weights").replace(weights).frame
     missing = stored.join(lexicon, "token", "left_anti").drop("lexicon_weight")
     strongest = missing.orderBy(F.desc(F.abs("learned_weight")), "token").limit(suggestions)
     warehouse.table("lexicon_suggestions").replace(strongest)
     return stored
+
+
+def _word_weights(rated: DataFrame, min_reviews: int) -> DataFrame:
+    # Every text also holds the empty word, which gets the overall mean from the same pass.
+    tokens = F.array_append(F.array_distinct(words("text")), "")
+    is_word, reviews = F.col("token") != "", F.col("review_count")
+    counts = stage(
+        spread(rated.select("rating", "text"))
+        .select("rating", F.explode(tokens).alias("token"))
+        .groupBy("token")
+        .agg(F.count("*").alias("review_count"), F.avg("rating").alias("stars"))
+        .where((reviews >= min_reviews) | ~is_word),
+        mean=F.max(F.when(~is_word, F.col("stars"))),
+    )
+    weight = (F.col("stars") - F.lit(counts.figures["mean"])) * reviews / (reviews + _PRIOR_REVIEWS)
+    return counts.frame.where(is_word).select("token", reviews, weight.alias("learned_weight"))

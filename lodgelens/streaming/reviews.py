@@ -13,8 +13,7 @@ from lodgelens.operators.ingest import last_written, typed_reviews
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.partitioning import spread
 from lodgelens.operators.scores import PRECEDENCE, winning_updates
-from lodgelens.operators.sentiment.english import english_dictionary
-from lodgelens.operators.sentiment.routing import is_scorable, rescore
+from lodgelens.operators.sentiment.routing import ReviewScorer, is_scorable
 from lodgelens.sources.staging import stage
 from lodgelens.sources.warehouse import Warehouse
 from lodgelens.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
@@ -59,7 +58,7 @@ def stream_review_scores(
     """Score reviews as they arrive and append each to ``review_scores`` exactly once."""
     warehouse = Warehouse(spark, data_dir, output_dir)
     scores = open_sink(warehouse, "review_scores", REVIEW_SCORES)
-    dictionary = english_dictionary(warehouse.read("english_lexicon"))
+    scorer = ReviewScorer(warehouse.read("english_lexicon"))
     unscored = F.lit(None).cast("double").alias("sentiment_score")
     arriving = (
         read_stream(warehouse, "hotel_reviews", pace)
@@ -70,7 +69,7 @@ def stream_review_scores(
     def apply_batch(reviews: DataFrame, number: int) -> None:
         applied = {"batch": number}
         if not scores.has_noted(applied):
-            scored = rescore(spread(reviews), dictionary)
+            scored = scorer.rescore(spread(reviews))
             scores.append(scored.withColumn("sentiment_label", sentiment_label()), notes=applied)
 
     run_stream(warehouse, "stream_review_scores", arriving, apply_batch, pace)

@@ -16,8 +16,7 @@ from lodgelens.operators.merge import update_matches
 from lodgelens.operators.metrics import rated_review_metrics
 from lodgelens.operators.partitioning import spread
 from lodgelens.operators.ranking import exact_median, top_per_group, with_running_weight
-from lodgelens.operators.sentiment.english import english_dictionary
-from lodgelens.operators.sentiment.routing import rescore
+from lodgelens.operators.sentiment.routing import ReviewScorer
 from lodgelens.sources.tables import read_table
 from tests.support import AS_IF_LARGE, frame, sample_dir, settings, tuples
 
@@ -46,8 +45,8 @@ def test_metrics_read_three_columns_and_filter_in_the_scan(reviews):
 
 
 def test_scoring_is_one_pass_in_the_jvm_that_tokenises_once_per_scorer(spark, reviews):
-    dictionary = english_dictionary(read_table(spark, sample_dir("sf0.001"), "english_lexicon"))
-    plan = executed_plan(rescore(reviews, dictionary))
+    scorer = ReviewScorer(read_table(spark, sample_dir("sf0.001"), "english_lexicon"))
+    plan = executed_plan(scorer.rescore(reviews))
     assert not re.search("Exchange|Join|Python", plan)
     assert plan.count("FileScan") == 1 and plan.count("IsWhite_Space") == 2
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lodgelens.functions.language import looks_vietnamese
 from lodgelens.functions.text import WHITE_SPACE
 from lodgelens.operators.sentiment.english import english_dictionary, with_compound_score
-from lodgelens.operators.sentiment.english_extended import with_extended_score
+from lodgelens.operators.sentiment.english_extended import extended_dictionary, with_extended_score
 from lodgelens.operators.sentiment.vietnamese import BUILT_IN_LEXICON, with_lexicon_score
 from tests.support import evaluate, frame
 
@@ -113,6 +113,6 @@ def test_very_long_runs_of_one_character_are_read_to_their_end(spark, lexicon):
     for scored in (
         with_lexicon_score(rows, "text"),
         with_compound_score(rows, F.col("text"), english_dictionary(lexicon)),
-        with_extended_score(rows, "text", lexicon),
+        with_extended_score(rows, F.col("text"), extended_dictionary(lexicon)),
     ):
         assert scored.agg(F.min("score")).first()[0] > 0.4

@@ -1,5 +1,6 @@
 """What the scoring and metrics jobs leave in the warehouse."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,6 +8,7 @@ import pytest
 
 from lodgelens import schemas
 from lodgelens.plans import scoring, scoring_sql
+from lodgelens.plans.languages import language_detect
 from lodgelens.plans.metrics import upsert_hotel_metrics
 from lodgelens.plans.score_feed import merge_review_scores
 from lodgelens.sources.warehouse import Warehouse
@@ -39,6 +41,24 @@ def test_only_the_scores_of_the_stored_reviews_change(spark, awkward_dir, out, w
     assert_same_rows(warehouse.read("hotel_reviews"), after)
 
 
+def test_scoring_can_use_the_full_rules_and_the_stored_detector(spark, given, out):
+    texts = [("en", "the food :)"), ("vi", "mon an ngon"), (None, "an ngon")]
+    data_dir = given(
+        hotel_reviews=[
+            {"review_id": str(n), "language": code, "text": text, "created_date": date(2024, 1, 1)}
+            for n, (code, text) in enumerate(texts)
+        ]
+    )
+
+    def scores(**options):
+        scored = scoring.score_reviews(spark, data_dir, out, **options)
+        return [score for _, score in tuples(scored.select("review_id", "sentiment_score"))]
+
+    assert scores() == [0, 0.467, 0]
+    language_detect(spark, data_dir, out)
+    assert scores(full_rules=True, use_detector=True) == [0.459, 0.467, 0.467]
+
+
 def test_updates_that_match_no_review_are_reported(spark, given, out):
     updates = [{"review_id": name, "sentiment_score": 1.0} for name in ("1", "2", None)]
     data_dir = given(hotel_reviews=[{"review_id": "1"}, {"review_id": None}], score_updates=updates)

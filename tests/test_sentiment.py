@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from lodgelens.operators.dictionary import MOST_INLINE_TERMS
 from lodgelens.operators.sentiment.english import english_dictionary, with_compound_score
-from lodgelens.operators.sentiment.english_extended import with_extended_score
-from lodgelens.operators.sentiment.routing import rescore
+from lodgelens.operators.sentiment.english_extended import extended_dictionary, with_extended_score
+from lodgelens.operators.sentiment.routing import ReviewScorer
 from lodgelens.operators.sentiment.vietnamese import with_lexicon_score, with_phrase_score
 from lodgelens.plans.scorers import en_compound_full_rules, en_compound_score
 from tests.support import frame, sample_dir, tuples
@@ -104,7 +104,7 @@ def test_extended_rules(spark, lexicon):
         "": 0,
         None: 0,
     }
-    scored = with_extended_score(texts(spark, sums), "text", lexicon)
+    scored = with_extended_score(texts(spark, sums), F.col("text"), extended_dictionary(lexicon))
     assert dict(scored.collect()) == normalised(sums)
 
 
@@ -143,7 +143,7 @@ def test_declared_language_routes_first_and_the_text_second(spark, lexicon):
         ("4", None, "good", 0.5),
         ("5", "en", None, 0.5),
     )
-    scored = rescore(reviews, english_dictionary(lexicon))
+    scored = ReviewScorer(lexicon).rescore(reviews)
     assert tuples(scored.select("review_id", "route", "sentiment_score")) == [
         (None, None, 0.5),
         ("1", "lexicon", 0.0),
