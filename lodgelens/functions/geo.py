@@ -51,6 +51,14 @@ def distance_m(a: tuple[str, str], b: tuple[str, str]) -> Column:
     return F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine))) * (2 * EARTH_RADIUS_M)
 
 
+def box(points: str) -> list[Column]:
+    """Aggregates for the ``low`` and the ``high`` corner of the box around some points."""
+    return [
+        F.struct(*(extreme(f"{points}.{axis}").alias(axis) for axis in AXES)).alias(corner)
+        for corner, extreme in (("low", F.min), ("high", F.max))
+    ]
+
+
 def grid_cell(location: Column, side: Column | float) -> Column:
     """The cube of the given side that holds a point."""
     return F.struct(*(F.floor(location[axis] / side).alias(axis) for axis in AXES))

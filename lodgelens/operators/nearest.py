@@ -7,6 +7,8 @@ sparse, so however crowded a place is, few sites look at all of it.
 """
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,9 @@ from lodgelens.sources.staging import stage
 # Distances are compared in millimetres, so that floating-point error doesn't decide ties.
 _PLACES = 3
 _TIE_WIDTH = 10.0**-_PLACES
+# Each level halves the cells. Only the hotels of crowded cells go on to the next pass of levels.
+_LEVELS_PER_PASS = 4
+_CROWDED_CELL = 32
 _SITE = ("latitude", "longitude")
 _NEIGHBOUR_SITE = ("neighbour_latitude", "neighbour_longitude")
 
@@ -49,34 +54,48 @@ def _side(widest: float) -> Column:
 
 def _searches(candidates: DataFrame, needed: int, widest: float) -> DataFrame:
     """Per site, a ``reach`` that is sure to hold its neighbours, and the ``level`` of its grid."""
-    point = F.col("point")
-    finest = math.ceil(math.log2(widest / _TIE_WIDTH))
-    levelled = candidates.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(finest))))
-    celled = levelled.withColumn("cell", geo.grid_cell(point, _side(widest)))
-    boxes = [
-        extreme(point[axis]).alias(f"{name}_{axis}")
-        for axis in geo.AXES
-        for name, extreme in (("low", F.min), ("high", F.max))
-    ]
-    cells = celled.groupBy("level", "cell").agg(F.count("*").alias("hotels"), *boxes)
-    full_cells = cells.where(F.col("hotels") >= needed)
-    farthest_corner = geo.norm(
-        *(
-            F.greatest(point[axis] - F.col(f"low_{axis}"), F.col(f"high_{axis}") - point[axis])
-            for axis in geo.AXES
-        )
-    )
-    first_of_site = F.col("position") == 1
-    narrowed = lookup_join(celled.where(first_of_site), full_cells, ["level", "cell"], "inner")
+    unnarrowed = candidates.withColumns({"level": F.lit(0), "reach": F.lit(widest)})
+    options = reduce(DataFrame.unionByName, _narrowed(candidates, needed, widest), unnarrowed)
     return (
-        narrowed.select(*_SITE, "level", (farthest_corner + 2 * _TIE_WIDTH).alias("reach"))
-        .union(candidates.where(first_of_site).select(*_SITE, F.lit(0), F.lit(widest)))
-        .groupBy(*_SITE)
+        options.groupBy(*_SITE)
         .agg(F.max("level").alias("level"), F.min("reach").alias("reach"))
         .withColumn("point", geo.point())
     )
 
 
+def _narrowed(candidates: DataFrame, needed: int, widest: float) -> Iterator[DataFrame]:
+    """Yield the candidates with a ``reach`` for each ``level`` at which their cell is full."""
+    finest = math.ceil(math.log2(widest / _TIE_WIDTH))
+    for first in range(1, finest + 1, _LEVELS_PER_PASS):
+        levels = list(range(first, min(first + _LEVELS_PER_PASS, finest + 1)))
+        is_crowded = (F.col("level") == levels[-1]) & (F.col("hotels") > _CROWDED_CELL)
+        full = stage(
+            _in_full_cells(candidates, levels, needed, widest), crowded=F.count_if(is_crowded)
+        )
+        yield full.frame.drop("hotels")
+        if not full.figures["crowded"]:
+            return
+        candidates = full.frame.where(is_crowded).select(candidates.columns)
+
+
+def _in_full_cells(
+    candidates: DataFrame, levels: list[int], needed: int, widest: float
+) -> DataFrame:
+    """A cell with the ``needed`` hotels is full: none of them need look beyond its far corner."""
+    point = F.col("point")
+    levelled = candidates.withColumn("level", F.explode(F.lit(levels)))
+    celled = levelled.withColumn("cell", geo.grid_cell(point, _side(widest)))
+    cells = celled.groupBy("level", "cell").agg(F.count("*").alias("hotels"), *geo.box("point"))
+    low, high = F.col("low"), F.col("high")
+    far_corner = geo.norm(
+        *(F.greatest(point[axis] - low[axis], high[axis] - point[axis]) for axis in geo.AXES)
+    )
+    full_cells = cells.where(F.col("hotels") >= needed)
+    return lookup_join(celled, full_cells, ["level", "cell"], "inner").select(
+        *candidates.columns, "level", "hotels", (far_corner + 2 * _TIE_WIDTH).alias("reach")
+    )
+
+
 def _pairs_in_reach(candidates: DataFrame, needed: int, widest: float) -> DataFrame:
     """Each site with the candidates inside its reach, and their distance."""
     searches = stage(_searches(candidates, needed, widest), levels=F.collect_set("level"))

@@ -58,17 +58,12 @@ def _cube(side: float) -> Column:
 
 def _cubes(points: DataFrame, side: float) -> DataFrame:
     """Each occupied cube with its size, its smallest id, that id's point, and its bounding box."""
-    low, high = (
-        F.struct(*(extreme(f"point.{axis}").alias(axis) for axis in geo.AXES))
-        for extreme in (F.min, F.max)
-    )
     first = F.min(F.struct("hotel_id", "point"))
     return points.groupBy(_cube(side).alias("cube"), _cube(side * 2).alias("parent")).agg(
         F.count("*").alias("size"),
         first["hotel_id"].alias("leader"),
         first["point"].alias("sample"),
-        low.alias("low"),
-        high.alias("high"),
+        *geo.box("point"),
     )
 
 

@@ -95,7 +95,11 @@ def duplicate_listings(spark: SparkSession, data_dir: str, *, link_m: float = 15
     """
     name_key = F.regexp_replace(F.lower("name"), r"[^\p{L}\p{N}]+", "")
     hotels = read_table(spark, data_dir, "hotels_core")
-    comparable = hotels.where(F.isnotnull("hotel_id") & is_valid_position() & (name_key != ""))
-    groups = proximity_groups(comparable, link_m, name_key).toDF("hotel_id", "canonical_id")
+    placed = hotels.where(F.isnotnull("hotel_id") & is_valid_position())
+    named = placed.withColumn("name_key", name_key).where(F.col("name_key") != "")
+    # Most names belong to a single id, and their listings need no search by distance.
+    names = named.groupBy("name_key").agg((F.min("hotel_id") < F.max("hotel_id")).alias("shared"))
+    namesakes = lookup_join(named, names.where("shared"), "name_key", "left_semi")
+    groups = proximity_groups(namesakes, link_m, F.col("name_key")).toDF("hotel_id", "canonical_id")
     sizes = groups.groupBy("canonical_id").agg(F.count("*").alias("group_size"))
     return lookup_join(groups, sizes.where(F.col("group_size") > 1), "canonical_id", "inner")
