@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.operators.joins import lookup_join
-from lodgelens.sources.staging import stage
+from lodgelens.staging import stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -26,6 +26,6 @@ def distinct_counts(rows: DataFrame, dimensions: Sequence[str], value: str, into
     ``cube`` would shuffle each value once per subset. Here the rows are brought together by value
     before they are repeated. However frequent a value is, it has one row per combination at most.
     """
-    sightings = rows.select(*dimensions, value).dropna(subset=value).distinct().repartition(value)
-    per_subset = for_every_subset(sightings, dimensions).distinct()
+    sightings = rows.where(F.isnotnull(value)).select(*dimensions, value).distinct()
+    per_subset = for_every_subset(sightings.repartition(value), dimensions).distinct()
     return per_subset.groupBy("totalled", *dimensions).agg(F.count("*").alias(into))

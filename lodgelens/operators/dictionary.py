@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
 from lodgelens.operators.joins import lookup_join
-from lodgelens.sources.staging import stage
+from lodgelens.staging import stage
 
 MOST_INLINE_TERMS = 20_000
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.sources.staging import stage
+from lodgelens.staging import stage
 
 MOST_BROADCAST_BYTES = 128 * 2**20
 # What a row and each of its fields take in a broadcast hash table, beyond their values.

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
@@ -11,11 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.functions.language import two_letter_code
+from lodgelens.functions.nulls import has_values
 from lodgelens.functions.text import ALPHABETIC_LETTER, compose, has_letter, matches
-from lodgelens.sources.staging import stage
-from lodgelens.sources.warehouse import Warehouse
+from lodgelens.staging import stage
 
-DETECTOR = "language_detector"
 FALLBACK_LANGUAGE = "en"
 
 # The overlapping grams of one, two and three characters in words that have a '_' at both ends.
@@ -33,7 +31,7 @@ def _word_counts(reviews: DataFrame) -> DataFrame:
     """
     return (
         reviews.select(two_letter_code("language").alias("lang_code"), "text")
-        .dropna()
+        .where(has_values("lang_code", "text"))
         .select("lang_code", F.explode(F.split("text", " ")).alias("word"))
         .groupBy("lang_code", "word")
         .count()
@@ -98,22 +96,6 @@ class LanguageDetector:
         examples = _hashed(counts.frame.withColumn("label", index), F.array("gram"))
         return cls(codes, learner.fit(examples))
 
-    def save(self, warehouse: Warehouse) -> None:
-        """Store the detector as the warehouse's current one; earlier ones stay readable."""
-        folder = f"_models/{DETECTOR}/{uuid.uuid4().hex}" if self.model else None
-        if folder:
-            self.model.save((warehouse.root / folder).path)
-        warehouse.journal(DETECTOR).add({"codes": self.codes, "folder": folder})
-
-    @classmethod
-    def load(cls, warehouse: Warehouse) -> LanguageDetector:
-        stored = warehouse.journal(DETECTOR).last
-        if stored is None:
-            raise FileNotFoundError(f"{warehouse.root.path} holds no language detector")
-        folder = stored["folder"]
-        model = NaiveBayesModel.load((warehouse.root / folder).path) if folder else None
-        return cls(stored["codes"], model)
-
     def detect(
         self, rows: DataFrame, text: Column | str = "text", fallback: str = FALLBACK_LANGUAGE
     ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lodgelens.functions import geo
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.ranking import top_per_group
-from lodgelens.sources.staging import stage
+from lodgelens.staging import stage
 
 # Distances are compared in millimetres, so that floating-point error doesn't decide ties.
 _PLACES = 3

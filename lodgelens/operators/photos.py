@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from lodgelens import schemas
 from lodgelens.functions.documents import parse_object
+from lodgelens.functions.nulls import has_values
 from lodgelens.functions.text import trim
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.ranking import top_per_group
-from lodgelens.sources.staging import stage
+from lodgelens.staging import stage
 
 HTTP_OK = 200
 PHOTOS_PER_HOTEL = 3
@@ -66,7 +67,7 @@ def latest_answers(searches: DataFrame, per_query: int = PHOTOS_PER_HOTEL) -> Da
 
 def searchable(hotels: DataFrame) -> DataFrame:
     """The hotels rows that can be searched for: those with an id and a name."""
-    return hotels.select("hotel_id", "name", "parent_geo").dropna(subset=["hotel_id", "name"])
+    return hotels.select("hotel_id", "name", "parent_geo").where(has_values("hotel_id", "name"))
 
 
 def one_listing_each(hotels: DataFrame) -> DataFrame:

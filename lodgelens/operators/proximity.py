@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lodgelens.functions import geo
 from lodgelens.operators.components import connected_components
 from lodgelens.operators.joins import lookup_join
-from lodgelens.sources.staging import stage
+from lodgelens.staging import stage
 
 SPARSE_CUBE = 32
 

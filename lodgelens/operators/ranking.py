@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodgelens.sources.staging import stage
+from lodgelens.staging import stage
 
 Order = Sequence[Column | str]
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions.text import word_pairs, words_of_any_script
 from lodgelens.operators.dictionary import Dictionary
-from lodgelens.sources.staging import stage
+from lodgelens.staging import stage
 
 # Every term is taken to stand in this many average reviews besides its own.
 _PRIOR_REVIEWS = 10

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lodgelens.operators.dictionary import Dictionary
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.ranking import top_per_group
-from lodgelens.sources.staging import stage
+from lodgelens.staging import stage
 
 _SMOOTHING = 0.05
 # A word is overused if its count lies this many standard deviations above the expected one.

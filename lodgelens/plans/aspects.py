@@ -7,12 +7,13 @@ from lodgelens.functions.documents import object_members
 from lodgelens.functions.labels import is_negative, is_positive
 from lodgelens.functions.language import language_group
 from lodgelens.functions.measures import ratio
+from lodgelens.functions.nulls import has_values
 from lodgelens.functions.text import WORD_CHARACTERS, matches
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.partitioning import spread
 from lodgelens.operators.sentiment.english import english_dictionary, with_compound_score
-from lodgelens.sources.staging import stage
 from lodgelens.sources.tables import read_table
+from lodgelens.staging import stage
 
 # The English words by which a clause is known to be about each aspect.
 ASPECT_WORDS = {
@@ -34,7 +35,8 @@ def aspect_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     is repeated, its last member counts.
     """
     reviews = read_table(spark, data_dir, "hotel_reviews")
-    documents = spread(reviews.select("hotel_id", "additional_ratings").dropna())
+    columns = ("hotel_id", "additional_ratings")
+    documents = spread(reviews.select(*columns).where(has_values(*columns)))
     last_first = documents.withColumn("members", F.reverse(object_members("additional_ratings")))
     mark = F.col("value").cast("int")
 
@@ -67,7 +69,7 @@ def aspect_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     reviews = read_table(spark, data_dir, "hotel_reviews").where(language_group("language") == "en")
     mentions = (
-        spread(reviews.select("hotel_id", "text").dropna())
+        spread(reviews.select("hotel_id", "text").where(has_values("hotel_id", "text")))
         .select("hotel_id", F.explode(F.split("text", CLAUSE_BREAK)).alias("clause"))
         .withColumn("aspect", F.explode(_aspects_named_in("clause")))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions import measures
 from lodgelens.functions.dates import month_number
+from lodgelens.functions.nulls import has_values
 from lodgelens.sources.tables import read_table
 
 BURST_DAYS, BASELINE_DAYS = 3, 90
@@ -46,7 +47,7 @@ def review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotel_rolling_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each hotel's rating over the trailing twelve months against the twelve before."""
     reviews = read_table(spark, data_dir, "hotel_reviews")
-    rated = reviews.dropna(subset=["hotel_id", "created_date", "rating"])
+    rated = reviews.where(has_values("hotel_id", "created_date", "rating"))
     months = rated.groupBy("hotel_id", _review_month()).agg(*measures.rating_totals())
     in_order = Window.partitionBy("hotel_id").orderBy("month_number")
 
@@ -69,7 +70,7 @@ def reviewer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow reviewers by the year of their first review: how many return, and how they rate."""
     reviews = read_table(spark, data_dir, "hotel_reviews")
     cohorts = (
-        reviews.dropna(subset=["user_id", "created_date"])
+        reviews.where(has_values("user_id", "created_date"))
         .groupBy("user_id", F.year("created_date").alias("review_year"))
         .agg(F.count("*").alias("review_count"), *measures.rating_totals())
         .withColumn("cohort_year", F.min("review_year").over(Window.partitionBy("user_id")))
@@ -100,7 +101,7 @@ def review_bursts(
     """
     reviews = read_table(spark, data_dir, "hotel_reviews")
     days = (
-        reviews.dropna(subset=["hotel_id", "review_id", "created_date"])
+        reviews.where(has_values("hotel_id", "review_id", "created_date"))
         .groupBy("hotel_id", F.col("created_date").alias("burst_date"))
         .agg(F.countDistinct("review_id").alias("reviews"))
         .withColumn("day", F.unix_date("burst_date"))

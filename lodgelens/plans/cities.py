@@ -12,9 +12,9 @@ from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.mart import city_averages, listings_with_metrics
 from lodgelens.operators.metrics import rated_review_metrics
 from lodgelens.operators.ranking import top_per_group, value_distribution
-from lodgelens.sources.staging import stage
 from lodgelens.sources.tables import read_table
 from lodgelens.sources.warehouse import Warehouse
+from lodgelens.staging import stage
 
 
 def _rated_hotels(spark: SparkSession, data_dir: str) -> DataFrame:

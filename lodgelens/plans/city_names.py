@@ -11,8 +11,8 @@ from lodgelens.functions.geo import is_valid_position
 from lodgelens.functions.text import fold_place, trim_to_null
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.ranking import top_per_group
-from lodgelens.sources.staging import stage
 from lodgelens.sources.tables import read_table
+from lodgelens.staging import stage
 
 # Map cells of about 2 km and 14 km, in which hotels are likely to share their city.
 CELLS_PER_DEGREE = {"neighbourhood": 64, "area": 8}

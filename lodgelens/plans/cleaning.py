@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from lodgelens.operators.joins import lookup_join, split_by_keys
 from lodgelens.operators.ranking import greatest_per_key, top_per_group
-from lodgelens.sources.staging import stage
 from lodgelens.sources.tables import Table
 from lodgelens.sources.warehouse import Warehouse
+from lodgelens.staging import stage
 
 # Of two rows of one review, the one that is greater in these columns is the current version.
 _REVIEW_PRECEDENCE = (

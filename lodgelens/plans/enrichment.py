@@ -9,9 +9,9 @@ from lodgelens.clock import DEFAULT_RUN_AT
 from lodgelens.functions.documents import is_json_object
 from lodgelens.operators import photos
 from lodgelens.operators.joins import lookup_join, prefilter
-from lodgelens.sources.staging import stage
 from lodgelens.sources.tables import read_table
 from lodgelens.sources.warehouse import Warehouse
+from lodgelens.staging import stage
 
 
 def _append_photos(

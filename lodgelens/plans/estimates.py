@@ -8,20 +8,23 @@ from pyspark.sql import functions as F
 from lodgelens.functions.labels import is_negative, sentiment_label
 from lodgelens.functions.language import language_group
 from lodgelens.functions.measures import sums
+from lodgelens.functions.nulls import has_values
 from lodgelens.functions.text import word_pairs, words
 from lodgelens.operators.hotels import with_city
 from lodgelens.operators.joins import prefilter
 from lodgelens.operators.partitioning import spread
 from lodgelens.operators.ranking import top_per_group
-from lodgelens.sources.staging import stage
 from lodgelens.sources.tables import read_table
 from lodgelens.sources.warehouse import Warehouse
+from lodgelens.staging import stage
 
 # 2^14 registers give a standard error under 1% in at most 8 KB.
 _REVIEWER_SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1_000
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+# Sketches of phrases are large, so those of a group are first merged in this many tasks.
+_SKETCH_MERGERS = 512
 
 
 def approx_city_reviewers(
@@ -34,7 +37,7 @@ def approx_city_reviewers(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     table = warehouse.own_table("reviewer_sketches")
-    reviews = warehouse.read("hotel_reviews").dropna(subset=["user_id", "created_date"])
+    reviews = warehouse.read("hotel_reviews").where(has_values("user_id", "created_date"))
     if table.exists():
         (newest,) = table.read().agg(F.unix_micros(F.max("ingested_at"))).first()
         if newest is not None:
@@ -81,22 +84,24 @@ def approx_complaint_phrases(
     # A sketch that tracks n items is off by at most 3.5 / n of the total: here, by a quarter of
     # min_share, which is the room on either side of the threshold.
     threshold, tracked = min_share * 0.75, math.ceil(14 / min_share)
-    frequent = F.call_function(
-        "approx_top_k", F.col("phrase"), F.lit(math.ceil(2 / min_share)), F.lit(tracked)
-    )
+    sketch = F.call_function("approx_top_k_accumulate", F.col("phrase"), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    frequent = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(2 / min_share)))
+
     reviews = read_table(spark, data_dir, "hotel_reviews")
-    negative = reviews.where(F.isnotnull("text") & is_negative())
-    return (
-        spread(negative.select("language", "text"))
+    phrases = (
+        spread(reviews.where(F.isnotnull("text") & is_negative()).select("language", "text"))
         .select(language_group("language").alias("language_group"), words("text").alias("words"))
-        .select("language_group", F.explode(word_pairs("words")).alias("phrase"))
+        .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .withColumn("phrase", F.explode(word_pairs("words")))
+    )
+    estimates = F.inline("frequent").alias("phrase", "count_estimate")
+    return (
+        phrases.groupBy("language_group", "merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("total_phrases"))
         .groupBy("language_group")
-        .agg(frequent.alias("frequent"), F.count("*").alias("total_phrases"))
-        .select(
-            "language_group",
-            F.inline("frequent").alias("phrase", "count_estimate"),
-            "total_phrases",
-        )
+        .agg(frequent.alias("frequent"), *sums("total_phrases"))
+        .select("language_group", estimates, "total_phrases")
         .where(F.col("count_estimate") >= F.col("total_phrases") * threshold)
     )
 
@@ -119,7 +124,7 @@ def sentiment_audit_sample(
     stratum = ["language_group", "sentiment_label"]
     population = (
         warehouse.read("hotel_reviews")
-        .dropna(subset=["review_id", "sentiment_score", "text"])
+        .where(has_values("review_id", "sentiment_score", "text"))
         .withColumn("language_group", language_group("language"))
         .select(*member, sentiment_label().alias("sentiment_label"))
         .withColumn("ticket", F.xxhash64(F.lit(seed), *member))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from lodgelens import schemas
 from lodgelens.operators.photos import HTTP_OK, open_searches
 from lodgelens.sources import photo_service
-from lodgelens.sources.staging import Written, stage
 from lodgelens.sources.tables import Table
 from lodgelens.sources.warehouse import Warehouse
+from lodgelens.staging import Written, stage
 
 
 def fetch_open_searches(

@@ -13,8 +13,9 @@ from lodgelens.operators.language_detection import LanguageDetector, gram_counts
 from lodgelens.operators.origins import with_origin
 from lodgelens.operators.partitioning import spread
 from lodgelens.operators.sentiment.routing import ReviewScorer, is_scorable
-from lodgelens.sources.staging import stage
+from lodgelens.sources.models import load_detector, save_detector
 from lodgelens.sources.warehouse import Warehouse
+from lodgelens.staging import stage
 
 DEFAULT_TEST_FROM = date(2025, 1, 1)
 
@@ -24,8 +25,8 @@ _SHORTEST_TEST_TEXT = 40
 
 def _stored_detector(warehouse: Warehouse, examples: DataFrame, retrain: bool) -> LanguageDetector:
     if retrain:
-        LanguageDetector.fit(examples).save(warehouse)
-    return LanguageDetector.load(warehouse)
+        save_detector(warehouse, LanguageDetector.fit(examples))
+    return load_detector(warehouse)
 
 
 def language_profiles(

@@ -15,8 +15,8 @@ from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.partitioning import spread
 from lodgelens.operators.sentiment.learned import learn_term_weights, with_learned_score
 from lodgelens.plans.languages import DEFAULT_TEST_FROM
-from lodgelens.sources.staging import stage
 from lodgelens.sources.warehouse import Warehouse
+from lodgelens.staging import stage
 
 UNKNOWN_LANGUAGE = "und"
 

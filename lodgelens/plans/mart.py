@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.functions.measures import REVIEW_TOTALS, measures, review_totals, sums
+from lodgelens.functions.nulls import has_values
 from lodgelens.functions.text import fold_place
 from lodgelens.operators import mart
 from lodgelens.operators.joins import lookup_join, prefilter
 from lodgelens.operators.metrics import rated_review_metrics
 from lodgelens.plans.metrics import metrics_table
-from lodgelens.sources.staging import Written, stage
-from lodgelens.sources.tables import Notes, Table, read_table
+from lodgelens.sources.tables import Notes, Table, find_table, read_table
 from lodgelens.sources.warehouse import Warehouse
+from lodgelens.staging import Written, stage
 
 MART_TABLE, MART_VIEW = "hotel_dashboard", "hotel_dashboard_view"
 DEFAULT_FIRST_BUILD_BEFORE = datetime(2025, 9, 24, tzinfo=timezone.utc)
@@ -66,13 +67,13 @@ def mart_incremental_refresh(
     """Apply the review loads that came since the mart was last brought up to date.
 
     The first run builds a mart from the loads before ``first_build_before``. New loads are added
-    to the stored ``mart_totals``; older reviews aren't aggregated again, so after they were edited
-    or rescored the job has to ``start_over``. Each table records the loads it reflects, which
-    makes a repeated or restarted run harmless. Returns the mart, with ``refreshed`` marking the
-    hotels that the loads could affect; the others are left as they were.
+    to the stored ``mart_totals``. Hotels, photos and older reviews aren't read again, so to take
+    in changes to those the job has to ``start_over``. Each table records the loads it reflects,
+    which makes a repeated or restarted run harmless. Returns the mart, with ``refreshed`` marking
+    the hotels that the loads could affect; the others are left as they were.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    rated = warehouse.read("hotel_reviews").dropna(subset=["hotel_id", "rating"])
+    rated = warehouse.read("hotel_reviews").where(has_values("hotel_id", "rating"))
     totals = warehouse.own_table("mart_totals")
     if start_over or not totals.exists():
         cutoff = (first_build_before - _EPOCH) // timedelta(microseconds=1)
@@ -128,15 +129,15 @@ def _refreshed(stored: DataFrame, totals: DataFrame, is_touched: Column) -> Data
 def hotel_search(spark: SparkSession, data_dir: str, *, place: str = "lam vinh khue") -> DataFrame:
     """Find the hotels of a place, however its name is cased, padded or accented.
 
-    Their ratings are those that the mart shows.
+    A published mart answers directly. Without one, the same values are worked out from the reviews
+    of just those hotels.
     """
-    hotels = read_table(spark, data_dir, "hotels_core")
-    found = stage(hotels.where(fold_place("parent_geo") == fold_place(F.lit(place))))
-    reviews = read_table(spark, data_dir, "hotel_reviews")
-    metrics = rated_review_metrics(prefilter(reviews, found.frame, "hotel_id", found.rows))
-    ratings = metrics.select("hotel_id", "review_count", "average_rating")
-    listings = stage(mart.listings_with_metrics(found.frame, ratings)).frame
-    return mart.with_display_measures(mart.with_city_averages(listings)).select(
+    published = find_table(spark, data_dir, MART_TABLE)
+    if published is None:
+        found = _rated_hotels_in(spark, data_dir, place)
+    else:
+        found = published.where(_is_named("city", place))
+    return found.select(
         "hotel_id",
         "hotel_name",
         "city",
@@ -146,3 +147,16 @@ def hotel_search(spark: SparkSession, data_dir: str, *, place: str = "lam vinh k
         "average_rating_filled",
         "rating_stars",
     )
+
+
+def _is_named(city: str, place: str) -> Column:
+    return fold_place(city) == fold_place(F.lit(place))
+
+
+def _rated_hotels_in(spark: SparkSession, data_dir: str, place: str) -> DataFrame:
+    hotels = stage(read_table(spark, data_dir, "hotels_core").where(_is_named("parent_geo", place)))
+    reviews = read_table(spark, data_dir, "hotel_reviews")
+    metrics = rated_review_metrics(prefilter(reviews, hotels.frame, "hotel_id", hotels.rows))
+    ratings = metrics.select("hotel_id", "review_count", "average_rating")
+    listings = stage(mart.listings_with_metrics(hotels.frame, ratings)).frame
+    return mart.with_display_measures(mart.with_city_averages(listings))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from lodgelens import schemas
 from lodgelens.operators.merge import count_actions, upsert
 from lodgelens.operators.metrics import all_review_metrics, rated_review_metrics
-from lodgelens.sources.staging import Written
 from lodgelens.sources.tables import Table
 from lodgelens.sources.warehouse import Warehouse
+from lodgelens.staging import Written
 
 
 def metrics_table(warehouse: Warehouse) -> Table:

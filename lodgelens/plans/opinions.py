@@ -13,6 +13,7 @@ from lodgelens.functions.labels import (
 )
 from lodgelens.functions.language import language_group
 from lodgelens.functions.measures import share_within
+from lodgelens.functions.nulls import has_values
 from lodgelens.operators.joins import broadcast_if_small, lookup_join
 from lodgelens.operators.offsets import fit_adjusted_ratings
 from lodgelens.operators.ranking import greatest_per_key, top_per_group
@@ -37,7 +38,7 @@ def rating_sentiment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotel_rating_sentiment_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per hotel how well stars and sentiment agree, and count reviews where they clash."""
     reviews = read_table(spark, data_dir, "hotel_reviews")
-    comparable = reviews.dropna(subset=["hotel_id", "sentiment_score"]).where(has_valid_rating())
+    comparable = reviews.where(has_values("hotel_id", "sentiment_score")).where(has_valid_rating())
     rating, score = F.col("rating"), F.col("sentiment_score")
     # Spark's corr fails on a constant column under ANSI rules, and one review is such a column.
     both_vary = (F.min(rating) < F.max(rating)) & (F.min(score) < F.max(score))
@@ -65,7 +66,7 @@ def helpful_reviews(spark: SparkSession, data_dir: str, *, top: int = 3) -> Data
     group = ["hotel_id", "sentiment_label"]
     candidates = (
         read_table(spark, data_dir, "hotel_reviews")
-        .dropna(subset=["hotel_id", "review_id"])
+        .where(has_values("hotel_id", "review_id"))
         .where((is_positive() | is_negative()) & F.col("text").rlike(r"\P{IsWhite_Space}"))
         .withColumn("sentiment_label", sentiment_label())
         .withColumn("votes", F.coalesce("helpful_votes", F.lit(0)))
@@ -96,7 +97,7 @@ def reviewer_adjusted_ratings(
     The run's report says whether the fit converged to within the share ``tolerance``.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    reviews = warehouse.read("hotel_reviews").dropna(subset=["hotel_id", "user_id"])
+    reviews = warehouse.read("hotel_reviews").where(has_values("hotel_id", "user_id"))
     fit = fit_adjusted_ratings(reviews.where(has_valid_rating()), penalty, tolerance)
     warehouse.report(
         "reviewer_adjusted_ratings",

@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.functions.dates import utc_date
-from lodgelens.operators.language_detection import LanguageDetector
 from lodgelens.operators.partitioning import spread
 from lodgelens.operators.sentiment.routing import ReviewScorer, is_scorable
 from lodgelens.plans.metrics import metrics_table, upsert_metrics, widened_metrics
-from lodgelens.sources.staging import Written, stage
+from lodgelens.sources.models import load_detector
 from lodgelens.sources.tables import Notes, Table, read_table
 from lodgelens.sources.warehouse import Warehouse
+from lodgelens.staging import Written, stage
 
 # Numbers of reviews by the first day of their month, such as '2025-03-01'.
 RowsByMonth = dict[str, int]
@@ -44,7 +44,7 @@ def _write_scores(
     scorer = ReviewScorer(
         warehouse.read("english_lexicon"),
         full_rules=full_rules,
-        detector=LanguageDetector.load(warehouse) if use_detector else None,
+        detector=load_detector(warehouse) if use_detector else None,
     )
     scored = scorer.rescore(spread(reviews), _among_first_ids(reviews, limit))
     return table.replace(

@@ -9,9 +9,9 @@ from lodgelens.functions.text import spaced_tokens, words
 from lodgelens.operators.partitioning import spread
 from lodgelens.operators.ranking import top_per_group
 from lodgelens.operators.sentiment.english import english_dictionary
-from lodgelens.sources.staging import stage
 from lodgelens.sources.tables import read_table
 from lodgelens.sources.warehouse import Warehouse
+from lodgelens.staging import stage
 
 NEGATION_REACH = 3
 
@@ -63,7 +63,7 @@ def hotel_praise_and_complaints(spark: SparkSession, data_dir: str, *, top: int
         return F.when(entry["valence"].isNotNull() & negation.isNull(), found)
 
     reviews = _english_texts(read_table(spark, data_dir, "hotel_reviews"))
-    texts = spread(reviews.select("hotel_id", "text").dropna())
+    texts = spread(reviews.select("hotel_id", "text").where(F.isnotnull("hotel_id")))
     tokenised = texts.withColumn("terms", spaced_tokens(F.lower("text")))
     dictionary = english_dictionary(read_table(spark, data_dir, "english_lexicon"))
     mentions = F.array_distinct(F.array_compact(F.transform("entries", mention)))

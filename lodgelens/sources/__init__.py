@@ -1 +1 @@
-"""Reading and writing: delivered sheets, stored tables, staged results, the photo service."""
+"""Reading and writing: delivered sheets, stored tables and models, the photo service."""

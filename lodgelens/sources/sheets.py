@@ -76,6 +76,7 @@ def read_csv_sheet(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def _paths_of(files: DataFrame) -> list[str]:
+    """The list is no longer than the one that Spark itself keeps to read the folder."""
     return [_PATTERN_CHARACTER.sub(r"\\\g<0>", row.file) for row in files.select("file").collect()]
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from lodgelens import schemas
 from lodgelens.operators.joins import broadcast_bytes, broadcast_if_within_bound, lookup_join
 from lodgelens.sources.locations import Journal, Location
-from lodgelens.sources.staging import Written, write_parquet
+from lodgelens.staging import Written, write_parquet
 
 # Upserts are folded into the table once they reach this share of its rows.
 _COMPACT_AT_SHARE = 0.5

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgelens.functions.labels import is_negative
+from lodgelens.functions.nulls import has_values
 from lodgelens.operators.joins import lookup_join
-from lodgelens.sources.staging import stage
 from lodgelens.sources.warehouse import Warehouse
+from lodgelens.staging import stage
 from lodgelens.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 from lodgelens.streaming.sinks import candidates_for, open_sink
 
@@ -34,7 +35,8 @@ def stream_negative_runs(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     reviews = read_stream(warehouse, "hotel_reviews", pace)
-    negative = reviews.where(is_negative()).select(*_DAY, "review_id", "sentiment_score").dropna()
+    columns = [*_DAY, "review_id", "sentiment_score"]
+    negative = reviews.where(is_negative() & has_values(*columns)).select(*columns)
     history = open_sink(warehouse, "negative_reviews", negative.schema)
     alerts = open_sink(warehouse, "negative_runs", NEGATIVE_RUNS)
 

@@ -14,8 +14,8 @@ from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.partitioning import spread
 from lodgelens.operators.scores import PRECEDENCE, winning_updates
 from lodgelens.operators.sentiment.routing import ReviewScorer, is_scorable
-from lodgelens.sources.staging import stage
 from lodgelens.sources.warehouse import Warehouse
+from lodgelens.staging import stage
 from lodgelens.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 from lodgelens.streaming.sinks import candidates_for, open_sink, superseding
 

@@ -56,7 +56,8 @@ def run_stream(
     batch may come again, so applying it twice must do no harm.
     """
     query = (
-        stream.writeStream.outputMode("update")
+        stream.writeStream.queryName(f"{warehouse.namespace}.{job}")
+        .outputMode("update")
         .option("checkpointLocation", (warehouse.root / "_streams" / job).path)
         .trigger(**pace.trigger)
         .foreachBatch(apply_batch)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lodgelens.operators.joins import lookup_join, prefilter
-from lodgelens.sources.staging import Written, stage
 from lodgelens.sources.tables import Table
 from lodgelens.sources.warehouse import Warehouse
+from lodgelens.staging import Written, stage
 from lodgelens.streaming.runner import Pace, run_stream
 
 

@@ -10,8 +10,8 @@ from lodgelens.operators.hotels import hotel_cities
 from lodgelens.operators.joins import broadcast_if_small, lookup_join
 from lodgelens.operators.origins import country_counts
 from lodgelens.operators.ranking import greatest_per_key
-from lodgelens.sources.staging import stage
 from lodgelens.sources.warehouse import Warehouse
+from lodgelens.staging import stage
 from lodgelens.streaming import sinks
 from lodgelens.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
 

@@ -47,6 +47,11 @@ def test_search_folds_the_place_too(spark, given):
     assert sorted(row.city for row in found.collect()) == cities[:2]
 
 
+def test_a_published_mart_answers_a_search_without_the_reviews(spark, awkward_dir, out):
+    mart.dashboard_mart(spark, awkward_dir, out)
+    assert_same_rows(mart.hotel_search(spark, out), duck(awkward_dir, mart_sql.HOTELS_OF_PLACE))
+
+
 def test_new_loads_are_applied_once_over_stops_and_repeats(spark, awkward_dir, out):
     with stopped_before(commit_of(mart.MART_TABLE, 2)):
         mart.mart_incremental_refresh(spark, awkward_dir, out)

@@ -1,6 +1,8 @@
 """Streams end with the batch result, however the rows are ordered, split and interrupted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -42,7 +44,9 @@ class Inbox:
 
     def deliver(self, rows: list[dict]) -> None:
         name = f"{len(list(self._folder.iterdir()))}.parquet"
-        pq.write_table(arrow_table(self._streamed, rows), self._folder / name)
+        draft = self._folder.parent / "draft"
+        pq.write_table(arrow_table(self._streamed, rows), draft)
+        draft.rename(self._folder / name)
 
 
 def forget_last_batch(out: str) -> None:
@@ -75,6 +79,25 @@ def test_shuffled_batches_with_a_stop_and_a_replay(spark, tmp_path, out, job):
     assert_same_rows(result, duck(inbox.data_dir, SQL_OF_JOB[job]))
 
 
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path, out):
+    inbox = Inbox(tmp_path / "inbox", "hotel_reviews")
+    with ThreadPoolExecutor() as pool:
+        pace = Pace(every="200 milliseconds")
+        running = pool.submit(totals.stream_country_stats, spark, inbox.data_dir, out, pace=pace)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for _ in range(2):
+                inbox.deliver([{"hotel_id": "h", "language": "vi"}])
+                # A trigger that looked just before the delivery can end the first wait early.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples(running.result().drop("last_ingested_at")) == [("h", "Vietnam", 2)]
+
+
 def test_a_sheet_delivered_twice_is_loaded_and_quarantined_once(spark, tmp_path, out):
     inbox = Inbox(tmp_path / "inbox", "raw_reviews")
     for _ in range(2):
