@@ -79,7 +79,10 @@ def _normalize(text: Column | str, method: str) -> Column:
 
 
 def compose(text: Column | str) -> Column:
-    """Unicode normalisation form C. Spark allows it in projections and filters only."""
+    """Unicode normalisation form C.
+
+    Spark allows it in projections and filters only, and moves no later filter ahead of it.
+    """
     return _normalize(text, "compose")
 
 

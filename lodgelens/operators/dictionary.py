@@ -31,10 +31,12 @@ class Dictionary:
         hashed = table.select(F.hash("term"), "term", F.to_json(F.struct("entry")))
         entries = hashed.take(most_inline_terms + 1)
         self._table = self._buckets = None
+        self._bucket_count = len(entries) + 1
         if len(entries) > most_inline_terms:
             self._table = stage(table).frame
         else:
-            self._buckets = _hash_buckets(entries, table.schema["entry"].dataType)
+            entry_type = table.schema["entry"].dataType
+            self._buckets = _hash_buckets(entries, self._bucket_count, entry_type)
 
     def look_up(self, rows: DataFrame, terms: str, into: str) -> DataFrame:
         """Add the array ``into``: for each element of the array ``terms``, its entry or null."""
@@ -43,7 +45,7 @@ class Dictionary:
         return rows.withColumn(into, F.transform(terms, self._inline_entry))
 
     def _inline_entry(self, term: Column) -> Column:
-        bucket = F.get(self._buckets, F.pmod(F.hash(term), F.size(self._buckets)))
+        bucket = F.get(self._buckets, F.pmod(F.hash(term), self._bucket_count))
         return F.try_element_at(bucket, term)
 
     def _look_up_by_join(self, rows: DataFrame, terms: str, into: str) -> DataFrame:
@@ -58,9 +60,9 @@ class Dictionary:
         return lookup_join(keyed, found, "_digest").select(*rows.columns, entries.alias(into))
 
 
-def _hash_buckets(entries: list[Row], entry_type: DataType) -> Column:
+def _hash_buckets(entries: list[Row], count: int, entry_type: DataType) -> Column:
     """The entries as a constant array of small maps, since Spark searches a map from end to end."""
-    buckets = [{} for _ in range(len(entries) + 1)]
+    buckets = [{} for _ in range(count)]
     for hashed, term, entry in entries:
-        buckets[hashed % len(buckets)][term] = json.loads(entry)["entry"]
+        buckets[hashed % count][term] = json.loads(entry)["entry"]
     return F.from_json(F.lit(json.dumps(buckets)), ArrayType(MapType(StringType(), entry_type)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lodgelens.functions.language import two_letter_code
 from lodgelens.functions.nulls import has_values
 from lodgelens.functions.text import ALPHABETIC_LETTER, compose, has_letter, matches
+from lodgelens.operators.partitioning import spread
 from lodgelens.staging import stage
 
 FALLBACK_LANGUAGE = "en"
@@ -29,9 +30,9 @@ def _word_counts(reviews: DataFrame) -> DataFrame:
 
     Counting these first leaves the costly cutting into grams to be done once per distinct word.
     """
+    coded = reviews.select(two_letter_code("language").alias("lang_code"), "text")
     return (
-        reviews.select(two_letter_code("language").alias("lang_code"), "text")
-        .where(has_values("lang_code", "text"))
+        spread(coded.where(has_values("lang_code", "text")))
         .select("lang_code", F.explode(F.split("text", " ")).alias("word"))
         .groupBy("lang_code", "word")
         .count()

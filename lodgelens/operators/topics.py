@@ -10,6 +10,7 @@ A term is 'language:word'. Every text also holds the empty word, so its counts a
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lodgelens.functions.text import words_of_any_script
 from lodgelens.operators.dictionary import Dictionary
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.ranking import top_per_group
@@ -22,6 +23,11 @@ _MOST_WORDS_PER_LANGUAGE = 1_000
 _WORDS_PER_LABEL = 5
 
 
+def _with_words(texts: DataFrame) -> DataFrame:
+    distinct = F.array_distinct(words_of_any_script("text"))
+    return texts.withColumn("_words", F.array_append(distinct, ""))
+
+
 def _term(word: Column | str) -> Column:
     return F.concat("language", F.lit(":"), word)
 
@@ -37,11 +43,12 @@ def _word_of_term() -> Column:
 def overused_words(texts: DataFrame, chosen: Column) -> DataFrame:
     """A vocabulary of the words that the ``chosen`` texts use markedly more than the others.
 
-    ``texts`` has their ``language`` and distinct ``words``. Each ``term`` gets a ``position`` in
-    its language: the empty word first, then the most clearly overused.
+    ``texts`` has their ``language`` and ``text``. Each ``term`` gets a ``position`` in its
+    language: the empty word first, then the most clearly overused.
     """
     usage = (
-        texts.withColumns({"chosen": chosen, "word": F.explode(F.array_append("words", ""))})
+        _with_words(texts)
+        .select("language", chosen.alias("chosen"), F.explode("_words").alias("word"))
         .groupBy("language", "word")
         .agg(F.count("*").alias("texts"), F.count_if("chosen").alias("chosen"))
     )
@@ -61,7 +68,7 @@ def overused_words(texts: DataFrame, chosen: Column) -> DataFrame:
 def with_terms(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add the ``terms`` of the vocabulary that each text's ``words`` hold."""
     known = Dictionary(vocabulary, F.col("term"), F.col("term"))
-    candidates = texts.withColumn("_candidates", F.transform(F.array_append("words", ""), _term))
+    candidates = _with_words(texts).withColumn("_candidates", F.transform("_words", _term))
     found = known.look_up(candidates, "_candidates", "_known")
     return found.select(*texts.columns, F.array_compact("_known").alias("terms"))
 

@@ -85,7 +85,7 @@ def load_coercion_report(
 ) -> DataFrame:
     """Count, per id, number and date column of both sheets, the cells a load keeps and loses.
 
-    A load turns unreadable cells into nulls without a word; this shows how many, and where to
+    A load turns unreadable cells into nulls silently; this shows how many, and where to
     look first. The result is stored as ``coercion_report``.
     """
     hotels, reviews = (
@@ -128,24 +128,32 @@ def review_delivery_upsert(
     output_dir: str | None = None,
     *,
     run_at: datetime = DEFAULT_RUN_AT,
+    accepted_only: bool = False,
 ) -> DataFrame:
     """Merge a review delivery into the stored reviews.
 
     The last delivered row of an id replaces all stored rows with that id, score included, or is
-    added. Rows without an id go to ``delivered_reviews_without_id``. Returns the reviews table
-    with each row's ``action``: 'replaced', 'inserted' or 'kept'.
+    added. Rows without an id go to ``delivered_reviews_without_id``. With ``accepted_only``, the
+    delivery first goes through ``review_load_quarantine``, which sets aside all faulty rows.
+    Returns the reviews table with each row's ``action``: 'replaced', 'inserted' or 'kept'.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    sheet = read_sheet(spark, data_dir, "raw_reviews")
-    quarantine = warehouse.table("delivered_reviews_without_id")
-    set_aside = quarantine.replace(sheet.where(as_id("id").isNull()))
+    if accepted_only:
+        review_load_quarantine(spark, data_dir, warehouse.root.path, run_at=run_at)
+        set_aside = warehouse.last_report("review_load_quarantine")["quarantined"]
+        delivered = warehouse.read("accepted_reviews")
+    else:
+        sheet = read_sheet(spark, data_dir, "raw_reviews")
+        quarantine = warehouse.table("delivered_reviews_without_id")
+        set_aside = quarantine.replace(sheet.where(as_id("id").isNull())).rows
+        typed = ingest.typed_reviews(sheet, run_at)
+        delivered = ingest.last_written(typed, "review_id").drop("row_no")
 
     reviews = warehouse.table("hotel_reviews")
-    delivered = ingest.last_written(ingest.typed_reviews(sheet, run_at), "review_id").drop("row_no")
     merged = replace_by_key(reviews.read(), delivered, "review_id")
     actions = count_actions("inserted", "replaced", "kept")
     written = reviews.replace(merged, trace=["action"], **actions)
-    warehouse.report("review_delivery_upsert", **written.figures, quarantined=set_aside.rows)
+    warehouse.report("review_delivery_upsert", **written.figures, quarantined=set_aside)
     return written.frame
 
 

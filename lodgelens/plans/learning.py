@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lodgelens.functions.labels import is_negative, is_rated_high, is_rated_low
 from lodgelens.functions.language import primary_code, two_letter_code
 from lodgelens.functions.measures import share_within
-from lodgelens.functions.text import words_of_any_script
 from lodgelens.operators import topics as mixture
 from lodgelens.operators.dictionary import MOST_INLINE_TERMS
 from lodgelens.operators.joins import lookup_join
@@ -99,7 +98,7 @@ def complaint_topics(
         .where(F.isnotnull("text"))
         .select("hotel_id", language.alias("language"), complains.alias("complains"), "text")
     )
-    texts = spread(reviews).withColumn("words", F.array_distinct(words_of_any_script("text")))
+    texts = spread(reviews)
 
     vocabulary = stage(mixture.overused_words(texts, F.col("complains"))).frame
     complaints = mixture.with_terms(texts.where("complains"), vocabulary)

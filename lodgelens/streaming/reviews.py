@@ -30,17 +30,19 @@ def stream_review_load(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    table: str = "current_reviews",
     run_at: datetime = DEFAULT_RUN_AT,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Load review sheets as they arrive into ``current_reviews``, one row per review.
+    """Load review sheets as they arrive into a table that has one row per review.
 
     The row with the greatest ``row_no`` holds, in whatever order the rows come. Rows without an id
-    go to ``streamed_reviews_without_id``, each once.
+    go to ``streamed_reviews_without_id``, each once. In a warehouse that gets its reviews in no
+    other way, the ``table`` can be ``hotel_reviews``, which the batch jobs read.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     sheets = read_stream(warehouse, "raw_reviews", pace)
-    reviews = open_sink(warehouse, "current_reviews", typed_reviews(sheets, run_at).schema)
+    reviews = open_sink(warehouse, table, typed_reviews(sheets, run_at).schema)
     quarantine = open_sink(warehouse, "streamed_reviews_without_id", sheets.schema)
 
     def apply_batch(sheet: DataFrame, _: int) -> None:

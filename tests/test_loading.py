@@ -84,6 +84,20 @@ def test_quarantine_keeps_raw_cells_and_passes_the_rest_on_typed(spark, given, o
     assert tuples(warehouse.read("accepted_reviews").select("hotel_id", "rating")) == [("7", 5)]
 
 
+def test_a_faulty_edit_leaves_the_stored_review_if_only_accepted_rows_are_merged(spark, given):
+    data_dir = given(
+        hotels_core=[{"hotel_id": "7"}],
+        hotel_reviews=[{"review_id": name, "rating": 3} for name in "ab"],
+        raw_reviews=[
+            {"id": "a", "locationid": "7", "rating": "five"},
+            {"id": "b", "locationid": "7", "rating": "5"},
+        ],
+    )
+    merged = deliveries.review_delivery_upsert(spark, data_dir, accepted_only=True)
+    outcomes = tuples(merged.select("review_id", "rating", "action"))
+    assert outcomes == [("a", 3, "kept"), ("b", 5, "replaced")]
+
+
 @pytest.mark.parametrize(
     "job, table, quarantine",
     [

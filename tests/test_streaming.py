@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from lodgelens.plans.scoring import score_backfill
 from lodgelens.sources.warehouse import Warehouse
 from lodgelens.streaming import alerts, photos, reviews, totals
 from lodgelens.streaming.runner import Pace
@@ -108,6 +109,18 @@ def test_a_sheet_delivered_twice_is_loaded_and_quarantined_once(spark, tmp_path,
     assert Warehouse(spark, out, out).read("streamed_reviews_without_id").count() == 1
 
 
+def test_batch_jobs_can_work_on_the_streamed_reviews(spark, tmp_path, out):
+    inbox = Inbox(tmp_path / "inbox", "raw_reviews", english_lexicon=[])
+    inbox.deliver([{"row_no": n, "id": str(n), "text": "tốt"} for n in (1, 2, 3)])
+    reviews.stream_review_load(spark, inbox.data_dir, out, table="hotel_reviews")
+    score_backfill(spark, inbox.data_dir, out)
+    inbox.deliver([{"row_no": 4, "id": "2", "text": "tệ"}])
+    reviews.stream_review_load(spark, inbox.data_dir, out, table="hotel_reviews")
+    assert score_backfill(spark, inbox.data_dir, out).count() == 1
+    stored = Warehouse(spark, out, out).read("hotel_reviews").select("review_id", "sentiment_score")
+    assert tuples(stored) == [("1", 0.667), ("2", -0.667), ("3", 0.667)]
+
+
 def test_an_edit_moves_a_review_to_another_hotel(spark, tmp_path, out):
     inbox = Inbox(tmp_path / "inbox", "hotel_reviews")
     for day, hotel, rating, score in [(1, "a", 1, -0.5), (3, "b", 4, None), (2, "c", 5, 0.9)]:
