@@ -102,9 +102,9 @@ class LanguageDetector:
     ) -> DataFrame:
         """Add the text's ``detected_language``; a text without letters gets the fallback."""
         if self.model:
-            judged = self.model.transform(_hashed(rows, _disjoint_grams(text)))
+            classified = self.model.transform(_hashed(rows, _disjoint_grams(text)))
         else:
-            judged = rows.withColumn("_code_index", F.lit(0))
+            classified = rows.withColumn("_code_index", F.lit(0))
         code = F.get(F.lit(self.codes).cast("array<string>"), F.col("_code_index").cast("int"))
         detected = F.coalesce(F.when(has_letter(text), code), F.lit(fallback))
-        return judged.select(*rows.columns, detected.alias("detected_language"))
+        return classified.select(*rows.columns, detected.alias("detected_language"))

@@ -87,23 +87,25 @@ def _links(
     verdict = F.col("verdict")
     is_crowded = verdict == "crowded"
     while True:
-        judged = stage(_judged(pairs, side, reach, sparse_cube), crowded=F.count_if(is_crowded))
-        linked = judged.frame.where(verdict == "linked").select("leaders")
+        classified = stage(
+            _classified(pairs, side, reach, sparse_cube), crowded=F.count_if(is_crowded)
+        )
+        linked = classified.frame.where(verdict == "linked").select("leaders")
         yield linked.select("leaders.*")
 
-        sparse = judged.frame.where(verdict == "sparse")
+        sparse = classified.frame.where(verdict == "sparse")
         compared = _expand(sparse, points.select(_cube(side), "point"))
         yield compared.where(geo.chord_m(F.col("a"), F.col("b")) <= reach).select("leaders.*")
 
-        if not judged.figures["crowded"]:
+        if not classified.figures["crowded"]:
             return
         side /= 2
         halves = _cubes(points, side)
-        undecided = judged.frame.where(is_crowded).join(linked, "leaders", "left_anti")
+        undecided = classified.frame.where(is_crowded).join(linked, "leaders", "left_anti")
         pairs = _expand(undecided, halves.select("parent", F.struct(*halves.columns)))
 
 
-def _judged(pairs: DataFrame, side: float, reach: float, sparse_cube: int) -> DataFrame:
+def _classified(pairs: DataFrame, side: float, reach: float, sparse_cube: int) -> DataFrame:
     """Drop the pairs that are too far apart, and call the rest 'linked', 'sparse' or 'crowded'."""
     a, b = F.col("a"), F.col("b")
     gaps = (

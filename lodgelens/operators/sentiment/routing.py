@@ -59,10 +59,10 @@ class ReviewScorer:
         declared = declared_route("language")
         if self._detector:
             undecided_text = F.when(where & declared.isNull(), F.col("text"))
-            judged = self._detector.detect(reviews, undecided_text)
+            examined = self._detector.detect(reviews, undecided_text)
             is_vietnamese = F.col("detected_language") == "vi"
         else:
-            judged, is_vietnamese = reviews, looks_vietnamese("text")
+            examined, is_vietnamese = reviews, looks_vietnamese("text")
         detected = F.when(is_vietnamese, LEXICON_ROUTE).otherwise(COMPOUND_ROUTE)
         route = F.when(where, F.coalesce(declared, detected))
-        return judged.select(*reviews.columns, route.alias("route"))
+        return examined.select(*reviews.columns, route.alias("route"))

@@ -76,8 +76,8 @@ def _faulty_rows(sheet: DataFrame, known_hotels: DataFrame) -> DataFrame:
     }
     reasons = F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
     checked = lookup_join(lookup_join(cells, listed, "hotel_id"), last_rows, "review_id")
-    judged = checked.select("row_no", "review_id", reasons.alias("reasons"))
-    return judged.where(F.size("reasons") > 0)
+    verdicts = checked.select("row_no", "review_id", reasons.alias("reasons"))
+    return verdicts.where(F.size("reasons") > 0)
 
 
 def load_coercion_report(

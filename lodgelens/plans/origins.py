@@ -1,4 +1,4 @@
-"""Where travellers come from, judged by the language they declare for their reviews."""
+"""Where travellers come from, going by the language they declare for their reviews."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -49,6 +49,17 @@ def test_exports_load_like_the_sheet(spark, tmp_path, given, out, sheet):
     assert_same_rows(read_table(spark, out, "hotel_reviews"), expected.drop("row_no"))
 
 
+def test_a_cut_off_export_fails_the_load_and_leaves_the_old_table(spark, tmp_path, out, sheet):
+    export = tmp_path / "exports" / "a.csv"
+    write_csv(export, sheet, sheet.column_names, lineterminator="\n")
+    loaded = load_review_exports(spark, str(export.parent), out).drop("row_no").toArrow()
+    # The damage is made up for the test: a last row that ends after its second cell.
+    export.write_bytes(export.read_bytes() + b"999,12")
+    with pytest.raises(Exception, match="MALFORMED"):
+        load_review_exports(spark, str(export.parent), out)
+    assert_same_rows(read_table(spark, out, "hotel_reviews"), loaded)
+
+
 @pytest.mark.parametrize(
     "headers, complaint",
     [
