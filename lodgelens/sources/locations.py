@@ -55,11 +55,14 @@ class Location:
             stream.close()
 
     def create_json(self, content: dict) -> None:
+        self.create(json.dumps(content, default=str).encode())
+
+    def create(self, content: bytes) -> None:
         """Write a new file that appears whole or not at all."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         stream = self._file_system.create(draft._handle, False)
         try:
-            stream.write(json.dumps(content, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._file_system.rename(draft._handle, self._handle):

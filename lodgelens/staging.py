@@ -1,5 +1,6 @@
 """Writing a DataFrame once and reading it back, with figures gathered on the way."""
 
+from collections.abc import Mapping
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -17,23 +18,34 @@ class Written(NamedTuple):
 
 
 def write_parquet(
-    frame: DataFrame, path: str, *, partition_by: str | None = None, **figures: Column
+    frame: DataFrame,
+    path: str,
+    *,
+    partition_by: str | None = None,
+    options: Mapping[str, str] | None = None,
+    **figures: Column,
 ) -> Written:
     """Write to a new folder. The aggregates in ``figures`` cost no second pass over the rows."""
     observation = Observation()
     aggregates = (figure.alias(name) for name, figure in figures.items())
     observed = frame.observe(observation, F.count("*").alias("rows"), *aggregates)
-    observed.write.parquet(path, partitionBy=partition_by)
+    observed.write.options(**(options or {})).parquet(path, partitionBy=partition_by)
     values = dict(observation.get)
     read_back = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return Written(read_back, values.pop("rows"), values)
 
 
-def stage(frame: DataFrame, *, partition_by: str | None = None, **figures: Column) -> Written:
+def stage(
+    frame: DataFrame,
+    *,
+    partition_by: str | None = None,
+    options: Mapping[str, str] | None = None,
+    **figures: Column,
+) -> Written:
     """Write an intermediate result to the shared folder.
 
     This cuts the lineage in a way that survives the loss of executors, lets several readers prune
     columns, and gives the planner the true size when it decides whether to broadcast.
     """
     path = scratch_path(frame.sparkSession, "stage")
-    return write_parquet(frame, path, partition_by=partition_by, **figures)
+    return write_parquet(frame, path, partition_by=partition_by, options=options, **figures)
