@@ -40,8 +40,11 @@ def starts_run(*columns: np.ndarray) -> np.ndarray:
 
 def unpack(values: pa.Array, dtype: np.dtype | type) -> tuple[np.ndarray, np.ndarray]:
     """View non-null binary or string values as numbers, end to end, with their offsets."""
-    _, offsets, data = values.cast(pa.large_binary()).buffers()
-    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+    if not len(values):
+        return np.empty(0, dtype), np.zeros(1, np.int64)
+    _, offsets, data = values.buffers()
+    width = np.int64 if values.type in (pa.large_binary(), pa.large_string()) else np.int32
+    offsets = np.frombuffer(offsets, width)[values.offset :][: len(values) + 1].astype(np.int64)
     content = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
     return content, (offsets - offsets[0]) // content.itemsize
 
