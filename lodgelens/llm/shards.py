@@ -10,10 +10,12 @@ from front to back, and resumes at any slot with one seek.
 
 import hashlib
 import json
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -168,6 +170,7 @@ def _write_shard(pieces: pa.Table, folder: str, layout: Layout) -> pa.Table:
     )
 
 
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    """Hadoop's name for the S3 scheme isn't PyArrow's."""
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+def _file_system(folder: str) -> tuple[FileSystem, str]:
+    """Unlike Hadoop, PyArrow wants its URIs escaped, and has another name for the S3 scheme."""
+    uri = folder if re.match(r"\w+:", folder) else f"file://{folder}"
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe="/:@"))
