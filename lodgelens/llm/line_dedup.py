@@ -11,12 +11,13 @@ Every line is first compared with one pivot, which settles a crowd of near copie
 Only the strays that this leaves outside the pivot's component meet the bucket's other lines.
 """
 
-import random
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodgelens.llm.corpus import KEY, corpus_order, join_decisions, keyed_texts
@@ -25,9 +26,13 @@ from lodgelens.operators.joins import broadcast_if_small, lookup_join
 from lodgelens.staging import stage
 
 _PADDING = " \t\r"
+_BORROWING_REACH = 3
 _BITMAP_WORDS = 16
 _STRAYS_PER_TASK = 128
 _WAVE_GROWTH = 64
+_FAST_MAP_SETTING, _FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit", 18
+# Hashes hardly repeat, so Parquet would build its dictionaries in vain.
+_HASH_FILES = {"parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
@@ -50,7 +55,15 @@ class LineSimilarity:
             raise ValueError("shingle_characters, bands and band_size must be positive")
 
     def shingles(self, line: str) -> Column:
-        return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{self.shingle_characters}}}))."))
+        """The 64-bit hashes of all shingles of a line that is at least as long as one."""
+        width = 4 * self.shingle_characters
+
+        def hashes(codes: Column) -> Column:
+            offsets = F.sequence(F.lit(1), F.length(codes) - width + 1, F.lit(4))
+            return F.transform(offsets, lambda at: F.xxhash64(F.substring(codes, at, width)))
+
+        # As the variable of a lambda, the encoded line isn't copied again for each shingle.
+        return F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0]
 
 
 def dedup_lines(documents: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -74,7 +87,8 @@ def line_removals(documents: DataFrame, similarity: LineSimilarity = LineSimilar
     occurrences = stage(
         lines.join(wanted, "line_id", "left").select(
             *KEY, "line_no", "line_id", F.when(F.col("wanted"), F.col("line")).alias("line")
-        )
+        ),
+        options=_HASH_FILES,
     ).frame
     texts = occurrences.where(F.isnotnull("line")).select("line_id", "line").distinct()
     components = _components(members, stage(texts).frame, similarity)
@@ -92,55 +106,72 @@ def line_removals(documents: DataFrame, similarity: LineSimilarity = LineSimilar
 
 
 def _lines(documents: DataFrame) -> DataFrame:
+    # Trimming a set of characters reads the whole line, so it is kept for lines that need it.
+    line = F.col("line")
+    is_padded = F.greatest(*(line.startswith(space) | line.endswith(space) for space in _PADDING))
+    trimmed = F.when(is_padded, F.btrim(line, F.lit(_PADDING))).otherwise(line)
     return (
         keyed_texts(documents)
         .select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumn("line", F.btrim("line", F.lit(_PADDING)))
+        .withColumn("line", trimmed)
         .where(F.col("line") != "")
         .withColumn("line_id", F.xxhash64("line"))
     )
 
 
+@contextmanager
+def _roomy_aggregates(spark: SparkSession) -> Iterator[None]:
+    """Let generated code keep more groups in its fast hash map. Results don't depend on it."""
+    before = spark.conf.get(_FAST_MAP_SETTING)
+    spark.conf.set(_FAST_MAP_SETTING, max(int(before), _FAST_MAP_BITS))
+    try:
+        yield
+    finally:
+        spark.conf.set(_FAST_MAP_SETTING, before)
+
+
 def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The ``buckets`` of each distinct line, one for each band of its signature.
 
-    Each shingle is hashed once and falls into one of ``band_size`` parts. A band takes the minimum
-    of every part under its own permutation, so a shingle costs one comparison a band. Rows stay
-    partitioned by line, which keeps the shingles out of the shuffle and inside generated code.
+    This is one-permutation hashing, densified by rotation (Shrivastava and Li, ICML 2014). A
+    shingle is hashed once and competes for the minimum of one bin; an empty bin borrows from the
+    next few, or else takes its ring's minimum. Shingles are aggregated as they are made, so only
+    signatures are shuffled.
     """
     # UTF-16 gives every character its own offset; a string would be searched from its start.
-    width = 2 * similarity.shingle_characters
+    width, bands = 2 * similarity.shingle_characters, similarity.bands
     offsets = F.sequence(F.lit(1), F.length("units") - width + 1, F.lit(2))
-    hashes = (
-        lines.select("line_id", "line")
-        .where(F.substring("line", similarity.shingle_characters + 1, 1) != "")
-        .dropDuplicates(["line_id"])
+    bins = [f"bin_{number}" for number in range(bands * similarity.band_size)]
+    minima = (F.expr(f"min(hash) FILTER (WHERE bin = {n}) AS {own}") for n, own in enumerate(bins))
+    signatures = (
+        lines.where(F.substring("line", similarity.shingle_characters + 1, 1) != "")
         .select("line_id", F.encode("line", "UTF-16LE").alias("units"))
         .select("line_id", "units", F.explode(offsets).alias("offset"))
         .select("line_id", F.xxhash64(F.substring("units", F.col("offset"), width)).alias("hash"))
+        .withColumn("bin", F.shiftright(F.col("hash").bitwiseAND(0xFFFF) * len(bins), 16))
+        .groupBy("line_id")
+        .agg(*minima)
     )
-    part = F.shiftright(F.col("hash").bitwiseAND(0xFFFF) * similarity.band_size, 16)
-    bands = {f"band_{n}": mask for n, mask in enumerate(_masks(similarity.bands))}
-    minima = hashes.groupBy("line_id", part).agg(
-        *(F.min(F.col("hash").bitwiseXOR(mask)).alias(band) for band, mask in bands.items())
-    )
-    buckets = (F.bit_xor(F.xxhash64(band, F.lit(n))) for n, band in enumerate(bands))
-    return minima.groupBy("line_id").agg(F.array(*buckets).alias("buckets"))
+    # A band has one bin of each ring, so borrowing within rings never gives it a shingle twice.
+    rings = {f"ring_{start}": bins[start : start + bands] for start in range(0, len(bins), bands)}
 
+    def bucket(band: int) -> Column:
+        nearest = [(band + step) % bands for step in range(_BORROWING_REACH)]
+        filled = (F.coalesce(*(own[n] for n in nearest), ring) for ring, own in rings.items())
+        return F.xxhash64(F.lit(band), *filled)
 
-def _masks(count: int) -> list[int]:
-    """Signed 64-bit masks whose leading bits lie evenly apart, so that they pick unlike minima."""
-    spacing = 2**64 // count
-    draw = random.Random(0)
-    return [n * spacing + draw.randrange(spacing // 4) - 2**63 for n in range(count)]
+    least = {ring: F.array_min(F.array(*own)) for ring, own in rings.items()}
+    buckets = F.array(*map(bucket, range(bands))).alias("buckets")
+    return signatures.withColumns(least).select("line_id", buckets)
 
 
 def _bucket_members(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """A row for each line in each bucket of several lines, with the bucket's ``size`` and ``pivot``.
+    """A row for each line in each shared bucket, with the bucket's ``size`` and ``pivot``.
 
     The pivot is the line whose buckets are the fullest, which tends to be the original of the rest.
     """
-    signatures = stage(_band_keys(lines, similarity)).frame
+    with _roomy_aggregates(lines.sparkSession):
+        signatures = stage(_band_keys(lines, similarity), options=_HASH_FILES).frame
     entries = signatures.select("line_id", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     members = stage(
