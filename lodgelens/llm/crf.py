@@ -32,9 +32,8 @@ class Crf:
 
     def potentials(self, features: Features) -> np.ndarray:
         """By item and label, the factor that the item's own features contribute."""
-        scores = np.array(
-            [np.bincount(features.items, w.take(features.ids), features.count) for w in self.weights]
-        )
+        count, items, ids = features
+        scores = np.array([np.bincount(items, own.take(ids), count) for own in self.weights])
         return np.ascontiguousarray(np.exp(scores - scores.max(axis=0)).T)
 
     def marginals(self, potentials: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgelens.functions.text import matches
 from lodgelens.llm import arrays
 from lodgelens.llm.corpus import is_drawn, whole_text
 from lodgelens.llm.crf import Crf, Features, fit_crf
@@ -114,7 +115,7 @@ def _sample_passages(documents: DataFrame, per_language: int) -> pa.Table:
     shares = F.create_map(*(F.lit(v) for lang, size in sizes for v in (lang, per_language / size)))
     passages = (
         labelled.where(is_drawn(shares[F.col("lang")] if sizes else 0, "doc_id", "text"))
-        .select("lang", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("passage"))
+        .select("lang", F.explode(matches("text", _PASSAGE)).alias("passage"))
         .where(F.col("passage").rlike(r"\p{L}"))
         .distinct()
     )

@@ -229,7 +229,7 @@ def _verify(
     neighbourhoods = UnionFind()
     neighbourhoods.union(neighbours)
     involved = neighbours.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    members = neighbourhoods.find(sets.drop("signature").join(involved, "set_id"), "set_id", "group")
+    members = neighbourhoods.find(sets.join(involved, "set_id"), "set_id", "group")
     weight = F.greatest("shingles", F.lit(forest.block_shingles // forest.block_documents))
     placed = with_running_weight(members, ["group"], ["set_id"], weight).select(
         "first.doc_id", "first.text_hash", "set_id", "copies", *_PLACE
@@ -310,7 +310,7 @@ def _count_links(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[
 def _jaccard(
     shingles: np.ndarray, sizes: np.ndarray, first: np.ndarray, second: np.ndarray
 ) -> np.ndarray:
-    """The similarities of the ``first`` sets to the ``second``, by products of incidence matrices."""
+    """The similarities of the ``first`` sets to the ``second``, by matrix products."""
     order = np.argsort(shingles)
     is_new = arrays.starts_run(shingles[order])
     is_shared = ~(is_new & np.roll(is_new, -1))

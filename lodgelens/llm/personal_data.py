@@ -21,7 +21,7 @@ from lodgelens.llm.tasks import text_function
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind:string,start:long,end:long,disguised:boolean>>"
 _ARROW_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()})
+    pa.struct(zip(("kind", "start", "end", "disguised"), ("string", "int64", "int64", "bool")))
 )
 
 # The look-behinds and possessive repeats change no match; they keep long runs from being rescanned.

@@ -18,7 +18,9 @@ from lodgelens.llm.corpus import whole_text
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "entropy")
 
-_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+_ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 _LEAST_ASSIGNED = 12
 _ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 _HEX_RUN = "[0-9a-f]{16,}"
@@ -26,7 +28,7 @@ _KEY_CHARACTER = "[A-Za-z0-9+/_-]"
 
 
 class CharacterClass(NamedTuple):
-    """Strings that fit ``pattern`` count as random from so many ``bits`` a character in a window."""
+    """Strings that fit ``pattern`` count as random from so many ``bits`` a character."""
 
     pattern: str
     alphabet: str

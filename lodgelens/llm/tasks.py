@@ -45,7 +45,7 @@ def ship_library(spark: SparkSession) -> None:
 def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], columns: str
 ) -> DataFrame:
-    """Run ``compute`` on each partition. It yields arrays by name, which are cast to ``columns``."""
+    """Run ``compute`` on each partition. It yields arrays by name, to be cast to ``columns``."""
     ship_library(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(columns))
 

@@ -156,7 +156,7 @@ class Bucket:
         return (queries.astype(float) @ self.vectors[members].T.astype(float)).astype(np.int64)
 
     def _within_angle(self, direction: np.ndarray, angle: float, most: int) -> np.ndarray | None:
-        """The members that the query's largest coordinates leave, unless over ``most`` are scanned."""
+        """The members that the query's largest coordinates leave, if ``most`` suffice."""
         directions, order, ordered = self._coordinate_index
         focus = np.argsort(-np.abs(direction))[:_FOCUS_COORDINATES]
         to_axes = np.arccos(np.clip(direction[focus], -1, 1))

@@ -47,7 +47,8 @@ def quality_model(spark):
 
 def test_held_out_documents_get_their_language(spark):
     data_dir = sample_dir("sf0.01")
-    rows = document_languages(spark, data_dir).join(read_corpus(spark, data_dir), "doc_id").collect()
+    predicted = document_languages(spark, data_dir)
+    rows = predicted.join(read_corpus(spark, data_dir), "doc_id").collect()
     assert all(row.held_out == is_held_out(row.doc_id) and 0 <= row.score <= 1 for row in rows)
     right = [row.lang_pred == row.lang for row in rows if row.held_out]
     assert len(right) > 200 and sum(right) / len(right) > 0.98
@@ -64,7 +65,10 @@ def test_held_out_documents_get_their_quality(spark):
 
 @pytest.mark.parametrize(
     "query, table, wrong",
-    [(document_languages, "documents", {"lang": "xx"}), (document_quality, "labels", {"quality": 0})],
+    [
+        (document_languages, "documents", {"lang": "xx"}),
+        (document_quality, "labels", {"quality": 0}),
+    ],
 )
 def test_neither_held_out_labels_nor_row_order_matter(spark, tmp_path, query, table, wrong):
     data_dir = sample_dir("sf0.001")

@@ -54,7 +54,8 @@ def test_union_find_merges_chains_and_stars_over_several_calls(spark):
     sets = UnionFind()
     for part in (links[:170], [], links[170:]):
         sets.union(frame(spark, "a long, b long", *part))
-    assert dict(sets.find(spark.range(-150, 150), "id", "root").collect()) == components(nodes, links)
+    roots = sets.find(spark.range(-150, 150), "id", "root")
+    assert dict(roots.collect()) == components(nodes, links)
 
 
 def test_one_line_of_each_component_stays(spark, monkeypatch, without_broadcasts):
@@ -97,15 +98,18 @@ def test_line_dedup_keeps_odd_rows_and_their_columns(spark):
     assert tuples(result) == tuples(expected)
 
 
-@pytest.mark.parametrize("forest", [Forest(), Forest(crowd=8, block_documents=16, block_shingles=999)])
+@pytest.mark.parametrize(
+    "forest", [Forest(), Forest(crowd=8, block_documents=16, block_shingles=999)]
+)
 def test_classes_and_links_are_those_of_all_pairs(spark, forest, without_broadcasts):
     rng = random.Random(4)
     crowd, boilerplate = " ".join(words(rng, 150)), prose(rng, 9)
     texts = [edited(rng, crowd, rng.randint(0, 4)) for _ in range(90)] + [crowd.upper()] * 40
     texts += [f"{boilerplate} {prose(rng, rng.randint(1, 4))}" for _ in range(60)]
     texts += [prose(rng, 6) for _ in range(40)] + drifting(rng, prose(rng, 500), 4, 70)
+    texts += ["Hi", "hi!"]
     # Exactly at the threshold, and just under it.
-    texts += ["a b c d e f g h", "a b c d e f g h i", "s t u v w x y", "s t u v w x y z", "Hi", "hi!"]
+    texts += ["a b c d e f g h", "a b c d e f g h i", "s t u v w x y", "s t u v w x y z"]
     for _ in range(10):
         texts += drifting(rng, " ".join(words(rng, 60)), 4, 1)
     rng.shuffle(texts)

@@ -25,7 +25,8 @@ PLAIN_RULES = {
     "access": ("AKIA[A-Z0-9]+", lambda match: len(match[0]) >= 18),
     "hex": ("[0-9a-f]+", lambda match: len(match[0]) >= 16),
 }
-FRAGMENTS = [*"=: \"'\n😀é", "token=", "API_Key", "ſecret=", "AKIA", "QQ77QQ7", "deadbeef", "0a1b2c3"]
+FRAGMENTS = [*"=: \"'\n😀é", "token=", "API_Key", "ſecret=", "AKIA", "QQ77QQ7"]
+FRAGMENTS += ["deadbeef", "0a1b2c3"]
 
 
 def plain_spans(text):

@@ -21,7 +21,8 @@ def brute_force(queries, vectors, k):
             for vec_id, vector in vectors
             if vec_id != query_id
         )
-        yield from ((query_id, n, vec_id, -score) for n, (score, vec_id) in enumerate(scored[:k], 1))
+        for rank, (negated, vec_id) in enumerate(scored[:k], start=1):
+            yield query_id, rank, vec_id, -negated
 
 
 def by_sql(data_dir):
@@ -34,7 +35,7 @@ def test_uneven_lengths_ties_and_huge_scores_over_several_waves(spark):
     rng = np.random.default_rng(1)
     spread = (rng.normal(size=(2_000, 3)) * rng.lognormal(4, 0.2, size=(2_000, 1))).astype(int)
     odd = [[0, 0, 0], [], [5], [0, 0, 0, 2**30 + 1], [0, 0, 0, 2**30 + 3], [0, 0, 0, -9]]
-    vectors = [*np.abs(spread[:900]).tolist(), *spread[900:].tolist(), *[[90, 90, 90]] * 1_000, *odd]
+    vectors = np.abs(spread[:900]).tolist() + spread[900:].tolist() + [[90, 90, 90]] * 1_000 + odd
     rows = list(zip(rng.permutation(len(vectors)).tolist(), vectors))
     rows += rows[:3]
     queries = rows[::40] + rows[-9:]
