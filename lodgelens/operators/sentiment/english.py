@@ -58,8 +58,9 @@ def _value_in_context(index: Column) -> Column:
 
 def with_entries(rows: DataFrame, tokens: Column, dictionary: Dictionary) -> DataFrame:
     """Add three parallel arrays: ``_tokens``, their lower-cased ``_terms`` and ``_entries``."""
-    tokenised = rows.withColumn("_tokens", tokens)
-    lowered = tokenised.withColumn("_terms", F.transform("_tokens", lambda token: F.lower(token)))
+    # Lowering the tokens as one string is much cheaper than a lambda for each.
+    terms = F.split(F.lower(F.array_join("_tokens", "\n")), "\n")
+    lowered = rows.withColumn("_tokens", tokens).withColumn("_terms", terms)
     return dictionary.look_up(lowered, "_terms", "_entries")
 
 

@@ -13,7 +13,7 @@ from lodgelens.operators.sentiment import english
 
 BOOST, NEGATION, EMPHATIC_NEVER = 0.293, -0.74, 1.25
 
-# The method's negators, intensifiers, hedges and commonest emoticons. They supplement the
+# The method's negators, intensifiers, hedges, emoticons, emoji and idioms. They supplement the
 # lexicon table, which wins wherever it has the same term.
 NEGATORS = """
     aint arent cannot cant couldnt darent despite didnt doesnt dont hadnt hasnt havent isnt mightnt
@@ -32,19 +32,34 @@ HEDGES = """
     occasionally partly scarce scarcely slight slightly somewhat sort-of sorta sortof
 """.split()
 HEDGE_PHRASES = ("just enough", "kind of", "sort of")
+# An emoticon is eyes, perhaps a nose, and a mouth, which gives it its valence.
+_EYES, _NOSES = ":;=", ("", "-", "^")
+_MOUTHS = {")": 2.0, "))": 2.6, "]": 2.0, "d": 2.3, "p": 1.2, "*": 2.0}
+_MOUTHS |= {"(": -1.9, "((": -2.6, "[": -1.9, "/": -1.4, "\\": -1.3, "|": -0.5, "@": -2.4}
 EMOTICONS = {
-    ":)": 2.0,
+    **{e + n + mouth: valence for e in _EYES for n in _NOSES for mouth, valence in _MOUTHS.items()},
     ":-)": 1.3,
-    ":d": 2.3,
     ";)": 0.9,
-    "<3": 1.9,
-    ":(": -1.9,
     ":-(": -1.5,
     ":'(": -2.2,
-    ":/": -1.4,
+    "<3": 1.9,
+    "</3": -2.9,
+    "^^": 1.8,
+    "^_^": 2.0,
+    "-_-": -1.2,
+}
+# Common emoji by valence. Any other is read as its Unicode name.
+_EMOJI_BY_VALENCE = {
+    3.0: "😍🥰🤩😘❤♥💕💖💙💚💯",
+    2.0: "👍👌👏🙌😀😃😄😁😊☺😋🤗🥳🎉⭐🌟",
+    1.0: "🙂😉😌🙏✨✅",
+    -1.0: "😐😑😕🙁🙄😬",
+    -2.0: "👎☹😞😔😟😒😢😩😫😖😤❌",
+    -3.0: "😠😡🤬😭😱🤢🤮💔💩",
 }
+EMOJI = {emoji: valence for valence, group in _EMOJI_BY_VALENCE.items() for emoji in group}
 
-# Phrases in which a lexicon word takes the phrase's valence instead of its own.
+# Phrases that count as one token with this valence, whatever their words mean on their own.
 IDIOMS = {
     "bad ass": 1.5,
     "beating heart": 3.1,
@@ -59,8 +74,6 @@ IDIOMS = {
 
 _EMOJI_BLOCKS = (range(0x2600, 0x27C0), range(0x1F300, 0x1FB00))
 _EMOJI = "[" + "".join(f"{chr(block[0])}-{chr(block[-1])}" for block in _EMOJI_BLOCKS) + "]"
-# Where an idiom can lie around its lexicon word: first and last position, relative to the word.
-_IDIOM_SPANS = ((0, 2), (0, 1), (-1, 1), (-1, 0), (-2, 0))
 
 
 def extended_dictionary(lexicon: DataFrame) -> Dictionary:
@@ -73,7 +86,7 @@ def with_extended_score(
     rows: DataFrame, text: Column, dictionary: Dictionary, into: str = "score"
 ) -> DataFrame:
     """Score by the complete rule set, given an ``extended_dictionary``."""
-    described = _with_emoji_described(rows.withColumn("_text", text))
+    described = _with_emoji_as_tokens(rows.withColumn("_text", text), dictionary)
     prepared = english.with_entries(described, _tokens("_text"), dictionary)
     has_plain_token = F.exists(
         "_tokens", lambda token: (token != F.upper(token)) | (token == F.lower(token))
@@ -87,15 +100,15 @@ def _supplement(spark: SparkSession) -> DataFrame:
         *((term, "negator", NEGATION) for term in NEGATORS),
         *((term, "booster", BOOST) for term in INTENSIFIERS),
         *((term, "booster", -BOOST) for term in HEDGES),
-        *((term, "valence", valence) for term, valence in EMOTICONS.items()),
+        *((term, "valence", valence) for term, valence in (EMOTICONS | EMOJI | IDIOMS).items()),
     ]
     records = json.dumps([dict(zip(schemas.ENGLISH_LEXICON.names, entry)) for entry in entries])
     parsed = F.from_json(F.lit(records), ArrayType(schemas.ENGLISH_LEXICON))
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
-def _with_emoji_described(rows: DataFrame) -> DataFrame:
-    """Replace each emoji in ``_text`` by its Unicode name."""
+def _with_emoji_as_tokens(rows: DataFrame, dictionary: Dictionary) -> DataFrame:
+    """Set each emoji in ``_text`` apart, or its Unicode name if the dictionary lacks it."""
 
     def of_character(method: str) -> Column:
         return F.java_method(F.lit("java.lang.Character"), F.lit(method), F.col("code_point"))
@@ -106,21 +119,22 @@ def _with_emoji_described(rows: DataFrame) -> DataFrame:
     names = Dictionary(code_points, of_character("toString"), F.lower(of_character("getName")))
 
     def describe(so_far: Column, emoji: Column) -> Column:
-        name = F.concat(F.lit(" "), F.coalesce(emoji["_name"], F.lit("")), F.lit(" "))
-        return F.replace(so_far, emoji["_emoji"], name)
+        token = F.when(emoji["_entry"].isNull(), emoji["_name"]).otherwise(emoji["_emoji"])
+        return F.replace(so_far, emoji["_emoji"], F.concat_ws(" ", F.lit(""), token, F.lit("")))
 
     found = rows.withColumn("_emoji", F.array_distinct(matches("_text", _EMOJI)))
-    described = F.aggregate(F.arrays_zip("_emoji", "_name"), F.col("_text"), describe)
-    return names.look_up(found, "_emoji", "_name").withColumn("_text", described)
+    known = dictionary.look_up(names.look_up(found, "_emoji", "_name"), "_emoji", "_entry")
+    described = F.aggregate(F.arrays_zip("_emoji", "_name", "_entry"), F.col("_text"), describe)
+    return known.withColumn("_text", described)
 
 
 def _tokens(text: str) -> Column:
-    """The pieces between white space.
+    """The idioms, and the other pieces between white space.
 
     A piece loses its outer punctuation only if three characters remain, so emoticons stay whole.
     """
     solid, mark = r"\P{IsWhite_Space}", r"\p{Punct}"
-    word = f"{solid}{{3,}}(?<!{mark})"
+    word = f"(?i:{'|'.join(IDIOMS)})(?={mark}*+(?!{solid}))|{solid}{{3,}}(?<!{mark})"
     return matches(text, f"(?:{mark}++(?={word}))?({word}|{solid}+){mark}*", 1)
 
 
@@ -130,14 +144,12 @@ def _term_at(index: Column) -> Column:
 
 def _value_in_context(index: Column) -> Column:
     """A token's valence after all rules that look at its neighbours."""
-    at = {offset: _term_at(index + offset) for offset in range(-3, 3)}
+    at = {offset: _term_at(index + offset) for offset in range(-3, 2)}
 
     def phrase(first: int, last: int) -> Column:
         return F.concat_ws(" ", *(at[offset] for offset in range(first, last + 1)))
 
-    idioms = F.from_json(F.lit(json.dumps(IDIOMS)), "map<string, double>")
-    in_idiom = (F.try_element_at(idioms, phrase(*span)) for span in _IDIOM_SPANS)
-    valence = F.coalesce(*in_idiom, english.entry_at(index)["valence"])
+    valence = english.entry_at(index)["valence"]
     after_no = (at[-1] == "no") | (at[-2] == "no") | ((at[-3] == "no") & at[-1].isin("or", "nor"))
     hedged = phrase(-2, -1).isin(*HEDGE_PHRASES) | phrase(-3, -2).isin(*HEDGE_PHRASES)
     start = english.away_from_zero(

@@ -25,7 +25,12 @@ ASPECT_WORDS = {
     "location": ("location", "view", "beach", "neighbourhood"),
     "value": ("price", "prices", "value"),
 }
-CLAUSE_BREAK = r"[.!?;\n]| but |, and "
+_ASPECT_OF = {word: aspect for aspect, words in ASPECT_WORDS.items() for word in words}
+_ASPECT_WORD = f"(?<![{WORD_CHARACTERS}])(?i:{'|'.join(_ASPECT_OF)})(?![{WORD_CHARACTERS}])"
+# A statement ends after its closing marks, which may stress it, or at a "but".
+_STATEMENT_BREAK = r"(?<=[.!?;\n])(?![.!?;\n])| (?i:but) "
+# A clause runs to the first aspect, and on to the last comma before the next one.
+_CLAUSE = rf"(?s)\G.*?{_ASPECT_WORD}[^,]*+(?:,(?![^,]*?{_ASPECT_WORD})[^,]*+)*+,?"
 
 
 def aspect_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +70,14 @@ def aspect_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score what each hotel's English reviews say about its rooms, service and other aspects.
 
     Many reviews give no marks for aspects, and one score for a whole text hides that it praises
-    the staff but not the bed. So each clause that names an aspect is scored on its own.
+    the staff but not the bed. So each clause that names an aspect is scored on its own. Clauses
+    end with their sentence, at a "but", and at a comma between two aspects.
     """
     reviews = read_table(spark, data_dir, "hotel_reviews").where(language_group("language") == "en")
     mentions = (
         spread(reviews.select("hotel_id", "text").where(has_values("hotel_id", "text")))
-        .select("hotel_id", F.explode(F.split("text", CLAUSE_BREAK)).alias("clause"))
+        .select("hotel_id", F.explode(F.split("text", _STATEMENT_BREAK)).alias("statement"))
+        .select("hotel_id", F.explode(matches("statement", _CLAUSE)).alias("clause"))
         .withColumn("aspect", F.explode(_aspects_named_in("clause")))
     )
     dictionary = english_dictionary(read_table(spark, data_dir, "english_lexicon"))
@@ -87,8 +94,6 @@ def aspect_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _aspects_named_in(text: str) -> Column:
-    aspect_of = {word: aspect for aspect, words in ASPECT_WORDS.items() for word in words}
-    aspects = F.create_map(*(F.lit(item) for pair in aspect_of.items() for item in pair))
-    whole_word = f"(?<![{WORD_CHARACTERS}])(?:{'|'.join(aspect_of)})(?![{WORD_CHARACTERS}])"
-    named = matches(F.lower(text), whole_word)
+    aspects = F.create_map(*(F.lit(item) for pair in _ASPECT_OF.items() for item in pair))
+    named = matches(F.lower(text), _ASPECT_WORD)
     return F.array_distinct(F.transform(named, lambda word: aspects[word]))

@@ -1,6 +1,6 @@
 """The results of ``aspects`` in DuckDB SQL."""
 
-from lodgelens.plans.aspects import ASPECT_WORDS, CLAUSE_BREAK
+from lodgelens.plans.aspects import ASPECT_WORDS
 from lodgelens.plans.scorers_sql import COMPOUND_SCORE_BY_ROW, numbered
 from lodgelens.plans.shared_sql import LANGUAGE_GROUP, words
 
@@ -21,9 +21,25 @@ ASPECT_MARKS = """
     FROM members WHERE mark IN ('1', '2', '3', '4', '5') GROUP BY hotel_id, aspect"""
 
 _ASPECTS = ", ".join(f"('{aspect}', {list(names)})" for aspect, names in ASPECT_WORDS.items())
+_NAMES = [name for names in ASPECT_WORDS.values() for name in names]
 _CLAUSES = f"""(
-    SELECT hotel_id, unnest(regexp_split_to_array(text, '{CLAUSE_BREAK}')) AS text
-    FROM hotel_reviews WHERE hotel_id IS NOT NULL AND {LANGUAGE_GROUP} = 'en')"""
+    WITH sentences AS (
+        SELECT hotel_id, unnest(regexp_extract_all(text, '[^.!?;\\n]+[.!?;\\n]*')) AS text
+        FROM hotel_reviews WHERE hotel_id IS NOT NULL AND {LANGUAGE_GROUP} = 'en'),
+    statements AS MATERIALIZED (
+        SELECT row_number() OVER () AS statement_no, hotel_id, string_split(text, ',') AS parts
+        FROM (
+            SELECT hotel_id, unnest(regexp_split_to_array(text, '(?i) but ')) AS text
+            FROM sentences)),
+    parts AS (
+        SELECT statement_no, hotel_id, unnest(parts) AS text, generate_subscripts(parts, 1) AS place
+        FROM statements),
+    counted AS (
+        SELECT *, count(*) FILTER (list_has_any({words("text")}, {_NAMES}))
+            OVER (PARTITION BY statement_no ORDER BY place) AS naming_parts
+        FROM parts)
+    SELECT hotel_id, string_agg(text, ',' ORDER BY place) AS text
+    FROM counted GROUP BY hotel_id, statement_no, greatest(naming_parts, 1))"""
 
 ASPECT_SCORES = f"""
     WITH {numbered(_CLAUSES)}

@@ -108,6 +108,24 @@ def test_extended_rules(spark, lexicon):
     assert dict(scored.collect()) == normalised(sums)
 
 
+def test_idioms_emoticons_and_emoji_need_no_lexicon_but_yield_to_one(spark):
+    sums = {
+        "room👍": 2.0,
+        "not 👍🏽": 2.0 * -0.74,
+        "😡😡": -6.0,
+        "🙂": -0.5,
+        "room =] ;-D": 2.0 + 2.3 + 0.733,
+        "(To die for)": 3.0,
+        "it was the bomb, yeah right": 3.0 - 2.0,
+        "the bomber": 0,
+        "a kiss of death!": -1.5 - 0.292,
+    }
+    entries = [("🙂", "valence", -0.5), ("death", "valence", -3.0)]
+    lexicon = frame(spark, "term string, kind string, weight double", *entries)
+    scored = with_extended_score(texts(spark, sums), F.col("text"), extended_dictionary(lexicon))
+    assert dict(scored.collect()) == normalised(sums)
+
+
 def test_extended_rules_agree_broadly_with_the_core_rules(spark):
     data_dir = sample_dir("sf0.001")
     core = en_compound_score(spark, data_dir).withColumnRenamed("score", "core")
