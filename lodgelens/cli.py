@@ -17,6 +17,7 @@ from lodgelens.schemas import SchemaError
 from lodgelens.session import build_session
 from lodgelens.sources.locations import WriteConflict
 from lodgelens.sources.photo_service import PhotoService, http_service
+from lodgelens.sources.warehouse import UnfinishedJob
 from lodgelens.streaming.runner import Pace
 
 ACCESS_KEY_VARIABLE = "PHOTO_SERVICE_KEY"
@@ -74,6 +75,7 @@ _HELP = {
     "data_dir": "the warehouse, or the folder of input tables, to read",
     "output_dir": "the warehouse to write to; without one, the job makes a dry run",
     "run_at": "the instant to stamp on new rows; default: now",
+    "date_formats": "patterns such as d/M/yyyy for the dates that aren't yyyy-MM-dd",
     "pace": "keep running, with a batch at this interval; default: catch up and stop",
     "service": f"the address of the photo search; its access key is in {ACCESS_KEY_VARIABLE}",
 }
@@ -83,6 +85,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     is_required = parameter.default is parameter.empty
     if parameter.annotation is bool:
         reading = {"action": argparse.BooleanOptionalAction}
+    elif parameter.annotation == Sequence[str]:
+        reading = {"nargs": "+", "metavar": "TEXT"}
     else:
         reader, placeholder = _READERS[parameter.annotation]
         reading = {"type": reader, "metavar": placeholder}
@@ -124,7 +128,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("lodgelens").setLevel(logging.INFO)
     try:
         result = job(build_session(options.pop("master")), **options)
-    except (FileNotFoundError, SchemaError, WriteConflict) as problem:
+    except (FileNotFoundError, SchemaError, UnfinishedJob, WriteConflict) as problem:
         sys.exit(f"{job.__name__}: {problem}")
     if save_to:
         result.write.parquet(save_to)

@@ -1,5 +1,7 @@
 """Lenient typing of spreadsheet cells: what can't be read becomes null and never fails a load."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +34,10 @@ def as_double(cell: Column | str) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def as_date(cell: Column | str) -> Column:
-    """A calendar date yyyy-MM-dd; a valid time of day after it is dropped."""
-    return _read(cell, _DATE, "date")
+def as_date(cell: Column | str, formats: Sequence[str] = ()) -> Column:
+    """A calendar date yyyy-MM-dd; a valid time of day after it is dropped.
+
+    Other cells are read by the first of ``formats``, such as 'd/M/yyyy', that fits them.
+    """
+    others = (F.try_to_date(trim(cell), pattern) for pattern in formats)
+    return F.coalesce(_read(cell, _DATE, "date"), *others)

@@ -1,7 +1,8 @@
 """From sheet rows, where every cell is text, to rows of the typed tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ REVIEW_COLUMNS: ColumnMap = {
     "triptype": ("trip_type", F.col),
 }
 
+DATE_CELLS = ("createddate", "staydate")
 HOTEL_SOURCE = "excel"
 
 
@@ -55,9 +57,13 @@ def typed_hotels(sheet: DataFrame, run_at: datetime) -> DataFrame:
     return _typed(sheet, HOTEL_COLUMNS, schemas.HOTELS, **stamps)
 
 
-def typed_reviews(sheet: DataFrame, run_at: datetime) -> DataFrame:
+def typed_reviews(
+    sheet: DataFrame, run_at: datetime, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """One reviews row per sheet row, preceded by its ``row_no``."""
-    return _typed(sheet, REVIEW_COLUMNS, schemas.REVIEWS, ingested_at=run_at)
+    read_date = partial(as_date, formats=date_formats)
+    dates = {cell: (REVIEW_COLUMNS[cell][0], read_date) for cell in DATE_CELLS}
+    return _typed(sheet, REVIEW_COLUMNS | dates, schemas.REVIEWS, ingested_at=run_at)
 
 
 def last_written(typed: DataFrame, key: str) -> DataFrame:

@@ -8,6 +8,7 @@ from lodgelens.functions.geo import lat_long
 from lodgelens.functions.labels import rating_stars, sentiment_label
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.photos import cover_photos
+from lodgelens.staging import stage
 
 # The measures whose gaps are filled, and the city average that fills each.
 CITY_AVERAGES = {
@@ -46,7 +47,13 @@ def listings_with_metrics(hotels: DataFrame, metrics: DataFrame) -> DataFrame:
         "longitude",
     )
     widened = schemas.add_missing_columns(metrics, schemas.METRICS).select(schemas.METRICS.names)
-    return lookup_join(listings, widened, "hotel_id")
+    return listings.join(widened, "hotel_id", "left")
+
+
+def illustrated_listings(hotels: DataFrame, metrics: DataFrame, photos: DataFrame) -> DataFrame:
+    """The listings with their measures and the ``photo_url`` of their cover."""
+    covers = cover_photos(photos).select("hotel_id", "photo_url")
+    return listings_with_metrics(hotels, metrics).join(covers, "hotel_id", "left")
 
 
 def city_averages() -> list[Column]:
@@ -77,8 +84,10 @@ def with_display_measures(listings: DataFrame) -> DataFrame:
 
 
 def build_mart(hotels: DataFrame, metrics: DataFrame, photos: DataFrame) -> DataFrame:
-    """One mart row per hotels row. ``metrics`` has one row per hotel and may lack sentiment."""
-    listings = with_display_measures(with_city_averages(listings_with_metrics(hotels, metrics)))
-    covers = cover_photos(photos).select("hotel_id", "photo_url")
-    mart = lookup_join(listings, covers, "hotel_id").withColumn("lat_long", lat_long())
+    """One mart row per hotels row. ``metrics`` has one row per hotel and may lack sentiment.
+
+    Everything that goes by hotel is joined first and once, since the city averages read it too.
+    """
+    listings = stage(illustrated_listings(hotels, metrics, photos)).frame
+    mart = with_display_measures(with_city_averages(listings)).withColumn("lat_long", lat_long())
     return mart.select(*MART_COLUMNS)

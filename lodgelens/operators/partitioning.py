@@ -1,6 +1,20 @@
-"""Parallelism for work that is heavy per row."""
+"""How rows are dealt to tasks and to the partitions of stored tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_CHARACTERS_WITHIN_RANGE = 7
+_PARTITIONS = 4096
+
+
+def key_range(key: str) -> Column:
+    """The partition of an id. Ids that differ only in their last seven characters share one.
+
+    Numbers that were issued around the same time thus lie together, and a day's changes touch few
+    partitions. Ranges are hashed to a fixed number of partitions, which also suits random ids.
+    """
+    stem = F.left(key, F.length(key) - _CHARACTERS_WITHIN_RANGE)
+    return F.pmod(F.hash(stem), F.lit(_PARTITIONS))
 
 
 def spread(scan: DataFrame) -> DataFrame:

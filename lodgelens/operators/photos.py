@@ -88,12 +88,21 @@ def ladder_queries() -> dict[int, Column]:
 
 
 def with_ladder(hotels: DataFrame, answers: DataFrame) -> DataFrame:
-    """Add ``query_N`` and ``found_N`` for each rung; ``found_N`` is null while it is unanswered."""
-    ladders = hotels.withColumns({f"query_{n}": query for n, query in ladder_queries().items()})
+    """Add ``query_N`` and ``found_N`` for each rung; ``found_N`` is null while it is unanswered.
+
+    Most hotels are found on the first rung. Only the others go on through the further joins.
+    """
     outcomes = answers.select("query_text", "found")
-    for rung in (NAME_AND_CITY_RUNG, NAME_RUNG, CITY_RUNG):
+
+    def climb(ladders: DataFrame, rung: int) -> DataFrame:
         query = f"query_{rung}"
-        ladders = lookup_join(ladders, outcomes.toDF(query, f"found_{rung}"), query)
+        return ladders.join(outcomes.toDF(query, f"found_{rung}"), query, "left")
+
+    asked = hotels.withColumns({f"query_{n}": query for n, query in ladder_queries().items()})
+    tried = stage(climb(asked, NAME_AND_CITY_RUNG)).frame
+    is_found = F.col(f"found_{NAME_AND_CITY_RUNG}").eqNullSafe(True)
+    climbed = climb(climb(tried.where(~is_found), NAME_RUNG), CITY_RUNG)
+    ladders = climbed.unionByName(tried.where(is_found), allowMissingColumns=True)
     # All hotels share the last query, so its outcome is a single value and needs no join.
     generic = outcomes.where(F.col("query_text") == GENERIC_QUERY).select("found").scalar()
     return ladders.withColumn(f"found_{GENERIC_RUNG}", generic)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from lodgelens.operators.ranking import greatest_per_key
 
 # Of two updates for one review, the one that is greater in these columns holds.
-PRECEDENCE = ("scored_at", "sentiment_score")
+_PRECEDENCE = ("scored_at", "sentiment_score")
 
 
 def winning_updates(updates: DataFrame) -> DataFrame:
     """The update that holds for each review. A null score is one too: it withdraws the score."""
-    return greatest_per_key(updates.where(F.isnotnull("review_id")), ["review_id"], by=PRECEDENCE)
+    return greatest_per_key(updates.where(F.isnotnull("review_id")), ["review_id"], by=_PRECEDENCE)

@@ -30,16 +30,42 @@ def create_base_tables(
 
 
 def compact_table(spark: SparkSession, data_dir: str, *, table: str) -> DataFrame:
-    """Rewrite a table of the warehouse ``data_dir`` as one folder.
+    """Rewrite a table of the warehouse ``data_dir`` as one folder, or one for each partition.
 
-    Streams and appends leave many small folders, and the catalog only shows upserted rows once
-    they are folded in. No other job may write to the table meanwhile. Returns its rows.
+    Appends leave many small folders. No other job may write to the table meanwhile. Returns its
+    rows.
     """
     stored = Warehouse(spark, data_dir, data_dir).own_table(table)
     stored.compact()
     return stored.read()
 
 
+def expired_folders(
+    spark: SparkSession, data_dir: str, *, table: str, keep_versions: int = 10
+) -> DataFrame:
+    """List the folders of a warehouse's table that its last ``keep_versions`` writes don't need.
+
+    They hold replaced rows or stem from failed writes, and a retention rule can remove each
+    ``path``. Keep the versions that streams and incremental jobs have yet to catch up with.
+    """
+    if keep_versions < 1:
+        raise ValueError("the current version has to be kept")
+    stored = Warehouse(spark, data_dir, data_dir).own_table(table)
+    if not stored.exists():
+        raise FileNotFoundError(f"{data_dir} holds no table {table}")
+    oldest = max(stored.version - keep_versions, 0) + 1
+    needed = {part for n in range(oldest, stored.version + 1) for part in stored.parts(n)}
+    partly_needed = {part.partition("/")[0] for part in needed}
+    expired = []
+    for write in stored.folder.names():
+        # Later folders may belong to a write that is still under way.
+        if write.startswith("v") and write < f"v{oldest:08d}" and write not in needed:
+            ranges = (stored.folder / write).names() if write in partly_needed else ()
+            folders = [f"{write}/{name}" for name in ranges if "=" in name] or [write]
+            expired += [(stored.folder / part).path for part in folders if part not in needed]
+    return spark.createDataFrame([(path,) for path in sorted(expired)], "path string")
+
+
 def _column_profile(name: str, table: DataFrame) -> DataFrame:
     columns = [
         F.struct(

@@ -1,5 +1,6 @@
 """Finding and removing what repeated loads have left in the stored tables."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,16 +84,21 @@ def photo_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return written.frame.select(*key, *shown, *trace)
 
 
-def orphan_hotel_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_hotel_ids(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tables: Sequence[str] = ("hotel_reviews", "hotel_photos", "prior_metrics"),
+) -> DataFrame:
     """Find reviews, photos and metrics of hotels that aren't listed and so never reach the mart.
 
     One row per table and hotel id, null included, with its rows and their share of the table.
+    ``tables`` can be any that have a ``hotel_id``; those that don't exist are passed over.
     """
     warehouse = Warehouse(spark, data_dir)
-    names = ("hotel_reviews", "hotel_photos", "prior_metrics", "hotel_metrics")
     references = [
         table.read().select(F.lit(name).alias("table_name"), "hotel_id")
-        for name in names
+        for name in tables
         if (table := warehouse.table(name)).exists()
     ]
     by_hotel = reduce(DataFrame.unionByName, references).groupBy("table_name", "hotel_id")

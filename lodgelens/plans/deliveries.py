@@ -1,5 +1,6 @@
 """Checking a delivery, and merging it into the stored tables instead of replacing them."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,36 +13,45 @@ from lodgelens.functions.text import trim_to_null
 from lodgelens.operators import ingest
 from lodgelens.operators.joins import broadcast_if_small, lookup_join
 from lodgelens.operators.merge import count_actions, replace_by_key, update_matches
-from lodgelens.sources.sheets import read_sheet
+from lodgelens.sources.sheets import delivery_id, read_sheet
 from lodgelens.sources.warehouse import Warehouse
+from lodgelens.staging import stage
 
 # The columns of each sheet in which a load can lose information.
 _AUDITED_HOTEL_COLUMNS = ("locationid", "parentgeoid", "latitude", "longitude")
 _AUDITED_REVIEW_COLUMNS = ("id", "locationid", "rating", "helpfulvotes", "createddate", "staydate")
 
 
+def _quarantine(warehouse: Warehouse, name: str, rows: DataFrame, sheet: str) -> int:
+    """Add rows to a quarantine under the ``load_id`` of their delivery, once, and count them."""
+    table, load_id = warehouse.table(name), delivery_id(warehouse.spark, warehouse.data_dir, sheet)
+    earlier = table.read().where(F.col("load_id") == load_id).count() if table.exists() else 0
+    return earlier or table.append(rows.withColumn("load_id", F.lit(load_id))).rows
+
+
 def review_load_quarantine(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     *,
     run_at: datetime = DEFAULT_RUN_AT,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Split a review delivery into accepted rows and rows that break a rule.
 
-    ``accepted_reviews`` gets the former, typed; ``quarantined_reviews`` the latter, as delivered,
-    with their reasons. Returns one row per sheet row and rule that it breaks.
+    The former, typed, replace ``accepted_reviews``. The latter are added to ``quarantined_reviews``
+    as delivered, with their reasons. Returns one row per sheet row and rule that it breaks.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     sheet = read_sheet(spark, data_dir, "raw_reviews")
     delivered_hotels = read_sheet(spark, data_dir, "raw_hotels").select(as_id("locationid"))
     known_hotels = warehouse.read("hotels_core").select("hotel_id").union(delivered_hotels)
     # The rules run on a few narrow columns; the prose only meets their verdicts.
-    faults = broadcast_if_small(_faulty_rows(sheet, known_hotels))
+    faults = broadcast_if_small(_faulty_rows(sheet, known_hotels, date_formats))
 
     faulty = sheet.join(faults.select("row_no", "reasons"), "row_no")
-    sound = ingest.typed_reviews(sheet.join(faults, "row_no", "left_anti"), run_at)
-    quarantined = warehouse.table("quarantined_reviews").replace(faulty).rows
+    sound = ingest.typed_reviews(sheet.join(faults, "row_no", "left_anti"), run_at, date_formats)
+    quarantined = _quarantine(warehouse, "quarantined_reviews", faulty, "raw_reviews")
     accepted = warehouse.table("accepted_reviews").replace(sound.drop("row_no")).rows
     delivered = sheet.count()
     if accepted + quarantined != delivered:
@@ -54,8 +64,8 @@ def _is_unreadable(cell: str, typed: Column) -> Column:
     return trim_to_null(cell).isNotNull() & typed.isNull()
 
 
-def _faulty_rows(sheet: DataFrame, known_hotels: DataFrame) -> DataFrame:
-    bad_dates = [_is_unreadable(cell, as_date(cell)) for cell in ("createddate", "staydate")]
+def _faulty_rows(sheet: DataFrame, known_hotels: DataFrame, formats: Sequence[str]) -> DataFrame:
+    bad_dates = [_is_unreadable(cell, as_date(cell, formats)) for cell in ingest.DATE_CELLS]
     cells = sheet.select(
         "row_no",
         as_id("id").alias("review_id"),
@@ -129,6 +139,7 @@ def review_delivery_upsert(
     *,
     run_at: datetime = DEFAULT_RUN_AT,
     accepted_only: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Merge a review delivery into the stored reviews.
 
@@ -139,22 +150,25 @@ def review_delivery_upsert(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     if accepted_only:
-        review_load_quarantine(spark, data_dir, warehouse.root.path, run_at=run_at)
+        folders = (spark, data_dir, warehouse.root.path)
+        review_load_quarantine(*folders, run_at=run_at, date_formats=date_formats)
         set_aside = warehouse.last_report("review_load_quarantine")["quarantined"]
         delivered = warehouse.read("accepted_reviews")
     else:
         sheet = read_sheet(spark, data_dir, "raw_reviews")
-        quarantine = warehouse.table("delivered_reviews_without_id")
-        set_aside = quarantine.replace(sheet.where(as_id("id").isNull())).rows
-        typed = ingest.typed_reviews(sheet, run_at)
-        delivered = ingest.last_written(typed, "review_id").drop("row_no")
+        nameless = sheet.where(as_id("id").isNull())
+        set_aside = _quarantine(warehouse, "delivered_reviews_without_id", nameless, "raw_reviews")
+        typed = ingest.typed_reviews(sheet, run_at, date_formats)
+        delivered = stage(ingest.last_written(typed, "review_id").drop("row_no")).frame
 
     reviews = warehouse.table("hotel_reviews")
-    merged = replace_by_key(reviews.read(), delivered, "review_id")
+    portion = reviews.touched_by(delivered)
+    merged = replace_by_key(portion.rows, delivered, "review_id")
     actions = count_actions("inserted", "replaced", "kept")
-    written = reviews.replace(merged, trace=["action"], **actions)
-    warehouse.report("review_delivery_upsert", **written.figures, quarantined=set_aside)
-    return written.frame
+    written = reviews.replace(merged, portion, trace=["action"], **actions)
+    counts = written.figures | {"kept": written.figures["kept"] + portion.others.count()}
+    warehouse.report("review_delivery_upsert", **counts, quarantined=set_aside)
+    return written.frame.unionByName(portion.others.withColumn("action", F.lit("kept")))
 
 
 def hotel_delivery_upsert(
@@ -172,8 +186,8 @@ def hotel_delivery_upsert(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     sheet = read_sheet(spark, data_dir, "raw_hotels")
-    quarantine = warehouse.table("delivered_hotels_without_id")
-    set_aside = quarantine.replace(sheet.where(as_id("locationid").isNull()))
+    nameless = sheet.where(as_id("locationid").isNull())
+    set_aside = _quarantine(warehouse, "delivered_hotels_without_id", nameless, "raw_hotels")
 
     hotels = warehouse.table("hotels_core")
     stored = hotels.read()
@@ -189,5 +203,5 @@ def hotel_delivery_upsert(
     )
     actions = count_actions("inserted", "updated", "kept")
     written = hotels.replace(merged, trace=["action"], **actions)
-    warehouse.report("hotel_delivery_upsert", **written.figures, quarantined=set_aside.rows)
+    warehouse.report("hotel_delivery_upsert", **written.figures, quarantined=set_aside)
     return written.frame

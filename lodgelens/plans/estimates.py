@@ -10,10 +10,11 @@ from lodgelens.functions.language import language_group
 from lodgelens.functions.measures import sums
 from lodgelens.functions.nulls import has_values
 from lodgelens.functions.text import word_pairs, words
-from lodgelens.operators.hotels import with_city
-from lodgelens.operators.joins import prefilter
+from lodgelens.operators.hotels import hotel_cities, with_city
+from lodgelens.operators.joins import lookup_join, prefilter
 from lodgelens.operators.partitioning import spread
 from lodgelens.operators.ranking import top_per_group
+from lodgelens.sources.changes import Changes, changes_since, signed
 from lodgelens.sources.tables import read_table
 from lodgelens.sources.warehouse import Warehouse
 from lodgelens.staging import stage
@@ -32,28 +33,60 @@ def approx_city_reviewers(
 ) -> DataFrame:
     """Estimate the distinct reviewers per city and year, per city, and overall.
 
-    ``reviewer_sketches`` keeps a HyperLogLog sketch per city and year. A later run only adds
-    sketches of the loads that came since, and all figures are unions of the stored sketches.
+    ``reviewer_sketches`` keeps a HyperLogLog sketch per city and year, and all figures are unions
+    of these. A later run merges in the rows that came since. Nothing can be taken out of a sketch,
+    so a city that has lost a review, or whose hotels have changed, is sketched anew.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     table = warehouse.own_table("reviewer_sketches")
-    reviews = warehouse.read("hotel_reviews").where(has_values("user_id", "created_date"))
-    if table.exists():
-        (newest,) = table.read().agg(F.unix_micros(F.max("ingested_at"))).first()
-        if newest is not None:
-            reviews = reviews.where(F.col("ingested_at") > F.timestamp_micros(F.lit(newest)))
-    table.append(
-        with_city(reviews, warehouse.read("hotels_core"))
-        .groupBy("city", F.year("created_date").alias("review_year"))
-        .agg(
-            F.count("*").alias("review_count"),
-            # Hashed first, because the sketch would pass over an empty id.
-            F.hll_sketch_agg(F.xxhash64("user_id"), _REVIEWER_SKETCH_BITS).alias("reviewers"),
-            F.max("ingested_at").alias("ingested_at"),
-        )
-    )
+    reviews = changes_since(warehouse, "hotel_reviews", table.notes.get("reviews"))
+    cities = hotel_cities(warehouse.read("hotels_core").where(F.isnotnull("parent_geo")))
+    # A row without a year records which hotels each city had.
+    rosters = cities.groupBy("city").agg(F.bit_xor(F.xxhash64("hotel_id")).alias("roster"))
+    if reviews.rows is None:
+        sketches = _sketches(_visits(signed(reviews.table), cities))
+    else:
+        sketches = _updated_sketches(table.read(), reviews, cities, rosters)
+    rows = sketches.unionByName(rosters, allowMissingColumns=True)
+    stored = table.replace(rows, notes={"reviews": reviews.mark}).frame.where(F.isnull("roster"))
     estimate = F.hll_sketch_estimate(F.hll_union_agg("reviewers")).alias("reviewer_estimate")
-    return table.read().rollup("city", "review_year").agg(*sums("review_count"), estimate)
+    return stored.rollup("city", "review_year").agg(*sums("review_count"), estimate)
+
+
+def _visits(reviews: DataFrame, cities: DataFrame) -> DataFrame:
+    used = reviews.where(has_values("user_id", "created_date"))
+    year = F.year("created_date").alias("review_year")
+    return lookup_join(used, cities, "hotel_id", "inner").select("city", year, "user_id", "sign")
+
+
+def _sketches(visits: DataFrame) -> DataFrame:
+    return visits.groupBy("city", "review_year").agg(
+        F.sum("sign").alias("review_count"),
+        # Hashed first, because the sketch would pass over an empty id.
+        F.hll_sketch_agg(F.xxhash64("user_id"), _REVIEWER_SKETCH_BITS).alias("reviewers"),
+    )
+
+
+def _updated_sketches(
+    stored: DataFrame, reviews: Changes, cities: DataFrame, rosters: DataFrame
+) -> DataFrame:
+    by_reviewer = _visits(reviews.rows, cities).groupBy("city", "review_year", "user_id")
+    net = stage(by_reviewer.agg(*sums("sign")).where(F.col("sign") != 0)).frame
+    regrouped = rosters.join(stored, ["city", "roster"], "left_anti").select("city")
+    stale = stage(regrouped.union(net.where(F.col("sign") < 0).select("city")).distinct())
+    sound = rosters.join(stale.frame, "city", "left_anti")
+    merged = (
+        stored.where(F.isnull("roster"))
+        .drop("roster")
+        .unionByName(_sketches(net))
+        .join(sound, "city", "left_semi")
+        .groupBy("city", "review_year")
+        .agg(*sums("review_count"), F.hll_union_agg("reviewers").alias("reviewers"))
+    )
+    if not stale.rows:
+        return merged
+    again = _visits(signed(reviews.table), cities.join(stale.frame, "city", "left_semi"))
+    return merged.unionByName(_sketches(again))
 
 
 def approx_sentiment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 The results carry each sheet row's ``row_no``, to trace it; the stored tables don't.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from lodgelens.clock import DEFAULT_RUN_AT
 from lodgelens.operators.ingest import typed_hotels, typed_reviews
 from lodgelens.operators.merge import update_matches
 from lodgelens.operators.metrics import load_metrics
+from lodgelens.operators.partitioning import spread
+from lodgelens.operators.sentiment.routing import ReviewScorer
 from lodgelens.sources.sheets import read_csv_sheet, read_sheet
 from lodgelens.sources.warehouse import Warehouse
 
@@ -20,8 +23,9 @@ DEFAULT_MERGE_DELAY = timedelta(minutes=5)
 
 
 def _load(warehouse: Warehouse, job: str, table: str, typed: DataFrame) -> DataFrame:
-    warehouse.report(job, rows_loaded=warehouse.table(table).replace(typed.drop("row_no")).rows)
-    return typed
+    written = warehouse.table(table).replace(typed, trace=["row_no"])
+    warehouse.report(job, rows_loaded=written.rows)
+    return written.frame
 
 
 def load_hotels(
@@ -46,13 +50,14 @@ def load_reviews(
     output_dir: str | None = None,
     *,
     run_at: datetime = DEFAULT_RUN_AT,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Replace the reviews table by the delivered review sheet.
 
     No row is dropped or merged. Numbers and dates that can't be read become null, and the reviews
     await their sentiment score.
     """
-    reviews = typed_reviews(read_sheet(spark, data_dir, "raw_reviews"), run_at)
+    reviews = typed_reviews(read_sheet(spark, data_dir, "raw_reviews"), run_at, date_formats)
     return _load(Warehouse(spark, data_dir, output_dir), "load_reviews", "hotel_reviews", reviews)
 
 
@@ -62,12 +67,14 @@ def load_review_exports(
     output_dir: str | None = None,
     *,
     run_at: datetime = DEFAULT_RUN_AT,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Replace the reviews table by the CSV files in a folder, typed as ``load_reviews`` does.
 
     Every file's header is checked before anything is written.
     """
-    reviews = typed_reviews(read_csv_sheet(spark, data_dir, schemas.REVIEW_SHEET), run_at)
+    sheet = read_csv_sheet(spark, data_dir, schemas.REVIEW_SHEET)
+    reviews = typed_reviews(sheet, run_at, date_formats)
     warehouse = Warehouse(spark, data_dir, output_dir)
     return _load(warehouse, "load_review_exports", "hotel_reviews", reviews)
 
@@ -79,29 +86,35 @@ def load_and_rate_hotels(
     *,
     run_at: datetime = DEFAULT_RUN_AT,
     merged_at: datetime | None = None,
+    date_formats: Sequence[str] = (),
+    score: bool = False,
 ) -> DataFrame:
     """Load both sheets and merge each hotel's review count and mean rating into the hotels table.
 
     Hotels that have reviews are stamped with ``merged_at``, by default five minutes after
-    ``run_at``. The figures are also stored as the metrics table. Returns the hotels.
+    ``run_at``. The figures are also stored as the metrics table. With ``score``, the reviews are
+    scored on their way in, as ``score_reviews`` would afterwards. Returns the hotels.
     """
     hotels = typed_hotels(read_sheet(spark, data_dir, "raw_hotels"), run_at)
-    reviews = typed_reviews(read_sheet(spark, data_dir, "raw_reviews"), run_at)
+    reviews = typed_reviews(read_sheet(spark, data_dir, "raw_reviews"), run_at, date_formats)
     warehouse = Warehouse(spark, data_dir, output_dir)
     warehouse.create_namespace()
 
+    if score:
+        scorer = ReviewScorer(warehouse.read("english_lexicon"))
+        reviews = scorer.rescore(spread(reviews)).drop("route")
     loaded = warehouse.table("hotel_reviews").replace(reviews.drop("row_no"))
     metrics = warehouse.table("hotel_metrics").replace(load_metrics(loaded.frame))
     # Merging on the way in writes the hotels once, and never shows them without their figures.
     rated = _with_ratings(hotels, metrics.frame, merged_at or run_at + DEFAULT_MERGE_DELAY)
-    stored = warehouse.table("hotels_core").replace(rated.drop("row_no"))
+    stored = warehouse.table("hotels_core").replace(rated, trace=["row_no"])
     warehouse.report(
         "load_and_rate_hotels",
         hotels_core=stored.rows,
         hotel_reviews=loaded.rows,
         hotel_metrics=metrics.rows,
     )
-    return rated
+    return stored.frame
 
 
 def merge_hotel_ratings(

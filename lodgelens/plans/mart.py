@@ -9,20 +9,19 @@ from lodgelens.functions.measures import REVIEW_TOTALS, measures, review_totals,
 from lodgelens.functions.nulls import has_values
 from lodgelens.functions.text import fold_place
 from lodgelens.operators import mart
-from lodgelens.operators.joins import lookup_join, prefilter
+from lodgelens.operators.joins import prefilter, split_by_keys
 from lodgelens.operators.metrics import rated_review_metrics
 from lodgelens.plans.metrics import metrics_table
-from lodgelens.sources.tables import Notes, Table, find_table, read_table
+from lodgelens.sources.changes import changes_since, signed
+from lodgelens.sources.tables import Notes, Table, read_table
 from lodgelens.sources.warehouse import Warehouse
 from lodgelens.staging import Written, stage
 
 MART_TABLE, MART_VIEW = "hotel_dashboard", "hotel_dashboard_view"
 DEFAULT_FIRST_BUILD_BEFORE = datetime(2025, 9, 24, tzinfo=timezone.utc)
 
-# The note on a table that says which loads it reflects: those before this many microseconds.
-_LOADS_BEFORE = "loads_before"
-# The note that ties the mart to the totals it was first built from.
-_FIRST_BUILD = "first_build"
+# A hotel's totals, and a checksum of its reviews that shows a change even if the totals don't.
+_SUMS = (*REVIEW_TOTALS, "checksum")
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
@@ -66,31 +65,41 @@ def mart_incremental_refresh(
 ) -> DataFrame:
     """Apply the review loads that came since the mart was last brought up to date.
 
-    The first run builds a mart from the loads before ``first_build_before``. New loads are added
-    to the stored ``mart_totals``. Hotels, photos and older reviews aren't read again, so to take
-    in changes to those the job has to ``start_over``. Each table records the loads it reflects,
-    which makes a repeated or restarted run harmless. Returns the mart, with ``refreshed`` marking
-    the hotels that the loads could affect; the others are left as they were.
+    The first run, or one that has to ``start_over``, builds a mart from the loads before
+    ``first_build_before``. From then on, rows that came are added to the stored ``mart_totals`` and
+    rows that were replaced are subtracted; untouched partitions aren't read. If hotels or photos
+    have changed, or another job has published the mart, it is built anew from those totals. Each
+    table records what it reflects, which makes a repeated or restarted run harmless.
+
+    Returns the mart, with ``refreshed`` marking the hotels that the loads could affect.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    rated = warehouse.read("hotel_reviews").where(has_values("hotel_id", "rating"))
     totals = warehouse.own_table("mart_totals")
     if start_over or not totals.exists():
-        cutoff = (first_build_before - _EPOCH) // timedelta(microseconds=1)
-        notes = {_LOADS_BEFORE: cutoff, _FIRST_BUILD: totals.version}
-        totals.replace(_hotel_totals(rated.where(~_loaded_since(cutoff))), notes=notes)
-    if not warehouse.own_table(MART_TABLE).has_noted({_FIRST_BUILD: totals.notes[_FIRST_BUILD]}):
-        publish_mart(warehouse, totals.read().select("hotel_id", *measures()), totals.notes)
+        _build_totals(warehouse, totals, (first_build_before - _EPOCH) // timedelta(microseconds=1))
+
+    inputs = {name: changes_since(warehouse, name).mark for name in ("hotels_core", "hotel_photos")}
+    basis = {**inputs, "first_build": totals.notes["first_build"]}
+
+    def notes_for(table: Table) -> Notes:
+        return {**basis, "own_version": table.version + 1, "totals_version": totals.version}
 
-    _add_new_loads(totals, rated)
     table = warehouse.own_table(MART_TABLE)
-    if table.has_noted(totals.notes):
+    if not table.has_noted({**basis, "own_version": table.version}):
+        publish_mart(warehouse, totals.read().select("hotel_id", *measures()), notes_for(table))
+        table = warehouse.own_table(MART_TABLE)
+
+    _update_totals(warehouse, totals)
+    if table.notes["totals_version"] == totals.version:
         return table.read().withColumn("refreshed", F.lit(False))
-    rows = _refreshed(table.read(), totals.read(), _loaded_since(table.notes[_LOADS_BEFORE]))
+    is_touched = F.col("changed_in") > table.notes["totals_version"]
     written = table.replace(
-        rows, trace=["refreshed"], notes=totals.notes, hotels_refreshed=F.count_if("refreshed")
+        _refreshed(table.read(), totals.read(), is_touched),
+        trace=["refreshed"],
+        notes=notes_for(table),
+        hotels_refreshed=F.count_if("refreshed"),
     )
-    warehouse.report("mart_incremental_refresh", **written.figures, **totals.notes)
+    warehouse.report("mart_incremental_refresh", **written.figures, applied=totals.notes["reviews"])
     return written.frame
 
 
@@ -98,45 +107,78 @@ def _loaded_since(microseconds: int) -> Column:
     return F.col("ingested_at") >= F.timestamp_micros(F.lit(microseconds))
 
 
-def _hotel_totals(reviews: DataFrame) -> DataFrame:
-    latest_load = F.max("ingested_at").alias("ingested_at")
-    return reviews.groupBy("hotel_id").agg(*review_totals(), latest_load)
-
-
-def _add_new_loads(totals: Table, reviews: DataFrame) -> None:
-    arrived = reviews.where(_loaded_since(totals.notes[_LOADS_BEFORE]))
-    new = stage(_hotel_totals(arrived), newest=F.unix_micros(F.max("ingested_at")))
-    if new.rows:
-        both = totals.read().unionByName(new.frame).groupBy("hotel_id")
-        added = both.agg(*sums(*REVIEW_TOTALS), F.max("ingested_at").alias("ingested_at"))
-        totals.replace(added, notes={_LOADS_BEFORE: new.figures["newest"] + 1})
+def _signed_totals(reviews: DataFrame) -> DataFrame:
+    """Per hotel and ``sign``, the sums over the rated reviews."""
+    checksum = F.sum(F.xxhash64("rating", "sentiment_score", "ingested_at").cast("decimal(20, 0)"))
+    rated = reviews.where(has_values("hotel_id", "rating"))
+    return rated.groupBy("hotel_id", "sign").agg(*review_totals(), checksum.alias("checksum"))
+
+
+def _build_totals(warehouse: Warehouse, totals: Table, loads_before: int) -> None:
+    reviews = changes_since(warehouse, "hotel_reviews")
+    earlier = _signed_totals(signed(reviews.table.where(~_loaded_since(loads_before))))
+    notes = {"reviews": reviews.mark, "loads_before": loads_before, "first_build": totals.version}
+    totals.replace(earlier.select("hotel_id", *_SUMS, F.lit(0).alias("changed_in")), notes=notes)
+
+
+def _update_totals(warehouse: Warehouse, totals: Table) -> None:
+    """Bring the totals level with the reviews; changed hotels get the new version's number."""
+    mark, reviews, changed = changes_since(warehouse, "hotel_reviews", totals.notes["reviews"])
+    cutoff, level = totals.notes["loads_before"], {"reviews": mark, "loads_before": None}
+    if totals.has_noted(level):
+        return
+    stored = totals.read()
+    if changed is None:
+        withdrawn = stored.select("hotel_id", F.lit(-1).alias("sign"), *_SUMS)
+        terms = _signed_totals(signed(reviews)).unionByName(withdrawn)
+    elif cutoff is None:
+        terms = _signed_totals(changed)
+    else:
+        left_out = signed(reviews.where(_loaded_since(cutoff)))
+        terms = _signed_totals(changed.where(~_loaded_since(cutoff)).unionByName(left_out))
+    net = (
+        terms.groupBy("hotel_id")
+        .agg(*(F.sum(F.col(name) * F.col("sign")).alias(name) for name in _SUMS))
+        .where(F.col("checksum") != 0)
+        .withColumn("changed_in", F.lit(totals.version + 1))
+    )
+    by_hotel = stored.unionByName(net).groupBy("hotel_id")
+    updated = by_hotel.agg(*sums(*_SUMS), F.max("changed_in").alias("changed_in"))
+    totals.replace(updated, notes=level)
 
 
 def _refreshed(stored: DataFrame, totals: DataFrame, is_touched: Column) -> DataFrame:
     """Recompute the touched hotels, and those that borrow an average from a touched city."""
+    hotels = stage(totals.where(is_touched).select("hotel_id"))
+    listed = prefilter(stored, hotels.frame, "hotel_id", hotels.rows)
+    homes = stage(listed.select("city").distinct())
+    nearby, elsewhere = split_by_keys(stored, homes.frame, "city", homes.rows)
+
     metrics = totals.select("hotel_id", *measures(), is_touched.alias("touched"))
-    before = stored.withColumn("_before", F.struct(*mart.MART_COLUMNS)).drop("review_count")
+    before = nearby.withColumn("_before", F.struct(*mart.MART_COLUMNS)).drop("review_count")
     listings = mart.with_city_averages(
-        lookup_join(before, metrics, "hotel_id"), F.max("touched").alias("city_touched")
+        before.join(metrics, "hotel_id", "left"), F.max("touched").alias("city_touched")
     )
     borrows = F.isnull("average_rating") | F.isnull("average_sentiment")
     refreshed = F.coalesce(F.col("touched") | (borrows & F.col("city_touched")), F.lit(False))
     row = F.when(refreshed, F.struct(*mart.MART_COLUMNS)).otherwise(F.col("_before"))
     chosen = mart.with_display_measures(listings).withColumns({"row": row, "refreshed": refreshed})
-    return chosen.select("row.*", "refreshed")
+    as_stored = elsewhere.withColumn("refreshed", F.lit(False))
+    return chosen.select("row.*", "refreshed").unionByName(as_stored)
 
 
-def hotel_search(spark: SparkSession, data_dir: str, *, place: str = "lam vinh khue") -> DataFrame:
+def hotel_search(
+    spark: SparkSession, data_dir: str, *, place: str = "lam vinh khue", from_mart: bool = False
+) -> DataFrame:
     """Find the hotels of a place, however its name is cased, padded or accented.
 
-    A published mart answers directly. Without one, the same values are worked out from the reviews
-    of just those hotels.
+    The figures are worked out from the rated reviews of just those hotels. ``from_mart`` answers
+    from the published mart instead, which is faster but shows whatever was last published.
     """
-    published = find_table(spark, data_dir, MART_TABLE)
-    if published is None:
-        found = _rated_hotels_in(spark, data_dir, place)
+    if from_mart:
+        found = read_table(spark, data_dir, MART_TABLE).where(_is_named("city", place))
     else:
-        found = published.where(_is_named("city", place))
+        found = _rated_hotels_in(spark, data_dir, place)
     return found.select(
         "hotel_id",
         "hotel_name",

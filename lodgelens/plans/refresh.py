@@ -1,5 +1,6 @@
 """The whole way from the delivered sheets to the dashboard."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from lodgelens.plans.loading import load_and_rate_hotels
 from lodgelens.plans.mart import MART_TABLE, dashboard_mart
 from lodgelens.plans.metrics import upsert_hotel_metrics
 from lodgelens.plans.origins import country_stats
-from lodgelens.plans.scoring import score_reviews
+from lodgelens.sources.changes import changes_since
+from lodgelens.sources.sheets import delivery_id
 from lodgelens.sources.warehouse import Warehouse
 
 
@@ -21,36 +23,45 @@ def full_refresh(
     output_dir: str | None = None,
     *,
     run_at: datetime = DEFAULT_RUN_AT,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Rebuild the warehouse from the two sheets: load, score, measure, enrich, count and publish.
 
     The mart is replaced last, so the dashboard shows the old one until the new one is whole.
-    Started again with the same ``run_at``, the run goes on after its last finished stage; a stage
-    that was cut short is repeated, which leaves the same tables. Returns the mart.
+    Started again with the same arguments and inputs, the run goes on after its last finished stage;
+    a stage that was cut short is repeated, which leaves the same tables. Returns the mart.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     warehouse.create_namespace()
     folders = (spark, data_dir, warehouse.root.path)
 
+    def load_and_score() -> None:
+        load_and_rate_hotels(*folders, run_at=run_at, date_formats=date_formats, score=True)
+
     def enrich_from_empty() -> None:
         warehouse.table("hotel_photos").create(schemas.PHOTOS)
         enrich_photos(*folders, run_at=run_at)
 
     stages = {
-        "load_and_rate_hotels": lambda: load_and_rate_hotels(*folders, run_at=run_at),
-        "score_reviews": lambda: score_reviews(*folders),
+        "load_and_rate_hotels": load_and_score,
         "upsert_hotel_metrics": lambda: upsert_hotel_metrics(*folders),
         "enrich_photos": enrich_from_empty,
         "country_stats": lambda: country_stats(*folders),
         "dashboard_mart": lambda: dashboard_mart(*folders, rebuild_metrics=False),
     }
+    this_run = {
+        "run_at": run_at.isoformat(),
+        "date_formats": list(date_formats),
+        **{name: delivery_id(spark, data_dir, name) for name in ("raw_hotels", "raw_reviews")},
+        **{n: changes_since(warehouse, n).mark for n in ("photo_searches", "english_lexicon")},
+    }
     progress = warehouse.journal("full_refresh")
-    resumed = progress.last is not None and progress.last["run_at"] == run_at.isoformat()
+    resumed = progress.last is not None and progress.last["run"] == this_run
     finished = progress.last["finished"] if resumed else {}
     for name, run in stages.items():
         if name not in finished:
             run()
             finished = finished | {name: warehouse.last_report(name)}
-            progress.add({"run_at": run_at.isoformat(), "finished": finished})
+            progress.add({"run": this_run, "finished": finished})
     warehouse.report("full_refresh", **finished)
     return warehouse.read(MART_TABLE)

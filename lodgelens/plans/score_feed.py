@@ -4,11 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.functions.labels import sentiment_label
-from lodgelens.operators.joins import broadcast_if_small, lookup_join
+from lodgelens.operators import joins
+from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.merge import update_matches
 from lodgelens.operators.scores import winning_updates
-from lodgelens.sources.tables import read_table
+from lodgelens.sources.tables import Table, read_table
 from lodgelens.sources.warehouse import Warehouse
+from lodgelens.staging import Written, stage
+
+
+def write_scores(reviews: Table, scores: DataFrame) -> tuple[Written, DataFrame]:
+    """Rewrite the partitions that hold the ids of ``scores``, of which there is one per review.
+
+    Returns their rows, each flagged if it ``matched``, and the rows of the other partitions.
+    """
+    columns = ["review_id", "sentiment_score"]
+    scores, _, figures = stage(scores.select(columns), bytes=joins.broadcast_bytes(columns))
+    portion = reviews.touched_by(scores)
+    source = joins.broadcast_if_within_bound(scores, figures["bytes"])
+    written = reviews.replace(
+        update_matches(portion.rows, source, "review_id"),
+        portion,
+        in_place=figures["bytes"] <= joins.MOST_BROADCAST_BYTES,
+        trace=["matched"],
+        reviews_matched=F.count_if("matched"),
+    )
+    return written, portion.others
 
 
 def merge_review_scores(
@@ -21,16 +42,13 @@ def merge_review_scores(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     table, updates = warehouse.table("hotel_reviews"), warehouse.read("score_updates")
-    scores = broadcast_if_small(winning_updates(updates).drop("scored_at"))
-    merged = update_matches(table.read(), scores, "review_id")
-    written = table.replace(merged, trace=["matched"], reviews_matched=F.count_if("matched"))
+    written, others = write_scores(table, winning_updates(updates))
     matched = written.frame.where("matched").select("review_id").distinct()
     strays = lookup_join(updates, matched, "review_id", "left_anti")
     unmatched = warehouse.table("unmatched_score_updates").replace(strays)
     warehouse.report("merge_review_scores", **written.figures, updates_unmatched=unmatched.rows)
-    return written.frame.select(
-        "review_id", "hotel_id", "sentiment_score", "ingested_at", "matched"
-    )
+    reviews = written.frame.unionByName(others.withColumn("matched", F.lit(False)))
+    return reviews.select("review_id", "hotel_id", "sentiment_score", "ingested_at", "matched")
 
 
 def score_change_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Writing sentiment scores into the stored reviews.
 
 A review's score depends on its own row alone, so it is set while the table is rewritten. Nothing
-is joined back by id: the texts are never shuffled, and repeated ids do no harm.
+is joined back by id: the texts stay in their partitions, and repeated ids do no harm.
 """
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +14,11 @@ from lodgelens.functions.dates import utc_date
 from lodgelens.operators.partitioning import spread
 from lodgelens.operators.sentiment.routing import ReviewScorer, is_scorable
 from lodgelens.plans.metrics import metrics_table, upsert_metrics, widened_metrics
+from lodgelens.sources.changes import changes_since
 from lodgelens.sources.models import load_detector
-from lodgelens.sources.tables import Notes, Table, read_table
+from lodgelens.sources.tables import read_table
 from lodgelens.sources.warehouse import Warehouse
-from lodgelens.staging import Written, stage
+from lodgelens.staging import Written, stage, write_parquet
 
 # Numbers of reviews by the first day of their month, such as '2025-03-01'.
 RowsByMonth = dict[str, int]
@@ -47,9 +49,8 @@ def _write_scores(
         detector=load_detector(warehouse) if use_detector else None,
     )
     scored = scorer.rescore(spread(reviews), _among_first_ids(reviews, limit))
-    return table.replace(
-        scored, trace=["route"], reviews_fetched=F.count("text"), reviews_scored=F.count("route")
-    )
+    counts = {"reviews_fetched": F.count("text"), "reviews_scored": F.count("route")}
+    return table.replace(scored, in_place=True, trace=["route"], **counts)
 
 
 def score_reviews(
@@ -131,58 +132,64 @@ def score_backfill(
 ) -> DataFrame:
     """Score the reviews that lack a score, by month of ingestion, resuming after a stop.
 
-    Small months share a step until it has ``rows_per_step`` rows. Each step adds its rows to
-    ``backfilled_reviews`` and records its months as finished in the same commit; the reviews table
-    is rewritten once, at the end. Returns the rows scored, those of a stopped run included.
+    Every month's rows are saved in a folder of their own and recorded as finished, whatever their
+    number. Months that have ``rows_per_step`` rows at most between them share one Spark job. The
+    touched partitions of the reviews are rewritten once, at the end. Returns the rows scored,
+    those of a stopped run included.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    table, progress = warehouse.table("hotel_reviews"), warehouse.own_table("backfilled_reviews")
-    reviews = table.read()
+    table, progress = warehouse.table("hotel_reviews"), warehouse.journal("score_backfill")
+    mark, reviews, _ = changes_since(warehouse, "hotel_reviews")
     is_pending = is_scorable() & F.isnull("sentiment_score")
-    load_month = F.trunc(utc_date("ingested_at"), "month")
-    pending = reviews.where(is_pending).withColumn("load_month", load_month)
+    load_month = F.trunc(utc_date("ingested_at"), "month").alias("load_month")
+    pending = reviews.where(is_pending).select("*", load_month)
     scorer = ReviewScorer(warehouse.read("english_lexicon"))
 
     counts = pending.groupBy(F.col("load_month").cast("string")).count()
     rows_by_month = dict(sorted(counts.collect()))
-    this_backfill = {"reviews_version": table.version}
-    finished = _finished_months(progress, this_backfill, rows_by_month)
-    if not finished:
-        progress.create(pending.withColumn("route", F.lit("")).schema)
-
-    unfinished = {month: rows for month, rows in rows_by_month.items() if month not in finished}
+    # What a stopped run finished only counts while the reviews are those it was made on.
+    resumed = progress.last is not None and progress.last["reviews"] == mark
+    folders = progress.last["months"] if resumed else {}
+    unfinished = {month: rows for month, rows in rows_by_month.items() if month not in folders}
     steps = list(_steps(unfinished, rows_per_step))
     if len(steps) > 1:
-        # The reviews lie in no order, so each step would read all of them to find its own.
-        pending = stage(_of_months(pending, unfinished), partition_by="load_month").frame
+        # The reviews don't lie by month, so each step would read all of them to find its own.
+        by_month = _of_months(pending, unfinished).hint("rebalance", "load_month")
+        pending = stage(by_month, partition_by="load_month").frame
     for months in steps:
-        scored = scorer.rescore(spread(_of_months(pending, months)))
-        finished = finished | months
-        progress.append(scored, notes={**this_backfill, "months": finished})
-
-    if finished:
-        backfilled = progress.read().select(reviews.columns)
-        table.replace(reviews.where(~is_pending).unionByName(backfilled))
-    warehouse.report("score_backfill", scored_per_month=finished)
-    return progress.read().select("review_id", "hotel_id", "load_month", "route", "sentiment_score")
-
-
-def _finished_months(progress: Table, backfill: Notes, pending: RowsByMonth) -> RowsByMonth:
-    """What a stopped run finished. It only counts while the reviews are those it was made on."""
-    finished = progress.notes["months"] if progress.has_noted(backfill) else {}
-    return finished if finished.items() <= pending.items() else {}
+        step = f"_backfills/{uuid.uuid4().hex}"
+        scored = scorer.rescore(_dealt_out(_of_months(pending, months), len(months)))
+        write_parquet(scored, (warehouse.root / step).path, partition_by="load_month")
+        for month in months:
+            folders = folders | {month: f"{step}/load_month={month}"}
+            progress.add({"reviews": mark, "months": folders})
+
+    reader = spark.read.schema(reviews.withColumn("route", F.lit("")).schema)
+    backfilled = reader.parquet(*((warehouse.root / folder).path for folder in folders.values()))
+    if folders:
+        portion = table.touched_by(backfilled)
+        merged = portion.rows.where(~is_pending).unionByName(backfilled.drop("route"))
+        table.replace(merged, portion)
+    warehouse.report("score_backfill", scored_per_month=rows_by_month)
+    return backfilled.select("review_id", "hotel_id", load_month, "route", "sentiment_score")
 
 
 def _of_months(pending: DataFrame, months: RowsByMonth) -> DataFrame:
     return pending.where(F.col("load_month").cast("string").isin(*months))
 
 
+def _dealt_out(rows: DataFrame, months: int) -> DataFrame:
+    """Small months go to one task each, which keeps their files few; a lone one to all tasks."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, "load_month") if months > 1 else spread(rows)
+
+
 def _steps(months: RowsByMonth, rows_per_step: int) -> Iterator[RowsByMonth]:
     step = {}
     for month, rows in months.items():
-        step[month] = rows
-        if sum(step.values()) >= rows_per_step:
+        if step and sum(step.values()) + rows > rows_per_step:
             yield step
             step = {}
+        step[month] = rows
     if step:
         yield step

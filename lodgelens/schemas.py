@@ -124,6 +124,9 @@ PHRASE_LEXICON = _columns(phrase=STRING, weight=DOUBLE)
 
 BASE_TABLES = {"hotels_core": HOTELS, "hotel_reviews": REVIEWS, "hotel_photos": PHOTOS}
 
+# The ids by whose ranges tables are partitioned.
+RANGE_KEYS = {"hotel_reviews": "review_id"}
+
 # The metrics table is left out: which measures it has depends on the job that wrote it last.
 DECLARED = {
     **BASE_TABLES,

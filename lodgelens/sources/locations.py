@@ -41,8 +41,12 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._handle)
 
-    def is_file(self) -> bool:
-        return self._file_system.isFile(self._handle)
+    def names(self) -> list[str]:
+        """The names of what a folder holds."""
+        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._handle)]
+
+    def remove(self) -> None:
+        self._file_system.delete(self._handle, True)
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._handle)
@@ -73,9 +77,12 @@ class Journal:
     """A folder of JSON entries numbered from 1 without gaps, of which the last one counts."""
 
     def __init__(self, folder: Location):
-        self._folder = folder
+        self.folder = folder
         self.length = self._count_entries()
-        self.last = self._entry(self.length).read_json() if self.length else None
+        self.last = self.read(self.length) if self.length else None
+
+    def read(self, number: int) -> dict:
+        return self._entry(number).read_json()
 
     def add(self, content: dict) -> None:
         """Add an entry; raises ``WriteConflict`` if another job added one since this was opened."""
@@ -84,7 +91,7 @@ class Journal:
         self.last = content
 
     def _entry(self, number: int) -> Location:
-        return self._folder / f"{number:08d}.json"
+        return self.folder / f"{number:08d}.json"
 
     def _count_entries(self) -> int:
         """Find the last entry by doubling and halving; a stream leaves too many to list."""

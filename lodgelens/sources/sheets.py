@@ -1,14 +1,16 @@
 """Reading delivered sheets. Headers are matched whatever their case, padding and order."""
 
 import csv
-import re
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lodgelens import schemas
+from lodgelens.operators.ranking import with_running_weight
+from lodgelens.sources.changes import files_digest
 from lodgelens.sources.locations import Location
 
 # RFC 4180: quotes are doubled, a backslash is an ordinary character, and cells may span lines.
@@ -17,13 +19,11 @@ _CSV_DIALECT = {
     "multiLine": True,
     "quote": '"',
     "escape": '"',
-    "enforceSchema": False,
     "mode": "FAILFAST",
 }
 _IN_EVERY_HEADER = "locationid"
-_MOST_HEADER_LAYOUTS = 100
-# Spark reads a path as a pattern, so these have to be escaped in the name of a file.
-_PATTERN_CHARACTER = re.compile(r"[][{}*?\\]")
+_HEADER_PADDING = r"(?<![^,\"])[ \t\uFEFF]+|[ \t]+(?![^,\"\r])"
+_ROW_NUMBERS_PER_FILE = 10**10
 
 
 def _column_name(header: str) -> str:
@@ -37,47 +37,87 @@ def _as_declared(sheet: DataFrame, schema: StructType, origin: str) -> DataFrame
     return renamed.select(schema.names)
 
 
+def _locate(spark: SparkSession, data_dir: str, name: str) -> Location:
+    for kind in ("parquet", "csv"):
+        if (files := Location(spark, data_dir) / f"{name}.{kind}").exists():
+            return files
+    raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
+
+
 def read_sheet(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the sheet ``raw_hotels`` or ``raw_reviews`` from ``NAME.parquet`` or ``NAME.csv``."""
-    schema = schemas.DECLARED[name]
-    parquet, exports = (Location(spark, data_dir) / f"{name}.{kind}" for kind in ("parquet", "csv"))
-    if parquet.exists():
-        # With one file's headers alone, the cells of files that pad theirs otherwise would be lost.
-        sheet = spark.read.parquet(parquet.path, mergeSchema=True)
-        return _as_declared(sheet, schema, parquet.path)
-    if exports.exists():
-        return read_csv_sheet(spark, exports.path, schema)
-    raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv")
+    path, schema = _locate(spark, data_dir, name).path, schemas.DECLARED[name]
+    if path.endswith(".csv"):
+        return read_csv_sheet(spark, path, schema)
+    return read_parquet_sheet(spark, [path], schema)
+
+
+def delivery_id(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A name for the sheet's files as they are now; another delivery gets another."""
+    return f"{files_digest(_locate(spark, data_dir, name)) % 2**64:016x}"
+
+
+def file_of_row() -> Column:
+    """The ``file`` that a row was read from, as a path that Spark won't take for a pattern."""
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(path, r"[\]\[{}*?\\]", r"\\$0").alias("file")
+
+
+def read_parquet_sheet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """Read Parquet files or folders, of which each file may pad its headers in its own way."""
+    merged = spark.read.parquet(*paths, mergeSchema=True)
+    spellings: dict[str, list[Column]] = {}
+    for number, header in enumerate(merged.columns):
+        spellings.setdefault(_column_name(header), []).append(F.col(f"_{number}"))
+
+    def cell(name: str, columns: list[Column]) -> Column:
+        if len(columns) == 1:
+            return columns[0]
+        is_ambiguous = F.size(F.array_compact(F.array(*columns))) > 1
+        complaint = F.raise_error(f"{paths[0]}: {name} is repeated")
+        return F.when(is_ambiguous, complaint).otherwise(F.coalesce(*columns))
+
+    numbered = merged.toDF(*(f"_{number}" for number in range(len(merged.columns))))
+    sheet = numbered.select([cell(*spelled).alias(spelled[0]) for spelled in spellings.items()])
+    return _as_declared(sheet, schema, paths[0])
 
 
 def read_csv_sheet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV file, or a folder of them, each with its own header. Empty cells become null.
 
-    A single file may leave out ``row_no``, since its rows have an order. But a file whose cells
-    span lines can't be split, so large deliveries should come as many files.
+    If no file has ``row_no``, rows are numbered by their file's name and their place in it. A file
+    whose cells span lines can't be split, so large deliveries should come as many files.
     """
     files = _headers_of_files(spark, path)
-    layouts = dict(files.groupBy("header").agg(F.min("file")).take(_MOST_HEADER_LAYOUTS + 1))
-    if not layouts:
+    layout = F.lower(F.regexp_replace("header", _HEADER_PADDING, ""))
+    examples = files.groupBy(layout).agg(F.min(F.struct("file", "header"))).collect()
+    if not examples:
         raise FileNotFoundError(f"{path} holds no CSV file")
-    if len(layouts) > _MOST_HEADER_LAYOUTS:
-        raise schemas.SchemaError(f"{path}: over {_MOST_HEADER_LAYOUTS} different header lines")
-    if "" in layouts:
-        raise schemas.SchemaError(f"{layouts['']}: no header with {_IN_EVERY_HEADER} in line 1")
 
-    sheets = []
-    for header, example in layouts.items():
-        paths = [path] if len(layouts) == 1 else _paths_of(files.where(F.col("header") == header))
-        sheet = _csv_reader(spark, header, schema).csv(paths)
-        if "row_no" not in map(_column_name, sheet.columns) and Location(spark, path).is_file():
-            sheet = sheet.withColumn("row_no", F.monotonically_increasing_id() + 1)
-        sheets.append(_as_declared(sheet, schema, example))
-    return reduce(DataFrame.unionByName, sheets)
+    sheets = {}
+    for columns, (example, header) in examples:
+        if not header:
+            raise schemas.SchemaError(f"{example}: no header with {_IN_EVERY_HEADER} in line 1")
+        paths = [path] if len(examples) == 1 else _paths_of(files.where(layout == columns))
+        sheets[example] = _csv_reader(spark, header, schema).csv(paths)
+    if not any("row_no" in map(_column_name, sheet.columns) for sheet in sheets.values()):
+        offsets = with_running_weight(files, [], ["file"], F.lit(_ROW_NUMBERS_PER_FILE))
+        sheets = {example: _numbered(sheet, offsets) for example, sheet in sheets.items()}
+    declared = (_as_declared(sheet, schema, example) for example, sheet in sheets.items())
+    return reduce(DataFrame.unionByName, declared)
 
 
 def _paths_of(files: DataFrame) -> list[str]:
     """The list is no longer than the one that Spark itself keeps to read the folder."""
-    return [_PATTERN_CHARACTER.sub(r"\\\g<0>", row.file) for row in files.select("file").collect()]
+    return [row.file for row in files.select("file").collect()]
+
+
+def _numbered(sheet: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Add ``row_no``: a row's place in its file, after the numbers reserved for earlier files."""
+    placed = sheet.withColumns({"_file": file_of_row(), "_read": F.monotonically_increasing_id()})
+    place = F.row_number().over(Window.partitionBy("_file").orderBy("_read"))
+    reserved = offsets.select("file", "weight_before").toDF("_file", "_reserved")
+    return placed.join(reserved, "_file").withColumn("row_no", F.col("_reserved") + place)
 
 
 def _csv_reader(spark: SparkSession, header_line: str, schema: StructType) -> DataFrameReader:
@@ -97,7 +137,7 @@ def _headers_of_files(spark: SparkSession, path: str) -> DataFrame:
     lines = (
         spark.read.text(path, lineSep="\n")
         .where(F.col("_metadata.file_block_start") == 0)
-        .select(F.col("_metadata.file_path").alias("file"), "value")
+        .select(file_of_row(), "value")
         .withColumn("line", F.monotonically_increasing_id())
     )
     # Blanking the lines that can't be a header keeps the prose out of the aggregation.
@@ -107,5 +147,4 @@ def _headers_of_files(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.min("line").alias("line"))
         .groupBy("file")
         .agg(F.min_by("header", "line").alias("header"))
-        .withColumn("file", F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))))
     )

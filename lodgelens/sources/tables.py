@@ -1,45 +1,39 @@
 """Parquet tables that a job can change while it, or anyone else, reads them.
 
-Spark can't merge into Parquet files, and overwriting a folder loses the old rows if the job then
-fails. So every write goes to a new folder, and takes effect through a small journal entry that
-lists the folders making up the table. Nothing is ever deleted.
+Overwriting a folder loses the old rows if the job then fails. So every write goes to a new folder,
+and takes effect through a small journal entry that lists the folders making up the table. Those
+always hold exactly the table's rows, for any Parquet reader. A table with a range key is
+partitioned by it, and a merge rewrites only the partitions that its keys fall into.
 """
 
 from __future__ import annotations
 
-import dataclasses
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from typing import Any
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lodgelens import schemas
-from lodgelens.operators.joins import broadcast_bytes, broadcast_if_within_bound, lookup_join
+from lodgelens.operators.partitioning import key_range
 from lodgelens.sources.locations import Journal, Location
 from lodgelens.staging import Written, write_parquet
 
-# Upserts are folded into the table once they reach this share of its rows.
-_COMPACT_AT_SHARE = 0.5
-_MOST_UPSERT_FOLDERS = 200
+_RANGE = "key_range"
+_NO_ROWS = "empty"
 
 Notes = Mapping[str, Any]
 
 
-@dataclasses.dataclass(frozen=True)
-class _Contents:
-    """A journal entry: the folders of rows, and those of upserts that still have to be applied."""
+class Portion(NamedTuple):
+    """The ``rows`` of the partitions that some keys fall into, and the table's ``others``."""
 
-    schema: dict
-    parts: Sequence[str]
-    rows: int
-    notes: Notes = dataclasses.field(default_factory=dict)
-    key: Sequence[str] = ()
-    upserts: Sequence[str] = ()
-    upserted_rows: int = 0
-    upserted_key_bytes: int = 0
+    rows: DataFrame
+    others: DataFrame
+    other_parts: Sequence[str]
 
 
 class Table:
@@ -54,34 +48,38 @@ class Table:
         folder: Location,
         standing: Callable[[], DataFrame | None] = lambda: None,
         on_commit: Callable[[Table], None] = lambda table: None,
+        range_key: str | None = None,
     ):
         self.folder = folder
-        self._journal = Journal(folder / "_versions")
+        self.journal = Journal(folder / "_versions")
         self._standing = standing
         self._on_commit = on_commit
+        self._range_key = self.journal.last["range_key"] if self.version else range_key
 
     @property
     def version(self) -> int:
         """The number of writes so far."""
-        return self._journal.length
+        return self.journal.length
 
     @property
     def notes(self) -> Notes:
-        return self._contents.notes if self.version else {}
+        return self.journal.last["notes"] if self.version else {}
 
     @property
     def schema(self) -> StructType:
-        return StructType.fromJson(self._contents.schema) if self.version else self.read().schema
+        if not self.version:
+            return self.read().schema
+        return StructType.fromJson(self.journal.last["schema"])
 
     @property
     def is_empty(self) -> bool:
         """Whether the table is known, without reading it, to have no rows."""
-        return self.version > 0 and not self._contents.rows and not self._contents.upserts
+        return self.version > 0 and not self.parts()
 
     @property
     def data_path(self) -> str:
-        """A path pattern under which plain Parquet readers find the rows, less pending upserts."""
-        parts = self._contents.parts
+        """A path pattern under which plain Parquet readers find the rows."""
+        parts = self.parts() or [_NO_ROWS]
         return (self.folder / (parts[0] if len(parts) == 1 else f"{{{','.join(parts)}}}")).path
 
     def exists(self) -> bool:
@@ -91,130 +89,108 @@ class Table:
         """Whether a write with these notes has taken effect."""
         return bool(notes) and notes.items() <= self.notes.items()
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. ``narrow`` may drop keys, which it does before upserts are applied."""
-        if not self.version:
-            standing = self._standing()
-            if standing is None:
-                raise FileNotFoundError(f"there is no table {self.folder.path}")
-            return narrow(standing)
-        contents = self._contents
-        rows = narrow(self._scan(contents.parts, self.schema))
-        if not contents.upserts:
-            return rows
-        upserts, key = narrow(self._scan_upserts()), contents.key
-        latest = upserts.groupBy(*key).agg(F.max("_upsert").alias("_upsert"))
-        latest = broadcast_if_within_bound(latest, contents.upserted_key_bytes)
-        untouched = lookup_join(rows, latest, key, "left_anti", match_nulls=True)
-        current = lookup_join(upserts, latest, [*key, "_upsert"], "left_semi", match_nulls=True)
-        return untouched.unionByName(current.where(~F.col("_removed")).select(rows.columns))
-
-    def create(self, schema: StructType) -> None:
-        """Make the table empty, with the given columns and no notes."""
-        part = self._new_part()
-        (self.folder / part).make_folder()
-        self._commit(_Contents(schema.jsonValue(), [part], rows=0))
+    def parts(self, version: int | None = None) -> Sequence[str]:
+        """The folders, below the table's, that make up the given version or the current one."""
+        if version is None or version == self.version:
+            return self.journal.last["parts"] if self.version else []
+        return self.journal.read(version)["parts"] if version else []
+
+    def read(self) -> DataFrame:
+        if self.version:
+            return self.scan(self.parts())
+        standing = self._standing()
+        if standing is None:
+            raise FileNotFoundError(f"there is no table {self.folder.path}")
+        return standing
+
+    def scan(self, parts: Iterable[str]) -> DataFrame:
+        paths = [(self.folder / part).path for part in parts]
+        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+
+    def touched_by(self, keys: DataFrame) -> Portion:
+        """The portion of the table in which the rows with the range key of any of ``keys`` lie."""
+        if not (self._range_key and self.parts()):
+            return Portion(self.read(), self.read().where(F.lit(False)), ())
+        ranges = keys.select(key_range(self._range_key)).distinct().collect()
+        names = {f"{_RANGE}={number}" for (number,) in ranges}
+        touched = [part for part in self.parts() if part.rpartition("/")[2] in names]
+        others = sorted(set(self.parts()).difference(touched))
+        return Portion(self.scan(touched), self.scan(others), others)
+
+    def exchanged_parts(self, versions: Collection[int]) -> tuple[list[str], list[str]]:
+        """The folders that the given writes, taken together, added and those that they removed."""
+        net = Counter()
+        for version in versions:
+            if version + 1 not in versions:
+                net.update(self.parts(version))
+            if version - 1 not in versions:
+                net.subtract(self.parts(version - 1))
+        return sorted(+net), sorted(-net)
+
+    def create(self, schema: StructType, notes: Notes | None = None) -> None:
+        """Make the table empty, with the given columns and no earlier notes."""
+        self._commit(schema, [], notes or {})
 
     def replace(
         self,
         frame: DataFrame,
+        portion: Portion | None = None,
         *,
+        in_place: bool = False,
         trace: Sequence[str] = (),
         notes: Notes | None = None,
         **figures: Column,
     ) -> Written:
-        """Replace all rows and columns.
+        """Replace all rows and columns, or only the rows of a ``portion``.
 
-        The columns named in ``trace`` tell the caller what happened to each row. They come back in
-        the result, which spares computing the rows twice, but are no columns of the table.
+        Rows are shuffled to their partitions, unless they are ``in_place``: read from this table
+        and not shuffled since. The columns named in ``trace`` tell the caller what happened to each
+        row. They come back in the result, which spares computing the rows twice, but are no columns
+        of the table.
         """
-        part, written = self._write(frame, **figures)
+        if portion:
+            frame = frame.select(*self.schema.names, *trace)
+        parts, written = self._write(frame, in_place and self.version > 0, **figures)
+        kept = portion.other_parts if portion else ()
         schema = written.frame.drop(*trace).schema
-        self._commit(_Contents(schema.jsonValue(), [part], written.rows, self._notes_with(notes)))
+        self._commit(schema, [*kept, *parts], {**self.notes, **(notes or {})})
         return written
 
     def append(self, frame: DataFrame, *, notes: Notes | None = None, **figures: Column) -> Written:
         """Add all of the rows or none. Without rows, an existing table is left alone."""
         if not self.exists():
             return self.replace(frame, notes=notes, **figures)
-        part, written = self._write(frame.select(self.schema.names), **figures)
+        parts, written = self._write(frame.select(self.schema.names), False, **figures)
         if written.rows:
-            if not self.version or self._contents.upserts:
+            if not self.version:
                 self.compact()
-            earlier = [] if self.is_empty else self._contents.parts
-            self._amend(notes, parts=[*earlier, part], rows=self._contents.rows + written.rows)
+            self._commit(self.schema, [*self.parts(), *parts], {**self.notes, **(notes or {})})
         return written
 
-    def upsert(
-        self,
-        frame: DataFrame,
-        key: Sequence[str],
-        *,
-        remove_if: Column | None = None,
-        notes: Notes | None = None,
-    ) -> None:
-        """Let the rows take the place of all stored rows with their key, null being a value.
-
-        A row for which ``remove_if`` holds only removes. Just the given rows are written, so a
-        small batch costs little however large the table is; readers apply them.
-        """
-        flagged = frame.withColumn("_removed", F.lit(False) if remove_if is None else remove_if)
-        if self.is_empty:
-            self.replace(flagged.where(~F.col("_removed")).select(self.schema.names), notes=notes)
-            return
-        if not self.version or (self._contents.upserts and list(self._contents.key) != list(key)):
-            self.compact()
-        number = F.lit(self.version).cast("bigint").alias("_upsert")
-        numbered = flagged.select(*self.schema.names, "_removed", number)
-        part, written = self._write(numbered, key_bytes=broadcast_bytes([*key, "_upsert"]))
-        if written.rows:
-            self._amend(
-                notes,
-                key=key,
-                upserts=[*self._contents.upserts, part],
-                upserted_rows=self._contents.upserted_rows + written.rows,
-                upserted_key_bytes=self._contents.upserted_key_bytes + written.figures["key_bytes"],
-            )
-            self._tidy_upserts()
-
     def compact(self) -> None:
-        """Rewrite the current rows as one folder."""
+        """Rewrite the current rows as one folder, or one for each partition."""
         self.replace(self.read())
 
-    @property
-    def _contents(self) -> _Contents:
-        return _Contents(**self._journal.last)
-
-    def _tidy_upserts(self) -> None:
-        if self._contents.upserted_rows >= self._contents.rows * _COMPACT_AT_SHARE:
-            self.compact()
-        elif len(self._contents.upserts) > _MOST_UPSERT_FOLDERS:
-            part, _ = self._write(self._scan_upserts())
-            self._amend(upserts=[part])
-
-    def _scan(self, parts: Sequence[str], schema: StructType) -> DataFrame:
-        paths = [(self.folder / part).path for part in parts]
-        return self.folder.spark.read.schema(schema).parquet(*paths)
-
-    def _scan_upserts(self) -> DataFrame:
-        schema = self.schema.add("_removed", schemas.BOOLEAN).add("_upsert", schemas.BIGINT)
-        return self._scan(self._contents.upserts, schema)
-
-    def _new_part(self) -> str:
-        return f"v{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-
-    def _write(self, frame: DataFrame, **figures: Column) -> tuple[str, Written]:
-        part = self._new_part()
-        return part, write_parquet(frame, (self.folder / part).path, **figures)
-
-    def _notes_with(self, notes: Notes | None) -> Notes:
-        return {**self.notes, **(notes or {})}
-
-    def _amend(self, notes: Notes | None = None, **changes: Any) -> None:
-        self._commit(dataclasses.replace(self._contents, notes=self._notes_with(notes), **changes))
-
-    def _commit(self, contents: _Contents) -> None:
-        self._journal.add(dataclasses.asdict(contents))
+    def _write(
+        self, frame: DataFrame, in_place: bool, **figures: Column
+    ) -> tuple[list[str], Written]:
+        part = f"v{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        path = (self.folder / part).path
+        if not self._range_key:
+            written = write_parquet(frame, path, **figures)
+            return [part] if written.rows else [], written
+        ranged = frame.withColumn(_RANGE, key_range(self._range_key))
+        ranged = ranged if in_place else ranged.hint("rebalance", _RANGE)
+        figures[_RANGE] = F.collect_set(_RANGE)
+        written = write_parquet(ranged, path, partition_by=_RANGE, **figures)
+        parts = [f"{part}/{_RANGE}={number}" for number in sorted(written.figures.pop(_RANGE))]
+        return parts, written._replace(frame=written.frame.drop(_RANGE))
+
+    def _commit(self, schema: StructType, parts: Sequence[str], notes: Notes) -> None:
+        if not parts:
+            (self.folder / _NO_ROWS).make_folder()
+        entry = {"schema": schema.jsonValue(), "range_key": self._range_key}
+        self.journal.add(entry | {"parts": parts, "notes": notes})
         self._on_commit(self)
 
 

@@ -2,12 +2,13 @@
 
 import logging
 import re
-from functools import cache
+from functools import cache, partial
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lodgelens import schemas
 from lodgelens.session import scratch_path
 from lodgelens.sources.locations import Journal, Location
 from lodgelens.sources.tables import Table, find_table
@@ -15,6 +16,10 @@ from lodgelens.sources.tables import Table, find_table
 logger = logging.getLogger("lodgelens")
 
 
+class UnfinishedJob(RuntimeError):
+    """A job has saved and reported what it achieved, but that is short of its goal."""
+
+
 class Warehouse:
     """Where a job reads and writes.
 
@@ -40,11 +45,22 @@ class Warehouse:
                 return find_table(self.spark, self.data_dir, formerly)
             return found
 
-        return Table(self.root / name, standing, lambda table: self._register(name, table))
+        register = partial(self._register, name)
+        return Table(self.root / name, standing, register, schemas.RANGE_KEYS.get(name))
 
-    def own_table(self, name: str) -> Table:
+    def own_table(self, name: str, range_key: str | None = None) -> Table:
         """Open a table that starts out absent, whatever ``data_dir`` holds."""
-        return Table(self.root / name, on_commit=lambda table: self._register(name, table))
+        return Table(self.root / name, on_commit=partial(self._register, name), range_key=range_key)
+
+    def source(self, name: str) -> Table | Location:
+        """Where ``read`` gets a table's rows: from this warehouse, another one, or plain files."""
+        folder = Location(self.spark, self.data_dir)
+        for holder in (self.root, folder):
+            if (table := Table(holder / name)).version:
+                return table
+        if not (files := folder / f"{name}.parquet").exists():
+            raise FileNotFoundError(f"{self.data_dir} holds no table {name}")
+        return files
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

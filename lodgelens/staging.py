@@ -1,12 +1,17 @@
 """Writing a DataFrame once and reading it back, with figures gathered on the way."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lodgelens.session import scratch_path
+from lodgelens.sources.locations import Location
+
+_temporary_folders: ContextVar[list[Location]] = ContextVar("temporary_folders")
 
 
 class Written(NamedTuple):
@@ -48,4 +53,19 @@ def stage(
     columns, and gives the planner the true size when it decides whether to broadcast.
     """
     path = scratch_path(frame.sparkSession, "stage")
-    return write_parquet(frame, path, partition_by=partition_by, options=options, **figures)
+    written = write_parquet(frame, path, partition_by=partition_by, options=options, **figures)
+    _temporary_folders.get([]).append(Location(frame.sparkSession, path))
+    return written
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """When the block ends, remove the folders that ``stage`` made in it, and nothing else."""
+    made: list[Location] = []
+    token = _temporary_folders.set(made)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(token)
+        for folder in made:
+            folder.remove()

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from lodgelens.functions.labels import is_negative
 from lodgelens.functions.nulls import has_values
-from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.joins import lookup_join, prefilter
 from lodgelens.sources.warehouse import Warehouse
 from lodgelens.staging import stage
-from lodgelens.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
-from lodgelens.streaming.sinks import candidates_for, open_sink
+from lodgelens.streaming.runner import CATCH_UP, Batch, Feed, Pace
 
+NEGATIVE_REVIEWS = "hotel_id string, created_date date, review_id string, sentiment_score double"
 NEGATIVE_RUNS = """
     hotel_id string, first_date date, last_date date, review_count bigint, worst_score double
 """
@@ -31,29 +31,33 @@ def stream_negative_runs(
 
     A run lasts while each review follows the last within ``longest_gap_days``. A late review may
     extend a run or join two, so the negative reviews are kept, without their texts, in
-    ``negative_reviews``. Only the runs that a batch touches are counted again.
+    ``negative_reviews``. Only the runs that a batch touches are counted again. A review that was
+    once negative stays in its run, also if it is edited or scored again later.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    reviews = read_stream(warehouse, "hotel_reviews", pace)
     columns = [*_DAY, "review_id", "sentiment_score"]
-    negative = reviews.where(is_negative() & has_values(*columns)).select(*columns)
-    history = open_sink(warehouse, "negative_reviews", negative.schema)
-    alerts = open_sink(warehouse, "negative_runs", NEGATIVE_RUNS)
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
+    def negative(reviews: DataFrame) -> DataFrame:
+        return reviews.where(is_negative() & has_values(*columns)).select(*columns)
+
+    feed = Feed(warehouse, "stream_negative_runs", "hotel_reviews", negative)
+    history = feed.open_sink("negative_reviews", NEGATIVE_REVIEWS, "hotel_id")
+    alerts = feed.open_sink("negative_runs", NEGATIVE_RUNS, "hotel_id")
+
+    def apply_batch(batch: Batch) -> None:
         # Appending a batch twice does no harm, since a run counts distinct reviews.
-        arrived = history.append(batch)
-        known = candidates_for(history, arrived, ["hotel_id"])
-        days = stage(_days_of_touched_runs(known, arrived.frame, longest_gap_days)).frame
+        arrived, count, _ = history.append(batch.arrivals())
+        if not count:
+            return
+        known = prefilter(history.touched_by(arrived).rows, arrived, "hotel_id", count)
+        days = stage(_days_of_touched_runs(known, arrived, longest_gap_days)).frame
         runs = _counted_runs(known, days).where(F.col("review_count") >= min_reviews)
-        # An alert whose first day is now a later day of a run has become part of that run.
-        later_days = days.where(F.col("created_date") > F.col("first_date")).select(*_DAY)
-        raised = candidates_for(alerts, arrived, ["hotel_id"]).select(*_RUN)
-        absorbed = raised.join(later_days.toDF(*_RUN), _RUN, "left_semi")
-        changes = runs.unionByName(absorbed, allowMissingColumns=True)
-        alerts.upsert(changes, _RUN, remove_if=F.isnull("review_count"))
+        # An alert that starts on any day of a touched run has become part of that run.
+        portion = alerts.touched_by(arrived)
+        standing = portion.rows.join(days.select(*_DAY).toDF(*_RUN), _RUN, "left_anti")
+        alerts.replace(standing.unionByName(runs), portion)
 
-    run_stream(warehouse, "stream_negative_runs", negative, apply_batch, pace)
+    feed.run(apply_batch, pace)
     return alerts.read()
 
 

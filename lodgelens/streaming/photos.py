@@ -7,26 +7,41 @@ from lodgelens.functions.dates import utc_hour
 from lodgelens.functions.documents import parse_object
 from lodgelens.operators.photos import HTTP_OK, cover_photos
 from lodgelens.sources.warehouse import Warehouse
-from lodgelens.streaming.runner import CATCH_UP, Pace, read_stream
-from lodgelens.streaming.sinks import keep_aggregate
+from lodgelens.staging import stage
+from lodgelens.streaming.runner import CATCH_UP, Batch, Feed, Pace
+from lodgelens.streaming.sinks import add_to_totals, merge_batch
 
 OUTCOMES = ("hits", "no_results", "broken", "refused", "timeouts")
+SEARCH_OUTCOMES = f"hour_start timestamp, request_count bigint, {' bigint, '.join(OUTCOMES)} bigint"
+COVER_PHOTOS = """
+    hotel_id string, photo_url string, photo_id string, likes bigint, last_fetched_at timestamp
+"""
 
 
 def stream_best_photo(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep ``cover_photos`` current: each hotel's most liked photo, as the mart would pick it."""
-    warehouse = Warehouse(spark, data_dir, output_dir)
-    covers = cover_photos(read_stream(warehouse, "hotel_photos", pace))
-    return keep_aggregate(warehouse, "cover_photos", covers, ["hotel_id"], pace)
+    """Keep ``cover_photos`` current: the most liked of all photos that each hotel has received."""
+    feed = Feed(Warehouse(spark, data_dir, output_dir), "stream_best_photo", "hotel_photos")
+    covers = feed.open_sink("cover_photos", COVER_PHOTOS, "hotel_id")
+
+    def best_of(contenders: DataFrame) -> DataFrame:
+        as_photos = {"photo_url": "url_regular", "last_fetched_at": "fetched_at"}
+        return cover_photos(contenders.withColumnsRenamed(as_photos))
+
+    def apply_batch(batch: Batch) -> None:
+        merge_batch(covers, stage(cover_photos(batch.added)), ["hotel_id"], best_of)
+
+    feed.run(apply_batch, pace)
+    return covers.read()
 
 
 def stream_search_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep ``search_outcomes`` current: how the photo service answered in each UTC hour."""
-    warehouse = Warehouse(spark, data_dir, output_dir)
+    feed = Feed(Warehouse(spark, data_dir, output_dir), "stream_search_outcomes", "photo_searches")
+    hours = feed.open_sink("search_outcomes", SEARCH_OUTCOMES)
     outcome = (
         F.when(F.isnull("status_code"), "timeouts")
         .when(F.col("status_code") != HTTP_OK, "refused")
@@ -34,14 +49,20 @@ def stream_search_outcomes(
         .when(F.array_size("response.results") > 0, "hits")
         .otherwise("no_results")
     )
-    hours = (
-        read_stream(warehouse, "photo_searches", pace)
-        .withColumn("response", parse_object("body", "results array<struct<id: string>>"))
-        .withColumn("outcome", outcome)
-        .groupBy(utc_hour("requested_at").alias("hour_start"))
-        .agg(
-            F.count("*").alias("request_count"),
-            *(F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES),
+    counts = [
+        F.sum(F.when(F.col("outcome") == name, F.col("sign")).otherwise(0)).alias(name)
+        for name in OUTCOMES
+    ]
+
+    def apply_batch(batch: Batch) -> None:
+        changes = (
+            batch.signed()
+            .withColumn("response", parse_object("body", "results array<struct<id: string>>"))
+            .withColumn("outcome", outcome)
+            .groupBy(utc_hour("requested_at").alias("hour_start"))
+            .agg(F.sum("sign").alias("request_count"), *counts)
         )
-    )
-    return keep_aggregate(warehouse, "search_outcomes", hours, ["hour_start"], pace)
+        add_to_totals(hours, changes, ["hour_start"], batch.number)
+
+    feed.run(apply_batch, pace)
+    return hours.read()

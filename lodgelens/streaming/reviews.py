@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lodgelens import schemas
 from lodgelens.clock import DEFAULT_RUN_AT
@@ -12,12 +13,14 @@ from lodgelens.functions.labels import sentiment_label
 from lodgelens.operators.ingest import last_written, typed_reviews
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.partitioning import spread
-from lodgelens.operators.scores import PRECEDENCE, winning_updates
+from lodgelens.operators.scores import winning_updates
 from lodgelens.operators.sentiment.routing import ReviewScorer, is_scorable
+from lodgelens.plans.score_feed import write_scores
+from lodgelens.sources.sheets import file_of_row, read_parquet_sheet
 from lodgelens.sources.warehouse import Warehouse
 from lodgelens.staging import stage
-from lodgelens.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
-from lodgelens.streaming.sinks import candidates_for, open_sink, superseding
+from lodgelens.streaming.runner import CATCH_UP, Batch, Feed, Pace
+from lodgelens.streaming.sinks import merge_batch, rows_for
 
 REVIEW_SCORES = """
     review_id string, hotel_id string, ingested_at timestamp,
@@ -36,21 +39,30 @@ def stream_review_load(
 ) -> DataFrame:
     """Load review sheets as they arrive into a table that has one row per review.
 
-    The row with the greatest ``row_no`` holds, in whatever order the rows come. Rows without an id
-    go to ``streamed_reviews_without_id``, each once. In a warehouse that gets its reviews in no
-    other way, the ``table`` can be ``hotel_reviews``, which the batch jobs read.
+    Headers are matched and checked as in ``load_reviews``. The row with the greatest ``row_no``
+    holds, in whatever order the rows come. Rows without an id go to
+    ``streamed_reviews_without_id``, each once. In a warehouse that gets its reviews in no other
+    way, the ``table`` can be ``hotel_reviews``, which the other jobs read.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    sheets = read_stream(warehouse, "raw_reviews", pace)
-    reviews = open_sink(warehouse, table, typed_reviews(sheets, run_at).schema)
-    quarantine = open_sink(warehouse, "streamed_reviews_without_id", sheets.schema)
-
-    def apply_batch(sheet: DataFrame, _: int) -> None:
-        quarantine.upsert(sheet.where(as_id("id").isNull()).distinct(), ["row_no"])
-        delivered = last_written(typed_reviews(sheet, run_at), "review_id")
-        reviews.upsert(superseding(reviews, delivered, "review_id", ["row_no"]), ["review_id"])
-
-    run_stream(warehouse, "stream_review_load", sheets, apply_batch, pace)
+    # A stream has one schema, but each file its own headers. So batches only name their files.
+    feed = Feed(warehouse, "stream_review_load", "raw_reviews", lambda s: s.select(file_of_row()))
+    reviews = warehouse.own_table(table, range_key="review_id")
+    if not reviews.exists():
+        reviews.create(StructType([schemas.REVIEW_SHEET["row_no"], *schemas.REVIEWS]))
+    quarantine = feed.open_sink("streamed_reviews_without_id", schemas.REVIEW_SHEET.toDDL())
+
+    def apply_batch(batch: Batch) -> None:
+        files = [row.file for row in batch.added.distinct().collect()]
+        if not files:
+            return
+        sheet = read_parquet_sheet(spark, files, schemas.REVIEW_SHEET)
+        without_id = stage(sheet.where(as_id("id").isNull()))
+        merge_batch(quarantine, without_id, ["row_no"], lambda rows: rows.distinct())
+        delivered = stage(typed_reviews(sheet, run_at).where(F.isnotnull("review_id")))
+        merge_batch(reviews, delivered, ["review_id"], lambda rows: last_written(rows, "review_id"))
+
+    feed.run(apply_batch, pace)
     return reviews.read()
 
 
@@ -59,22 +71,24 @@ def stream_review_scores(
 ) -> DataFrame:
     """Score reviews as they arrive and append each to ``review_scores`` exactly once."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    scores = open_sink(warehouse, "review_scores", REVIEW_SCORES)
-    scorer = ReviewScorer(warehouse.read("english_lexicon"))
     unscored = F.lit(None).cast("double").alias("sentiment_score")
-    arriving = (
-        read_stream(warehouse, "hotel_reviews", pace)
-        .where(is_scorable())
-        .select("review_id", "hotel_id", "ingested_at", "language", "text", unscored)
-    )
-
-    def apply_batch(reviews: DataFrame, number: int) -> None:
-        applied = {"batch": number}
+
+    def texts(reviews: DataFrame) -> DataFrame:
+        scorable = reviews.where(is_scorable())
+        return scorable.select("review_id", "hotel_id", "ingested_at", "language", "text", unscored)
+
+    feed = Feed(warehouse, "stream_review_scores", "hotel_reviews", texts)
+    scores = feed.open_sink("review_scores", REVIEW_SCORES)
+    scorer = ReviewScorer(warehouse.read("english_lexicon"))
+
+    def apply_batch(batch: Batch) -> None:
+        applied = {"batch": batch.number}
         if not scores.has_noted(applied):
-            scored = scorer.rescore(spread(reviews))
-            scores.append(scored.withColumn("sentiment_label", sentiment_label()), notes=applied)
+            arrived = spread(batch.added) if batch.removed is None else batch.arrivals()
+            scored = scorer.rescore(arrived).withColumn("sentiment_label", sentiment_label())
+            scores.append(scored, notes=applied)
 
-    run_stream(warehouse, "stream_review_scores", arriving, apply_batch, pace)
+    feed.run(apply_batch, pace)
     return scores.read()
 
 
@@ -88,16 +102,16 @@ def stream_score_merge(
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     reviews = warehouse.table("hotel_reviews")
-    applied = open_sink(warehouse, "applied_scores", schemas.SCORE_UPDATES)
+    feed = Feed(warehouse, "stream_score_merge", "score_updates")
+    applied = feed.open_sink("applied_scores", schemas.SCORE_UPDATES.toDDL(), "review_id")
 
-    def apply_batch(updates: DataFrame, _: int) -> None:
-        newer = stage(superseding(applied, winning_updates(updates), "review_id", PRECEDENCE))
-        stored = candidates_for(reviews, newer, ["review_id"]).drop("sentiment_score")
-        # In this order, a stop between the two writes makes the restart repeat both.
-        reviews.upsert(lookup_join(stored, newer.frame, "review_id", "inner"), ["review_id"])
-        applied.upsert(newer.frame, ["review_id"])
+    def apply_batch(batch: Batch) -> None:
+        updates = stage(winning_updates(batch.arrivals()))
+        merge_batch(applied, updates, ["review_id"], winning_updates)
+        if updates.rows:
+            holding = rows_for(applied.touched_by(updates.frame).rows, updates, "review_id")
+            write_scores(reviews, holding)
 
-    feed = read_stream(warehouse, "score_updates", pace)
-    run_stream(warehouse, "stream_score_merge", feed, apply_batch, pace)
+    feed.run(apply_batch, pace)
     scores = reviews.read().select("review_id", "hotel_id", "sentiment_score")
     return lookup_join(scores, applied.read().select("review_id", "scored_at"), "review_id")

@@ -1,12 +1,16 @@
-"""Reading a folder as a stream of files, and running a job on each batch."""
+"""Following a table as a stream, and running a job on each batch."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from lodgelens import schemas
+from lodgelens.sources.changes import signed
+from lodgelens.sources.tables import Table
 from lodgelens.sources.warehouse import Warehouse
+from lodgelens.staging import temporary_stages
 
 
 @dataclass(frozen=True)
@@ -14,7 +18,8 @@ class Pace:
     """How a stream takes its files.
 
     By default it works off all that have arrived and stops; the next run goes on from there. With
-    an interval such as ``every="5 minutes"`` it runs until it is stopped.
+    an interval such as ``every="5 minutes"`` it runs until it is stopped. The limits of a batch
+    apply to plain files; the writes to a warehouse table are always taken whole.
     """
 
     every: str | None = None
@@ -35,35 +40,92 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_stream(warehouse: Warehouse, name: str, pace: Pace) -> DataFrame:
-    """Stream the file or folder ``NAME.parquet`` of the warehouse's ``data_dir``."""
-    # The braces make the path a pattern; as a plain path Spark would only accept a folder.
-    pattern = f"{warehouse.data_dir.rstrip('/')}/{{{name}.parquet}}"
-    reader = warehouse.spark.readStream.schema(schemas.DECLARED[name]).options(**pace.limit)
-    return reader.parquet(pattern)
+@dataclass(frozen=True)
+class Batch:
+    """The rows of the files that came, and of those that a warehouse table replaced, if any."""
+
+    number: int
+    added: DataFrame
+    removed: DataFrame | None = None
+
+    def arrivals(self) -> DataFrame:
+        """The added rows, less those that were only carried over from the removed ones."""
+        return self.added if self.removed is None else self.added.exceptAll(self.removed)
 
+    def signed(self) -> DataFrame:
+        """All rows, with a ``sign`` of 1 if they were added and -1 if they were removed."""
+        return signed(self.added, self.removed)
 
-def run_stream(
-    warehouse: Warehouse,
-    job: str,
-    stream: DataFrame,
-    apply_batch: Callable[[DataFrame, int], None],
-    pace: Pace,
-) -> None:
-    """Call ``apply_batch`` with each batch's new or changed rows and its number.
 
-    Progress is saved in the warehouse, next to the tables it belongs to. After a stop the last
-    batch may come again, so applying it twice must do no harm.
+class Feed:
+    """What arrives for a ``job`` in a table, after ``prepare`` has worked on it row by row.
+
+    A plain table is streamed file by file. Of a warehouse table, the journal is streamed, so that
+    a batch holds just what other jobs have committed. A table that is neither is an error.
     """
-    query = (
-        stream.writeStream.queryName(f"{warehouse.namespace}.{job}")
-        .outputMode("update")
-        .option("checkpointLocation", (warehouse.root / "_streams" / job).path)
-        .trigger(**pace.trigger)
-        .foreachBatch(apply_batch)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        job: str,
+        table: str,
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self._warehouse, self._job, self._prepare = warehouse, job, prepare
+        self._source, self._schema = warehouse.source(table), schemas.DECLARED[table]
+        self._kind = "table" if isinstance(self._source, Table) else "files"
+
+    def open_sink(self, name: str, columns: str, range_key: str | None = None) -> Table:
+        """Open a table that is derived from this feed alone.
+
+        It starts empty, and does so again once a warehouse has taken over the plain table, whose
+        rows then all arrive anew.
+        """
+        table, fed = self._warehouse.own_table(name, range_key), {"fed_by": self._kind}
+        if not table.has_noted(fed):
+            table.create(StructType.fromDDL(columns), fed)
+        return table
+
+    def run(self, apply_batch: Callable[[Batch], None], pace: Pace) -> None:
+        """Call ``apply_batch`` with each batch, and remove what it staged.
+
+        Progress is saved in the warehouse, next to the tables it belongs to. After a stop the last
+        batch may come again, so applying it twice must do no harm.
+        """
+
+        def apply(rows: DataFrame, number: int) -> None:
+            with temporary_stages():
+                apply_batch(self._batch(rows, number))
+
+        progress = self._warehouse.root / "_streams" / f"{self._job}_of_{self._kind}"
+        query = (
+            self._stream(pace)
+            .writeStream.queryName(f"{self._warehouse.namespace}.{self._job}")
+            .option("checkpointLocation", progress.path)
+            .trigger(**pace.trigger)
+            .foreachBatch(apply)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def _stream(self, pace: Pace) -> DataFrame:
+        reader = self._warehouse.spark.readStream
+        if self._kind == "table":
+            entries = reader.text(self._source.journal.folder.path, pathGlobFilter="*.json")
+            return entries.select("_metadata.file_name")
+        # The braces make the path a pattern; as a plain path Spark would only accept a folder.
+        folder, _, name = self._source.path.rpartition("/")
+        files = reader.schema(self._schema).options(**pace.limit).parquet(f"{folder}/{{{name}}}")
+        return self._prepare(files)
+
+    def _batch(self, rows: DataFrame, number: int) -> Batch:
+        if self._kind == "files":
+            return Batch(number, rows)
+        versions = {int(name.removesuffix(".json")) for (name,) in rows.collect()}
+        table = Table(self._source.folder)
+        added, removed = table.exchanged_parts(versions)
+        replaced = self._prepare(table.scan(removed)) if removed else None
+        return Batch(number, self._prepare(table.scan(added)), replaced)

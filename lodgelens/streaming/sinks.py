@@ -1,59 +1,42 @@
-"""Ways of applying a batch to a stored table. Each writes only the rows that change."""
+"""Ways of applying a batch to a stored table. Each rewrites only the partitions that it touches."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from lodgelens.operators.joins import lookup_join, prefilter
-from lodgelens.sources.tables import Table
-from lodgelens.sources.warehouse import Warehouse
+from lodgelens.operators.joins import lookup_join, prefilter, split_by_keys
+from lodgelens.sources.tables import Notes, Table
 from lodgelens.staging import Written, stage
-from lodgelens.streaming.runner import Pace, run_stream
 
 
-def open_sink(warehouse: Warehouse, name: str, schema: StructType | str) -> Table:
-    """Open a stream's table, which is created empty so that it can be read before any batch."""
-    table = warehouse.own_table(name)
-    if not table.exists():
-        table.create(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-    return table
+def rows_for(rows: DataFrame, batch: Written, key: str) -> DataFrame:
+    """The rows with a key of the batch. Unless that is very large, no others are shuffled."""
+    candidates = prefilter(rows, batch.frame, key, batch.rows)
+    return lookup_join(candidates, batch.frame.select(key).distinct(), key, "left_semi")
 
 
-def keep_aggregate(
-    warehouse: Warehouse, name: str, aggregate: DataFrame, key: Sequence[str], pace: Pace
-) -> DataFrame:
-    """Run a streaming aggregation, upsert each batch's changed groups, and return the table."""
-    table = open_sink(warehouse, name, aggregate.schema)
-    run_stream(warehouse, name, aggregate, lambda changed, _: table.upsert(changed, key), pace)
-    return table.read()
-
-
-def candidates_for(table: Table, batch: Written, key: Sequence[str]) -> DataFrame:
-    """The stored rows that the batch may touch, for an exact join to choose from.
+def merge_batch(
+    table: Table,
+    batch: Written,
+    key: Sequence[str],
+    combine: Callable[[DataFrame], DataFrame],
+    notes: Notes | None = None,
+) -> None:
+    """Store what ``combine`` makes of the batch's rows together with the stored ones of their keys.
 
-    Unless the batch is very large, all others are dropped as they are read and never shuffled.
+    It has to treat each key on its own, null being one, and leave a lone stored row as it is.
     """
-    return table.read(lambda rows: prefilter(rows, batch.frame, key, batch.rows))
-
-
-def stored_rows_for(table: Table, batch: Written, key: Sequence[str]) -> DataFrame:
-    """The stored rows with a key that occurs in the batch, null being a key too."""
-    if table.is_empty:
-        return table.read()
-    keys = batch.frame.select(*key)
-    return lookup_join(candidates_for(table, batch, key), keys, key, "left_semi", match_nulls=True)
-
-
-def superseding(table: Table, batch: DataFrame, key: str, precedence: Sequence[str]) -> DataFrame:
-    """Of a batch with one row per key, the rows that are new or outrank the stored one."""
+    if not batch.rows:
+        return
+    portion = table.touched_by(batch.frame)
     if table.is_empty:
-        return batch
-    staged, rank = stage(batch), F.struct(*precedence)
-    stored = candidates_for(table, staged, [key]).select(key, rank.alias("_stored"))
-    outranks = F.isnull("_stored") | (rank > F.col("_stored"))
-    return lookup_join(staged.frame, stored, key).where(outranks).drop("_stored")
+        merged = combine(batch.frame)
+    else:
+        stored, bystanders = split_by_keys(portion.rows, batch.frame, key, batch.rows)
+        together = stored.select(batch.frame.columns).unionByName(batch.frame)
+        merged = bystanders.unionByName(combine(together).select(bystanders.columns))
+    table.replace(merged, portion, notes=notes)
 
 
 def add_to_totals(
@@ -61,19 +44,24 @@ def add_to_totals(
     changes: DataFrame,
     key: Sequence[str],
     batch_number: int,
-    derive: Callable[[DataFrame], DataFrame],
+    derive: Callable[[DataFrame], DataFrame] = lambda totals: totals,
+    latest: Sequence[str] = (),
 ) -> None:
     """Add a batch's ``changes`` to the stored sums and counts of the same names, exactly once.
 
-    ``derive`` adds the table's other columns. A row whose ``review_count`` reaches 0 is removed.
+    The first of these is the count of a key's rows, and the key goes when it reaches 0. Columns
+    named in ``latest`` keep their greatest value instead. ``derive`` adds the remaining columns.
     """
+    fields = changes.drop(*key).schema
+
+    def combine(rows: DataFrame) -> DataFrame:
+        added = (
+            (F.max if field.name in latest else F.sum)(field.name).cast(field.dataType)
+            for field in fields
+        )
+        totals = rows.groupBy(*key).agg(*added).toDF(*key, *fields.names)
+        return derive(totals.where(F.col(fields.names[0]) != 0))
+
     applied = {"batch": batch_number}
-    if table.has_noted(applied):
-        return
-    totals = changes
-    if not table.is_empty:
-        staged = stage(changes)
-        added = (F.sum(f.name).cast(f.dataType).alias(f.name) for f in changes.drop(*key).schema)
-        stored = stored_rows_for(table, staged, key).select(changes.columns)
-        totals = stored.unionByName(staged.frame).groupBy(*key).agg(*added)
-    table.upsert(derive(totals), key, remove_if=F.col("review_count") == 0, notes=applied)
+    if not table.has_noted(applied):
+        merge_batch(table, stage(changes), key, combine, applied)

@@ -1,6 +1,6 @@
 """Streams that keep totals over reviews current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.functions import measures
@@ -10,10 +10,11 @@ from lodgelens.operators.hotels import hotel_cities
 from lodgelens.operators.joins import broadcast_if_small, lookup_join
 from lodgelens.operators.origins import country_counts
 from lodgelens.operators.ranking import greatest_per_key
+from lodgelens.sources.changes import signed
 from lodgelens.sources.warehouse import Warehouse
 from lodgelens.staging import stage
 from lodgelens.streaming import sinks
-from lodgelens.streaming.runner import CATCH_UP, Pace, read_stream, run_stream
+from lodgelens.streaming.runner import CATCH_UP, Batch, Feed, Pace
 
 LATE_AFTER_DAYS = 7
 
@@ -21,6 +22,14 @@ LATE_AFTER_DAYS = 7
 _EXACT_SUM = "decimal(38, 20)"
 _VERSION_PRECEDENCE = ("ingested_at", "hotel_id", "rating", "sentiment_score")
 
+LIVE_COUNTRY_STATS = """
+    hotel_id string, country_label string, review_count bigint, last_ingested_at timestamp
+"""
+
+COUNTED_REVIEWS = """
+    review_id string, ingested_at timestamp, hotel_id string, rating bigint, sentiment_score double
+"""
+
 LIVE_HOTEL_METRICS = f"""
     hotel_id string, review_count bigint,
     average_rating double, average_sentiment double, positive_ratio double,
@@ -39,10 +48,18 @@ def stream_country_stats(
 ) -> DataFrame:
     """Keep ``live_country_stats``, the review counts per hotel and traveller origin, current."""
     warehouse = Warehouse(spark, data_dir, output_dir)
-    reviews = read_stream(warehouse, "hotel_reviews", pace)
-    counts = country_counts(reviews, F.max("ingested_at").alias("last_ingested_at"))
+    feed = Feed(warehouse, "stream_country_stats", "hotel_reviews")
+    stats = feed.open_sink("live_country_stats", LIVE_COUNTRY_STATS, "hotel_id")
     key = ["hotel_id", "country_label"]
-    return sinks.keep_aggregate(warehouse, "live_country_stats", counts, key, pace)
+    newest = F.max(F.when(F.col("sign") > 0, F.col("ingested_at"))).alias("last_ingested_at")
+
+    def apply_batch(batch: Batch) -> None:
+        counts = country_counts(batch.signed(), F.sum("sign").alias("net"), newest)
+        changes = counts.select(*key, F.col("net").alias("review_count"), "last_ingested_at")
+        sinks.add_to_totals(stats, changes, key, batch.number, latest=["last_ingested_at"])
+
+    feed.run(apply_batch, pace)
+    return stats.read()
 
 
 def stream_hotel_metrics(
@@ -55,49 +72,60 @@ def stream_hotel_metrics(
     reviews are ever aggregated again.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    arriving = read_stream(warehouse, "hotel_reviews", pace).where(F.isnotnull("review_id"))
-    versions = arriving.select("review_id", *_VERSION_PRECEDENCE)
-    counted = sinks.open_sink(warehouse, "counted_reviews", versions.schema)
-    metrics = sinks.open_sink(warehouse, "live_hotel_metrics", LIVE_HOTEL_METRICS)
+    columns = ["review_id", *_VERSION_PRECEDENCE]
+
+    def versions(reviews: DataFrame) -> DataFrame:
+        return reviews.where(F.isnotnull("review_id")).select(columns)
+
+    feed = Feed(warehouse, "stream_hotel_metrics", "hotel_reviews", versions)
+    counted = feed.open_sink("counted_reviews", COUNTED_REVIEWS, "review_id")
+    metrics = feed.open_sink("live_hotel_metrics", LIVE_HOTEL_METRICS, "hotel_id")
     _, *behind_measures = measures.REVIEW_TOTALS
 
     def with_measures(totals: DataFrame) -> DataFrame:
         return totals.select("hotel_id", *measures.measures(), *behind_measures)
 
-    def apply_batch(batch: DataFrame, number: int) -> None:
-        latest = greatest_per_key(batch, ["review_id"], _VERSION_PRECEDENCE)
-        newer = stage(sinks.superseding(counted, latest, "review_id", _VERSION_PRECEDENCE))
-        withdrawn = sinks.stored_rows_for(counted, newer, ["review_id"])
-        changes = _net_totals(newer.frame, withdrawn)
+    def apply_batch(batch: Batch) -> None:
+        net = batch.signed().groupBy(columns).agg(F.sum("sign").alias("copies"))
+        changed = stage(net.where(F.col("copies") != 0))
+        if not changed.rows:
+            return
+        portion = counted.touched_by(changed.frame)
+        before = sinks.rows_for(portion.rows, changed, "review_id")
+        # A counted version that the table still has is among the added rows, if it was moved.
+        standing = before if batch.removed is None else before.subtract(batch.removed)
+        contenders = standing.union(sinks.rows_for(batch.added, changed, "review_id"))
+        after = stage(greatest_per_key(contenders, ["review_id"], _VERSION_PRECEDENCE)).frame
         # The totals go first: once the versions are replaced, the difference is gone.
-        sinks.add_to_totals(metrics, changes, ["hotel_id"], number, with_measures)
-        counted.upsert(newer.frame, ["review_id"])
+        changes = _hotel_totals(signed(after, before))
+        sinks.add_to_totals(metrics, changes, ["hotel_id"], batch.number, with_measures)
+        unchanged = portion.rows.join(changed.frame, "review_id", "left_anti")
+        counted.replace(unchanged.unionByName(after), portion)
 
-    run_stream(warehouse, "stream_hotel_metrics", versions, apply_batch, pace)
+    feed.run(apply_batch, pace)
     return metrics.read().drop(*behind_measures)
 
 
-def _net_totals(added: DataFrame, withdrawn: DataFrame) -> DataFrame:
-    sign = F.col("sign")
-    score = (F.col("sentiment_score") * sign).cast(_EXACT_SUM)
-    counted_if = {
-        "review_count": F.lit(True),
-        "rating_count": F.isnotnull("rating"),
-        "score_count": F.isnotnull("sentiment_score"),
-        "positive_count": is_positive(),
-    }
+def _net_count(name: str, holds: Column | bool = True) -> Column:
+    return F.sum(F.when(F.lit(holds), F.col("sign")).otherwise(0)).alias(name)
+
+
+def _net_ratings() -> list[Column]:
+    total = F.sum(F.col("rating").cast("double") * F.col("sign")).alias("rating_sum")
+    return [total, _net_count("rating_count", F.isnotnull("rating"))]
+
+
+def _hotel_totals(reviews: DataFrame) -> DataFrame:
+    score = (F.col("sentiment_score") * F.col("sign")).cast(_EXACT_SUM)
     return (
-        added.withColumn("sign", F.lit(1))
-        .unionByName(withdrawn.withColumn("sign", F.lit(-1)))
-        .where(F.isnotnull("hotel_id"))
+        reviews.where(F.isnotnull("hotel_id"))
         .groupBy("hotel_id")
         .agg(
-            F.sum(F.col("rating").cast("double") * sign).alias("rating_sum"),
+            _net_count("review_count"),
+            *_net_ratings(),
             F.sum(score).alias("score_sum"),
-            *(
-                F.sum(F.when(holds, sign).otherwise(0)).alias(name)
-                for name, holds in counted_if.items()
-            ),
+            _net_count("score_count", F.isnotnull("sentiment_score")),
+            _net_count("positive_count", is_positive()),
         )
     )
 
@@ -111,29 +139,33 @@ def stream_city_weeks(
     the city that they have when the stream starts.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
-    weeks = sinks.open_sink(warehouse, "city_weeks", CITY_WEEKS)
+
+    def in_weeks(reviews: DataFrame) -> DataFrame:
+        return reviews.where(F.isnotnull("created_date")).select(
+            "hotel_id",
+            "rating",
+            F.date_sub("created_date", F.weekday("created_date")).alias("week_start"),
+            is_negative().alias("negative"),
+            (F.datediff(utc_date("ingested_at"), "created_date") > LATE_AFTER_DAYS).alias("late"),
+        )
+
+    feed = Feed(warehouse, "stream_city_weeks", "hotel_reviews", in_weeks)
+    weeks = feed.open_sink("city_weeks", CITY_WEEKS)
     cities = broadcast_if_small(hotel_cities(warehouse.read("hotels_core")))
-    dated = read_stream(warehouse, "hotel_reviews", pace).where(F.isnotnull("created_date"))
-    arriving = dated.select(
-        "hotel_id",
-        "rating",
-        F.date_sub("created_date", F.weekday("created_date")).alias("week_start"),
-        is_negative().alias("negative"),
-        (F.datediff(utc_date("ingested_at"), "created_date") > LATE_AFTER_DAYS).alias("late"),
-    )
     key = ["city", "week_start"]
 
     def with_average(totals: DataFrame) -> DataFrame:
         return totals.select("*", measures.average_rating())
 
-    def apply_batch(reviews: DataFrame, number: int) -> None:
-        changes = lookup_join(reviews, cities, "hotel_id").groupBy(*key).agg(
-            F.count("*").alias("review_count"),
-            F.count_if("negative").alias("negative_count"),
-            F.count_if("late").alias("late_count"),
-            *measures.rating_totals(),
+    def apply_batch(batch: Batch) -> None:
+        by_week = lookup_join(batch.signed(), cities, "hotel_id").groupBy(*key)
+        changes = by_week.agg(
+            _net_count("review_count"),
+            _net_count("negative_count", F.col("negative")),
+            _net_count("late_count", F.col("late")),
+            *_net_ratings(),
         )
-        sinks.add_to_totals(weeks, changes, key, number, with_average)
+        sinks.add_to_totals(weeks, changes, key, batch.number, with_average)
 
-    run_stream(warehouse, "stream_city_weeks", arriving, apply_batch, pace)
+    feed.run(apply_batch, pace)
     return weeks.read().drop(*measures.RATING_TOTALS)

@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from datetime import date
 
 import pandas as pd
 import pytest
@@ -10,7 +9,7 @@ import pytest
 from lodgelens.plans import estimates
 from lodgelens.plans.shared_sql import CITIES, LANGUAGE_GROUP, label, words
 from lodgelens.sources.tables import read_table
-from tests.support import assert_same_rows, duck, sample_dir, settings, tuples, utc
+from tests.support import assert_same_rows, duck, sample_dir, settings, tuples
 
 REVIEWS_WITH_CITY = f"hotel_reviews JOIN {CITIES} USING (hotel_id) WHERE city IS NOT NULL"
 
@@ -34,22 +33,6 @@ def test_reviewer_estimates(spark, data_dir):
         assert estimate == pytest.approx(reviewers, rel=0.05, abs=2)
 
 
-def test_later_loads_are_merged_into_the_stored_sketches(spark, given, out):
-    def after_load(day, users):
-        review = {
-            "hotel_id": "1", "created_date": date(2025, 1, 1), "ingested_at": utc(2025, 1, day)
-        }
-        data_dir = given(
-            hotels_core=[{"hotel_id": "1", "parent_geo": "Hue"}],
-            hotel_reviews=[review | {"user_id": user} for user in users],
-        )
-        return tuples(estimates.approx_city_reviewers(spark, data_dir, out))[-1]
-
-    assert after_load(1, "aab") == ("Hue", 2025, 3, 2)
-    assert after_load(2, "bc") == ("Hue", 2025, 5, 3)
-    assert after_load(2, "bc") == ("Hue", 2025, 5, 3)
-
-
 def test_quantile_estimates(spark, data_dir):
     scored = f"{REVIEWS_WITH_CITY} AND sentiment_score IS NOT NULL"
     exact = f"SELECT city, list(sentiment_score) FROM {scored}"

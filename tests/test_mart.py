@@ -49,7 +49,8 @@ def test_search_folds_the_place_too(spark, given):
 
 def test_a_published_mart_answers_a_search_without_the_reviews(spark, awkward_dir, out):
     mart.dashboard_mart(spark, awkward_dir, out)
-    assert_same_rows(mart.hotel_search(spark, out), duck(awkward_dir, mart_sql.HOTELS_OF_PLACE))
+    found = mart.hotel_search(spark, out, from_mart=True)
+    assert_same_rows(found, duck(awkward_dir, mart_sql.HOTELS_OF_PLACE))
 
 
 def test_new_loads_are_applied_once_over_stops_and_repeats(spark, awkward_dir, out):
@@ -63,24 +64,6 @@ def test_new_loads_are_applied_once_over_stops_and_repeats(spark, awkward_dir, o
     assert_same_rows(again.drop("refreshed"), expected.drop_columns("refreshed"))
 
 
-def test_a_later_load_is_added_without_the_older_reviews(spark, given, out):
-    data_dir = given(
-        hotels_core=[{"hotel_id": h, "parent_geo": city} for h, city in ("1X", "2X", "3Y")],
-        hotel_reviews=[{"hotel_id": "1", "rating": 5}, {"hotel_id": "3", "rating": 1}],
-    )
-    mart.mart_incremental_refresh(spark, data_dir, out)
-    given(
-        hotels_core=[],
-        hotel_reviews=[{"hotel_id": "1", "rating": 2, "ingested_at": utc(2026, 1, 1)}],
-    )
-    refreshed = mart.mart_incremental_refresh(spark, data_dir, out)
-    assert tuples(refreshed.select("hotel_id", "average_rating_filled", "refreshed")) == [
-        ("1", 3.5, True),
-        ("2", 3.5, True),
-        ("3", 1.0, False),
-    ]
-
-
 def test_starting_over_takes_in_edited_reviews_even_after_a_stop(spark, given, out):
     def with_rating(stars):
         review = {"hotel_id": "1", "rating": stars}

@@ -12,6 +12,7 @@ from lodgelens.operators.joins import (
     lookup_join,
     prefilter,
 )
+from lodgelens.operators.mart import build_mart, illustrated_listings
 from lodgelens.operators.merge import update_matches
 from lodgelens.operators.metrics import rated_review_metrics
 from lodgelens.operators.partitioning import spread
@@ -51,6 +52,17 @@ def test_scoring_is_one_pass_in_the_jvm_that_tokenises_once_per_scorer(spark, re
     assert plan.count("FileScan") == 1 and plan.count("IsWhite_Space") == 2
 
 
+def test_the_mart_scans_and_shuffles_each_table_once(spark, reviews):
+    hotels, photos = (
+        read_table(spark, sample_dir("sf0.001"), name) for name in ("hotels_core", "hotel_photos")
+    )
+    inputs = hotels, rated_review_metrics(reviews), photos
+    with settings(spark, AS_IF_LARGE):
+        by_hotel = executed_plan(illustrated_listings(*inputs))
+    assert (by_hotel.count("FileScan"), by_hotel.count("Exchange hashpartitioning")) == (3, 3)
+    assert not any("sf0.001" in file for file in build_mart(*inputs).inputFiles())
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_hot_key_is_split_even_if_the_lookup_was_just_aggregated(spark, skewed, how):
     lookup = skewed.groupBy("key").agg(F.max("id").alias("greatest"))

@@ -119,12 +119,13 @@ def test_a_limit_takes_the_smallest_ids_with_their_repeats(spark, given, limit,
 
 def test_backfill_skips_finished_months_after_a_stop(spark, awkward_dir, out, warehouse):
     before = warehouse.read("hotel_reviews")
-    with stopped_before(commit_of("backfilled_reviews", 4)):
-        scoring.score_backfill(spark, awkward_dir, out, rows_per_step=1)
-    finished = warehouse.table("backfilled_reviews").notes["months"]
+    with stopped_before("_journals/score_backfill/00000003"):
+        scoring.score_backfill(spark, awkward_dir, out)
+    finished = warehouse.journal("score_backfill").last["months"]
     assert list(finished) == ["1969-12-01", "2025-01-01"]
 
-    scored = scoring.score_backfill(spark, awkward_dir, out)
+    scored = scoring.score_backfill(spark, awkward_dir, out, rows_per_step=1)
+    assert finished.items() < warehouse.journal("score_backfill").last["months"].items()
     assert_same_rows(scored, duck(awkward_dir, scoring_sql.BACKFILLED_SCORES))
     per_month = {str(month): rows for month, rows in scored.groupBy("load_month").count().collect()}
     assert warehouse.last_report("score_backfill") == {"scored_per_month": per_month}
@@ -137,7 +138,7 @@ def test_backfill_skips_finished_months_after_a_stop(spark, awkward_dir, out, wa
 def test_backfill_notices_reviews_that_came_for_a_finished_month(spark, given, out):
     reviews = [{"review_id": str(m), "text": "tốt", "ingested_at": utc(2025, m, 1)} for m in (1, 2)]
     data_dir = given(hotel_reviews=reviews)
-    with stopped_before(commit_of("backfilled_reviews", 3)):
+    with stopped_before("_journals/score_backfill/00000002"):
         scoring.score_backfill(spark, data_dir, out, rows_per_step=1)
     grown = arrow_table("hotel_reviews", [*reviews, reviews[0] | {"review_id": "3"}])
     pq.write_table(grown, Path(data_dir) / "hotel_reviews.parquet")

@@ -1,6 +1,7 @@
 """Reading delivered sheets."""
 
 import csv
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,7 @@ from lodgelens.plans.loading import load_review_exports, load_reviews
 from lodgelens.sources.sheets import read_csv_sheet, read_sheet
 from lodgelens.sources.tables import read_table
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_same_rows, records
+from tests.support import arrow_table, assert_same_rows, records, tuples
 
 
 def write_csv(path, table, headers, encoding="utf-8", **dialect):
@@ -96,10 +97,38 @@ def test_parquet_headers_are_trimmed_and_checked(spark, tmp_path):
         read_sheet(spark, str(tmp_path), "raw_hotels")
 
 
-def test_parquet_files_that_pad_a_header_differently_are_refused(spark, tmp_path):
+def test_parquet_files_may_pad_a_header_differently_but_not_repeat_it(spark, tmp_path):
     hotels, folder = arrow_table("raw_hotels", [{"name": "Inn"}]), tmp_path / "raw_hotels.parquet"
     folder.mkdir()
     pq.write_table(hotels, folder / "a.parquet")
     pq.write_table(hotels.rename_columns({"name": "name "}), folder / "b.parquet")
-    with pytest.raises(schemas.SchemaError, match="name is repeated"):
-        read_sheet(spark, str(tmp_path), "raw_hotels")
+    assert tuples(read_sheet(spark, str(tmp_path), "raw_hotels")) == tuples(hotels) * 2
+    pq.write_table(hotels.append_column("name ", [["Other"]]), folder / "c.parquet")
+    with pytest.raises(Exception, match="name is repeated"):
+        read_sheet(spark, str(tmp_path), "raw_hotels").collect()
+
+
+def test_any_number_of_paddings_is_one_layout(spark, tmp_path):
+    for number in range(120):
+        hotel = arrow_table("raw_hotels", [{"row_no": number, "name": "Inn"}])
+        write_csv(tmp_path / f"{number}.csv", hotel, [" " * number + n for n in hotel.column_names])
+    sheet = read_csv_sheet(spark, str(tmp_path), schemas.HOTEL_SHEET)
+    assert tuples(sheet.select("row_no", "name")) == [(number, "Inn") for number in range(120)]
+    assert "Union" not in sheet._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_exports_without_row_numbers_are_numbered_by_file_and_place(spark, tmp_path):
+    headers = schemas.REVIEW_SHEET.names[1:]
+    for name, cells, order in [
+        ("b [2].csv", ["14/03/2025", "30/02/2025"], headers[::-1]),
+        ("a.csv", ["2025-03-04", " 4/3/2025", "4.3.2025"], headers),
+    ]:
+        rows = arrow_table("raw_reviews", [{"createddate": cell} for cell in cells])
+        write_csv(tmp_path / name, rows, order)
+    loaded = load_review_exports(spark, str(tmp_path), date_formats=["d/M/yyyy", "d.M.yyyy"])
+    assert tuples(loaded.select("row_no", "created_date")) == [
+        *((number, date(2025, 3, 4)) for number in (1, 2, 3)),
+        (10**10 + 1, date(2025, 3, 14)),
+        (10**10 + 2, None),
+    ]
+    assert load_review_exports(spark, str(tmp_path)).dropna(subset="created_date").count() == 1

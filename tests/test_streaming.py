@@ -109,6 +109,25 @@ def test_a_sheet_delivered_twice_is_loaded_and_quarantined_once(spark, tmp_path,
     assert Warehouse(spark, out, out).read("streamed_reviews_without_id").count() == 1
 
 
+def test_streamed_sheets_may_pad_their_headers_but_not_lack_one(spark, tmp_path, out):
+    folder = tmp_path / "raw_reviews.parquet"
+    folder.mkdir()
+    for number, headers in enumerate([{"locationid": "locationId ", "text": " text "}, {}]):
+        sheet = arrow_table("raw_reviews", [{"id": str(number), "locationid": "7", "text": "hi"}])
+        pq.write_table(sheet.rename_columns(headers), folder / f"sheet [{number}].parquet")
+    loaded = reviews.stream_review_load(spark, str(tmp_path), out)
+    assert tuples(loaded.select("review_id", "hotel_id", "text")) == [(n, "7", "hi") for n in "01"]
+    pq.write_table(sheet.drop_columns("text"), folder / "short.parquet")
+    with pytest.raises(Exception, match="text is missing"):
+        reviews.stream_review_load(spark, str(tmp_path), out)
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_a_missing_source_is_an_error(spark, tmp_path, job):
+    with pytest.raises(FileNotFoundError, match=STREAMS[job][0]):
+        job(spark, str(tmp_path))
+
+
 def test_batch_jobs_can_work_on_the_streamed_reviews(spark, tmp_path, out):
     inbox = Inbox(tmp_path / "inbox", "raw_reviews", english_lexicon=[])
     inbox.deliver([{"row_no": n, "id": str(n), "text": "tốt"} for n in (1, 2, 3)])

@@ -1,12 +1,15 @@
 """Stored tables and the warehouse around them."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-from lodgelens.plans.base_tables import compact_table
+from lodgelens.plans.base_tables import compact_table, expired_folders
 from lodgelens.sources.locations import Journal, Location, WriteConflict
 from lodgelens.sources.tables import read_table
 from lodgelens.sources.warehouse import Warehouse
+from lodgelens.staging import stage, temporary_stages
 from tests.support import commit_of, frame, stopped_before, tuples
 
 
@@ -62,37 +65,50 @@ def test_append_copies_standing_rows_and_skips_empty_input(spark, warehouse):
     assert read_table(spark, warehouse.data_dir, "hotel_photos").count() == 1
 
 
-def test_upserts_replace_insert_and_remove_by_key_before_and_after_compaction(warehouse, rows):
-    bystanders = [(f"z{n:02}", 0) for n in range(30)]
-    table = warehouse.table("t")
-    table.replace(
-        rows((None, 1), ("twice", 1), ("twice", 2), ("gone", 1), ("back", 1), *bystanders)
-    )
-    untouched_files = table.data_path
-    for changes in (
-        [(None, 5), ("twice", 5), ("new", 5), ("back", -1)],
-        [("new", 6), ("new", 7), ("gone", -1), ("back", 6)],
-    ):
-        table.upsert(rows(*changes), ["key"], remove_if=F.col("value") < 0)
-    expected = [(None, 5), ("back", 6), ("new", 6), ("new", 7), ("twice", 5), *bystanders]
-    assert table.data_path == untouched_files
-    assert tuples(warehouse.read("t")) == expected
-
-    table.upsert(rows(*bystanders), ["key"])
-    assert tuples(warehouse.spark.read.parquet(table.data_path)) == expected
-
-
-def test_many_small_upserts_are_gathered_without_rewriting_the_table(warehouse, rows, monkeypatch):
-    monkeypatch.setattr("lodgelens.sources.tables._MOST_UPSERT_FOLDERS", 2)
-    table = warehouse.table("t")
-    table.replace(rows(*((key, 0) for key in "abcdefgh")))
-    untouched_files = table.data_path
-    for change in [("a", 1), ("b", -1), ("a", 2)]:
-        table.upsert(rows(change), ["key"], remove_if=F.col("value") < 0)
-    stored = warehouse.read("t")
-    assert tuples(stored.where("key < 'd'")) == [("a", 2), ("c", 0)]
-    assert table.data_path == untouched_files
-    assert len({file.rpartition("/")[0] for file in stored.inputFiles()}) == 2
+def test_a_portion_is_replaced_alone_and_shows_in_the_catalog_at_once(spark, warehouse, rows):
+    warehouse.create_namespace()
+    table = warehouse.own_table("t", range_key="key")
+    table.replace(rows((None, 1), ("10000001", 1), ("10000002", 1), ("20000001", 1)))
+    before = set(table.parts())
+    portion = table.touched_by(rows(("19999999", 0), ("30000000", 0)))
+    assert tuples(portion.rows) == [("10000001", 1), ("10000002", 1)]
+    assert tuples(portion.others) == [(None, 1), ("20000001", 1)]
+
+    table.replace(rows(("10000002", 2), ("30000000", 2)), portion)
+    expected = [(None, 1), ("10000002", 2), ("20000001", 1), ("30000000", 2)]
+    assert tuples(spark.table(f"{warehouse.namespace}.t")) == tuples(table.read()) == expected
+    assert len(before & set(table.parts())) == 2
+
+
+def test_expired_folders_are_just_those_that_kept_versions_do_not_need(spark, warehouse, rows, out):
+    def table():
+        return warehouse.own_table("t", range_key="key")
+
+    table().replace(rows(("10000000", 0), ("20000000", 0)))
+    with stopped_before(commit_of("t", 2)):
+        table().append(rows(("10000000", -1)))
+    for value in (1, 2):
+        change = rows(("10000000", value))
+        table().replace(change, table().touched_by(change))
+
+    def expired_rows(keep_versions):
+        paths = expired_folders(spark, out, table="t", keep_versions=keep_versions).collect()
+        return tuples(spark.read.schema(rows().schema).parquet(*(path for (path,) in paths)))
+
+    assert expired_rows(3) == []
+    assert expired_rows(2) == [("10000000", 0)]
+    assert expired_folders(spark, out, table="t", keep_versions=1).count() == 3
+
+
+def test_only_stages_made_in_a_temporary_block_are_removed(rows):
+    def folder_of(written):
+        return Path(written.frame.inputFiles()[0].removeprefix("file:")).parent
+
+    kept = folder_of(stage(rows(("a", 1))))
+    with temporary_stages():
+        passing = folder_of(stage(rows(("b", 2))))
+        assert passing.exists()
+    assert kept.exists() and not passing.exists()
 
 
 def test_the_catalog_follows_the_tables(spark, warehouse, rows):
@@ -129,13 +145,11 @@ def test_a_namespace_stays_with_its_folder(spark, tmp_path, rows):
         second.create_namespace()
 
 
-def test_compacting_brings_upserts_into_the_catalog(spark, warehouse, rows, out):
-    warehouse.create_namespace()
-    warehouse.table("t").replace(rows(*((key, 1) for key in "abcd")))
-    warehouse.table("t").upsert(rows(("a", 2)), ["key"])
-    expected = [("a", 2), ("b", 1), ("c", 1), ("d", 1)]
-    assert tuples(compact_table(spark, out, table="t")) == expected
-    assert tuples(spark.table(f"{warehouse.namespace}.t")) == expected
+def test_compacting_gathers_appends_in_one_folder(spark, warehouse, rows, out):
+    for key in "ab":
+        warehouse.table("t").append(rows((key, 1)))
+    assert tuples(compact_table(spark, out, table="t")) == [("a", 1), ("b", 1)]
+    assert len(warehouse.table("t").parts()) == 1
 
 
 def test_a_missing_table_is_named(warehouse):
