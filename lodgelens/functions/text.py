@@ -14,6 +14,7 @@ WORD_CHARACTERS = r"\p{L}\p{N}_"
 # Thai, and all from the CJK radicals up: scripts whose texts are read character by character.
 _SYLLABIC = r"\x{0E00}-\x{0E7F}\x{2E80}-\x{10FFFF}"
 ALPHABETIC_LETTER = rf"[\p{{L}}&&[^{_SYLLABIC}]]"
+ANY_SCRIPT_WORD = rf"{ALPHABETIC_LETTER}+|\p{{L}}"
 
 _NORMALIZER = "com.ibm.icu.text.Normalizer"
 
@@ -45,7 +46,7 @@ def words(text: Column | str) -> Column:
 
 def words_of_any_script(text: Column | str) -> Column:
     """Lower-cased, composed words; in East Asian scripts, each character is one."""
-    return matches(F.lower(compose(text)), rf"{ALPHABETIC_LETTER}+|\p{{L}}")
+    return matches(F.lower(compose(text)), ANY_SCRIPT_WORD)
 
 
 def spaced_tokens(text: Column | str) -> Column:

@@ -26,7 +26,7 @@ class Fit(NamedTuple):
 
 
 def fit_adjusted_ratings(
-    reviews: DataFrame, penalty: float, tolerance: float, most_steps: int = 200
+    reviews: DataFrame, penalty: float, tolerance: float, most_steps: int
 ) -> Fit:
     """Fit until every adjusted rating is provably within the share ``tolerance`` of its optimum."""
     totals = reviews.groupBy("hotel_id", "user_id").agg(

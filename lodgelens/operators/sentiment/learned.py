@@ -22,8 +22,8 @@ def _with_terms(rows: DataFrame) -> DataFrame:
     return tokenised.withColumn("_terms", F.array_union("_words", word_pairs("_words")))
 
 
-def learn_term_weights(examples: DataFrame, is_positive: Column, model_terms: int) -> DataFrame:
-    """The ``weight`` of the ``model_terms`` terms that say most about the examples' texts."""
+def learn_term_weights(examples: DataFrame, is_positive: Column) -> DataFrame:
+    """The ``weight`` of every term that says more about the examples' texts than chance would."""
     uses = _with_terms(examples).select(
         is_positive.alias("positive"), F.explode("_terms").alias("term")
     )
@@ -38,12 +38,8 @@ def learn_term_weights(examples: DataFrame, is_positive: Column, model_terms: in
     negatives = F.col("review_count") + _PRIOR_REVIEWS - positives
     log_odds = F.log(positives / base_rate) - F.log(negatives / (1 - base_rate))
     strength = F.abs(log_odds) - F.sqrt(1 / positives + 1 / negatives) * _MARGIN_IN_STANDARD_ERRORS
-    return (
-        counts.frame.where(strength > 0)
-        .select("term", "review_count", (F.signum(log_odds) * strength).alias("weight"))
-        .orderBy(F.desc(F.col("review_count") * F.pow("weight", 2)), "term")
-        .limit(model_terms)
-    )
+    weight = (F.signum(log_odds) * strength).alias("weight")
+    return counts.frame.where(strength > 0).select("term", "review_count", weight)
 
 
 def with_learned_score(rows: DataFrame, weights: DataFrame, into: str = "score") -> DataFrame:

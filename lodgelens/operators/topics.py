@@ -7,29 +7,28 @@ for each pass of expectation and maximisation.
 A term is 'language:word'. Every text also holds the empty word, so its counts are those of texts.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.functions.text import words_of_any_script
 from lodgelens.operators.dictionary import Dictionary
 from lodgelens.operators.joins import lookup_join
-from lodgelens.operators.ranking import top_per_group
+from lodgelens.operators.ranking import top_per_group, with_running_weight
 from lodgelens.staging import stage
 
 _SMOOTHING = 0.05
-# A word is overused if its count lies this many standard deviations above the expected one.
-_LEAST_EXCESS = 3.0
-_MOST_WORDS_PER_LANGUAGE = 1_000
 _WORDS_PER_LABEL = 5
 
 
-def _with_words(texts: DataFrame) -> DataFrame:
-    distinct = F.array_distinct(words_of_any_script("text"))
-    return texts.withColumn("_words", F.array_append(distinct, ""))
-
+class Fit(NamedTuple):
+    """``model`` gives each term its ``counts``: by topic, the expected texts that have it."""
 
-def _term(word: Column | str) -> Column:
-    return F.concat("language", F.lit(":"), word)
+    model: DataFrame
+    converged: bool
+    passes: int
+    last_gain: float
 
 
 def _language_of_term() -> Column:
@@ -40,82 +39,57 @@ def _word_of_term() -> Column:
     return F.substring_index("term", ":", -1)
 
 
-def overused_words(texts: DataFrame, chosen: Column) -> DataFrame:
-    """A vocabulary of the words that the ``chosen`` texts use markedly more than the others.
-
-    ``texts`` has their ``language`` and ``text``. Each ``term`` gets a ``position`` in its
-    language: the empty word first, then the most clearly overused.
-    """
-    usage = (
-        _with_words(texts)
-        .select("language", chosen.alias("chosen"), F.explode("_words").alias("word"))
-        .groupBy("language", "word")
-        .agg(F.count("*").alias("texts"), F.count_if("chosen").alias("chosen"))
-    )
-    counts = stage(usage.where(F.col("chosen") > 0)).frame
-    is_empty_word = F.col("word") == ""
-    rate = F.col("chosen") / F.col("texts")
-    rates = counts.where(is_empty_word).select("language", rate.alias("rate"))
-    expected = F.col("texts") * F.col("rate")
-    excess = F.try_divide(F.col("chosen") - expected, F.sqrt(expected * (1 - F.col("rate"))))
-    compared = lookup_join(counts, rates, "language", "inner")
-    overused = compared.where(is_empty_word | (excess >= _LEAST_EXCESS))
-    order = [is_empty_word.desc(), excess.desc(), "word"]
-    leading = top_per_group(overused, ["language"], order, _MOST_WORDS_PER_LANGUAGE)
-    return leading.select(_term("word").alias("term"), "position")
-
-
-def with_terms(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Add the ``terms`` of the vocabulary that each text's ``words`` hold."""
-    known = Dictionary(vocabulary, F.col("term"), F.col("term"))
-    candidates = _with_words(texts).withColumn("_candidates", F.transform("_words", _term))
-    found = known.look_up(candidates, "_candidates", "_known")
-    return found.select(*texts.columns, F.array_compact("_known").alias("terms"))
-
-
-def fit_topics(texts: DataFrame, vocabulary: DataFrame, topics: int, passes: int) -> DataFrame:
-    """Give each ``term`` its ``counts``: for each topic, the expected texts on it with the term.
-
-    The vocabulary's terms start out dealt to the topics in the order of their positions.
-    """
+def fit_topics(texts: DataFrame, topics: int, tolerance: float, most_passes: int) -> Fit:
+    """Fit to the texts' ``terms`` until a pass gains under ``tolerance`` of the log-likelihood."""
+    model, likelihood = _dealt_terms(texts, topics), -math.inf
+    counts = F.array(*(F.sum(F.col("memberships")[topic]) for topic in range(topics)))
+    of_texts = F.sum(F.when(_word_of_term() == "", F.col("likelihood")))
+    for passes in range(1, max(most_passes, 1) + 1):
+        assigned = _with_memberships(texts, model, topics).withColumn("term", F.explode("terms"))
+        sums = counts.alias("counts"), F.sum("likelihood").alias("likelihood")
+        staged = stage(assigned.groupBy("term").agg(*sums), total=F.coalesce(of_texts, F.lit(0.0)))
+        model, total = staged.frame.drop("likelihood"), staged.figures["total"]
+        gain, likelihood = min((total - likelihood) / max(-total, 1), 1), total
+        if gain < tolerance:
+            break
+    return Fit(model, gain < tolerance, passes, gain)
+
+
+def _dealt_terms(texts: DataFrame, topics: int) -> DataFrame:
+    """A first model: each language's words are dealt to the topics in turn, by frequency."""
+    uses = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
+    by_language = uses.withColumn("language", _language_of_term())
+    ranked = with_running_weight(by_language, ["language"], [F.desc("count"), "term"], F.lit(1))
     dealt = (
-        F.when((F.col("position") % topics == topic) | (_word_of_term() == ""), 1.0).otherwise(0.0)
+        ((F.col("weight_before") % topics == topic) | (_word_of_term() == "")).cast("double")
         for topic in range(topics)
     )
-    model = vocabulary.select("term", F.array(*dealt).alias("counts"))
-    counts = F.array(*(F.sum(F.col("memberships")[topic]) for topic in range(topics)))
-    for _ in range(passes):
-        assigned = _with_memberships(texts, model, topics).withColumn("term", F.explode("terms"))
-        model = assigned.groupBy("term").agg(counts.alias("counts"))
-    return model
+    return ranked.select("term", F.array(*dealt).alias("counts"))
 
 
 def with_topic(texts: DataFrame, model: DataFrame, topics: int) -> DataFrame:
-    """Add each text's likeliest ``topic``, from 1; null if it has no word of the vocabulary."""
+    """Add each text's likeliest ``topic``, from 1; null if it has only the empty word."""
     likeliest = F.array_position("memberships", F.array_max("memberships")).cast("int")
     topic = F.when(F.size("terms") > 1, likeliest)
     return _with_memberships(texts, model, topics).select(*texts.columns, topic.alias("topic"))
 
 
 def topic_labels(model: DataFrame) -> DataFrame:
-    """The leading ``topic_words`` of each language's topics."""
+    """The leading ``topic_words`` of each language's topics. A word only names its main topic."""
     words = model.where(_word_of_term() != "").select(
         _language_of_term().alias("language"),
         _word_of_term().alias("word"),
-        F.posexplode("counts").alias("index", "texts"),
+        F.array_position("counts", F.array_max("counts")).cast("int").alias("topic"),
+        F.array_max("counts").alias("texts"),
     )
-    used = words.where(F.round("texts") > 0).withColumn("topic", F.col("index") + 1)
     topic = ["language", "topic"]
-    leading = top_per_group(used, topic, [F.desc("texts"), "word"], _WORDS_PER_LABEL)
+    leading = top_per_group(words, topic, [F.desc("texts"), "word"], _WORDS_PER_LABEL)
     in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
     return leading.groupBy(*topic).agg(F.array_join(in_order, ", ").alias("topic_words"))
 
 
 def _with_memberships(texts: DataFrame, model: DataFrame, topics: int) -> DataFrame:
-    """Add ``memberships``: for each topic, the probability that the text is about it.
-
-    Making the model a dictionary computes it, so the lineage doesn't grow from pass to pass.
-    """
+    """Add each text's log ``likelihood``, and its ``memberships``: each topic's probability."""
     log_weights = Dictionary(_with_log_weights(model, topics), F.col("term"), F.col("log_weights"))
     evidence, odds = F.col("_evidence"), F.col("_odds")
     memberships = F.transform(odds, lambda chance: chance / F.col("_total"))
@@ -124,7 +98,8 @@ def _with_memberships(texts: DataFrame, model: DataFrame, topics: int) -> DataFr
         .withColumn("_evidence", _elementwise_sum(F.col("_log_weights")))
         .withColumn("_odds", F.transform(evidence, lambda e: F.exp(e - F.array_max(evidence))))
         .withColumn("_total", F.aggregate(odds, F.lit(0.0), lambda a, b: a + b))
-        .select(*texts.columns, memberships.alias("memberships"))
+        .withColumn("likelihood", F.array_max(evidence) + F.log("_total"))
+        .select(*texts.columns, memberships.alias("memberships"), "likelihood")
     )
 
 
@@ -134,16 +109,18 @@ def _elementwise_sum(arrays: Column) -> Column:
 
 
 def _with_log_weights(model: DataFrame, topics: int) -> DataFrame:
-    """A word's log probability in each topic; for the empty word, each topic's log prior odds."""
-    is_word = _word_of_term() != ""
-    smoothed = model.withColumn("counts", F.transform("counts", lambda count: count + _SMOOTHING))
-    language = Window.partitionBy(_language_of_term())
-    totals = F.array(
-        *(F.sum(F.when(is_word, F.col("counts")[topic])).over(language) for topic in range(topics))
+    """A word's log probability in each topic; for the empty word, that of each topic itself."""
+    smoothed = model.select(
+        "term",
+        F.transform("counts", lambda count: count + _SMOOTHING).alias("counts"),
+        _language_of_term().alias("language"),
+        (_word_of_term() != "").alias("is_word"),
     )
-
-    def log_weight(count: Column, total: Column) -> Column:
-        return F.log(count / F.when(is_word, total).otherwise(1.0))
-
-    totalled = smoothed.withColumn("totals", totals)
-    return totalled.withColumn("log_weights", F.zip_with("counts", "totals", log_weight))
+    by_topic = [F.sum(F.col("counts")[topic]) for topic in range(topics)]
+    totals = F.when(F.col("is_word"), F.array(*by_topic)).otherwise(
+        F.array_repeat(sum(by_topic), topics)
+    )
+    group = ["language", "is_word"]
+    totalled = lookup_join(smoothed, smoothed.groupBy(group).agg(totals.alias("totals")), group)
+    log_shares = F.zip_with("counts", "totals", lambda count, total: F.log(count / total))
+    return totalled.withColumn("log_weights", log_shares)

@@ -10,7 +10,7 @@ from lodgelens import schemas
 from lodgelens.operators.photos import HTTP_OK, open_searches
 from lodgelens.sources import photo_service
 from lodgelens.sources.tables import Table
-from lodgelens.sources.warehouse import Warehouse
+from lodgelens.sources.warehouse import UnfinishedJob, Warehouse
 from lodgelens.staging import Written, stage
 
 
@@ -29,7 +29,8 @@ def fetch_open_searches(
     The searches go in waves, those that most hotels wait for first. Each wave is committed to the
     log, so a stopped run or a lost executor repeats part of one wave at most. An empty answer moves
     its hotels on to their next search, so the open searches are worked out again until none gets
-    an answer: either nothing is open or the service is unavailable. Returns the requests made.
+    an answer. If some are still open then, the service is unavailable, and the job fails after
+    saving its log and report. Returns the requests made.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     hotels, log = warehouse.read("hotels_core"), warehouse.table("photo_searches")
@@ -55,6 +56,8 @@ def fetch_open_searches(
         answered=sum(wave.figures["answered"] for wave in waves),
         finished=not work.rows,
     )
+    if work.rows:
+        raise UnfinishedJob(f"the service stopped answering, with {work.rows} searches still open")
     return log.read().where(F.col("request_id") > last_earlier_id)
 
 

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from lodgelens.functions.labels import is_negative, is_rated_high, is_rated_low
 from lodgelens.functions.language import primary_code, two_letter_code
 from lodgelens.functions.measures import share_within
+from lodgelens.operators import subjects
 from lodgelens.operators import topics as mixture
-from lodgelens.operators.dictionary import MOST_INLINE_TERMS
 from lodgelens.operators.joins import lookup_join
 from lodgelens.operators.partitioning import spread
 from lodgelens.operators.sentiment.learned import learn_term_weights, with_learned_score
 from lodgelens.plans.languages import DEFAULT_TEST_FROM
-from lodgelens.sources.warehouse import Warehouse
+from lodgelens.sources.warehouse import UnfinishedJob, Warehouse
 from lodgelens.staging import stage
 
 UNKNOWN_LANGUAGE = "und"
@@ -28,12 +28,11 @@ def sentiment_model(
     output_dir: str | None = None,
     *,
     test_from: date = DEFAULT_TEST_FROM,
-    model_terms: int = MOST_INLINE_TERMS,
     retrain: bool = True,
 ) -> DataFrame:
     """Learn sentiment from star ratings, and write every text's score to ``model_scores``.
 
-    The model, the table ``sentiment_model``, weighs up to ``model_terms`` words and word pairs. It
+    The model, the table ``sentiment_model``, weighs every telling word and word pair. It
     learns from the reviews written before ``test_from``, taking four and five stars as positive,
     one and two as negative. The run's report gives, per language, how often it ranks a later
     positive review above a negative one. With ``retrain`` off, the stored model is used.
@@ -47,7 +46,7 @@ def sentiment_model(
     model = warehouse.table("sentiment_model")
     if retrain:
         examples = texts.where(is_labelled & ~is_held_out)
-        model.replace(learn_term_weights(examples, is_rated_high(), model_terms))
+        model.replace(learn_term_weights(examples, is_rated_high()))
     scores = with_learned_score(texts, model.read(), "model_score")
     stored = warehouse.table("model_scores").replace(scores).frame
 
@@ -80,15 +79,18 @@ def complaint_topics(
     output_dir: str | None = None,
     *,
     topics: int = 6,
-    passes: int = 6,
+    tolerance: float = 0.001,
+    most_passes: int = 100,
 ) -> DataFrame:
     """Discover the recurring topics of negative reviews, and show each hotel's mix of them.
 
-    A review is negative if it has one or two stars or a negative score. Each language gets up to
-    ``topics`` topics, over the words that negative reviews use markedly more than others; that
-    leaves out stop words without a list of them. The fitted model is stored as
-    ``complaint_topic_words``. Returns one row per hotel, language and topic, with the topic's
-    leading words and the hotel's negative reviews on it. Those without such a word have no topic.
+    A review is negative if it has one or two stars or a negative score. Its subjects are the things
+    that its words of grievance are aimed at, and each language gets up to ``topics`` topics of
+    subjects that occur together. The model is stored as ``complaint_topic_words``; the job reports
+    how the fit converged, and fails if it missed the ``tolerance`` in ``most_passes``.
+
+    Returns one row per hotel, language and topic, with the topic's leading words and the hotel's
+    negative reviews on it. Those that name no grievance have no topic.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     complains = F.coalesce(is_rated_low() | is_negative(), F.lit(False))
@@ -100,11 +102,17 @@ def complaint_topics(
     )
     texts = spread(reviews)
 
-    vocabulary = stage(mixture.overused_words(texts, F.col("complains"))).frame
-    complaints = mixture.with_terms(texts.where("complains"), vocabulary)
-    complaints = stage(complaints.select("hotel_id", "language", "terms")).frame
-    fitted = mixture.fit_topics(complaints, vocabulary, topics, passes)
-    model = warehouse.table("complaint_topic_words").replace(fitted).frame
+    roles = subjects.word_roles(texts, F.col("complains"))
+    terms = F.array_append("subjects", subjects.term(F.lit(""))).alias("terms")
+    complaints = subjects.with_subjects(texts.where("complains"), roles)
+    complaints = stage(complaints.select("hotel_id", "language", terms)).frame
+    fit = mixture.fit_topics(complaints, topics, tolerance, most_passes)
+    warehouse.report(
+        "complaint_topics", converged=fit.converged, passes=fit.passes, last_gain=fit.last_gain
+    )
+    if not fit.converged:
+        raise UnfinishedJob(f"the topics haven't settled in {fit.passes} passes")
+    model = warehouse.table("complaint_topic_words").replace(fit.model).frame
 
     mix = (
         mixture.with_topic(complaints.where(F.isnotnull("hotel_id")), model, topics)

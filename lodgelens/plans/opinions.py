@@ -18,7 +18,7 @@ from lodgelens.operators.joins import broadcast_if_small, lookup_join
 from lodgelens.operators.offsets import fit_adjusted_ratings
 from lodgelens.operators.ranking import greatest_per_key, top_per_group
 from lodgelens.sources.tables import read_table
-from lodgelens.sources.warehouse import Warehouse
+from lodgelens.sources.warehouse import UnfinishedJob, Warehouse
 
 
 def rating_sentiment_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,19 +90,23 @@ def reviewer_adjusted_ratings(
     *,
     penalty: float = 5.0,
     tolerance: float = 0.0005,
+    most_steps: int = 200,
 ) -> DataFrame:
     """Rate hotels fairly, allowing for harsh and lenient reviewers and for few reviews.
 
     Every hotel and reviewer is pulled towards the overall mean as by ``penalty`` average reviews.
-    The run's report says whether the fit converged to within the share ``tolerance``.
+    The run's report says whether the fit converged to within the share ``tolerance``; if it
+    hasn't after ``most_steps``, the job fails.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     reviews = warehouse.read("hotel_reviews").where(has_values("hotel_id", "user_id"))
-    fit = fit_adjusted_ratings(reviews.where(has_valid_rating()), penalty, tolerance)
+    fit = fit_adjusted_ratings(reviews.where(has_valid_rating()), penalty, tolerance, most_steps)
     warehouse.report(
         "reviewer_adjusted_ratings",
         converged=fit.converged,
         steps=fit.steps,
         error_bound=fit.error_bound,
     )
+    if not fit.converged:
+        raise UnfinishedJob(f"after {fit.steps} steps, ratings may be off by {fit.error_bound:.2g}")
     return fit.ratings

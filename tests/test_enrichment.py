@@ -10,7 +10,7 @@ import pytest
 from lodgelens.plans import enrichment
 from lodgelens.plans.fetching import fetch_open_searches
 from lodgelens.sources.photo_service import ATTEMPTS, http_service
-from lodgelens.sources.warehouse import Warehouse
+from lodgelens.sources.warehouse import UnfinishedJob, Warehouse
 from tests.support import assert_same_rows, commit_of, stopped_before, tuples
 
 UNLIMITED = {"requests_per_second": 1e6, "workers": 2}
@@ -120,7 +120,9 @@ def test_fetch_keeps_to_the_rate_over_all_workers_and_waves(spark, given):
 @pytest.mark.parametrize("response", [(403, "Rate Limit Exceeded"), (None, None)])
 def test_fetch_logs_failures_and_backs_off_from_an_unavailable_service(spark, given, out, response):
     data_dir = given(hotels_core=[hotel(number, f"Inn {number}") for number in range(100)])
-    sent = fetch_open_searches(spark, data_dir, out, service=lambda query: response, **UNLIMITED)
+    with pytest.raises(UnfinishedJob, match="100 searches still open"):
+        fetch_open_searches(spark, data_dir, out, service=lambda query: response, **UNLIMITED)
+    sent = Warehouse(spark, data_dir, out).read("photo_searches")
     attempts = sent.groupBy("query_text", "status_code", "body").count().collect()
     assert 0 < len(attempts) <= 10
     assert {tuple(row)[1:] for row in attempts} == {(*response, ATTEMPTS)}

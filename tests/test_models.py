@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 import unicodedata
 from datetime import date
 
@@ -15,7 +16,7 @@ from lodgelens.plans.opinions import reviewer_adjusted_ratings
 from lodgelens.plans.origins import country_stats
 from lodgelens.plans.shared_sql import LANGUAGE_GROUP, words
 from lodgelens.plans.vocabulary import lexicon_suggestions
-from lodgelens.sources.warehouse import Warehouse
+from lodgelens.sources.warehouse import UnfinishedJob, Warehouse
 from tests.support import assert_same_rows, duck, sample_dir, tuples
 
 EARLY, LATE = date(2024, 6, 1), date(2025, 6, 1)
@@ -172,6 +173,52 @@ def test_planted_complaint_topics_are_found_in_each_language(spark, given):
         assert set(row.topic_words.split(", ")) <= set(planted[row.hotel_id, row.language].split())
 
 
+def test_topics_are_the_subjects_that_praise_and_complaints_share(spark, given):
+    subjects = {"a": "bed mattress pillow", "b": "breakfast coffee eggs", "c": "staff porter maid"}
+    opinions = {1: ["awful", "poor", "dreadful"], 5: ["great", "lovely", "superb"]}
+    rng, reviews = random.Random(7), []
+    for hotel, rating in [(hotel, rating) for hotel in subjects for rating in opinions] * 60:
+        first, second = rng.sample(subjects[hotel].split(), 2)
+        one, other = rng.choices(opinions[rating], k=2)
+        text = f"We arrived late. The {first} seemed utterly {one}, and what a {other} {second}!"
+        reviews.append({"hotel_id": hotel, "language": "en", "rating": rating, "text": text})
+
+    mix = learning.complaint_topics(spark, given(hotel_reviews=reviews)).dropna().collect()
+    for hotel, nouns in subjects.items():
+        labels = ", ".join(row.topic_words for row in mix if row.hotel_id == hotel)
+        assert set(labels.split(", ")) == set(nouns.split())
+
+
+def test_models_keep_all_their_terms_however_many(spark, given, out):
+    rng = random.Random(8)
+    texts = [
+        ". ".join("".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(300))
+        for _ in range(40)
+    ]
+    review = {"hotel_id": "1", "language": "en", "created_date": date(2020, 1, 1)}
+    reviews = [review | {"text": text, "rating": 1 if n < 8 else 5} for n, text in enumerate(texts)]
+    data_dir = given(hotel_reviews=reviews * 30)
+    warehouse = Warehouse(spark, data_dir, out)
+    scores = learning.sentiment_model(spark, data_dir, out)
+    assert scores.where("(model_score > 0) != (rating = 5)").isEmpty()
+    assert warehouse.read("sentiment_model").count() == 40 * (300 + 299)
+    learning.complaint_topics(spark, data_dir, out)
+    assert warehouse.read("complaint_topic_words").count() == 8 * 300 + 1
+
+
+@pytest.mark.parametrize(
+    "job, limit",
+    [
+        (learning.complaint_topics, {"most_passes": 1}),
+        (reviewer_adjusted_ratings, {"most_steps": 1}),
+    ],
+)
+def test_a_fit_that_has_not_converged_is_reported_and_fails(spark, out, job, limit):
+    with pytest.raises(UnfinishedJob):
+        job(spark, sample_dir("sf0.001"), out, **limit)
+    assert not Warehouse(spark, out, out).last_report(job.__name__)["converged"]
+
+
 def exact_adjusted_ratings(data_dir):
     usable = "SELECT hotel_id, user_id, rating FROM hotel_reviews WHERE rating BETWEEN 1 AND 5"
     rows = duck(data_dir, usable).to_pandas().dropna()
