@@ -1,95 +1,35 @@
-"""A self-join of documents on the Jaccard similarity of their word shingles, by an LSH forest.
-
-See Bawa, Condie and Ganesan, "LSH Forest: Self-Tuning Indexes for Similarity Search", WWW 2005.
+"""A self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Documents with equal sets of shingles collapse into one, however many they are.
-2. Each tree is a trie of MinHash digits, stored as sorted keys. A document starts at its leaves
-   and shortens its prefixes, in crowded trees last, until it has the target recall.
-3. Documents that meet in a node, with signatures close enough, join one neighbourhood.
-4. Only the texts of neighbourhoods are shuffled. Their similarities are computed exactly, and
-   union-find makes classes of the links.
+2. An LSH forest gathers the sets that might be linked in neighbourhoods.
+3. Only the texts of those are shuffled, and their similarities are computed exactly, tile by tile.
+4. Union-find makes classes of the links.
 
-Large nodes and neighbourhoods are cut into blocks, and a task compares two blocks. It reports
-counts and a spanning forest, never the pairs themselves.
+Jaccard distance is a metric. So in a large neighbourhood, all sets within half the allowed distance
+of a common centre are linked to each other, and are counted without being compared.
 """
 
-import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import accumulate, pairwise
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.llm import arrays
-from lodgelens.llm.corpus import KEY, corpus_order, join_decisions, keyed_texts, whole_text
-from lodgelens.llm.tasks import SLICE_BYTES, map_batches, text_slices
+from lodgelens.llm import arrays, tiles
+from lodgelens.llm.corpus import KEY, corpus_order, join_decisions, whole_text
+from lodgelens.llm.lsh_forest import Forest, neighbourhoods, signatures
+from lodgelens.llm.tasks import map_batches, text_slices
 from lodgelens.llm.union_find import UnionFind
 from lodgelens.llm.words import Words
 from lodgelens.operators.joins import broadcast_if_small, lookup_join
-from lodgelens.operators.ranking import with_running_weight
+from lodgelens.operators.ranking import top_per_group
 from lodgelens.staging import stage
 
-_DIGIT = np.dtype(np.uint16)
-_TREE_BYTES = 4
 _MATRIX_CELLS = 2**22
-# Where a set stands in a node or neighbourhood, which decides its block.
-_PLACE = ("group", "weight_before", "group_weight")
-
-
-@dataclass(frozen=True)
-class Forest:
-    """What counts as a link, and the forest that finds one at the threshold with ``recall``."""
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    recall: float = 0.999
-    trees: int = 24
-    depth: int = 8
-    # A node with more documents is crowded. Blocks have this many documents or shingles at most.
-    crowd: int = 256
-    block_documents: int = 1024
-    block_shingles: int = 2**18
-
-    def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
-            raise ValueError("threshold and recall must lie between 0 and 1")
-        if self._miss(1) ** self.trees > self._allowed_miss / 4:
-            raise ValueError("this recall needs more trees")
-
-    @cached_property
-    def shortest_prefix(self) -> int:
-        """The depth at which all trees together have the recall, with room to spare."""
-        depth = self.depth
-        while self._miss(depth) ** self.trees > self._allowed_miss / 4:
-            depth -= 1
-        return depth
-
-    @cached_property
-    def spare_trees(self) -> int:
-        """In how many trees each document of a pair may stay at its leaf, keeping the recall."""
-        at_leaf, shortened = self._miss(self.depth), self._miss(self.shortest_prefix)
-        staying = self.trees
-        while at_leaf**staying * shortened ** (self.trees - staying) > self._allowed_miss:
-            staying -= 1
-        return staying // 2
-
-    @cached_property
-    def least_agreement(self) -> int:
-        """The equal digits that two signatures all but surely have if their texts are linked."""
-        n, p = self.trees * self.depth, self.threshold
-        chances = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1))
-        return sum(chance <= self._allowed_miss / 1000 for chance in chances)
-
-    @property
-    def _allowed_miss(self) -> float:
-        return 0.999 * (1 - self.recall)
-
-    def _miss(self, depth: int) -> float:
-        return 1 - self.threshold**depth
+# A centre is the shingles that most of so many members have. Any centre gives the same links.
+_VOTES_ON_CENTRE = 9
 
 
 def similarity_classes(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -103,17 +43,10 @@ def similarity_classes(documents: DataFrame, forest: Forest = Forest()) -> DataF
     words than a shingle has one shingle. A text without words, or null, is linked to nothing.
     Repeated rows are linked like other copies and get equal results.
     """
-    signed = stage(
-        map_batches(
-            keyed_texts(documents),
-            partial(_sign, forest),
-            "doc_id long, text_hash long, shingles long, fingerprint binary, signature binary",
-        )
-    ).frame
+    signed = stage(signatures(documents, forest)).frame
     sets = stage(_distinct_sets(signed)).frame
-
-    neighbours = stage(_neighbours(sets, forest)).frame
-    verified = stage(_verify(documents, sets, neighbours, forest)).frame
+    members = _with_texts(sets.join(neighbourhoods(sets, forest), "set_id"), documents)
+    verified = stage(_verify(stage(members).frame, forest)).frame
     classes = UnionFind()
     classes.union(verified)
 
@@ -146,30 +79,6 @@ def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> Dat
     return kept.select("row.*")
 
 
-def _sign(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Give each text a MinHash signature and a 128-bit fingerprint of its set of shingles."""
-    digits = forest.trees * forest.depth
-    multipliers = np.random.default_rng(0).integers(2**32, size=digits, dtype=np.uint32) | 1
-    # Every digit takes a sweep over the shingles, so a slice should fit the processor's cache.
-    for batch in text_slices(batches, SLICE_BYTES // 4):
-        shingles, counts = Words.of(batch["text"]).shingle_sets(forest.shingle_words)
-        filled = counts > 0
-        starts = arrays.offsets_of(counts)[:-1][filled]
-        narrow = (shingles >> 32).astype(np.uint32) | 1
-        minima = np.array([np.minimum.reduceat(narrow * factor, starts) for factor in multipliers])
-        signatures = np.zeros((len(counts), digits), _DIGIT)
-        signatures[filled] = arrays.scramble(minima.T.astype(np.uint64))
-        fingerprints = np.zeros((len(counts), 2), np.uint64)
-        fingerprints[filled] = np.add.reduceat([shingles, arrays.scramble(shingles)], starts, 1).T
-        rows = np.arange(len(counts) + 1)
-        yield {
-            **{name: batch[name] for name in KEY},
-            "shingles": counts,
-            "fingerprint": arrays.pack(fingerprints.ravel(), rows * 2),
-            "signature": arrays.pack(signatures.ravel(), rows * digits),
-        }
-
-
 def _distinct_sets(signed: DataFrame) -> DataFrame:
     """A numbered row for each set of shingles, with its ``copies`` and the ``first`` of them."""
     return (
@@ -180,130 +89,76 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
     )
 
 
-def _reached_nodes(sets: DataFrame, forest: Forest) -> DataFrame:
-    """The nodes of the tries in which each set looks for others, with its whole ``key`` there.
-
-    Where the shortest prefix leads to few others, going up is free. A crowded node mostly stems
-    from boilerplate, so a set stays at its leaf in the most crowded trees, in as many as the
-    recall allows. Those who do go up into a crowd still meet the sets that stayed at their leaf.
-    """
-    key_bytes = forest.depth * _DIGIT.itemsize
-    keys = (
-        F.concat(
-            F.lit(tree.to_bytes(_TREE_BYTES)),
-            F.substring("signature", tree * key_bytes + 1, key_bytes),
-        )
-        for tree in range(forest.trees)
-    )
-    prefix = F.substring("key", 1, _TREE_BYTES + forest.shortest_prefix * _DIGIT.itemsize)
-    leaves = sets.select("set_id", F.explode(F.array(*keys)).alias("key"))
-    leaves = leaves.withColumn("top", F.xxhash64(prefix))
-    shared = leaves.groupBy("top").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-
-    by_crowd = Window.partitionBy("set_id").orderBy(F.desc("size"), "key")
-    is_crowded = F.col("size") > forest.crowd
-    goes_up = ~is_crowded | (F.row_number().over(by_crowd) > forest.spare_trees)
-    nodes = F.array(F.when(goes_up, F.col("top")), F.when(is_crowded, F.xxhash64("key")))
+def _with_texts(sets: DataFrame, documents: DataFrame) -> DataFrame:
+    columns = ["group", "set_id", "copies", "shingles"]
+    wanted = broadcast_if_small(sets.select("first.doc_id", "first.text_hash", *columns))
     return (
-        leaves.join(broadcast_if_small(shared), "top")
-        .select("set_id", "key", F.array_distinct(nodes).alias("nodes"))
-        .select("set_id", "key", F.explode("nodes").alias("group"))
-        .where(F.isnotnull("group"))
-    )
-
-
-def _neighbours(sets: DataFrame, forest: Forest) -> DataFrame:
-    """Edges (``a``, ``b``) that connect all sets which meet in a node and might be linked."""
-    tries = with_running_weight(
-        _reached_nodes(sets, forest), ["group"], ["key", "set_id"], F.lit(1)
-    )
-    entries = tries.where(F.col("group_weight") > 1).join(sets, "set_id")
-    tiles = _tiles(entries, forest.block_documents, "set_id", "signature")
-    return map_batches(tiles, partial(_connect_close_signatures, forest), "a long, b long")
-
-
-def _verify(
-    documents: DataFrame, sets: DataFrame, neighbours: DataFrame, forest: Forest
-) -> DataFrame:
-    """By tile and linked set ``a``: the rows that it ``links`` to, and a set ``b`` of its class."""
-    neighbourhoods = UnionFind()
-    neighbourhoods.union(neighbours)
-    involved = neighbours.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    members = neighbourhoods.find(sets.join(involved, "set_id"), "set_id", "group")
-    weight = F.greatest("shingles", F.lit(forest.block_shingles // forest.block_documents))
-    placed = with_running_weight(members, ["group"], ["set_id"], weight).select(
-        "first.doc_id", "first.text_hash", "set_id", "copies", *_PLACE
-    )
-    texts = (
-        join_decisions(documents.select("doc_id", "text"), broadcast_if_small(placed), "inner")
-        .select("set_id", "copies", *_PLACE, whole_text("row.text").alias("text"))
+        join_decisions(documents.select("doc_id", "text"), wanted, "inner")
+        .select(*columns, whole_text("row.text").alias("text"))
         .dropDuplicates(["set_id"])
     )
-    tiles = _tiles(texts, forest.block_shingles, "set_id", "copies", "text")
-    return map_batches(tiles, partial(_count_links, forest), "a long, b long, links long")
-
 
-def _tiles(placed: DataFrame, block_weight: int, *fields: str) -> DataFrame:
-    """One row of ``members`` for each block of a group, and for each two of its blocks."""
 
-    def block_at(weight: Column) -> Column:
-        return F.floor(weight / block_weight)
-
-    others = F.sequence(F.lit(0), block_at(F.col("group_weight") - 1))
-    own = block_at(F.col("weight_before")).alias("block")
-    return (
-        placed.select("group", own, F.explode(others).alias("other"), *fields)
-        .groupBy(
-            "group",
-            F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"),
-        )
-        .agg(F.collect_list(F.struct("block", *fields)).alias("members"))
-        .select("low", "high", "members")
+def _verify(members: DataFrame, forest: Forest) -> DataFrame:
+    """Rows of a linked set ``a``, some of the rows that it ``links`` to, and a set of its class."""
+    weight = F.greatest("shingles", F.lit(forest.block_shingles // forest.block_documents))
+    weights = members.groupBy("group").agg(F.sum(weight).alias("weight"))
+    large = weights.where(F.col("weight") > forest.block_shingles)
+    core = stage(_core(members.join(broadcast_if_small(large), "group", "left_semi"), forest)).frame
+    totals = core.groupBy("group").agg(F.min("set_id").alias("b"), F.sum("copies").alias("total"))
+    within_cores = lookup_join(core, totals, "group", "inner").select(
+        F.col("set_id").alias("a"), "b", (F.col("total") - F.col("copies")).alias("links")
     )
 
+    closed = core.select("set_id", F.lit(False).alias("is_open"))
+    marked = members.drop("text").join(closed, "set_id", "left").fillna(True, "is_open")
+    placed = tiles.paired_blocks(marked, ["set_id"], weight, forest.block_shingles)
+    texts = placed.join(members.select("set_id", "text"), "set_id")
+    paired = tiles.as_tiles(texts, "set_id", "copies", "is_open", "text")
+    compared = map_batches(paired, partial(_count_links, forest), "a long, b long, links long")
+    return compared.unionByName(within_cores)
 
-def _each_tile(batch: pa.RecordBatch) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Where each tile's members lie among all, and which are in its first and its second block."""
-    blocks = batch["members"].flatten().field("block").to_numpy()
-    bounds = pairwise(arrays.offsets_of(batch["members"].value_lengths().to_numpy()).tolist())
-    for (start, end), low, high in zip(bounds, batch["low"].to_pylist(), batch["high"].to_pylist()):
-        first, second = blocks[start:end] == low, blocks[start:end] == high
-        if end - start > 1 and (low == high or first.any() and second.any()):
-            yield slice(start, end), first, second
 
+def _core(members: DataFrame, forest: Forest) -> DataFrame:
+    """The members that lie within half the allowed distance of their group's centre."""
+    least_similarity = (1 + forest.threshold) / 2 + 1e-12
 
-def _connect_close_signatures(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        members = batch["members"].flatten()
-        ids = members.field("set_id").to_numpy()
-        signatures = arrays.unpack(members.field("signature"), _DIGIT)[0].reshape(len(ids), -1)
-        leaders = ids.copy()
-        for tile, _, _ in _each_tile(batch):
-            is_close = partial(_agree, signatures[tile], forest.least_agreement)
-            leaders[tile] = _component_leaders(ids[tile], is_close)
-        edges = np.unique(np.array([ids, leaders])[:, ids != leaders], axis=1)
-        yield {"a": edges[0], "b": edges[1]}
+    def vote(voters: pa.Table) -> pa.Table:
+        shingles, _ = Words.of(voters["text"]).shingle_sets(forest.shingle_words)
+        distinct, votes = np.unique(shingles, return_counts=True)
+        centre = distinct[2 * votes > len(voters)]
+        return pa.table({"group": voters["group"][:1], "centre": [centre.tobytes()]})
 
+    def keep_close(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in text_slices(batches):
+            shingles, sizes = Words.of(batch["text"]).shingle_sets(forest.shingle_words)
+            centres, offsets = arrays.unpack(batch["centre"], np.uint64)
+            pairs = zip(np.split(shingles, np.cumsum(sizes)), np.split(centres, offsets[1:-1]))
+            common = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs])
+            close = batch.filter(common / (sizes + np.diff(offsets) - common) >= least_similarity)
+            yield {name: close[name] for name in ("group", "set_id", "copies")}
 
-def _agree(signatures: np.ndarray, least: int, one: int, others: np.ndarray) -> np.ndarray:
-    return (signatures[others] == signatures[one]).sum(axis=1) >= least
+    voters = top_per_group(members, ["group"], ["set_id"], _VOTES_ON_CENTRE)
+    centres = voters.groupBy("group").applyInArrow(vote, "group long, centre binary")
+    centred = lookup_join(members, centres, "group", "inner")
+    return map_batches(centred, keep_close, "group long, set_id long, copies long")
 
 
 def _count_links(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         members = batch["members"].flatten()
         ids, copies = members.field("set_id").to_numpy(), members.field("copies").to_numpy()
+        is_open = np.array(members.field("is_open"))
         leaders, links = ids.copy(), np.zeros(len(ids), np.int64)
-        for tile, first, second in _each_tile(batch):
+        for tile, first, second in tiles.each_tile(batch):
             words = Words.of(members.field("text")[tile])
             similarities = _jaccard(*words.shingle_sets(forest.shingle_words), first, second)
             linked = np.zeros((len(first), len(first)), bool)
             linked[np.ix_(first, second)] = similarities >= forest.threshold
-            linked |= linked.T
+            linked = (linked | linked.T) & (is_open[tile, None] | is_open[tile])
             np.fill_diagonal(linked, False)
             links[tile] = linked @ copies[tile]
-            leaders[tile] = _component_leaders(ids[tile], lambda one, others: linked[one, others])
+            leaders[tile] = tiles.component_leaders(ids[tile], lambda a, b: linked[a, b])
         yield {"a": ids[links > 0], "b": leaders[links > 0], "links": links[links > 0]}
 
 
@@ -323,19 +178,3 @@ def _jaccard(
         incidence[owners[part], columns[part] - start] = 1
         common += incidence[first] @ incidence[second].T
     return common / (sizes[first, None] + sizes[second] - common)
-
-
-def _component_leaders(
-    ids: np.ndarray, is_linked: Callable[[int, np.ndarray], np.ndarray]
-) -> np.ndarray:
-    """The smallest id in each member's component. Members already reached aren't tested again."""
-    leaders, unreached = ids.copy(), np.argsort(ids)
-    while len(unreached) > 1:
-        frontier, unreached = [unreached[0]], unreached[1:]
-        while frontier and len(unreached):
-            member = frontier.pop()
-            hit = is_linked(member, unreached)
-            leaders[unreached[hit]] = leaders[member]
-            frontier.extend(unreached[hit])
-            unreached = unreached[~hit]
-    return leaders

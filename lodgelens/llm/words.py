@@ -19,7 +19,6 @@ from lodgelens.llm.arrays import GOLDEN_GAMMA, offsets_of, owners_of, ranges, sc
 _SCRIPTS_END = 0x40000
 # First and last code points of kana and of the blocks of ideographs.
 _UNSPACED = ((0x3040, 0x30FF), (0x3400, 0x9FFF), (0x20000, 0x3FFFF))
-_INVERSE_GAMMA = np.uint64(pow(int(GOLDEN_GAMMA), -1, 2**64))
 
 
 def character_table(value: Callable[[str], int], dtype: type) -> np.ndarray:
@@ -74,11 +73,10 @@ class Words:
     def hashes(self) -> np.ndarray:
         """64 bits for each word: a polynomial of its characters, moved back to position 0."""
         powers = np.cumprod(np.full(len(self.folded), GOLDEN_GAMMA))
-        sums = np.add.reduceat(powers * self.folded, self.starts)
-        moved_back = powers[::-1][self.starts] * np.uint64(
-            pow(int(_INVERSE_GAMMA), len(powers), 2**64)
-        )
-        return scramble(sums * moved_back)
+        inverse_of_last = np.uint64(pow(int(GOLDEN_GAMMA), -len(powers), 2**64))
+        moved_back = powers[::-1][self.starts] * inverse_of_last
+        powers *= self.folded
+        return scramble(np.add.reduceat(powers, self.starts) * moved_back)
 
     def shingle_sets(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Each text's distinct hashes of ``width`` words in a row, and how many it has.

@@ -4,10 +4,12 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from lodgelens.llm import line_dedup
+from lodgelens.llm import line_dedup, tiles
 from lodgelens.llm.line_dedup import LineSimilarity, dedup_lines
-from lodgelens.llm.near_duplicates import Forest, drop_near_duplicates, similarity_classes
+from lodgelens.llm.lsh_forest import Forest
+from lodgelens.llm.near_duplicates import drop_near_duplicates, similarity_classes
 from lodgelens.llm.union_find import UnionFind
 from lodgelens.operators import joins
 from tests.llm.support import (
@@ -121,6 +123,23 @@ def test_classes_and_links_are_those_of_all_pairs(spark, forest, without_broadca
     assert tuples(classes.drop("text_hash")) == expected
 
 
+def test_a_crowd_of_close_variants_is_linked_in_linear_work(spark, monkeypatch):
+    as_tiles, tiled = tiles.as_tiles, []
+
+    def count_members(*arguments):
+        rows = as_tiles(*arguments)
+        tiled.append(rows.select(F.explode("members")).count())
+        return rows
+
+    monkeypatch.setattr(tiles, "as_tiles", count_members)
+    text, size = " ".join(words(random.Random(5), 80)), 3_000
+    crowd = documents(spark, ((n, f"{text} page {n}") for n in range(size)))
+    forest = Forest(block_documents=64)
+    classes = similarity_classes(crowd, forest).groupBy("class_id", "n_links").count()
+    assert tuples(classes) == [(0, size - 1, size)]
+    assert sum(tiled) <= 2 * forest.trees * size
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     copies = [(None, "One id stands for this text!"), (906, "A document that has no id at all.")]
     kept = drop_near_duplicates(documents(spark, [*ODD_ROWS, *copies]))
