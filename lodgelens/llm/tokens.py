@@ -1,7 +1,7 @@
 """Turning texts into token ids, with the places where their sentences end.
 
-Most words of a corpus are repeats. Texts are cut before each run of white space, each worker asks
-the tokenizer only about the chunks that it hasn't seen, and Arrow strings their ids together.
+Most words of a corpus are repeats. Texts are cut into chunks that no token spans, each worker
+asks the tokenizer only about those that it hasn't seen, and Arrow strings their ids together.
 """
 
 import os
@@ -20,9 +20,13 @@ from lodgelens.llm import arrays
 from lodgelens.llm.corpus import KEY, keyed_texts
 from lodgelens.llm.tasks import SLICE_BYTES, map_batches, text_slices
 
-_MOST_CACHED_CHUNKS = 500_000
+_MOST_CACHED_CHUNKS = 400_000
 _MOST_CACHED_CHARACTERS = 40
 _CHUNKS_PER_CALL = 2048
+# Latin, Greek and Cyrillic letters, which are normalised one by one whatever stands next to them.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+_PLAIN_WORD = f"^ [{_PLAIN_LETTERS}]+$"
+_CLOSING_MARKS = "!#$%&*,.:;?"
 _SENTENCE_END = "[.!?…。！？][\"')»”’]*$"
 # The last byte but one of each white space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -44,13 +48,15 @@ class Vocabulary:
         tokenizer = Tokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], name))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        chunks, _ = _cut_before_spaces(pa.array([_PROBE]))
-        whole = tokenizer.encode(_PROBE, add_special_tokens=False)
-        cut = tokenizer.encode(chunks.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        if cut.ids != whole.ids:
-            raise ValueError(f"{name} doesn't tokenise words independently of each other")
         is_narrow = max(end_id, *tokenizer.get_vocab().values()) < 0xFFFF
-        return cls(tokenizer.to_str(), end_id, np.dtype("<u2" if is_narrow else "<u4"))
+        vocabulary = cls(tokenizer.to_str(), end_id, np.dtype("<u2" if is_narrow else "<u4"))
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_PROBE, _PLAIN_LETTERS, f"x{_CLOSING_MARKS}", *added])
+        (by_chunk,) = Encoder(vocabulary).encode(pa.array([probe]))["ids"].to_pylist()
+        whole = [*tokenizer.encode(probe, add_special_tokens=False).ids, end_id]
+        if np.frombuffer(by_chunk, vocabulary.dtype).tolist() != whole:
+            raise ValueError(f"{name} doesn't tokenise words independently of each other")
+        return vocabulary
 
 
 def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -76,12 +82,13 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._vocabulary = vocabulary
         self._known: dict[str, bytes] = {}
+        self._spelling = {ord(c): self._as_the_model_sees(c) for c in f" {_PLAIN_LETTERS}"}
 
     def encode(self, texts: pa.Array) -> dict:
-        chunks, text_offsets = _cut_before_spaces(texts)
+        chunks, text_offsets = _cut_into_chunks(texts)
         encoded = chunks.dictionary_encode()
         distinct, uses = encoded.dictionary, encoded.indices
-        by_chunk = pa.array(self._ids_of(distinct.to_pylist()), pa.binary()).take(uses)
+        by_chunk = pa.array(self._ids_of(distinct), pa.binary()).take(uses)
         ids, chunk_offsets = arrays.unpack(by_chunk, self._vocabulary.dtype)
         text_ends = chunk_offsets[text_offsets[1:]]
 
@@ -101,23 +108,39 @@ class Encoder:
             "ids": arrays.pack(np.insert(ids, text_ends, self._vocabulary.end_id), offsets),
         }
 
-    def _ids_of(self, chunks: list[str]) -> list[bytes]:
-        ids = list(map(self._known.get, chunks))
-        unknown = [place for place, known in enumerate(ids) if known is None]
-        for start in range(0, len(unknown), _CHUNKS_PER_CALL):
-            places = unknown[start : start + _CHUNKS_PER_CALL]
-            new = [chunks[place] for place in places]
-            new_ids = self._ask_tokenizer(new)
-            for place, value in zip(places, new_ids):
-                ids[place] = value
-            short = (pair for pair in zip(new, new_ids) if len(pair[0]) <= _MOST_CACHED_CHARACTERS)
-            self._known.update(islice(short, _MOST_CACHED_CHUNKS - len(self._known)))
+    def _ids_of(self, chunks: pa.Array) -> np.ndarray:
+        strings = chunks.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._known.get, strings), object, len(strings))
+        unknown = np.flatnonzero(np.equal(ids, None))
+        is_plain = np.array(pc.match_substring_regex(chunks.take(unknown), _PLAIN_WORD))
+        for ask, places in (self._ask_model, unknown[is_plain]), (self._ask, unknown[~is_plain]):
+            for start in range(0, len(places), _CHUNKS_PER_CALL):
+                some = places[start : start + _CHUNKS_PER_CALL]
+                new_ids, offsets = ask(strings[some].tolist())
+                packed = arrays.pack(np.array(new_ids, self._vocabulary.dtype), offsets)
+                ids[some] = packed.to_numpy(zero_copy_only=False)
+
+        new = zip(strings[unknown], ids[unknown])
+        short = (entry for entry in new if len(entry[0]) <= _MOST_CACHED_CHARACTERS)
+        self._known.update(islice(short, _MOST_CACHED_CHUNKS - len(self._known)))
         return ids
 
-    def _ask_tokenizer(self, chunks: list[str]) -> list[bytes]:
+    def _ask(self, chunks: list[str]) -> tuple[list[int], np.ndarray]:
+        """The ids of the chunks, end to end, and their offsets."""
         encoding = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(chunks) + 1))
-        return arrays.pack(np.array(encoding.ids, self._vocabulary.dtype), offsets).to_pylist()
+        return encoding.ids, np.searchsorted(encoding.word_ids, np.arange(len(chunks) + 1))
+
+    def _ask_model(self, words: list[str]) -> tuple[list[int], np.ndarray]:
+        """The same for plain words, which can skip the tokenizer's costly first steps."""
+        split = self._tokenizer.model.tokenize
+        by_word = [split(word.translate(self._spelling)) for word in words]
+        ids = [token.id for tokens in by_word for token in tokens]
+        return ids, arrays.offsets_of(list(map(len, by_word)))
+
+    def _as_the_model_sees(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter else text
 
 
 @lru_cache(maxsize=1)
@@ -126,8 +149,11 @@ def _encoder_for(vocabulary: Vocabulary) -> Encoder:
     return Encoder(vocabulary)
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The chunks of the texts, each a word with the white space before it, and each text's first."""
+def _cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The chunks of the texts, and the number of each text's first.
+
+    A chunk is a word with the white space before it, or the marks that close one.
+    """
     content, text_offsets = arrays.unpack(texts, np.uint8)
     spaces = np.flatnonzero(content[1:] <= ord(" ")) + 1
     spaces = spaces[np.isin(content[spaces], list(b" \r\n"))]
@@ -135,6 +161,8 @@ def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     after_wide_space = (last >= 0x80) & np.isin(last_but_one, _WIDE_SPACE_BYTES)
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[spaces[(last > ord(" ")) & ~after_wide_space]] = True
+    marks = np.flatnonzero(np.isin(np.arange(256), list(_CLOSING_MARKS.encode()))[content[1:]])
+    is_cut[marks[(content[marks] | 0x20) - ord("a") < 26] + 1] = True  # After an ASCII letter.
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
     return arrays.pack(content, cuts).view(pa.string()), cuts.searchsorted(text_offsets)
