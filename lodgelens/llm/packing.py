@@ -28,7 +28,11 @@ from lodgelens.staging import stage
 # Pieces are cut out of stretches of a document, so that a long one isn't copied for each piece.
 _STRETCH_TOKENS = 2**15
 # Snappy gains little on token ids, which repeat in frequency rather than in long runs.
-_ID_FILES = {"compression": "zstd", "parquet.compression.codec.zstd.level": "7"}
+_ID_FILES = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "7",
+    "parquet.page.size": str(2**22),
+}
 
 
 @dataclass(frozen=True)
@@ -74,7 +78,8 @@ def pack_documents(
         lambda start: cut(start, F.lit(_STRETCH_TOKENS + packing.sequence_tokens)),
     )
     return (
-        tokens.select("row", "doc_id", "doc_tokens", F.posexplode(stretches).alias("stretch", "ids"))
+        tokens.select("row", "doc_id", "doc_tokens", F.posexplode(stretches))
+        .withColumnsRenamed({"pos": "stretch", "col": "ids"})
         .join(broadcast_if_small(pieces), ["row", "stretch"])
         .withColumn("ids", cut(F.col("start") % _STRETCH_TOKENS, F.col("length")))
         .select("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids")

@@ -15,6 +15,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import partial
 from urllib.parse import quote
 
 import numpy as np
@@ -22,15 +23,19 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from lodgelens.llm import arrays
-from lodgelens.llm.tasks import array_function
+from lodgelens.llm.tasks import map_batches
 from lodgelens.sources.locations import Location
 from lodgelens.staging import write_parquet
 
 MANIFEST, INDEX = "manifest.json", "index.parquet"
 _FEISTEL_STEPS = 8
-_INDEX_COLUMNS = "slot long, sequence_id long, shard long, byte_offset long, tokens long, crc32 long"
+_PARCEL_COLUMNS = "shard int, slot long, sequence_id long, offset long, ids binary"
+_INDEX_COLUMNS = """
+    slot long, sequence_id long, shard long, byte_offset long, tokens long, crc32 long
+"""
 
 
 @dataclass(frozen=True)
@@ -108,15 +113,11 @@ def write_shards(
     (sequences,) = pieces.agg(F.coalesce(F.max("sequence_id") + 1, F.lit(0))).first()
     layout = Layout(sequences, sequence_tokens, shard_sequences, np.dtype(dtype).str, key)
 
-    def slots(numbers: pa.Array) -> pa.Array:
-        return pa.array(permute(numbers.to_numpy(), sequences, key))
-
     def write(shard: pa.Table) -> pa.Table:
         return _write_shard(shard, uri, layout)
 
     index = (
-        pieces.withColumn("slot", array_function(slots, "long", F.col("sequence_id")))
-        .withColumn("shard", F.floor(F.col("slot") / shard_sequences).cast("int"))
+        map_batches(pieces, partial(_address, layout), _PARCEL_COLUMNS)
         # The ranges are known and equally full, so nothing has to be sampled.
         .repartitionById(max(layout.shards, 1), "shard")
         .groupBy("shard")
@@ -145,12 +146,27 @@ def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
         yield from (ids[ids != layout.padding] for ids in matrix)
 
 
+def _address(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Give pieces their slot and shard, and compress their ids better than the shuffle would."""
+    compress = ZstdCompressor().compress
+    for pieces in batches:
+        slots = permute(pieces["sequence_id"].to_numpy(), layout.sequences, layout.key)
+        yield {
+            "shard": slots // layout.shard_sequences,
+            "slot": slots,
+            "sequence_id": pieces["sequence_id"],
+            "offset": pieces["offset"],
+            "ids": list(map(compress, pieces["ids"].to_pylist())),
+        }
+
+
 def _write_shard(pieces: pa.Table, folder: str, layout: Layout) -> pa.Table:
     shard = pieces["shard"][0].as_py()
     slots, examples, rows = np.unique(pieces["slot"], return_index=True, return_inverse=True)
     matrix = np.full((len(slots), layout.sequence_tokens), layout.padding, layout.dtype)
+    decompress = ZstdDecompressor().decompress
     for row, offset, piece in zip(rows, pieces["offset"].to_numpy(), pieces["ids"]):
-        ids = np.frombuffer(piece.as_buffer(), layout.dtype)
+        ids = np.frombuffer(decompress(piece.as_buffer()), layout.dtype)
         matrix[row, offset : offset + len(ids)] = ids
 
     files, path = _file_system(folder)
