@@ -90,11 +90,13 @@ def mart_incremental_refresh(
         table = warehouse.own_table(MART_TABLE)
 
     _update_totals(warehouse, totals)
-    if table.notes["totals_version"] == totals.version:
-        return table.read().withColumn("refreshed", F.lit(False))
     is_touched = F.col("changed_in") > table.notes["totals_version"]
+    metrics = totals.read().select("hotel_id", *measures(), is_touched.alias("touched"))
+    touched = stage(metrics.where("touched").select("hotel_id"))
+    if not touched.rows:
+        return table.read().withColumn("refreshed", F.lit(False))
     written = table.replace(
-        _refreshed(table.read(), totals.read(), is_touched),
+        _refreshed(table.read(), metrics, touched),
         trace=["refreshed"],
         notes=notes_for(table),
         hotels_refreshed=F.count_if("refreshed"),
@@ -147,14 +149,12 @@ def _update_totals(warehouse: Warehouse, totals: Table) -> None:
     totals.replace(updated, notes=level)
 
 
-def _refreshed(stored: DataFrame, totals: DataFrame, is_touched: Column) -> DataFrame:
+def _refreshed(stored: DataFrame, metrics: DataFrame, touched: Written) -> DataFrame:
     """Recompute the touched hotels, and those that borrow an average from a touched city."""
-    hotels = stage(totals.where(is_touched).select("hotel_id"))
-    listed = prefilter(stored, hotels.frame, "hotel_id", hotels.rows)
+    listed = prefilter(stored, touched.frame, "hotel_id", touched.rows)
     homes = stage(listed.select("city").distinct())
     nearby, elsewhere = split_by_keys(stored, homes.frame, "city", homes.rows)
 
-    metrics = totals.select("hotel_id", *measures(), is_touched.alias("touched"))
     before = nearby.withColumn("_before", F.struct(*mart.MART_COLUMNS)).drop("review_count")
     listings = mart.with_city_averages(
         before.join(metrics, "hotel_id", "left"), F.max("touched").alias("city_touched")
