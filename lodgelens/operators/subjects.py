@@ -37,7 +37,7 @@ _LEAST_USES = 3
 # expected one, and its odds of standing in one differ by this factor.
 _LEAST_EXCESS, _LEAST_ODDS_RATIO = 3.0, 2.0
 # Words such as "very" or "seemed" stand right before an opinion in this share of their uses.
-_LEAST_MODIFYING_SHARE = 0.4
+_LEAST_MODIFYING_SHARE = 0.25
 _MOST_USES_PER_TEXT = 0.9
 
 

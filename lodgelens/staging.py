@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from lodgelens.session import scratch_path
 from lodgelens.sources.locations import Location
 
+# A folder is only read once its write has returned, so it needs no file to mark that.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _temporary_folders: ContextVar[list[Location]] = ContextVar("temporary_folders")
 
 
@@ -34,7 +37,7 @@ def write_parquet(
     observation = Observation()
     aggregates = (figure.alias(name) for name, figure in figures.items())
     observed = frame.observe(observation, F.count("*").alias("rows"), *aggregates)
-    observed.write.options(**(options or {})).parquet(path, partitionBy=partition_by)
+    observed.write.options(**_NO_MARKER, **(options or {})).parquet(path, partitionBy=partition_by)
     values = dict(observation.get)
     read_back = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return Written(read_back, values.pop("rows"), values)

@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
+            # Without checksum files, the many small writes of the tests are faster.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             # Any join that would pair all rows with all others fails its test.
             "spark.sql.crossJoin.enabled": "false",
             # Far from UTC and off the full hour, to expose anything that depends on the zone.
