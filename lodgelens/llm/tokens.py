@@ -25,7 +25,6 @@ _MOST_CACHED_CHARACTERS = 40
 _CHUNKS_PER_CALL = 2048
 # Latin, Greek and Cyrillic letters, which are normalised one by one whatever stands next to them.
 _PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
-_PLAIN_WORD = f"^ [{_PLAIN_LETTERS}]+$"
 _CLOSING_MARKS = "!#$%&*,.:;?"
 _SENTENCE_END = "[.!?…。！？][\"')»”’]*$"
 # The last byte but one of each white space character beyond ASCII, in UTF-8.
@@ -51,8 +50,9 @@ class Vocabulary:
         is_narrow = max(end_id, *tokenizer.get_vocab().values()) < 0xFFFF
         vocabulary = cls(tokenizer.to_str(), end_id, np.dtype("<u2" if is_narrow else "<u4"))
         added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-        probe = " ".join([_PROBE, _PLAIN_LETTERS, f"x{_CLOSING_MARKS}", *added])
-        (by_chunk,) = Encoder(vocabulary).encode(pa.array([probe]))["ids"].to_pylist()
+        encoder = Encoder(vocabulary)
+        probe = " ".join([f"x{_CLOSING_MARKS}", encoder.letters, *added, _PROBE])
+        (by_chunk,) = encoder.encode(pa.array([probe]))["ids"].to_pylist()
         whole = [*tokenizer.encode(probe, add_special_tokens=False).ids, end_id]
         if np.frombuffer(by_chunk, vocabulary.dtype).tolist() != whole:
             raise ValueError(f"{name} doesn't tokenise words independently of each other")
@@ -82,7 +82,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._vocabulary = vocabulary
         self._known: dict[str, bytes] = {}
-        self._spelling = {ord(c): self._as_the_model_sees(c) for c in f" {_PLAIN_LETTERS}"}
+        # A few letters split a word, such as the dotted capital I once it is in lower case.
+        self.letters = "".join(c for c in _PLAIN_LETTERS if len(self._pieces(f"a{c}a")) == 1)
+        self._spelling = {ord(c): "".join(self._pieces(c)) for c in f" {self.letters}"}
 
     def encode(self, texts: pa.Array) -> dict:
         chunks, text_offsets = _cut_into_chunks(texts)
@@ -112,7 +114,7 @@ class Encoder:
         strings = chunks.to_numpy(zero_copy_only=False)
         ids = np.fromiter(map(self._known.get, strings), object, len(strings))
         unknown = np.flatnonzero(np.equal(ids, None))
-        is_plain = np.array(pc.match_substring_regex(chunks.take(unknown), _PLAIN_WORD))
+        is_plain = np.array(pc.match_substring_regex(chunks.take(unknown), f"^ [{self.letters}]+$"))
         for ask, places in (self._ask_model, unknown[is_plain]), (self._ask, unknown[~is_plain]):
             for start in range(0, len(places), _CHUNKS_PER_CALL):
                 some = places[start : start + _CHUNKS_PER_CALL]
@@ -137,10 +139,11 @@ class Encoder:
         ids = [token.id for tokens in by_word for token in tokens]
         return ids, arrays.offsets_of(list(map(len, by_word)))
 
-    def _as_the_model_sees(self, text: str) -> str:
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer hands its model for a text."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         text = normalizer.normalize_str(text) if normalizer else text
-        return "".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
 
 
 @lru_cache(maxsize=1)

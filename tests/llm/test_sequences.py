@@ -61,6 +61,7 @@ def test_remembered_chunks_give_the_ids_of_whole_texts(name):
     tokenizer, encoder = Tokenizer.from_str(vocabulary.definition), Encoder(vocabulary)
     for count in (1, 1, 2, 3_000):
         texts = ["".join(rng.choices(FRAGMENTS, k=n % 25)) for n in range(count)]
+        texts += [f"x a{chr(code)}a {chr(code)}." for code in range(count - 1)]
         encoded = encoder.encode(pa.array(["skipped", *texts])[1:])
         for text, ids, sentences in zip(texts, encoded["ids"], encoded["sentences"], strict=True):
             expected = [*tokenizer.encode(text, add_special_tokens=False).ids, END_ID]
