@@ -116,10 +116,11 @@ def write_shards(
     def write(shard: pa.Table) -> pa.Table:
         return _write_shard(shard, uri, layout)
 
+    tasks = min(layout.shards, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     index = (
         map_batches(pieces, partial(_address, layout), _PARCEL_COLUMNS)
         # The ranges are known and equally full, so nothing has to be sampled.
-        .repartitionById(max(layout.shards, 1), "shard")
+        .repartitionById(max(tasks, 1), "shard")
         .groupBy("shard")
         .applyInArrow(write, _INDEX_COLUMNS)
     )
