@@ -26,7 +26,7 @@ from lodgelens.operators.joins import broadcast_if_small, lookup_join
 from lodgelens.staging import stage
 
 _PADDING = " \t\r"
-_BORROWING_REACH = 3
+_BORROWING_REACH = 4
 _BITMAP_WORDS = 16
 _STRAYS_PER_TASK = 128
 _WAVE_GROWTH = 64
@@ -40,7 +40,8 @@ class LineSimilarity:
     """When two lines are near copies, and how they are searched for.
 
     Lines of similarity s share a bucket with probability 1 - (1 - s ** band_size) ** bands. By
-    default that is 0.995 at the threshold, and 0.99998 at 0.9.
+    default that is 0.995 at the threshold, and 0.99998 at 0.9. Lines with fewer shingles than bins
+    fall a little short: 0.99 at the threshold for 25 characters, and 0.98 for 16.
     """
 
     threshold: float = 0.8
@@ -133,9 +134,9 @@ def _roomy_aggregates(spark: SparkSession) -> Iterator[None]:
 def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The ``buckets`` of each distinct line, one for each band of its signature.
 
-    This is one-permutation hashing, densified by rotation (Shrivastava and Li, ICML 2014). A
-    shingle is hashed once and competes for the minimum of one bin; an empty bin borrows from the
-    next few, or else takes its ring's minimum. Shingles are aggregated as they are made, so only
+    This is one-permutation hashing with densification (Shrivastava and Li, ICML 2014). A
+    shingle is hashed once and competes for the minimum of one bin; an empty bin borrows from a
+    few others, or else takes its ring's minimum. Shingles are aggregated as they are made, so only
     signatures are shuffled.
     """
     # UTF-16 gives every character its own offset; a string would be searched from its start.
@@ -152,17 +153,21 @@ def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         .groupBy("line_id")
         .agg(*minima)
     )
-    # A band has one bin of each ring, so borrowing within rings never gives it a shingle twice.
-    rings = {f"ring_{start}": bins[start : start + bands] for start in range(0, len(bins), bands)}
-
-    def bucket(band: int) -> Column:
-        nearest = [(band + step) % bands for step in range(_BORROWING_REACH)]
-        filled = (F.coalesce(*(own[n] for n in nearest), ring) for ring, own in rings.items())
-        return F.xxhash64(F.lit(band), *filled)
-
-    least = {ring: F.array_min(F.array(*own)) for ring, own in rings.items()}
-    buckets = F.array(*map(bucket, range(bands))).alias("buckets")
-    return signatures.withColumns(least).select("line_id", buckets)
+    # A band has one bin of each ring. Borrowing at square distances keeps the bands of a short
+    # line from all depending on the same few shingles.
+    rings = [bins[start : start + bands] for start in range(0, len(bins), bands)]
+
+    def filled(ring: int, band: int) -> Column:
+        steps = range(_BORROWING_REACH)
+        lenders = (rings[(ring + step) % len(rings)][(band + step**2) % bands] for step in steps)
+        return F.coalesce(*lenders, f"ring_{ring}")
+
+    least = {f"ring_{number}": F.array_min(F.array(*ring)) for number, ring in enumerate(rings)}
+    buckets = (
+        F.xxhash64(F.lit(band), *(filled(ring, band) for ring in range(len(rings))))
+        for band in range(bands)
+    )
+    return signatures.withColumns(least).select("line_id", F.array(*buckets).alias("buckets"))
 
 
 def _bucket_members(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:

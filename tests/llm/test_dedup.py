@@ -1,6 +1,7 @@
 """Union-find, line dedup and the Jaccard join, against comparing everything with everything."""
 
 import random
+import string
 from itertools import combinations
 
 import pytest
@@ -86,6 +87,18 @@ def test_one_line_of_each_component_stays(spark, monkeypatch, without_broadcasts
     assert tuples(dedup_lines(corpus).select("doc_id", "text")) == expected
 
 
+def test_nearly_all_pairs_of_lines_right_at_the_threshold_are_found(spark):
+    rng, rows = random.Random(6), []
+    for shingle_count in (18, 90, 450):
+        for _ in range(1_000):
+            letters = "".join(rng.choices(string.ascii_letters, k=shingle_count * 10 // 9 + 7))
+            length = shingle_count + 7
+            rows.append((shingle_count, f"{letters[:length]}\n{letters[-length:]}"))
+    was_found = F.avg((~F.col("text").contains("\n")).cast("int"))
+    recall = dict(dedup_lines(documents(spark, rows)).groupBy("doc_id").agg(was_found).collect())
+    assert min(recall.values()) > 0.985, recall
+
+
 def test_line_dedup_keeps_odd_rows_and_their_columns(spark):
     long_line, many = prose(random.Random(3), 3_000), [f"{n}" for n in range(30_000)]
     changed = [
