@@ -17,7 +17,12 @@ def key_range(key: str) -> Column:
     return F.pmod(F.hash(stem), F.lit(_PARTITIONS))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits; large scans aren't shuffled."""
+def spread(scan: DataFrame, in_order_of: str | None = None) -> DataFrame:
+    """Give every core a share of a scan that has too few splits; large scans come back as they are.
+
+    Rows that are bound for a partitioned table can be kept together, ``in_order_of`` its key.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    if scan.rdd.getNumPartitions() * 2 > cores:
+        return scan
+    return scan.repartitionByRange(cores, in_order_of) if in_order_of else scan.repartition(cores)

@@ -25,7 +25,7 @@ def write_scores(reviews: Table, scores: DataFrame) -> tuple[Written, DataFrame]
     written = reviews.replace(
         update_matches(portion.rows, source, "review_id"),
         portion,
-        in_place=figures["bytes"] <= joins.MOST_BROADCAST_BYTES,
+        clustered=reviews.version > 0 and figures["bytes"] <= joins.MOST_BROADCAST_BYTES,
         trace=["matched"],
         reviews_matched=F.count_if("matched"),
     )

@@ -48,9 +48,11 @@ def _write_scores(
         full_rules=full_rules,
         detector=load_detector(warehouse) if use_detector else None,
     )
-    scored = scorer.rescore(spread(reviews), _among_first_ids(reviews, limit))
+    dealt = spread(reviews, in_order_of="review_id")
+    scored = scorer.rescore(dealt, _among_first_ids(reviews, limit))
     counts = {"reviews_fetched": F.count("text"), "reviews_scored": F.count("route")}
-    return table.replace(scored, in_place=True, trace=["route"], **counts)
+    lies_by_id = table.version > 0 or dealt is not reviews
+    return table.replace(scored, clustered=lies_by_id, trace=["route"], **counts)
 
 
 def score_reviews(

@@ -136,21 +136,20 @@ class Table:
         frame: DataFrame,
         portion: Portion | None = None,
         *,
-        in_place: bool = False,
+        clustered: bool = False,
         trace: Sequence[str] = (),
         notes: Notes | None = None,
         **figures: Column,
     ) -> Written:
         """Replace all rows and columns, or only the rows of a ``portion``.
 
-        Rows are shuffled to their partitions, unless they are ``in_place``: read from this table
-        and not shuffled since. The columns named in ``trace`` tell the caller what happened to each
-        row. They come back in the result, which spares computing the rows twice, but are no columns
-        of the table.
+        Rows are shuffled to their partitions, unless they come ``clustered`` by the range key
+        already. The columns named in ``trace`` tell the caller what happened to each row. They come
+        back in the result, which spares computing the rows twice, but are no columns of the table.
         """
         if portion:
             frame = frame.select(*self.schema.names, *trace)
-        parts, written = self._write(frame, in_place and self.version > 0, **figures)
+        parts, written = self._write(frame, clustered, **figures)
         kept = portion.other_parts if portion else ()
         schema = written.frame.drop(*trace).schema
         self._commit(schema, [*kept, *parts], {**self.notes, **(notes or {})})
@@ -172,7 +171,7 @@ class Table:
         self.replace(self.read())
 
     def _write(
-        self, frame: DataFrame, in_place: bool, **figures: Column
+        self, frame: DataFrame, clustered: bool, **figures: Column
     ) -> tuple[list[str], Written]:
         part = f"v{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         path = (self.folder / part).path
@@ -180,7 +179,7 @@ class Table:
             written = write_parquet(frame, path, **figures)
             return [part] if written.rows else [], written
         ranged = frame.withColumn(_RANGE, key_range(self._range_key))
-        ranged = ranged if in_place else ranged.hint("rebalance", _RANGE)
+        ranged = ranged if clustered else ranged.hint("rebalance", _RANGE)
         figures[_RANGE] = F.collect_set(_RANGE)
         written = write_parquet(ranged, path, partition_by=_RANGE, **figures)
         parts = [f"{part}/{_RANGE}={number}" for number in sorted(written.figures.pop(_RANGE))]
