@@ -28,8 +28,8 @@ def full_refresh(
     """Rebuild the warehouse from the two sheets: load, score, measure, enrich, count and publish.
 
     The mart is replaced last, so the dashboard shows the old one until the new one is whole.
-    Started again with the same arguments and inputs, the run goes on after its last finished stage;
-    a stage that was cut short is repeated, which leaves the same tables. Returns the mart.
+    Given the same arguments and inputs, a stopped run goes on after its last finished stage; a
+    stage that was cut short is repeated, which leaves the same tables. Returns the mart.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     warehouse.create_namespace()
@@ -56,8 +56,9 @@ def full_refresh(
         **{n: changes_since(warehouse, n).mark for n in ("photo_searches", "english_lexicon")},
     }
     progress = warehouse.journal("full_refresh")
-    resumed = progress.last is not None and progress.last["run"] == this_run
-    finished = progress.last["finished"] if resumed else {}
+    last = progress.last or {}
+    resumed = last.get("run") == this_run and len(last["finished"]) < len(stages)
+    finished = last["finished"] if resumed else {}
     for name, run in stages.items():
         if name not in finished:
             run()

@@ -73,12 +73,14 @@ class Feed:
     ):
         self._warehouse, self._job, self._prepare = warehouse, job, prepare
         self._source, self._schema = warehouse.source(table), schemas.DECLARED[table]
-        self._kind = "table" if isinstance(self._source, Table) else "files"
+        self._kind = "files"
+        if isinstance(self._source, Table):
+            self._kind = "own_table" if self._source.folder == warehouse.root / table else "table"
 
     def open_sink(self, name: str, columns: str, range_key: str | None = None) -> Table:
         """Open a table that is derived from this feed alone.
 
-        It starts empty, and does so again once a warehouse has taken over the plain table, whose
+        It starts empty, and does so again once the warehouse has its own copy of the table, whose
         rows then all arrive anew.
         """
         table, fed = self._warehouse.own_table(name, range_key), {"fed_by": self._kind}
@@ -113,7 +115,7 @@ class Feed:
 
     def _stream(self, pace: Pace) -> DataFrame:
         reader = self._warehouse.spark.readStream
-        if self._kind == "table":
+        if self._kind != "files":
             entries = reader.text(self._source.journal.folder.path, pathGlobFilter="*.json")
             return entries.select("_metadata.file_name")
         # The braces make the path a pattern; as a plain path Spark would only accept a folder.

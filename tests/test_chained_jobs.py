@@ -160,3 +160,7 @@ def test_two_deliveries_go_through_one_warehouse(spark, delivery, out):
         review_delivery_upsert(spark, data_dir, out)
     set_aside = Warehouse(spark, out, out).read("delivered_reviews_without_id")
     assert [rows for _, rows in tuples(set_aside.groupBy("load_id").count())] == [1, 1]
+
+    # A finished refresh isn't resumed, since other jobs may have changed its tables.
+    dashboard_mart(spark, out, out)
+    assert tuples(full_refresh(spark, deliveries[1], out).select("review_count")) == [(0,), (2,)]
