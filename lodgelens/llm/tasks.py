@@ -21,11 +21,20 @@ from lodgelens.sources.locations import Location
 
 # Array code takes some tens of bytes for each character, so Spark's batches are cut further.
 SLICE_BYTES = 2**20
+# The JVM and the worker each hold a batch several times over, and keep that memory afterwards.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES
 
 _supplied_applications: set[str] = set()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers this library, and small batches unless the session sets their size."""
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, once, so that it needn't be installed there."""
     context = spark.sparkContext
     if context.applicationId in _supplied_applications:
@@ -46,7 +55,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], columns: str
 ) -> DataFrame:
     """Run ``compute`` on each partition. It yields arrays by name, to be cast to ``columns``."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,7 +66,7 @@ def map_batches(
 
 def array_function(compute: Callable[[pa.Array], pa.Array], kind: str, values: Column) -> Column:
     """A column of the given type, computed from whole arrays of ``values``."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def apply(array: pa.Array) -> pa.Array:
         return compute(array)

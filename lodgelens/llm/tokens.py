@@ -70,6 +70,7 @@ def tokenize(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         encoder = _encoder_for(vocabulary)
         for batch in text_slices(batches, 4 * SLICE_BYTES):
             yield {name: batch[name] for name in KEY} | encoder.encode(batch["text"])
+            pa.default_memory_pool().release_unused()
 
     columns = "doc_id long, text_hash long, doc_tokens long, sentences binary, ids binary"
     return map_batches(keyed_texts(documents), encode, columns)
