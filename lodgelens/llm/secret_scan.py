@@ -7,13 +7,14 @@ All of it is one expression per row: no shuffle, and no Python on the executors.
 
 import math
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lodgelens.llm.corpus import whole_text
+from lodgelens.llm.expressions import bind
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "entropy")
@@ -136,15 +137,10 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
 
     symbols = F.transform(F.split(value, ""), lambda c: F.position(c, F.lit(alphabet)) - 1)
     empty = state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0.0), F.lit(None).cast("double"))
-    least = F.aggregate(_bind(symbols, steps), empty, slide, lambda s: F.least(s.least, s.total))
+    least = F.aggregate(bind(symbols, steps), empty, slide, lambda s: F.least(s.least, s.total))
     return F.when(F.length(value) >= window, F.round(math.log2(window) - least / window, 9))
 
 
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often and in whichever lambda ``use`` refers to it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _matches(text: Column, pattern: str) -> Column:
     """Each leftmost match with its ``end``: the summed lengths of the matches and gaps up to it."""
 
@@ -158,7 +154,7 @@ def _matches(text: Column, pattern: str) -> Column:
         )
         return F.when(F.size(values) > 0, located).otherwise(F.array())
 
-    return _bind(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
+    return bind(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
 def _running_sums(numbers: Column, count: Column) -> Column:
