@@ -15,19 +15,20 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
-from operator import add
+from operator import add, ne, sub
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lodgelens.llm.corpus import KEY, corpus_order, join_decisions, keyed_texts
+from lodgelens.llm.corpus import KEY, corpus_order, join_decisions, key_columns
+from lodgelens.llm.expressions import bind
 from lodgelens.llm.union_find import UnionFind
 from lodgelens.operators.joins import broadcast_if_small, lookup_join
 from lodgelens.staging import stage
 
 _PADDING = " \t\r"
 _BORROWING_REACH = 4
-_BITMAP_WORDS = 16
+_BITMAP = [f"bits_{word}" for word in range(16)]
 _STRAYS_PER_TASK = 128
 _WAVE_GROWTH = 64
 _FAST_MAP_SETTING, _FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit", 18
@@ -63,8 +64,7 @@ class LineSimilarity:
             offsets = F.sequence(F.lit(1), F.length(codes) - width + 1, F.lit(4))
             return F.transform(offsets, lambda at: F.xxhash64(F.substring(codes, at, width)))
 
-        # As the variable of a lambda, the encoded line isn't copied again for each shingle.
-        return F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0]
+        return bind(F.encode(line, "UTF-32"), hashes)
 
 
 def dedup_lines(documents: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -95,12 +95,13 @@ def line_removals(documents: DataFrame, similarity: LineSimilarity = LineSimilar
     components = _components(members, stage(texts).frame, similarity)
 
     removals = _later_occurrences(components.find(occurrences, "line_id", "component"))
-    joined = join_decisions(documents, broadcast_if_small(removals), "left").select(
-        "row", "removed", F.when(F.isnotnull("removed"), F.split("row.text", "\n")).alias("lines")
-    )
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    shortened = F.array_join(F.transform(kept, lambda number: F.col("lines")[number]), "\n")
-    return joined.select(
+
+    def without_removed(own: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(own) - 1), "removed")
+        return F.array_join(F.transform(kept, lambda number: own[number]), "\n")
+
+    shortened = F.when(F.isnotnull("removed"), bind(F.split("row.text", "\n"), without_removed))
+    return join_decisions(documents, broadcast_if_small(removals), "left").select(
         F.col("row").withField("text", F.coalesce(shortened, "row.text")).alias("row"),
         F.coalesce("removed", F.array()).alias("removed"),
     )
@@ -112,7 +113,7 @@ def _lines(documents: DataFrame) -> DataFrame:
     is_padded = F.greatest(*(line.startswith(space) | line.endswith(space) for space in _PADDING))
     trimmed = F.when(is_padded, F.btrim(line, F.lit(_PADDING))).otherwise(line)
     return (
-        keyed_texts(documents)
+        documents.select(*key_columns(), "text")
         .select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
         .withColumn("line", trimmed)
         .where(F.col("line") != "")
@@ -222,10 +223,13 @@ def _link_similar(
     for side in ("a", "b"):
         pairs = pairs.join(texts.toDF(side, f"line_{side}"), side)
     sets = similarity.shingles("line_a"), similarity.shingles("line_b")
-    jaccard = F.size(F.array_intersect(*sets)) / F.size(F.array_union(*sets))
-    # Staged first: pushed into the join, the filter would extract each line's shingles twice.
-    compared = stage(pairs.select("a", "b", jaccard.alias("jaccard"))).frame
-    components.union(compared.where(F.col("jaccard") >= similarity.threshold))
+    common = F.size(F.array_intersect(*sets))
+    # Counting repeated shingles can only understate the similarity, and mostly settles it.
+    surely = common / (add(*map(F.size, sets)) - common) >= similarity.threshold
+    is_similar = surely | (common / F.size(F.array_union(*sets)) >= similarity.threshold)
+    # Staged first: pushed into the join, the filter would extract the shingles for each use.
+    compared = stage(pairs.select("a", "b", is_similar.alias("is_similar"))).frame
+    components.union(compared.where("is_similar"))
 
 
 def _with_components(members: DataFrame, components: UnionFind) -> DataFrame:
@@ -246,44 +250,45 @@ def _unsettled_members(others: DataFrame, components: UnionFind) -> DataFrame:
 
 
 def _sketches(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line's number of distinct ``shingles``, and a ``bitmap`` in which each flips one bit.
+    """Each line's number of distinct ``shingles``, and a bitmap in which each flips one bit.
 
     Two bitmaps differ in no more bits than the lines differ in shingles, which rules out most
     dissimilar pairs at once and never a similar one (Sandes et al., "Bitmap Filter", 2020).
     """
-    bit = F.pmod(F.hash("shingle"), F.lit(64 * _BITMAP_WORDS))
-    flag = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit") % 64)
-    words = (F.when(F.shiftright("bit", 6) == n, flag).otherwise(0) for n in range(_BITMAP_WORDS))
-    shingles = F.explode(F.array_distinct(similarity.shingles("line"))).alias("shingle")
+    words = (
+        F.expr(f"coalesce(bit_xor(flag) FILTER (WHERE word = {n}), 0) AS {name}")
+        for n, name in enumerate(_BITMAP)
+    )
     return (
-        texts.select("line_id", shingles)
-        .select("line_id", bit.alias("bit"))
+        texts.select("line_id", F.array_distinct(similarity.shingles("line")).alias("hashes"))
+        # For a plain explode, Spark would compute the hashes twice, first to see if there are any.
+        .select("line_id", F.explode_outer("hashes").alias("hash"))
+        .withColumn("word", F.shiftrightunsigned("hash", 32) % len(_BITMAP))
+        .withColumn("flag", F.expr("shiftleft(1L, int(hash & 63))"))
         .groupBy("line_id")
-        .agg(F.count("*").alias("shingles"), F.array(*map(F.bit_xor, words)).alias("bitmap"))
+        .agg(F.count("*").alias("shingles"), *words)
     )
 
 
 def _stray_pairs(members: DataFrame, in_wave: Column, similarity: LineSimilarity) -> DataFrame:
     """Strays with the lines of a wave that lie in another component and pass the bitmap filter."""
-    line = F.struct("line_id", "component", "shingles", "bitmap")
-    strays = members.where("is_stray").select(
-        "bucket", F.pmod("line_id", "tasks").alias("task"), line.alias("stray")
-    )
+    line = ["line_id", "component", "shingles", *_BITMAP]
+    own_task = F.pmod("line_id", "tasks").alias("task")
     every_task = F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task")
-    partners = members.where(in_wave).select("bucket", every_task, line.alias("partner"))
+    strays = members.where("is_stray").select("bucket", own_task, *line).alias("stray")
+    partners = members.where(in_wave).select("bucket", every_task, *line).alias("partner")
+
+    def both(name: str) -> tuple[Column, Column]:
+        return F.col(f"stray.{name}"), F.col(f"partner.{name}")
 
-    stray, partner = F.col("stray"), F.col("partner")
-    flipped = (stray.bitmap[n].bitwiseXOR(partner.bitmap[n]) for n in range(_BITMAP_WORDS))
-    least_difference = F.greatest(
-        reduce(add, map(F.bit_count, flipped)), F.abs(stray.shingles - partner.shingles)
-    )
     tolerance = (1 - similarity.threshold) / (1 + similarity.threshold)
-    may_be_similar = least_difference <= F.ceil((stray.shingles + partner.shingles) * tolerance)
-    ends = stray.line_id, partner.line_id
+    most_differing = F.ceil(add(*both("shingles")) * tolerance)
+    flipped = reduce(add, (F.bit_count(a.bitwiseXOR(b)) for a, b in map(both, _BITMAP)))
     return (
         strays.join(partners, ["bucket", "task"])
-        .where((stray.component != partner.component) & may_be_similar)
-        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+        .where(ne(*both("component")) & (F.abs(sub(*both("shingles"))) <= most_differing))
+        .where(flipped <= most_differing)
+        .select(F.least(*both("line_id")).alias("a"), F.greatest(*both("line_id")).alias("b"))
         .distinct()
     )
 

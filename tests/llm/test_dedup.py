@@ -111,6 +111,8 @@ def test_line_dedup_keeps_odd_rows_and_their_columns(spark):
     expected = documents(spark, [*ODD_ROWS, *((row[0], text) for row, text in changed)])
     assert result.columns == ["doc_id", "text", *CLASHING]
     assert tuples(result) == tuples(expected)
+    # Pushed down, a filter must not make Spark split the long text again for each of its lines.
+    assert result.where("length(text) > 100000").count() == 2
 
 
 @pytest.mark.parametrize(
