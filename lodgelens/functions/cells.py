@@ -39,5 +39,6 @@ def as_date(cell: Column | str, formats: Sequence[str] = ()) -> Column:
 
     Other cells are read by the first of ``formats``, such as 'd/M/yyyy', that fits them.
     """
-    others = (F.try_to_date(trim(cell), pattern) for pattern in formats)
+    parsed = (F.try_to_date(trim(cell), pattern) for pattern in formats)
+    others = (F.when(F.year(day).between(1, 9999), day) for day in parsed)
     return F.coalesce(_read(cell, _DATE, "date"), *others)

@@ -44,11 +44,17 @@ DATE_CELLS = ("createddate", "staydate")
 HOTEL_SOURCE = "excel"
 
 
-def _typed(sheet: DataFrame, columns: ColumnMap, table: StructType, **stamps: object) -> DataFrame:
+def _typed(
+    sheet: DataFrame,
+    columns: ColumnMap,
+    table: StructType,
+    trace: Sequence[str] = (),
+    **stamps: object,
+) -> DataFrame:
     cells = [read(header).alias(name) for header, (name, read) in columns.items()]
     constants = [F.lit(value).alias(name) for name, value in stamps.items()]
-    rows = schemas.add_missing_columns(sheet.select("row_no", *cells, *constants), table)
-    return rows.select("row_no", *table.names)
+    rows = schemas.add_missing_columns(sheet.select("row_no", *trace, *cells, *constants), table)
+    return rows.select("row_no", *trace, *table.names)
 
 
 def typed_hotels(sheet: DataFrame, run_at: datetime) -> DataFrame:
@@ -58,12 +64,12 @@ def typed_hotels(sheet: DataFrame, run_at: datetime) -> DataFrame:
 
 
 def typed_reviews(
-    sheet: DataFrame, run_at: datetime, date_formats: Sequence[str] = ()
+    sheet: DataFrame, run_at: datetime, date_formats: Sequence[str] = (), trace: Sequence[str] = ()
 ) -> DataFrame:
-    """One reviews row per sheet row, preceded by its ``row_no``."""
+    """One reviews row per sheet row, preceded by its ``row_no`` and the columns in ``trace``."""
     read_date = partial(as_date, formats=date_formats)
     dates = {cell: (REVIEW_COLUMNS[cell][0], read_date) for cell in DATE_CELLS}
-    return _typed(sheet, REVIEW_COLUMNS | dates, schemas.REVIEWS, ingested_at=run_at)
+    return _typed(sheet, REVIEW_COLUMNS | dates, schemas.REVIEWS, trace, ingested_at=run_at)
 
 
 def last_written(typed: DataFrame, key: str) -> DataFrame:

@@ -16,14 +16,19 @@ from lodgelens.operators.merge import update_matches
 from lodgelens.operators.metrics import load_metrics
 from lodgelens.operators.partitioning import spread
 from lodgelens.operators.sentiment.routing import ReviewScorer
-from lodgelens.sources.sheets import read_csv_sheet, read_sheet
+from lodgelens.sources.sheets import (
+    SOURCE_COLUMNS,
+    read_csv_sheet,
+    read_sheet,
+    read_traced_csv_sheet,
+)
 from lodgelens.sources.warehouse import Warehouse
 
 DEFAULT_MERGE_DELAY = timedelta(minutes=5)
 
 
-def _load(warehouse: Warehouse, job: str, table: str, typed: DataFrame) -> DataFrame:
-    written = warehouse.table(table).replace(typed, trace=["row_no"])
+def _load(warehouse: Warehouse, job: str, table: str, typed: DataFrame, *trace: str) -> DataFrame:
+    written = warehouse.table(table).replace(typed, trace=["row_no", *trace])
     warehouse.report(job, rows_loaded=written.rows)
     return written.frame
 
@@ -79,6 +84,27 @@ def load_review_exports(
     return _load(warehouse, "load_review_exports", "hotel_reviews", reviews)
 
 
+def load_traced_exports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_at: datetime = DEFAULT_RUN_AT,
+    date_formats: Sequence[str] = (),
+) -> DataFrame:
+    """Load a folder of CSV exports as ``load_review_exports`` does, tracing each row to its file.
+
+    The files need no row numbers, and may differ in column order and line ending. Each returned
+    row has its ``source_file``, its ``source_row`` there, counted from 1 after the header, and
+    ``load_no``, its place in the whole load. Loading again gives the same numbers.
+    """
+    sheet = read_traced_csv_sheet(spark, data_dir, schemas.REVIEW_SHEET)
+    reviews = typed_reviews(sheet, run_at, date_formats, SOURCE_COLUMNS)
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    loaded = _load(warehouse, "load_traced_exports", "hotel_reviews", reviews, *SOURCE_COLUMNS)
+    return loaded.withColumnRenamed("row_no", "load_no")
+
+
 def load_and_rate_hotels(
     spark: SparkSession,
     data_dir: str,

@@ -30,7 +30,7 @@ def publish_mart(warehouse: Warehouse, metrics: DataFrame, notes: Notes | None =
     rows = mart.build_mart(warehouse.read("hotels_core"), metrics, warehouse.read("hotel_photos"))
     warehouse.create_namespace()
     written = warehouse.table(MART_TABLE).replace(rows, notes=notes)
-    warehouse.create_view(MART_VIEW, MART_TABLE)
+    warehouse.create_view(MART_VIEW, f"SELECT * FROM {warehouse.namespace}.{MART_TABLE}")
     return written
 
 

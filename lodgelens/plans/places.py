@@ -93,8 +93,12 @@ def duplicate_listings(spark: SparkSession, data_dir: str, *, link_m: float = 15
 
     Each id of such a group is returned with the group's smallest as its ``canonical_id``.
     """
+    return listing_groups(read_table(spark, data_dir, "hotels_core"), link_m)
+
+
+def listing_groups(hotels: DataFrame, link_m: float) -> DataFrame:
+    """The ids that chains of namesakes link, each with its ``canonical_id`` and ``group_size``."""
     name_key = F.regexp_replace(F.lower("name"), r"[^\p{L}\p{N}]+", "")
-    hotels = read_table(spark, data_dir, "hotels_core")
     placed = hotels.where(F.isnotnull("hotel_id") & is_valid_position())
     named = placed.withColumn("name_key", name_key).where(F.col("name_key") != "")
     # Most names belong to a single id, and their listings need no search by distance.

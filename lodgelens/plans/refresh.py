@@ -1,17 +1,19 @@
 """The whole way from the delivered sheets to the dashboard."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgelens import schemas
 from lodgelens.clock import DEFAULT_RUN_AT
-from lodgelens.plans.enrichment import enrich_photos
+from lodgelens.plans.deliveries import hotel_delivery_upsert, review_delivery_upsert
+from lodgelens.plans.enrichment import enrich_missing_photos, enrich_photos
 from lodgelens.plans.loading import load_and_rate_hotels
 from lodgelens.plans.mart import MART_TABLE, dashboard_mart
-from lodgelens.plans.metrics import upsert_hotel_metrics
+from lodgelens.plans.metrics import hotel_metrics_rebuild, upsert_hotel_metrics
 from lodgelens.plans.origins import country_stats
+from lodgelens.plans.scoring import score_backfill
 from lodgelens.sources.changes import changes_since
 from lodgelens.sources.sheets import delivery_id
 from lodgelens.sources.warehouse import Warehouse
@@ -51,11 +53,71 @@ def full_refresh(
     }
     this_run = {
         "run_at": run_at.isoformat(),
-        "date_formats": list(date_formats),
-        **{name: delivery_id(spark, data_dir, name) for name in ("raw_hotels", "raw_reviews")},
+        **_delivery(warehouse, date_formats),
         **{n: changes_since(warehouse, n).mark for n in ("photo_searches", "english_lexicon")},
     }
-    progress = warehouse.journal("full_refresh")
+    _run_stages(warehouse, "full_refresh", this_run, stages)
+    return warehouse.read(MART_TABLE)
+
+
+def delivery_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_at: datetime = DEFAULT_RUN_AT,
+    date_formats: Sequence[str] = (),
+) -> DataFrame:
+    """Apply a delivery to the standing warehouse: merge, score, measure, count, enrich and publish.
+
+    A new warehouse is first set up from the base tables in ``data_dir``, with a mart of its own.
+    Rows without an id are quarantined, only reviews without a score are scored, and only hotels
+    without a photo get some. Metrics and origins are rebuilt, so a replaced review counts in its
+    new version alone. The mart is published last, and returned.
+
+    A delivery is known by its files, not by ``run_at``. A stopped one goes on after its last
+    finished stage, unless another came in between; applying one again gives the same mart.
+    """
+    warehouse = Warehouse(spark, data_dir, output_dir)
+    warehouse.adopt("hotels_core", "hotel_reviews", "hotel_photos")
+    folders = (spark, data_dir, warehouse.root.path)
+
+    def publish_first_mart() -> None:
+        is_new = not warehouse.own_table(MART_TABLE).exists()
+        if is_new:
+            country_stats(*folders)
+            dashboard_mart(*folders)
+        warehouse.report("first_mart", published=is_new)
+
+    def merge_reviews() -> None:
+        review_delivery_upsert(*folders, run_at=run_at, date_formats=date_formats)
+
+    stages = {
+        "first_mart": publish_first_mart,
+        "hotel_delivery_upsert": lambda: hotel_delivery_upsert(*folders, run_at=run_at),
+        "review_delivery_upsert": merge_reviews,
+        "score_backfill": lambda: score_backfill(*folders),
+        "hotel_metrics_rebuild": lambda: hotel_metrics_rebuild(*folders),
+        "country_stats": lambda: country_stats(*folders),
+        "enrich_missing_photos": lambda: enrich_missing_photos(*folders, run_at=run_at),
+        "dashboard_mart": lambda: dashboard_mart(*folders, rebuild_metrics=False),
+    }
+    _run_stages(warehouse, "delivery_refresh", _delivery(warehouse, date_formats), stages)
+    return warehouse.read(MART_TABLE)
+
+
+def _delivery(warehouse: Warehouse, date_formats: Sequence[str]) -> dict:
+    """What tells one delivery from another: the files of both sheets, and how they are read."""
+    sheets = ("raw_hotels", "raw_reviews")
+    ids = {name: delivery_id(warehouse.spark, warehouse.data_dir, name) for name in sheets}
+    return ids | {"date_formats": list(date_formats)}
+
+
+def _run_stages(
+    warehouse: Warehouse, job: str, this_run: dict, stages: Mapping[str, Callable[[], object]]
+) -> None:
+    """Run the stages in order, but for those that a stopped attempt at ``this_run`` finished."""
+    progress = warehouse.journal(job)
     last = progress.last or {}
     resumed = last.get("run") == this_run and len(last["finished"]) < len(stages)
     finished = last["finished"] if resumed else {}
@@ -64,5 +126,4 @@ def full_refresh(
             run()
             finished = finished | {name: warehouse.last_report(name)}
             progress.add({"run": this_run, "finished": finished})
-    warehouse.report("full_refresh", **finished)
-    return warehouse.read(MART_TABLE)
+    warehouse.report(job, **finished)

@@ -1,5 +1,6 @@
-"""The result of ``refresh`` in DuckDB SQL."""
+"""The results of ``refresh`` in DuckDB SQL."""
 
+from lodgelens.plans.deliveries_sql import HOTELS_AFTER_DELIVERY, REVIEWS_AFTER_DELIVERY
 from lodgelens.plans.enrichment_sql import found_photos
 from lodgelens.plans.mart_sql import mart
 from lodgelens.plans.scoring_sql import rescored
@@ -10,3 +11,17 @@ MART_FROM_SHEETS = mart(
     metrics(rescored(f"({typed_reviews()})")),
     f"({found_photos(TYPED_HOTELS)})",
 )
+
+_BARE_HOTELS = """
+    SELECT * FROM merged_hotels ANTI JOIN hotel_photos USING (hotel_id) WHERE name IS NOT NULL
+    QUALIFY 1 = row_number() OVER (PARTITION BY hotel_id ORDER BY name, parent_geo NULLS LAST)"""
+
+MART_AFTER_DELIVERY = f"""
+    WITH merged_hotels AS MATERIALIZED ({HOTELS_AFTER_DELIVERY}),
+    merged_reviews AS MATERIALIZED ({REVIEWS_AFTER_DELIVERY}),
+    rated_reviews AS (
+        SELECT hotel_id, rating, ifnull(stored_score, sentiment_score) AS sentiment_score
+        FROM {rescored("merged_reviews")} WHERE rating IS NOT NULL),
+    all_photos AS MATERIALIZED (
+        FROM hotel_photos UNION ALL BY NAME FROM ({found_photos(_BARE_HOTELS)}))
+    {mart("merged_hotels", metrics("rated_reviews"), "all_photos")}"""

@@ -69,8 +69,12 @@ class Location:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists() or not self._file_system.rename(draft._handle, self._handle):
-            raise WriteConflict(f"{self.path} was written by another job")
+        draft.rename(self)
+
+    def rename(self, target: Location) -> None:
+        """Give a file a name that nothing has yet."""
+        if target.exists() or not self._file_system.rename(self._handle, target._handle):
+            raise WriteConflict(f"{target.path} was written by another job")
 
 
 class Journal:

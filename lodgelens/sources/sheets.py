@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lodgelens import schemas
+from lodgelens.operators.joins import broadcast_if_small
 from lodgelens.operators.ranking import with_running_weight
 from lodgelens.sources.changes import files_digest
 from lodgelens.sources.locations import Location
+from lodgelens.staging import stage
+
+SOURCE_COLUMNS = ("source_file", "source_row")
 
 # RFC 4180: quotes are doubled, a backslash is an ordinary character, and cells may span lines.
 _CSV_DIALECT = {
@@ -59,10 +63,14 @@ def delivery_id(spark: SparkSession, data_dir: str, name: str) -> str:
 
 def file_of_row() -> Column:
     """The ``file`` that a row was read from, as a path that Spark won't take for a pattern."""
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    path = _decoded("_metadata.file_path")
     return F.regexp_replace(path, r"[\]\[{}*?\\]", r"\\$0").alias("file")
 
 
+def _decoded(uri: str) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def read_parquet_sheet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """Read Parquet files or folders, of which each file may pad its headers in its own way."""
     merged = spark.read.parquet(*paths, mergeSchema=True)
@@ -89,6 +97,45 @@ def read_csv_sheet(spark: SparkSession, path: str, schema: StructType) -> DataFr
     whose cells span lines can't be split, so large deliveries should come as many files.
     """
     files = _headers_of_files(spark, path)
+    sheets = _sheets_by_layout(files, path, schema)
+    if not any("row_no" in map(_column_name, sheet.columns) for sheet in sheets.values()):
+        offsets = with_running_weight(files, [], ["file"], F.lit(_ROW_NUMBERS_PER_FILE))
+        sheets = {example: _numbered(sheet, offsets) for example, sheet in sheets.items()}
+    declared = (_as_declared(sheet, schema, example) for example, sheet in sheets.items())
+    return reduce(DataFrame.unionByName, declared)
+
+
+def read_traced_csv_sheet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like ``read_csv_sheet``, but with each row's ``source_file`` and ``source_row``.
+
+    ``row_no`` counts the records from 1 without gaps, by file name and place in the file, whatever
+    numbers the files hold. The files are parsed once, and no cell is shuffled for the numbering.
+    """
+    cells = StructType([field for field in schema if field.name != "row_no"])
+    origin = {
+        "source_file": _decoded("_metadata.file_name"),
+        "_file": file_of_row(),
+        "_read": F.monotonically_increasing_id(),
+    }
+    traced = StructType.fromDDL(f"{cells.toDDL()}, source_file string, _file string, _read long")
+    sheets = _sheets_by_layout(_headers_of_files(spark, path), path, cells)
+    declared = (_as_declared(s.withColumns(origin), traced, file) for file, s in sheets.items())
+    records = stage(reduce(DataFrame.unionByName, declared)).frame
+
+    # One task reads a whole file in order, so its records were given consecutive ids.
+    files = records.groupBy("source_file", "_file").agg(
+        F.min("_read").alias("_first"), F.count("*").alias("records")
+    )
+    offsets = with_running_weight(files, [], ["source_file", "_file"], F.col("records"))
+    starts = broadcast_if_small(offsets.select("_file", "_first", "weight_before"))
+    place = F.col("_read") - F.col("_first") + 1
+    numbers = {"source_row": place, "row_no": F.col("weight_before") + place}
+    numbered = records.join(starts, "_file").withColumns(numbers)
+    return numbered.select(*schema.names, *SOURCE_COLUMNS)
+
+
+def _sheets_by_layout(files: DataFrame, path: str, schema: StructType) -> dict[str, DataFrame]:
+    """One scan for the files of each column order and line ending, under the first one's path."""
     layout = F.lower(F.regexp_replace("header", _HEADER_PADDING, ""))
     examples = files.groupBy(layout).agg(F.min(F.struct("file", "header"))).collect()
     if not examples:
@@ -99,12 +146,8 @@ def read_csv_sheet(spark: SparkSession, path: str, schema: StructType) -> DataFr
         if not header:
             raise schemas.SchemaError(f"{example}: no header with {_IN_EVERY_HEADER} in line 1")
         paths = [path] if len(examples) == 1 else _paths_of(files.where(layout == columns))
-        sheets[example] = _csv_reader(spark, header, schema).csv(paths)
-    if not any("row_no" in map(_column_name, sheet.columns) for sheet in sheets.values()):
-        offsets = with_running_weight(files, [], ["file"], F.lit(_ROW_NUMBERS_PER_FILE))
-        sheets = {example: _numbered(sheet, offsets) for example, sheet in sheets.items()}
-    declared = (_as_declared(sheet, schema, example) for example, sheet in sheets.items())
-    return reduce(DataFrame.unionByName, declared)
+        sheets[example] = _csv_reader(files.sparkSession, header, schema).csv(paths)
+    return sheets
 
 
 def _paths_of(files: DataFrame) -> list[str]:

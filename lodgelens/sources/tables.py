@@ -139,6 +139,7 @@ class Table:
         clustered: bool = False,
         trace: Sequence[str] = (),
         notes: Notes | None = None,
+        expected_rows: int | None = None,
         **figures: Column,
     ) -> Written:
         """Replace all rows and columns, or only the rows of a ``portion``.
@@ -146,10 +147,13 @@ class Table:
         Rows are shuffled to their partitions, unless they come ``clustered`` by the range key
         already. The columns named in ``trace`` tell the caller what happened to each row. They come
         back in the result, which spares computing the rows twice, but are no columns of the table.
+        A write that doesn't come to the ``expected_rows`` fails and leaves the table as it was.
         """
         if portion:
             frame = frame.select(*self.schema.names, *trace)
         parts, written = self._write(frame, clustered, **figures)
+        if expected_rows not in (None, written.rows):
+            raise RuntimeError(f"{self.folder.path}: {written.rows} rows, not {expected_rows}")
         kept = portion.other_parts if portion else ()
         schema = written.frame.drop(*trace).schema
         self._commit(schema, [*kept, *parts], {**self.notes, **(notes or {})})

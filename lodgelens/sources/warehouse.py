@@ -85,12 +85,18 @@ class Warehouse:
         if not self._has_namespace():
             raise RuntimeError(f"{self.namespace} belongs to another folder of the same name")
 
-    def create_view(self, view: str, table: str) -> None:
-        """Create or replace a view that always shows the current rows of a table."""
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.namespace}.{view} "
-            f"AS SELECT * FROM {self.namespace}.{table}"
-        )
+    def adopt(self, *names: str) -> None:
+        """Show the tables in the namespace, after copying those that only ``data_dir`` holds."""
+        self.create_namespace()
+        for name in names:
+            if (table := self.table(name)).version:
+                self._register(name, table)
+            else:
+                table.compact()
+
+    def create_view(self, view: str, query: str) -> None:
+        """Create or replace a view, which runs the query on the current rows of its tables."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.namespace}.{view} AS {query}")
 
     def _has_namespace(self) -> bool:
         catalog = self.spark.catalog

@@ -13,6 +13,8 @@ from lodgelens.plans import (
     city_names_sql,
     cleaning,
     cleaning_sql,
+    consolidation,
+    consolidation_sql,
     deliveries,
     deliveries_sql,
     enrichment,
@@ -21,6 +23,8 @@ from lodgelens.plans import (
     galleries_sql,
     languages,
     languages_sql,
+    live_mart,
+    live_mart_sql,
     loading,
     loading_sql,
     mart,
@@ -41,6 +45,8 @@ from lodgelens.plans import (
     scorers_sql,
     scoring,
     scoring_sql,
+    suggestions,
+    suggestions_sql,
     vocabulary,
     vocabulary_sql,
 )
@@ -90,6 +96,11 @@ SQL_OF_JOB = {
     mart.mart_incremental_refresh: mart_sql.REFRESHED_MART,
     mart.hotel_search: mart_sql.HOTELS_OF_PLACE,
     refresh.full_refresh: refresh_sql.MART_FROM_SHEETS,
+    refresh.delivery_refresh: refresh_sql.MART_AFTER_DELIVERY,
+    live_mart.create_live_mart: live_mart_sql.MART_OF_STORED_METRICS,
+    live_mart.live_mart_view: live_mart_sql.MART_READINGS,
+    consolidation.consolidate_listings: consolidation_sql.CONSOLIDATED_HOTELS,
+    suggestions.also_liked_hotels: suggestions_sql.ALSO_LIKED,
     enrichment.enrich_photos: enrichment_sql.PHOTOS_FOR_ALL_HOTELS,
     enrichment.enrich_photos_batch: enrichment_sql.PHOTOS_FOR_FIRST_HOTELS,
     enrichment.enrich_missing_photos: enrichment_sql.PHOTOS_FOR_BARE_HOTELS,

@@ -115,7 +115,7 @@ def test_the_catalog_follows_the_tables(spark, warehouse, rows):
     warehouse.create_namespace()
     table, name = warehouse.table("t"), f"{warehouse.namespace}.t"
     table.create(rows().schema)
-    warehouse.create_view("v", "t")
+    warehouse.create_view("v", f"SELECT * FROM {warehouse.namespace}.t")
     assert tuples(spark.table(name)) == []
     table.append(rows(("a", 1)))
     table.append(rows(("b", 2)))
