@@ -75,7 +75,9 @@ def _plain(degrees: str) -> str:
 def _mart_query(namespace: str) -> str:
     """``build_mart`` as Spark SQL, since only a view made from text looks its tables up anew."""
     averages = ", ".join(f"avg({own}) AS {city}" for own, city in CITY_AVERAGES.items())
-    filled = ", ".join(f"ifnull({own}, {avg}) AS {own}_filled" for own, avg in CITY_AVERAGES.items())
+    filled = ", ".join(
+        f"ifnull({own}, {city}) AS {own}_filled" for own, city in CITY_AVERAGES.items()
+    )
     bands = " ".join(
         f"WHEN average_rating_filled >= {lowest} THEN '{stars}'"
         for lowest, stars in STAR_BANDS.items()
@@ -86,7 +88,8 @@ def _mart_query(namespace: str) -> str:
         SELECT hotel_id, name AS hotel_name, parent_geo AS city, parent_geo_id, latitude, longitude,
             m.review_count, m.average_rating, m.average_sentiment, m.positive_ratio
         FROM {namespace}.hotels_core LEFT JOIN {namespace}.hotel_metrics m USING (hotel_id)),
-    cities AS (SELECT greatest(city, city) AS averaged_city, {averages} FROM listings GROUP BY city),
+    cities AS (
+        SELECT greatest(city, city) AS averaged_city, {averages} FROM listings GROUP BY city),
     covers AS (
         SELECT hotel_id,
             min(struct(~ifnull(likes, 0), photo_id IS NULL, photo_id, url_regular)) AS cover
