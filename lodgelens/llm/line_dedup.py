@@ -23,15 +23,18 @@ from pyspark.sql import functions as F
 from lodgelens.llm.corpus import KEY, corpus_order, join_decisions, key_columns
 from lodgelens.llm.expressions import bind
 from lodgelens.llm.union_find import UnionFind
-from lodgelens.operators.joins import broadcast_if_small, lookup_join
-from lodgelens.staging import stage
+from lodgelens.operators.joins import broadcast_if_small, lookup_join, prefilter
+from lodgelens.staging import Written, stage
 
 _PADDING = " \t\r"
 _BORROWING_REACH = 4
 _BITMAP = [f"bits_{word}" for word in range(16)]
 _STRAYS_PER_TASK = 128
 _WAVE_GROWTH = 64
-_FAST_MAP_SETTING, _FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit", 18
+# An aggregate's fast hash map pays for lines, which come up again with each of their shingles, but
+# not for buckets, most of which never do.
+_ROOMY_FAST_MAP = ("spark.sql.codegen.aggregate.fastHashMap.capacityBit", "18")
+_NO_FAST_MAP = ("spark.sql.codegen.aggregate.map.twolevel.enabled", "false")
 # Hashes hardly repeat, so Parquet would build its dictionaries in vain.
 _HASH_FILES = {"parquet.enable.dictionary": "false"}
 
@@ -122,18 +125,18 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _roomy_aggregates(spark: SparkSession) -> Iterator[None]:
-    """Let generated code keep more groups in its fast hash map. Results don't depend on it."""
-    before = spark.conf.get(_FAST_MAP_SETTING)
-    spark.conf.set(_FAST_MAP_SETTING, max(int(before), _FAST_MAP_BITS))
+def _tuned(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change, within the block, a setting that results don't depend on."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.set(_FAST_MAP_SETTING, before)
+        spark.conf.set(setting, before)
 
 
 def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The ``buckets`` of each distinct line, one for each band of its signature.
+    """The buckets of each distinct line, in a column for each band of its signature.
 
     This is one-permutation hashing with densification (Shrivastava and Li, ICML 2014). A
     shingle is hashed once and competes for the minimum of one bin; an empty bin borrows from a
@@ -164,11 +167,11 @@ def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         return F.coalesce(*lenders, f"ring_{ring}")
 
     least = {f"ring_{number}": F.array_min(F.array(*ring)) for number, ring in enumerate(rings)}
-    buckets = (
-        F.xxhash64(F.lit(band), *(filled(ring, band) for ring in range(len(rings))))
+    buckets = {
+        f"band_{band}": F.xxhash64(F.lit(band), *(filled(ring, band) for ring in range(len(rings))))
         for band in range(bands)
-    )
-    return signatures.withColumns(least).select("line_id", F.array(*buckets).alias("buckets"))
+    }
+    return signatures.withColumns(least).withColumns(buckets).select("line_id", *buckets)
 
 
 def _bucket_members(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -176,27 +179,25 @@ def _bucket_members(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     The pivot is the line whose buckets are the fullest, which tends to be the original of the rest.
     """
-    with _roomy_aggregates(lines.sparkSession):
+    with _tuned(lines.sparkSession, *_ROOMY_FAST_MAP):
         signatures = stage(_band_keys(lines, similarity), options=_HASH_FILES).frame
-    entries = signatures.select("line_id", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    members = stage(
-        entries.join(broadcast_if_small(shared), "bucket").withColumn(
-            "company", F.sum("size").over(Window.partitionBy("line_id"))
-        )
-    ).frame
-    pivots = members.groupBy("bucket").agg(F.max(F.struct("company", "line_id")).alias("top"))
-    with_pivots = lookup_join(members, pivots, "bucket", "inner")
-    return stage(
-        with_pivots.select("bucket", "size", "line_id", F.col("top.line_id").alias("pivot"))
-    ).frame
+    buckets = F.array(*signatures.drop("line_id").columns)
+    entries = signatures.select("line_id", F.explode(buckets).alias("bucket"))
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
+    with _tuned(lines.sparkSession, *_NO_FAST_MAP):
+        shared = broadcast_if_small(sizes.where(F.col("size") > 1))
+    # The id, scaled to under a half, breaks ties. The maximum of a struct would need a sort.
+    company = F.sum("size").over(Window.partitionBy("line_id")) + F.col("line_id") / 2.0**65
+    members = stage(entries.join(shared, "bucket").withColumn("company", company)).frame
+    pivots = members.groupBy("bucket").agg(F.max_by("line_id", "company").alias("pivot"))
+    return stage(members.join(broadcast_if_small(pivots), "bucket").drop("company")).frame
 
 
 def _components(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> UnionFind:
     components = UnionFind()
     others = members.where(F.col("line_id") != F.col("pivot"))
     to_pivots = others.select(F.col("line_id").alias("a"), F.col("pivot").alias("b"))
-    _link_similar(components, to_pivots.distinct(), texts, similarity)
+    _link_similar(components, stage(to_pivots.distinct()), texts, similarity)
 
     unsettled = stage(_unsettled_members(others, components), largest=F.max("size"))
     if not unsettled.rows:
@@ -211,24 +212,27 @@ def _components(members: DataFrame, texts: DataFrame, similarity: LineSimilarity
         in_wave = turn.between(start, end - 1)
         pairs = stage(_stray_pairs(_with_components(sketched, components), in_wave, similarity))
         if pairs.rows:
-            _link_similar(components, pairs.frame, texts, similarity)
+            _link_similar(components, pairs, texts, similarity)
         start, end = end, end * _WAVE_GROWTH
     return components
 
 
 def _link_similar(
-    components: UnionFind, pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity
+    components: UnionFind, pairs: Written, texts: DataFrame, similarity: LineSimilarity
 ) -> None:
     """Unite the pairs (``a``, ``b``) of lines whose sets of shingles are similar enough."""
+    lines = pairs.frame
     for side in ("a", "b"):
-        pairs = pairs.join(texts.toDF(side, f"line_{side}"), side)
-    sets = similarity.shingles("line_a"), similarity.shingles("line_b")
-    common = F.size(F.array_intersect(*sets))
+        own = prefilter(texts.toDF(side, f"line_{side}"), pairs.frame, side, pairs.rows)
+        lines = lines.join(own, side)
+    sets = {f"set_{side}": similarity.shingles(f"line_{side}") for side in ("a", "b")}
+    overlaps = lines.withColumns(sets).withColumn("common", F.size(F.array_intersect(*sets)))
+    common = F.col("common")
     # Counting repeated shingles can only understate the similarity, and mostly settles it.
     surely = common / (add(*map(F.size, sets)) - common) >= similarity.threshold
     is_similar = surely | (common / F.size(F.array_union(*sets)) >= similarity.threshold)
     # Staged first: pushed into the join, the filter would extract the shingles for each use.
-    compared = stage(pairs.select("a", "b", is_similar.alias("is_similar"))).frame
+    compared = stage(overlaps.select("a", "b", is_similar.alias("is_similar"))).frame
     components.union(compared.where("is_similar"))
 
 
