@@ -6,12 +6,14 @@ least that score over the lengths of the query and of the bucket's longest vecto
 local threshold rules out the bucket. If it is high, it confines each coordinate of the vector's
 direction to an interval. Otherwise only vectors that are too short can be left out.
 
-Buckets are searched from the longest vectors down, in growing waves, and thresholds rise between
-waves. A task holds one bucket and one block of queries; neither side is broadcast or collected.
+Buckets are searched from the longest vectors down, in growing waves. A task holds one block of
+queries while its share of a wave's buckets streams past, and thresholds rise both within a task
+and between waves. Neither side is broadcast or collected.
 """
 
 from collections.abc import Iterator
 from functools import cached_property, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +30,24 @@ _FOCUS_COORDINATES = 3
 _LEAST_COSINE_FOR_COORDINATES = 0.7
 # How many products of a dense matrix multiplication take as long as one of a picked vector.
 _PICKING_COST = 8
-_QUERIES_PER_PRODUCT = 128
+# The scores of one product stay in a core's cache.
+_QUERIES_PER_PRODUCT, _MEMBERS_PER_PRODUCT = 256, 256
+# Every block of queries needs its own copy of the buckets, so blocks are as large as memory allows.
+_NUMBERS_PER_BLOCK = 2**23
+_TASKS_PER_CORE = 2
 # Bounds are loosened by this much, so that floating-point error never prunes a tie.
 _SLACK = 1e-6
+_NO_SCORE = np.iinfo(np.int64).min
 _HITS = "query_no long, query_id long, vec_id long, score long"
+_PACKED = "vec_id long, length double, size int, vector binary"
 
 
 def top_inner_products(
-    queries: DataFrame, vectors: DataFrame, k: int, bucket_size: int = 4096, block_size: int = 1024
+    queries: DataFrame,
+    vectors: DataFrame,
+    k: int,
+    bucket_size: int = 4096,
+    block_size: int | None = None,
 ) -> DataFrame:
     """For each query, the ``k`` vectors with the highest inner product, or all if they are fewer.
 
@@ -46,25 +58,28 @@ def top_inner_products(
 
     Rows take no part if their id, their vector or a component is null, or if their squared length
     is beyond 64-bit integers, since then their scores could be too.
+
+    A task holds about ``block_size`` queries; by default, as many as fit a fixed amount of memory.
     """
-    if min(k, bucket_size, block_size) < 1:
+    if min(k, bucket_size) < 1 or (block_size is not None and block_size < 1):
         raise ValueError("k, bucket_size and block_size must be positive")
-    buckets = stage(_buckets(_usable(vectors), bucket_size))
-    asked = stage(_usable(queries).withColumn("query_no", F.monotonically_increasing_id()))
+    buckets = stage(_buckets(stage(_usable(vectors)).frame, bucket_size))
+    numbered = _usable(queries).withColumn("query_no", F.monotonically_increasing_id())
+    asked = stage(numbered, size=F.coalesce(F.max("size"), F.lit(0)))
+    block_size = block_size or _NUMBERS_PER_BLOCK // (asked.figures["size"] + 2 * k) + 1
     blocks = asked.rows // block_size + 1
+    tasks = queries.sparkSession.sparkContext.defaultParallelism * _TASKS_PER_CORE
 
     best = queries.sparkSession.createDataFrame([], f"{_HITS}, position int").limit(0)
     start, end = 0, 1
     while start < buckets.rows:
-        wave = F.sequence(F.lit(start), F.lit(min(end, buckets.rows) - 1))
-        tiles = (
-            _query_blocks(asked.frame, best.where(F.col("position") == k), blocks)
-            .withColumn("bucket", F.explode(wave))
-            .join(buckets.frame.where(F.col("bucket").between(start, end - 1)), "bucket")
-            .where(F.col("longest") * (1 + _SLACK) >= F.col("needed_length"))
-            .repartition("block", "bucket")
+        tiles = _tiles(
+            _query_blocks(asked.frame, best.where(F.col("position") == k), blocks),
+            buckets.frame.where(F.col("bucket").between(start, end - 1)),
+            blocks,
+            shares=min(max(tasks // blocks, 1), min(end, buckets.rows) - start),
         )
-        hits = map_batches(tiles.select("queries", "members"), partial(_search_tiles, k), _HITS)
+        hits = map_batches(tiles, partial(_search_tile, k), _HITS)
         merged = best.drop("position").union(hits)
         best = stage(top_per_group(merged, ["query_no"], [F.desc("score"), "vec_id"], k)).frame
         start, end = end, end * _WAVE_GROWTH
@@ -82,12 +97,26 @@ def quantize(embedding: Column | str, scale: int) -> Column:
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    return rows.select(
-        F.col("vec_id").cast("long"),
-        F.col("vector").cast("array<long>"),
-        F.sqrt(square).alias("length"),
-    ).where(F.isnotnull("vec_id") & (F.col("length") * (1 + _SLACK) < 2**31.5))
+    """The rows that take part, their ``size`` components packed into as few bytes as hold them."""
+    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
+    return map_batches(typed.where(F.isnotnull("vec_id")), _pack_usable, _PACKED)
+
+
+def _pack_usable(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in map(pa.RecordBatch.drop_null, batches):
+        sizes = batch["vector"].value_lengths().to_numpy()
+        # A null component becomes NaN, and so does its vector's length.
+        squares = batch["vector"].flatten().to_numpy(zero_copy_only=False).astype(float) ** 2
+        lengths = np.sqrt(np.bincount(arrays.owners_of(sizes), squares, len(sizes)))
+        usable = lengths * (1 + _SLACK) < 2**31.5
+        components = batch["vector"].filter(usable).flatten().to_numpy()
+        narrowest = np.min_scalar_type(-1 - np.abs(components).max(initial=0))
+        yield {
+            "vec_id": batch["vec_id"].filter(usable),
+            "length": lengths[usable],
+            "size": sizes[usable],
+            "vector": arrays.pack(components.astype(narrowest), arrays.offsets_of(sizes[usable])),
+        }
 
 
 def _buckets(vectors: DataFrame, size: int) -> DataFrame:
@@ -100,23 +129,40 @@ def _buckets(vectors: DataFrame, size: int) -> DataFrame:
     )
     return ranked.groupBy(F.floor(F.col("weight_before") / size).alias("bucket")).agg(
         F.max("length").alias("longest"),
-        F.collect_list(F.struct("vec_id", "vector")).alias("members"),
+        F.collect_list(F.struct("vec_id", "size", "vector")).alias("members"),
     )
 
 
 def _query_blocks(queries: DataFrame, kth_best: DataFrame, blocks: int) -> DataFrame:
-    """Blocks of queries with the score ``to_beat``, and the least length that could do so."""
+    """Add each query's ``block``, its score ``to_beat``, and the length ``needed`` to do so."""
     scores = kth_best.select("query_no", F.col("score").cast("double").alias("to_beat"))
     unbounded = F.lit(-np.inf)
     return (
         queries.join(scores, "query_no", "left")
         .withColumn("needed", F.coalesce(F.try_divide("to_beat", "length"), unbounded))
-        .withColumn("to_beat", F.coalesce("to_beat", unbounded))
-        .groupBy(F.pmod(F.xxhash64("query_no"), F.lit(blocks)).alias("block"))
-        .agg(
-            F.min("needed").alias("needed_length"),
-            F.collect_list(F.struct("query_no", "vec_id", "vector", "to_beat")).alias("queries"),
-        )
+        .withColumn("block", F.pmod(F.xxhash64("query_no"), F.lit(blocks)))
+    )
+
+
+def _tiles(queries: DataFrame, buckets: DataFrame, blocks: int, shares: int) -> DataFrame:
+    """A partition for each block and share of the buckets: first the queries, then the buckets."""
+    demands = queries.groupBy("block").agg(F.min("needed").alias("needed"))
+    offered = (
+        buckets.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .join(F.broadcast(demands), "block")
+        .where(F.col("longest") * (1 + _SLACK) >= F.col("needed"))
+        .select("block", (F.col("bucket") % shares).alias("share"), "bucket", "members")
+    )
+    asking = queries.select(
+        "block",
+        F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"),
+        F.struct("query_no", "vec_id", "size", "vector", "to_beat").alias("query"),
+    )
+    return (
+        asking.unionByName(offered, allowMissingColumns=True)
+        .repartitionById(blocks * shares, (F.col("block") * shares + F.col("share")).cast("int"))
+        .sortWithinPartitions(F.asc_nulls_first("bucket"))
+        .select("query", "members")
     )
 
 
@@ -127,41 +173,43 @@ class Bucket:
         lengths = np.linalg.norm(vectors, axis=1)
         order = np.argsort(-lengths)
         self.ids, self.vectors, self.lengths = ids[order], vectors[order], lengths[order]
+        self._singles = self.vectors.astype(np.float32)
 
     def candidates(
-        self, queries: np.ndarray, to_beat: np.ndarray
+        self, queries: np.ndarray, to_beat: np.ndarray, lengths: np.ndarray | None = None
     ) -> Iterator[tuple[np.ndarray, np.ndarray | slice]]:
         """Groups of queries, each with all the members that might score ``to_beat`` or more."""
-        lengths = np.linalg.norm(queries, axis=1)
+        lengths = np.linalg.norm(queries, axis=1) if lengths is None else lengths
         needed = np.where(to_beat > 0, to_beat / np.maximum(lengths, 1) * (1 - _SLACK), 0)
         long_enough = np.searchsorted(-self.lengths, -needed, side="right")
         cosines = needed / max(self.lengths[0], 1)
         by_length = long_enough > 0
-        for query in np.flatnonzero(by_length & (cosines >= _LEAST_COSINE_FOR_COORDINATES)):
-            direction, most = queries[query] / lengths[query], long_enough[query] // _PICKING_COST
-            members = self._within_angle(direction, np.arccos(cosines[query]), most)
+        demanding = np.flatnonzero(by_length & (cosines >= _LEAST_COSINE_FOR_COORDINATES))
+        for group in _by_nearest_axis(queries, demanding[np.argsort(cosines[demanding])]):
+            directions, reach = queries[group] / lengths[group, None], long_enough[group].max()
+            angles = np.arccos(cosines[group, None])
+            members = self._within_angles(directions, angles, reach // _PICKING_COST)
             if members is not None:
-                by_length[query] = False
-                yield np.array([query]), members[members < long_enough[query]]
+                by_length[group] = False
+                yield group, members[members < reach]
         rest = np.flatnonzero(by_length)
-        rest = rest[np.argsort(long_enough[rest])]
-        for start in range(0, len(rest), _QUERIES_PER_PRODUCT):
-            group = rest[start : start + _QUERIES_PER_PRODUCT]
+        for group in _pieces(rest[np.argsort(long_enough[rest])], _QUERIES_PER_PRODUCT):
             yield group, slice(long_enough[group[-1]])
 
-    def products(self, queries: np.ndarray, members: np.ndarray | slice) -> np.ndarray:
-        """Exact inner products: in floating point, which is faster, while no sum can be inexact."""
-        if np.linalg.norm(queries, axis=1).max() * self.lengths[0] >= 2**52:
-            return queries @ self.vectors[members].T
-        return (queries.astype(float) @ self.vectors[members].T.astype(float)).astype(np.int64)
+    def factors(self, members: np.ndarray | slice, query_length: float) -> np.ndarray:
+        """The members in the fastest type in which no sum of an inner product can be inexact."""
+        bound = max(query_length, 1) * max(self.lengths[0], 1)
+        if bound < 2**23:
+            return self._singles[members]
+        return self.vectors[members].astype(float if bound < 2**52 else np.int64)
 
-    def _within_angle(self, direction: np.ndarray, angle: float, most: int) -> np.ndarray | None:
-        """The members that the query's largest coordinates leave, if ``most`` suffice."""
+    def _within_angles(self, asked: np.ndarray, angles: np.ndarray, most: int) -> np.ndarray | None:
+        """The members that the queries' largest coordinates leave, if ``most`` suffice."""
         directions, order, ordered = self._coordinate_index
-        focus = np.argsort(-np.abs(direction))[:_FOCUS_COORDINATES]
-        to_axes = np.arccos(np.clip(direction[focus], -1, 1))
-        low = np.cos(np.minimum(to_axes + angle, np.pi)) - _SLACK
-        high = np.cos(np.maximum(to_axes - angle, 0)) + _SLACK
+        focus = np.argsort(-np.abs(asked.sum(axis=0)))[:_FOCUS_COORDINATES]
+        to_axes = np.arccos(np.clip(asked[:, focus], -1, 1))
+        low = np.cos(np.minimum(to_axes + angles, np.pi)).min(axis=0) - _SLACK
+        high = np.cos(np.maximum(to_axes - angles, 0)).max(axis=0) + _SLACK
         start, end = np.searchsorted(ordered[focus[0]], [low[0], high[0]])
         if end - start > most:
             return None
@@ -176,36 +224,81 @@ class Bucket:
         return directions, order, np.take_along_axis(directions.T, order, axis=1)
 
 
-def _search_tiles(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for queries, members in zip(batch["queries"], batch["members"]):
-            yield _search_tile(queries.values, members.values, k)
-
-
-def _search_tile(queries: pa.StructArray, members: pa.StructArray, k: int) -> dict:
-    matrix = _zero_filled(pa.concat_arrays([queries.field("vector"), members.field("vector")]))
-    asked = matrix[: len(queries)]
-    bucket = Bucket(members.field("vec_id").to_numpy(), matrix[len(queries) :])
-    own_ids, to_beat = queries.field("vec_id").to_numpy(), queries.field("to_beat").to_numpy()
-
-    hits = [np.empty((3, 0), np.int64)]
-    for group, chosen in bucket.candidates(asked, to_beat):
-        scores, ids = bucket.products(asked[group], chosen), bucket.ids[chosen]
-        is_hit = (ids != own_ids[group, None]) & (scores >= to_beat[group, None])
-        if len(ids) > k:
-            scores[~is_hit] = np.iinfo(np.int64).min
+def _pieces(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (rows[start : start + size] for start in range(0, len(rows), size))
+
+
+def _by_nearest_axis(queries: np.ndarray, chosen: np.ndarray) -> Iterator[np.ndarray]:
+    """Groups of the chosen queries whose largest coordinate is the same and has the same sign."""
+    largest = np.abs(queries[chosen]).argmax(axis=1)
+    axes = largest * 2 + (queries[chosen, largest] < 0)
+    chosen = chosen[np.argsort(axes, kind="stable")]
+    for start, end in pairwise(arrays.offsets_of(np.bincount(axes))):
+        yield from _pieces(chosen[start:end], _QUERIES_PER_PRODUCT)
+
+
+class _Block:
+    """Queries, each with its best ``k`` hits in the buckets searched so far."""
+
+    def __init__(self, queries: pa.StructArray, k: int):
+        self.k, self.numbers = k, queries.field("query_no").to_numpy()
+        self.own_ids, self.vectors = queries.field("vec_id").to_numpy(), _zero_filled(queries, 1)
+        self.lengths = np.sqrt(np.einsum("ij,ij->i", self.vectors, self.vectors))
+        self.to_beat = queries.field("to_beat").fill_null(-np.inf).to_numpy().copy()
+        self.ids, self.scores = np.full((2, len(queries), k), _NO_SCORE)
+
+    def search(self, members: pa.StructArray) -> None:
+        size = self.vectors.shape[1]
+        # Further components would only meet the queries' zeros.
+        bucket = Bucket(members.field("vec_id").to_numpy(), _zero_filled(members, size)[:, :size])
+        for group, chosen in bucket.candidates(self.vectors, self.to_beat, self.lengths):
+            factors = bucket.factors(chosen, self.lengths[group].max())
+            if not len(factors):
+                continue
+            asked = self.vectors[group].astype(factors.dtype)
+            # Few queries gain from a bucket, and their highest score tells which.
+            tops = [(p @ asked.T).max(axis=0) for p in _pieces(factors, _MEMBERS_PER_PRODUCT)]
+            gains = np.max(tops, axis=0) >= self.to_beat[group]
+            if gains.any():
+                self._keep_best(group[gains], bucket.ids[chosen], asked[gains] @ factors.T)
+
+    def hits(self) -> dict:
+        found = query, _ = np.nonzero(self.scores > _NO_SCORE)
+        asked = {"query_no": self.numbers[query], "query_id": self.own_ids[query]}
+        return asked | {"vec_id": self.ids[found], "score": self.scores[found]}
+
+    def _keep_best(self, group: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        k = self.k
+        is_hit = (ids != self.own_ids[group, None]) & (scores >= self.to_beat[group, None])
+        if np.count_nonzero(is_hit) > 2 * k * len(group):
+            scores[~is_hit] = _NO_SCORE
             is_hit &= scores >= np.partition(scores, -k, axis=1)[:, -k, None]
-        rows, columns = np.nonzero(is_hit)
-        order = np.lexsort((ids[columns], -scores[rows, columns], rows))
-        top = order[arrays.ranges(0, np.bincount(rows)) < k]
-        hits.append([group[rows[top]], ids[columns[top]], scores[rows[top], columns[top]]])
-    query, vec_id, score = np.concatenate(hits, axis=1)
-    query_no = queries.field("query_no").take(query)
-    return {"query_no": query_no, "query_id": own_ids[query], "vec_id": vec_id, "score": score}
-
-
-def _zero_filled(vectors: pa.ListArray) -> np.ndarray:
-    sizes = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(sizes), sizes.max()), np.int64)
-    matrix[np.arange(sizes.max()) < sizes[:, None]] = vectors.flatten().to_numpy()
+        rows, columns = np.divmod(np.flatnonzero(is_hit), len(ids))
+        ids = np.append(self.ids[group], ids[columns])
+        scores = np.append(self.scores[group], scores[rows, columns].astype(np.int64))
+        rows = np.append(np.repeat(np.arange(len(group)), k), rows)
+        order = np.lexsort((ids, ~scores, rows))
+        top = order[arrays.ranges(0, np.bincount(rows)) < k].reshape(-1, k)
+        self.ids[group], self.scores[group] = ids[top], scores[top]
+        self.to_beat[group] = np.maximum(self.to_beat[group], scores[top[:, -1]])
+
+
+def _search_tile(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    queries, block = [], None
+    for batch in batches:
+        queries.append(batch["query"].drop_null())
+        for members in batch["members"].drop_null():
+            block = block or _Block(pa.concat_arrays(queries), k)
+            block.search(members.values)
+    if block:
+        yield block.hits()
+
+
+def _zero_filled(rows: pa.StructArray, least_size: int) -> np.ndarray:
+    sizes, packed = rows.field("size").to_numpy(), rows.field("vector")
+    widths = np.diff(arrays.unpack(packed, np.uint8)[1]) // np.maximum(sizes, 1)
+    matrix = np.zeros((len(sizes), sizes.max(initial=least_size)), np.int64)
+    for width in np.unique(widths[widths > 0]):
+        filled = np.arange(matrix.shape[1]) < (sizes * (widths == width))[:, None]
+        matrix[filled] = arrays.unpack(packed.filter(widths == width), np.dtype(f"i{width}"))[0]
     return matrix

@@ -1,10 +1,13 @@
 """The pruned search gives what scoring every pair gives."""
 
+from unittest import mock
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from lodgelens.llm import vector_search
 from lodgelens.llm.queries import nearest_embeddings
 from lodgelens.llm.queries_sql import HIGHEST_INNER_PRODUCTS
 from lodgelens.llm.vector_search import Bucket, top_inner_products
@@ -44,6 +47,26 @@ def test_uneven_lengths_ties_and_huge_scores_over_several_waves(spark):
     assert tuples(found) == sorted(brute_force(queries, rows, 7))
 
 
+def test_thousands_of_queries_share_one_compact_copy_of_the_vectors(spark):
+    vectors = np.random.default_rng(3).integers(-100, 100, size=(4_000, 64))
+    table = frame(spark, VECTORS, *enumerate(vectors.tolist()))
+    with mock.patch.object(vector_search, "map_batches", wraps=vector_search.map_batches) as spy:
+        found = top_inner_products(table, table, k=1)
+    sent = [call.args[0] for call in spy.call_args_list if "members" in call.args[0].columns]
+    assert 0 < sum(tiles.toArrow().nbytes for tiles in sent) < 4 * vectors.size
+
+    scores = vectors.astype(float) @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    assert tuples(found) == [(n, 1, row.argmax(), row.max()) for n, row in enumerate(scores)]
+
+
+@pytest.mark.parametrize("bits", [11, 12, 25, 27, 31])
+def test_products_are_exact_on_both_sides_of_each_types_precision(bits):
+    vector = np.array([[2**bits + 1, 2]])
+    factors = Bucket(np.arange(1), vector).factors(slice(1), np.linalg.norm(vector))
+    assert int((factors @ factors.T)[0, 0]) == (2**bits + 1) ** 2 + 4
+
+
 def test_a_bucket_chooses_its_pruning_by_the_local_threshold():
     rng = np.random.default_rng(2)
     directions = rng.normal(size=(4_000, 4))
