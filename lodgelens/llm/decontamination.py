@@ -1,14 +1,14 @@
 """Finding benchmark items in documents, also where they were reworded or quoted in part.
 
 1. Items and documents are cut into passages, weighted by frequencies over the whole corpus.
-2. A randomised SVD of the items' passages and a bounded sample of the corpus gives a latent space.
+2. A randomised SVD of the items' passages and all those of the corpus gives a latent space.
 3. Every passage of the corpus is projected into it, and cosines name candidate item passages.
 4. A candidate is a leak if the longest common subsequence of the words covers most of the item's
    passage, or a good part of it while the item's answer stands nearby.
 
 Steps 3 and 4 are one pass over the texts, which are never shuffled. An index covers a block of a
 fixed number of item passages, and a pass takes a fixed number of indexes, which bounds what tasks
-receive however large the benchmark is.
+receive however large the benchmark is. Step 2 takes one pass over the texts for each index.
 """
 
 import math
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.llm import arrays
 from lodgelens.llm import latent_space as latent
-from lodgelens.llm.corpus import KEY, is_drawn, join_decisions, keyed_texts, whole_text
+from lodgelens.llm.corpus import KEY, join_decisions, keyed_texts, whole_text
 from lodgelens.llm.latent_space import PASSAGE_WORDS, Passages, TermSpace
 from lodgelens.llm.tasks import map_batches, text_slices
 from lodgelens.llm.words import Words
@@ -39,7 +39,6 @@ LEAST_ITEM_WORDS, LEAST_COMMON_WORDS = 5, 8
 ANSWER_WORDS = 4
 
 _CORPUS_TERMS = 4096
-_SVD_ROWS_PER_TASK = 4096
 _INDEXES_PER_PASS = 8
 _LEAKS = (
     "doc_id long, text_hash long, item_id long, start long, end long, "
@@ -50,9 +49,8 @@ _LEAKS = (
 @dataclass(frozen=True)
 class LeakSearch:
     rank: int = 128
-    # The item passages in one index, and the most corpus passages that its SVD also sees.
+    # The item passages in one index.
     block_passages: int = 512
-    sample_passages: int = 16_384
     # For a candidate, as a share of the cosine that an exact copy of the item's passage gets.
     least_cosine: float = 0.3
     # For a leak, the share of the item's passage that is in common, by words and by their weights.
@@ -80,9 +78,8 @@ def find_leaks(
     leaks = [documents.sparkSession.createDataFrame([], _LEAKS).limit(0)]
     if not items.rows:
         return leaks[0]
-    idf = latent.inverse_frequencies(texts)
-    sample = stage(_sample_passages(texts, search.sample_passages))
-    built = (_Index.build(b, sample, idf, search) for b in _blocks(items, search.block_passages))
+    corpus, counts = _corpus_passages(texts), latent.passage_counts(texts)
+    built = (_Index.build(b, corpus, counts, search) for b in _blocks(items, search.block_passages))
     while indexes := list(islice(built, _INDEXES_PER_PASS)):
         leaks.append(stage(map_batches(texts, partial(_scan, indexes), _LEAKS)).frame)
     return greatest_per_key(reduce(DataFrame.union, leaks), [*KEY, "item_id"], ["overlap"])
@@ -148,15 +145,14 @@ def _blocks(items: Written, size: int) -> list[DataFrame]:
     return [placed.where(F.col("weight_before").between(n, n + size - 1)) for n in firsts]
 
 
-def _sample_passages(texts: DataFrame, most: int) -> DataFrame:
+def _corpus_passages(texts: DataFrame) -> DataFrame:
+    """The packed ``terms`` of every passage, many to a row."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in text_slices(batches):
-            yield {"terms": Passages.of(Words.of(batch["text"])).packed_terms()}
+            yield {"terms": [Passages.of(Words.of(batch["text"])).terms.tobytes()]}
 
-    # Documents tend to have a few dozen passages.
-    drawn = texts.where(is_drawn(most / 16 / max(texts.count(), 1), *KEY))
-    passages = map_batches(drawn.select("text"), cut, "terms binary").distinct()
-    return passages.orderBy(F.xxhash64("terms")).limit(most)
+    return map_batches(texts.select("text"), cut, "terms binary")
 
 
 class _ItemPassage(NamedTuple):
@@ -188,19 +184,17 @@ class _Index:
 
     @classmethod
     def build(
-        cls, block: DataFrame, sample: Written, idf: np.ndarray, search: LeakSearch
+        cls, block: DataFrame, corpus: DataFrame, counts: np.ndarray, search: LeakSearch
     ) -> "_Index":
         table = block.toArrow().sort_by([("item_id", "ascending"), ("words", "ascending")])
         terms = latent.unpacked_terms(table["terms"].combine_chunks())
+        idf = latent.term_weights(counts)
         frequent = np.argsort(idf, kind="stable")[:_CORPUS_TERMS]
         space = TermSpace.over(np.union1d(terms, frequent), idf)
         # The corpus as a whole weighs no more than the items, or it would crowd them out.
-        scale = math.sqrt(len(table) / max(sample.rows, len(table)))
-        rows = (
-            block.select("terms", F.lit(1.0).alias("scale"))
-            .union(sample.frame.select("terms", F.lit(scale)))
-            .repartition(sample.rows // _SVD_ROWS_PER_TASK + 1)
-        )
+        scale = math.sqrt(len(table) / max(counts[latent.NO_TERM], len(table)))
+        of_items = block.select("terms", F.lit(1.0).alias("scale")).coalesce(1)
+        rows = of_items.union(corpus.select("terms", F.lit(scale)))
         basis = space.weighted(latent.randomized_svd(rows, space, search.rank)[1])
         coordinates = space.project(terms, basis)
         probes = coordinates.T / np.square(coordinates).sum(axis=1)

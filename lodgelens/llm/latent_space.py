@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgelens.llm import arrays
-from lodgelens.llm.tasks import map_batches, text_slices
+from lodgelens.llm.tasks import map_batches, sum_over_partitions, text_slices
 from lodgelens.llm.words import Words
 
 PASSAGE_WORDS = 32
@@ -24,8 +24,10 @@ NO_TERM = 2**_TERM_BITS
 TERM = np.dtype(np.int32)
 
 _OVERSAMPLING = 8
+_ROUNDING = 1e-6
 _ROWS_IN_CACHE = 256
-_TERMS_PER_SUM = 512
+_ROWS_PER_SUM = 8
+_TASKS_PER_CORE = 2
 
 
 class Passages(NamedTuple):
@@ -89,16 +91,45 @@ class TermSpace(NamedTuple):
 
     def project(self, terms: np.ndarray, weighted_basis: np.ndarray) -> np.ndarray:
         """The coordinates of passages' unit vectors in a basis."""
-        coordinates = np.zeros((len(terms), weighted_basis.shape[1]), np.float32)
-        for start in range(0, len(terms), _ROWS_IN_CACHE):
-            rows = slice(start, start + _ROWS_IN_CACHE)
-            for columns in self.columns.take(terms[rows].T):
-                coordinates[rows] += weighted_basis.take(columns, axis=0)
-        return coordinates / self.lengths(terms)
+        return _row_sums(weighted_basis, self.columns.take(terms)) / self.lengths(terms)
+
+    def add_by_column(self, terms: np.ndarray, values: np.ndarray, sums: np.ndarray) -> None:
+        """Add each passage's row of ``values`` to the rows of ``sums`` that its terms have."""
+        columns = self.columns.take(terms).ravel().astype(np.min_scalar_type(len(sums)))
+        counts = np.bincount(columns, minlength=len(sums))[: len(sums)]
+        chosen = np.argsort(columns, kind="stable")[: counts.sum()] // PASSAGE_WORDS
+        pending = np.flatnonzero(counts)
+        counts = counts[pending]
+        # A column's rows are added up a few at a time, then those sums, until one is left.
+        while len(pending):
+            parts = -(-counts // _ROWS_PER_SUM)
+            firsts = arrays.offsets_of(parts)[:-1]
+            padded = np.full(parts.sum() * _ROWS_PER_SUM, len(values))
+            padded[arrays.ranges(firsts * _ROWS_PER_SUM, counts)] = chosen
+            with_zeros = np.vstack([values, np.zeros_like(values[:1])])
+            values, done = _row_sums(with_zeros, padded.reshape(-1, _ROWS_PER_SUM)), parts == 1
+            sums[pending[done]] += values[firsts[done]]
+            pending, counts = pending[~done], parts[~done]
+            chosen = arrays.ranges(firsts[~done], counts)
+
+
+def _row_sums(matrix: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """For each row of ``chosen``, the sum of the matrix's rows that it names."""
+    sums = np.zeros((len(chosen), matrix.shape[1]), np.float32)
+    for start in range(0, len(chosen), _ROWS_IN_CACHE):
+        part = sums[start : start + _ROWS_IN_CACHE]
+        for rows in chosen[start : start + _ROWS_IN_CACHE].T:
+            part += matrix.take(rows, axis=0)
+    return sums
 
 
 def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     """The smoothed inverse passage frequency of each term, counted over all of every ``text``."""
+    return term_weights(passage_counts(texts))
+
+
+def passage_counts(texts: DataFrame) -> np.ndarray:
+    """The passages of every ``text`` that have each term; for ``NO_TERM``, all of them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         counts, total = np.zeros(NO_TERM + 1, np.int64), 0
@@ -113,6 +144,11 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
     summed = by_task.groupBy("term").agg(F.sum("passages").alias("passages")).toArrow()
     counts = np.zeros(NO_TERM + 1)
     counts[summed["term"].to_numpy()] = summed["passages"].to_numpy()
+    return counts
+
+
+def term_weights(counts: np.ndarray) -> np.ndarray:
+    """The smoothed inverse frequencies for ``passage_counts``."""
     idf = np.log1p((counts[NO_TERM] + 1) / (counts + 1)).astype(np.float32)
     idf[NO_TERM] = 0
     return idf
@@ -123,39 +159,40 @@ def randomized_svd(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The leading singular values of a matrix, and its right singular vectors as columns.
 
-    Each of ``rows`` is the unit TF-IDF vector of its packed ``terms``, times its ``scale``.
+    Each of ``rows`` has the packed ``terms`` of any number of passages. The matrix has the unit
+    TF-IDF vector of every passage, times its row's ``scale``.
     """
+    # Every task hands on a whole thin matrix, so their number doesn't grow with the rows.
+    rows = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism * _TASKS_PER_CORE)
     width = space.columns[NO_TERM]
-    basis = np.random.default_rng(0).standard_normal((width, min(rank + _OVERSAMPLING, width)))
+    image = np.random.default_rng(0).standard_normal((width, min(rank + _OVERSAMPLING, width)))
     for _ in range(max(power_steps, 1)):
-        basis, _ = np.linalg.qr(_gram_product(rows, space, basis))
-    squares, rotation = np.linalg.eigh(basis.T @ _gram_product(rows, space, basis))
-    leading = np.argsort(-squares)[:rank]
-    return np.sqrt(np.maximum(squares[leading], 0)), basis @ rotation[:, leading]
+        basis, _ = np.linalg.qr(image)
+        image = _gram_product(rows, space, basis)
+    # Nyström's method gets a root of A.T @ A from the last product, without another pass.
+    squares, rotation = np.linalg.eigh(basis.T @ image)
+    root = image @ rotation / np.sqrt(np.maximum(squares, squares[-1] * _ROUNDING or 1))
+    vectors, values, _ = np.linalg.svd(root, full_matrices=False)
+    return values[:rank], vectors[:, :rank]
 
 
 def _gram_product(rows: DataFrame, space: TermSpace, thin: np.ndarray) -> np.ndarray:
     """A.T @ A @ thin for the distributed matrix A. The tasks' shares are added up in a shuffle."""
-    weighted, (height, width) = space.weighted(thin), thin.shape
+    weighted, shape = space.weighted(thin), thin.shape
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        share = np.zeros((width, height + 1))
+    def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        share = np.zeros(shape)
         for batch in batches:
-            terms = unpacked_terms(batch["terms"])
-            factors = batch["scale"].to_numpy()[:, None] ** 2 / space.lengths(terms)
-            columns = space.columns.take(terms).ravel().astype(np.int64)
-            for sums, values in zip(share, (space.project(terms, weighted) * factors).T):
-                sums += np.bincount(columns, np.repeat(values, PASSAGE_WORDS), height + 1)
-        firsts = np.arange(0, height, _TERMS_PER_SUM)
-        by_term = space.weighted(share.T[:-1])[:-1].ravel()
-        yield {"first": firsts, "sums": arrays.pack(by_term, np.append(firsts, height) * width)}
-
-    def add(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shares = (np.frombuffer(s.as_buffer(), np.float32) for b in batches for s in b["sums"])
-        total = sum(share.astype(float) for share in shares)
-        yield pa.record_batch({"first": [key[0].as_py()], "sums": [total.tobytes()]})
-
-    columns = "first long, sums binary"
-    totals = map_batches(rows, multiply, columns).groupBy("first").applyInArrow(add, columns)
-    sums = totals.toArrow().sort_by("first")["sums"].combine_chunks()
-    return arrays.unpack(sums, np.float64)[0].reshape(height, width)
+            terms, scales = _passages_of(batch)
+            factors = scales**2 / space.lengths(terms)
+            space.add_by_column(terms, space.project(terms, weighted) * factors, share)
+        return space.weighted(share)[:-1]
+
+    return sum_over_partitions(rows, multiply).reshape(shape)
+
+
+def _passages_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """A row of terms and a scale for each of the passages that the batch's rows hold."""
+    terms, offsets = arrays.unpack(batch["terms"], TERM)
+    scales = np.repeat(batch["scale"].to_numpy(), np.diff(offsets) // PASSAGE_WORDS)
+    return terms.reshape(-1, PASSAGE_WORDS), scales.astype(np.float32)[:, None]

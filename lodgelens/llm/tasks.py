@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import lodgelens
+from lodgelens.llm.arrays import pack, unpack
 from lodgelens.llm.corpus import whole_text
 from lodgelens.session import scratch_path
 from lodgelens.sources.locations import Location
@@ -23,6 +24,7 @@ from lodgelens.sources.locations import Location
 SLICE_BYTES = 2**20
 # The JVM and the worker each hold a batch several times over, and keep that memory afterwards.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES
+_NUMBERS_PER_SUM = 2**14
 
 _supplied_applications: set[str] = set()
 
@@ -64,6 +66,26 @@ def map_batches(
     return rows.mapInArrow(typed, columns)
 
 
+def sum_over_partitions(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], np.ndarray]
+) -> np.ndarray:
+    """Add up, in a shuffle, the arrays of one size that ``compute`` gives; the sum comes flat."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        share = compute(batches).astype(np.float32).ravel()
+        firsts = np.arange(0, len(share), _NUMBERS_PER_SUM)
+        yield {"first": firsts, "sums": pack(share, np.append(firsts, len(share)))}
+
+    def add(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shares = (np.frombuffer(s.as_buffer(), np.float32) for b in batches for s in b["sums"])
+        total = sum(share.astype(float) for share in shares)
+        yield pa.record_batch({"first": [key[0].as_py()], "sums": [total.tobytes()]})
+
+    columns = "first long, sums binary"
+    totals = map_batches(rows, cut, columns).groupBy("first").applyInArrow(add, columns)
+    return unpack(totals.toArrow().sort_by("first")["sums"].combine_chunks(), np.float64)[0]
+
+
 def array_function(compute: Callable[[pa.Array], pa.Array], kind: str, values: Column) -> Column:
     """A column of the given type, computed from whole arrays of ``values``."""
     prepare_workers(SparkSession.active())

@@ -2,6 +2,7 @@
 
 import random
 from functools import cache
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,17 @@ def test_frequencies_and_singular_vectors_are_those_of_the_dense_matrix(spark):
     assert np.abs(directions[:3] @ vectors) == pytest.approx(np.eye(3), abs=0.01)
 
 
+def test_the_latent_space_is_fitted_on_every_passage(spark):
+    rng = random.Random(4)
+    vocabulary = words(rng, 300)
+    texts = [" ".join(rng.choices(vocabulary, k=160)) for _ in range(2_000)]
+    benchmark = frame(spark, ITEMS, (1, " ".join(words(rng, 20, "de"))))
+    with mock.patch.object(latent, "randomized_svd", wraps=latent.randomized_svd) as svd:
+        find_leaks(documents(spark, enumerate(texts)), benchmark)
+    seen = latent.unpacked_terms(svd.call_args.args[0].toArrow()["terms"].combine_chunks())
+    assert len(seen) == 2_000 * 9 + 1
+
+
 def test_copies_parts_and_paraphrases_are_found_and_nothing_else(spark):
     rng = random.Random(3)
     items = [" ".join(words(rng, rng.randint(16, 70))) for _ in range(150)]
