@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.functions.text import has_letter
-from lodgelens.llm.corpus import held_out, read_corpus
+from lodgelens.llm.corpus import read_corpus
 from lodgelens.llm.decontamination import drop_contaminated
 from lodgelens.llm.language import fit_language_model
 from lodgelens.llm.line_dedup import dedup_lines
@@ -26,7 +26,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     That takes null texts and those without a letter too. The model learns from the documents' own
     ``lang``, which stays as it is; if none has one, all texts with a letter are kept.
     """
-    model = fit_language_model(docs.where(~held_out()))
+    model = fit_language_model(docs)
     if not model.languages:
         return docs.where(has_letter("text"))
     return docs.where(model.identify()["score"] >= LEAST_LANGUAGE_SHARE)

@@ -18,11 +18,15 @@ _LEAST_BATCHES = 24
 
 
 class Features(NamedTuple):
-    """Which of ``count`` items has which feature, as two arrays of the same length."""
+    """Which of ``count`` items has which feature, as two arrays of the same length.
+
+    Items that recur may be described once; ``occurrences`` then names the item at each place.
+    """
 
     count: int
     items: np.ndarray
     ids: np.ndarray
+    occurrences: np.ndarray | None = None
 
 
 @dataclass(frozen=True)
@@ -32,9 +36,10 @@ class Crf:
 
     def potentials(self, features: Features) -> np.ndarray:
         """By item and label, the factor that the item's own features contribute."""
-        count, items, ids = features
+        count, items, ids, occurrences = features
         scores = np.array([np.bincount(items, own.take(ids), count) for own in self.weights])
-        return np.ascontiguousarray(np.exp(scores - scores.max(axis=0)).T)
+        potentials = np.ascontiguousarray(np.exp(scores - scores.max(axis=0)).T)
+        return potentials if occurrences is None else potentials.take(occurrences, axis=0)
 
     def marginals(self, potentials: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """By item and label, the probability given the item's whole chain."""
@@ -50,6 +55,8 @@ class Crf:
         forward, backward = self._messages(potentials, lengths)
         observed = np.eye(len(self.weights))[labels]
         errors = (observed - _normalise(forward * backward)).T
+        if features.occurrences is not None:
+            errors = [np.bincount(features.occurrences, e, features.count) for e in errors]
         width = self.weights.shape[1]
         by_weight = [np.bincount(features.ids, e.take(features.items), width) for e in errors]
 
@@ -96,6 +103,7 @@ def fit_crf(
     mean_run: float,
     epochs: int = 3,
     learning_rate: float = 0.2,
+    most_batch_items: int = _MOST_BATCH_ITEMS,
 ) -> Crf:
     """Maximise the likelihood, by AdaGrad, of examples that have one label for all their items.
 
@@ -107,7 +115,7 @@ def fit_crf(
     crf = Crf(np.zeros(shape), np.zeros((shape[0], shape[0])))
     squares = np.full(shape, 1.0), np.full(crf.transitions.shape, 1.0)
     labels = np.repeat(example_labels, example_lengths)
-    size = int(np.clip(len(labels) // _LEAST_BATCHES, _TRAINING_CHAIN, _MOST_BATCH_ITEMS))
+    size = int(np.clip(len(labels) // _LEAST_BATCHES, _TRAINING_CHAIN, most_batch_items))
     for _ in range(epochs):
         spliced = _shuffled_runs(example_lengths, mean_run, random)
         for start in range(0, len(spliced), size):

@@ -1,24 +1,29 @@
 """Language identification that labels every word, so that it copes with code-switched text.
 
 A linear-chain conditional random field weighs each word's affixes, character n-grams and lexicon
-entry against a learned cost of changing language. The model is fitted on a bounded sample and
-then applied in one pass over the texts, without a shuffle.
+entry against a learned cost of changing language. All labelled text is dealt to shards, tasks fit
+a model to each, and these are averaged: see Mann et al., "Efficient Large-Scale Distributed
+Training of Conditional Maximum Entropy Models", NIPS 2009. The model is then applied in one pass
+over the texts, without a shuffle.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.functions.text import matches
+from lodgelens.functions.text import has_letter, matches
 from lodgelens.llm import arrays
-from lodgelens.llm.corpus import is_drawn, whole_text
+from lodgelens.llm.corpus import whole_text
 from lodgelens.llm.crf import Crf, Features, fit_crf
-from lodgelens.llm.tasks import SLICE_BYTES, text_function
+from lodgelens.llm.tasks import SLICE_BYTES, sum_over_partitions, text_function
 from lodgelens.llm.words import Words
-from lodgelens.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 256
@@ -29,15 +34,20 @@ _HASH_BITS = 16
 _GRAM_SIZES = (1, 2, 3)
 # These count the mark for the word's edge; shorter affixes are among the n-grams.
 _AFFIX_SIZES = (4, 5)
-_LEAST_LEXICON_COUNT = 3
+# Whole words are hashed to their entries, which bounds the model however many words there are.
+_LEXICON_BITS = 18
+_FEATURES = 2**_HASH_BITS + 2**_LEXICON_BITS
 _MEAN_RUN_WORDS = 16
 _PASSAGE = r"(?s).{1,400}(?:\s|\z)|.{1,400}"
+_BATCH_WORDS = 2**15
+_SHARDS_PER_TASK = 16
+# A language with less than this part of an even share of the text is dealt out several times.
+_LEAST_PRESENCE = 1 / 8
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     languages: tuple[str, ...]
-    lexicon: np.ndarray  # The sorted hashes of the words that have weights of their own.
     crf: Crf
 
     def identify(self, text: Column | str = "text") -> Column:
@@ -74,57 +84,115 @@ class LanguageModel:
 
     def _word_marginals(self, words: Words) -> np.ndarray:
         """Forward-backward over whole texts; features are only worked out for distinct words."""
-        encoded = pa.array(words.hashes).dictionary_encode()
-        distinct_of_word = encoded.indices.to_numpy()
-        examples = np.zeros(len(encoded.dictionary), np.int64)
-        examples[distinct_of_word] = np.arange(len(distinct_of_word))
-        potentials = self.crf.potentials(_word_features(words, examples, self.lexicon))
-        return self.crf.marginals(potentials.take(distinct_of_word, axis=0), words.counts)
+        return self.crf.marginals(self.crf.potentials(_distinct_features(words)), words.counts)
 
 
-def fit_language_model(documents: DataFrame, passages_per_language: int = 1000) -> LanguageModel:
-    """Learn from the ``text`` and non-null ``lang`` of documents.
+def fit_language_model(documents: DataFrame, shard_bytes: int = 4 * SLICE_BYTES) -> LanguageModel:
+    """Learn from every word of the ``text`` of all documents that have a ``lang``.
 
-    The sample is drawn by hash from all parts of the texts: for each language at most
-    ``passages_per_language`` distinct passages of up to 400 characters. Without any example the
-    model answers ``und`` throughout.
+    A task holds about ``shard_bytes`` of text at a time. Without any example the model answers
+    ``und`` throughout.
     """
-    sample = _sample_passages(documents, passages_per_language)
-    languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    words = Words.of(sample["passage"], _LETTERS)
-    hashes, counts = np.unique(words.hashes, return_counts=True)
-    lexicon = hashes[counts >= _LEAST_LEXICON_COUNT]
-    crf = fit_crf(
-        lambda chosen, _: _word_features(words, chosen, lexicon),
-        labels,
-        words.counts,
-        shape=(max(len(languages), 1), 2**_HASH_BITS + len(lexicon) + 1),
-        mean_run=_MEAN_RUN_WORDS,
-        epochs=2,
-    )
-    return LanguageModel(tuple(languages), lexicon, crf)
-
-
-def _sample_passages(documents: DataFrame, per_language: int) -> pa.Table:
     labelled = documents.where(F.isnotnull("lang")).select(
         "doc_id", F.col("lang").cast("string"), whole_text().alias("text")
     )
-    sizes = labelled.groupBy("lang").count().take(MOST_LANGUAGES + 1)
+    sizes = _bytes_by_language(labelled)
+    if not sizes:
+        return LanguageModel((), Crf(np.zeros((1, _FEATURES)), np.zeros((1, 1))))
+    shards = math.ceil(sum(sizes.values()) / shard_bytes)
+    summed = sum_over_partitions(_dealt(labelled, sizes, shards), partial(_fit_shards, len(sizes)))
+    weights, transitions = np.hsplit(summed.reshape(len(sizes), -1) / shards, [_FEATURES])
+    return LanguageModel(tuple(sizes), Crf(weights.astype(np.float32), transitions.copy()))
+
+
+def _bytes_by_language(labelled: DataFrame) -> dict[str, int]:
+    text_bytes = F.sum(F.when(has_letter("text"), F.octet_length("text")))
+    sizes = labelled.groupBy("lang").agg(text_bytes).take(MOST_LANGUAGES + 1)
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"lang has over {MOST_LANGUAGES} values; is it a column of languages?")
-    shares = F.create_map(*(F.lit(v) for lang, size in sizes for v in (lang, per_language / size)))
+    return {lang: size for lang, size in sorted(sizes) if size}
+
+
+def _dealt(labelled: DataFrame, sizes: dict[str, int], shards: int) -> DataFrame:
+    """Every ``passage`` with its ``label``, by ``shard``; a shard lies together in one partition.
+
+    Shards that lack a language would outvote those that have it, so the passages of a rare one
+    go to several shards each.
+    """
+    least = sum(sizes.values()) / len(sizes) * _LEAST_PRESENCE
+    copies = F.lit([int(np.clip(least / size, 1, shards)) for size in sizes.values()])
+    label = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int").alias("label")
+    first_shard = F.pmod(F.xxhash64("doc_id", "place", "passage"), F.lit(shards))
     passages = (
-        labelled.where(is_drawn(shares[F.col("lang")] if sizes else 0, "doc_id", "text"))
-        .select("lang", F.explode(matches("text", _PASSAGE)).alias("passage"))
-        .where(F.col("passage").rlike(r"\p{L}"))
-        .distinct()
+        labelled.select("doc_id", label, F.posexplode(matches("text", _PASSAGE)))
+        .toDF("doc_id", "label", "place", "passage")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.get(copies, "label"))))
+        .withColumn("shard", ((first_shard + F.col("copy")) % shards).cast("int"))
+        .select("shard", "label", "passage")
+    )
+    cores = labelled.sparkSession.sparkContext.defaultParallelism
+    tasks = min(shards, cores * math.ceil(shards / _SHARDS_PER_TASK / cores))
+    return passages.repartitionById(tasks, F.col("shard")).sortWithinPartitions("shard")
+
+
+def _fit_shards(languages: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """The sum of the shards' models: by language, its weights followed by its transitions."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts = np.flatnonzero(arrays.starts_run(batch["shard"].to_numpy())).tolist()
+            yield from (batch[start:end] for start, end in pairwise([*firsts, len(batch)]))
+
+    total = np.zeros((languages, _FEATURES + languages), np.float32)
+    for _, parts in groupby(runs(), lambda run: run["shard"][0].as_py()):
+        shard = pa.Table.from_batches(parts)
+        used, crf = _fit_shard(shard, languages)
+        total[:, used] += crf.weights
+        total[:, _FEATURES:] += crf.transitions
+    return total
+
+
+def _fit_shard(shard: pa.Table, languages: int) -> tuple[np.ndarray, Crf]:
+    """The features that occur in a shard, and a model that has weights for only those."""
+    shard = shard.sort_by([("label", "ascending"), ("passage", "ascending")])
+    words = Words.of(shard["passage"], _LETTERS)
+    count, items, ids, occurrences = _distinct_features(words)
+    is_used = np.bincount(ids, minlength=_FEATURES) > 0
+    ids = (np.cumsum(is_used) - 1)[ids[np.argsort(items, kind="stable")]]
+    sizes = np.bincount(items, minlength=count)
+    firsts = arrays.offsets_of(sizes)
+
+    def features_of(chosen: np.ndarray, _: np.ndarray) -> Features:
+        distinct, places = _encoded(occurrences[chosen])
+        own_ids = ids[arrays.ranges(firsts[distinct], sizes[distinct])]
+        return Features(len(distinct), arrays.owners_of(sizes[distinct]), own_ids, places)
+
+    return np.flatnonzero(is_used), fit_crf(
+        features_of,
+        shard["label"].to_numpy(),
+        words.counts,
+        shape=(languages, is_used.sum()),
+        mean_run=_MEAN_RUN_WORDS,
+        epochs=2,
+        most_batch_items=_BATCH_WORDS,
     )
-    drawn = top_per_group(passages, ["lang"], [F.xxhash64("passage")], per_language)
-    return drawn.toArrow().sort_by([("lang", "ascending"), ("position", "ascending")])
 
 
-def _word_features(words: Words, chosen: np.ndarray, lexicon: np.ndarray) -> Features:
-    """Hashed n-grams and affixes of the chosen words, and their entry in the lexicon, if any."""
+def _encoded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and the place of each value among them."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+
+def _distinct_features(words: Words) -> Features:
+    distinct, occurrences = _encoded(words.hashes)
+    examples = np.zeros(len(distinct), np.int64)
+    examples[occurrences] = np.arange(len(occurrences))
+    return _word_features(words, examples)._replace(occurrences=occurrences)
+
+
+def _word_features(words: Words, chosen: np.ndarray) -> Features:
+    """Hashed n-grams and affixes of the chosen words, and their entry in the lexicon."""
     sizes = words.ends[chosen] - words.starts[chosen] + 2
     owners, position = arrays.owners_of(sizes), arrays.ranges(0, sizes)
     remaining = sizes[owners] - position
@@ -141,9 +209,6 @@ def _word_features(words: Words, chosen: np.ndarray, lexicon: np.ndarray) -> Fea
         items.append(owners[used])
         ids.append((grams[used] >> (64 - _HASH_BITS)).astype(np.int64))
 
-    hashes = words.hashes[chosen]
-    entries = np.searchsorted(lexicon, hashes)
-    is_listed = np.append(lexicon, np.uint64(0))[entries] == hashes
     items.append(np.arange(len(chosen)))
-    ids.append(2**_HASH_BITS + np.where(is_listed, entries, len(lexicon)))
+    ids.append(2**_HASH_BITS + (words.hashes[chosen] >> (64 - _LEXICON_BITS)).astype(np.int64))
     return Features(len(chosen), np.concatenate(items), np.concatenate(ids))

@@ -78,6 +78,24 @@ def test_neither_held_out_labels_nor_row_order_matter(spark, tmp_path, query, ta
     assert tuples(query(spark, write_corpus(tmp_path, **tables))) == tuples(query(spark, data_dir))
 
 
+def test_every_labelled_document_teaches_the_language_model(spark):
+    # Each made-up text repeats a character that no other has, so nothing else tells its language.
+    rng = random.Random(7)
+    rows = [(n, chr(0x4E00 + n) * 12, rng.choice(["ja", "zh"])) for n in range(5_000)]
+    model = fit_language_model(frame(spark, LABELLED, *rows))
+    found = model.predict(pa.array([text for _, text, _ in rows])).field("lang").to_pylist()
+    assert sum(lang == row[2] for lang, row in zip(found, rows)) > 0.97 * len(rows)
+
+
+def test_a_rare_language_survives_the_averaging_of_many_shards(spark):
+    rng = random.Random(8)
+    languages = ["en"] * 1_000 + ["de"] * 500 + ["ru"] * 2
+    rows = [(n, prose(rng, 8, lang), lang) for n, lang in enumerate(languages)]
+    model = fit_language_model(frame(spark, LABELLED, *rows), shard_bytes=2**15)
+    unseen = pa.array([prose(rng, 3, lang) for lang in SYLLABLES])
+    assert model.predict(unseen).field("lang").to_pylist() == list(SYLLABLES)
+
+
 def test_code_switched_text_is_labelled_stretch_by_stretch(spark, language_model):
     rng = random.Random(3)
     parts = [("en", prose(rng, 5)), ("de", prose(rng, 1, "de")), ("ru", prose(rng, 1, "ru"))]
