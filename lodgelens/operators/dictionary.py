@@ -1,12 +1,16 @@
 """Looking up every term of a text in a table, keeping the terms in their row and order."""
 
 import json
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
-from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.joins import MOST_BROADCAST_BYTES, lookup_join
 from lodgelens.staging import stage
 
 MOST_INLINE_TERMS = 20_000
@@ -17,7 +21,8 @@ class Dictionary:
 
     Up to ``most_inline_terms`` terms travel with the plan as a constant, and a lookup is a plain
     projection: the texts, which are most of the data, are neither exploded nor shuffled. A larger
-    dictionary stays distributed and is joined.
+    dictionary is broadcast as two Arrow arrays, which leaves the texts in place too. Only one that
+    measures too large for a broadcast stays distributed and is joined.
     """
 
     def __init__(
@@ -30,16 +35,22 @@ class Dictionary:
         table = table.select(term.alias("term"), entry.alias("entry")).dropna()
         hashed = table.select(F.hash("term"), "term", F.to_json(F.struct("entry")))
         entries = hashed.take(most_inline_terms + 1)
-        self._table = self._buckets = None
+        self._table = self._buckets = self._broadcast_entries = None
         self._bucket_count = len(entries) + 1
         if len(entries) > most_inline_terms:
-            self._table = stage(table).frame
+            row_bytes = F.octet_length(F.struct("term", "entry").cast("string"))
+            staged = stage(table, bytes=F.sum(row_bytes))
+            self._table = staged.frame
+            if staged.figures["bytes"] <= MOST_BROADCAST_BYTES:
+                self._broadcast_entries = _broadcast_look_up(staged.frame)
         else:
             entry_type = table.schema["entry"].dataType
             self._buckets = _hash_buckets(entries, self._bucket_count, entry_type)
 
     def look_up(self, rows: DataFrame, terms: str, into: str) -> DataFrame:
         """Add the array ``into``: for each element of the array ``terms``, its entry or null."""
+        if self._broadcast_entries:
+            return rows.withColumn(into, self._broadcast_entries(terms))
         if self._buckets is None:
             return self._look_up_by_join(rows, terms, into)
         return rows.withColumn(into, F.transform(terms, self._inline_entry))
@@ -60,6 +71,26 @@ class Dictionary:
         return lookup_join(keyed, found, "_digest").select(*rows.columns, entries.alias(into))
 
 
+def _broadcast_look_up(table: DataFrame) -> Callable[[str], Column]:
+    """A function from arrays of terms to arrays of entries. Workers don't need this library."""
+    arrays = [column.combine_chunks() for column in table.toArrow().columns]
+    shared = table.sparkSession.sparkContext.broadcast(arrays)
+
+    def entries_of(texts: pa.Array) -> pa.Array:
+        terms, entries = shared.value
+        wanted = texts.flatten().dictionary_encode()
+        # Only the batch's distinct terms are put in a hash table, not the whole dictionary.
+        places = pc.index_in(terms, wanted.dictionary)
+        found = np.full(len(wanted.dictionary), -1)
+        found[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        values = entries.take(pa.array(found, mask=found < 0).take(wanted.indices))
+        ends = np.cumsum(texts.value_lengths().fill_null(0).to_numpy())
+        offsets = pa.array(np.append(0, ends), pa.int32())
+        return pa.ListArray.from_arrays(offsets, values, mask=texts.is_null())
+
+    return F.arrow_udf(entries_of, ArrayType(table.schema["entry"].dataType))
+
+
 def _hash_buckets(entries: list[Row], count: int, entry_type: DataType) -> Column:
     """The entries as a constant array of small maps, since Spark searches a map from end to end."""
     buckets = [{} for _ in range(count)]
