@@ -4,14 +4,16 @@ A review's score depends on its own row alone, so it is set while the table is r
 is joined back by id: the texts stay in their partitions, and repeated ids do no harm.
 """
 
+import math
 import uuid
 from collections.abc import Iterator
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgelens.functions.dates import utc_date
-from lodgelens.operators.partitioning import spread
+from lodgelens.operators.partitioning import key_range, spread
 from lodgelens.operators.sentiment.routing import ReviewScorer, is_scorable
 from lodgelens.plans.metrics import metrics_table, upsert_metrics, widened_metrics
 from lodgelens.sources.changes import changes_since
@@ -24,6 +26,7 @@ from lodgelens.staging import Written, stage, write_parquet
 RowsByMonth = dict[str, int]
 
 _NOTHING_SCORED = {"reviews_fetched": 0, "reviews_scored": 0}
+_SCORED_ROWS_PER_TASK = 250_000
 
 
 def _among_first_ids(reviews: DataFrame, limit: int | None) -> Column:
@@ -160,7 +163,7 @@ def score_backfill(
         pending = stage(by_month, partition_by="load_month").frame
     for months in steps:
         step = f"_backfills/{uuid.uuid4().hex}"
-        scored = scorer.rescore(_dealt_out(_of_months(pending, months), len(months)))
+        scored = scorer.rescore(_dealt_out(_of_months(pending, months), months))
         write_parquet(scored, (warehouse.root / step).path, partition_by="load_month")
         for month in months:
             folders = folders | {month: f"{step}/load_month={month}"}
@@ -170,8 +173,12 @@ def score_backfill(
     backfilled = reader.parquet(*((warehouse.root / folder).path for folder in folders.values()))
     if folders:
         portion = table.touched_by(backfilled)
-        merged = portion.rows.where(~is_pending).unionByName(backfilled.drop("route"))
-        table.replace(merged, portion)
+        # Stored rows lie by partition already, so only the newly scored ones are shuffled.
+        ranged = backfilled.withColumn("_range", key_range("review_id")).hint("rebalance", "_range")
+        is_stored = table.version > 0
+        added = (ranged if is_stored else backfilled).select(reviews.columns)
+        merged = portion.rows.where(~is_pending).unionByName(added)
+        table.replace(merged, portion, clustered=is_stored)
     warehouse.report("score_backfill", scored_per_month=rows_by_month)
     return backfilled.select("review_id", "hotel_id", load_month, "route", "sentiment_score")
 
@@ -180,10 +187,15 @@ def _of_months(pending: DataFrame, months: RowsByMonth) -> DataFrame:
     return pending.where(F.col("load_month").cast("string").isin(*months))
 
 
-def _dealt_out(rows: DataFrame, months: int) -> DataFrame:
-    """Small months go to one task each, which keeps their files few; a lone one to all tasks."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, "load_month") if months > 1 else spread(rows)
+def _dealt_out(rows: DataFrame, months: RowsByMonth) -> DataFrame:
+    """Deal the rows evenly to tasks. A month gets a run of them, which keeps its files few."""
+    cores, total = rows.sparkSession.sparkContext.defaultParallelism, sum(months.values())
+    tasks = cores * math.ceil(total / _SCORED_ROWS_PER_TASK / cores)
+    month = F.array_position(F.lit(list(months)), F.col("load_month").cast("string")).cast("int")
+    bounds = F.lit([before / total * tasks for before in accumulate(months.values(), initial=0)])
+    start, end = F.get(bounds, month - 1), F.get(bounds, month)
+    within = F.pmod(F.xxhash64("review_id", "text"), F.lit(2**32)) / 2**32
+    return rows.repartitionById(tasks, (start + (end - start) * within).cast("int"))
 
 
 def _steps(months: RowsByMonth, rows_per_step: int) -> Iterator[RowsByMonth]:

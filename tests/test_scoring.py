@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lodgelens import schemas
 from lodgelens.plans import scoring, scoring_sql
@@ -135,6 +136,19 @@ def test_backfill_skips_finished_months_after_a_stop(spark, awkward_dir, out, wa
     assert scoring.score_backfill(spark, awkward_dir, out).isEmpty()
 
 
+def test_backfill_shares_a_large_month_among_the_tasks(spark, given):
+    months = [1, 2] + [3] * 4_000
+    reviews = [
+        {"review_id": str(n), "text": "tốt", "ingested_at": utc(2025, month, 1)}
+        for n, month in enumerate(months)
+    ]
+    scored = scoring.score_backfill(spark, given(hotel_reviews=reviews))
+    by_task = scored.select(F.input_file_name().alias("file")).groupBy("file").count()
+    sizes = [size for _, size in by_task.collect()]
+    assert sum(sizes) == len(months)
+    assert max(sizes) < 1.5 * len(months) / spark.sparkContext.defaultParallelism
+
+
 def test_backfill_notices_reviews_that_came_for_a_finished_month(spark, given, out):
     reviews = [{"review_id": str(m), "text": "tốt", "ingested_at": utc(2025, m, 1)} for m in (1, 2)]
     data_dir = given(hotel_reviews=reviews)
