@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from lodgelens.operators import dictionary
 from lodgelens.operators.dictionary import MOST_INLINE_TERMS, Dictionary
 from lodgelens.operators.sentiment.learned import with_learned_score
+from lodgelens.operators.subjects import with_subjects
+from lodgelens.operators.topics import with_topic
 from tests.support import frame
 from tests.test_plans import executed_plan
 
@@ -36,3 +38,18 @@ def test_a_large_sentiment_model_scores_texts_without_a_shuffle(spark):
     scored = with_learned_score(frame(spark, "text string", ("Very good!",)), weights)
     assert "Exchange" not in executed_plan(scored)
     assert scored.first().score == pytest.approx(math.tanh(3 / 2))
+
+
+def test_subjects_and_topics_of_a_large_vocabulary_need_no_shuffle(spark):
+    named = F.get(F.lit(["en:bed", "en:", "en:awful"]), F.col("id").cast("int"))
+    term = F.coalesce(named, F.concat(F.lit("en:"), "id"))
+    terms = spark.range(MOST_INLINE_TERMS + 1).withColumn("term", term)
+    texts = frame(spark, "language string, text string", ("en", "An awful bed."))
+    complaints = with_subjects(texts, terms.withColumn("role", F.col("id") % 3))
+    assert "Exchange" not in executed_plan(complaints)
+    assert complaints.first().subjects == ["en:bed"]
+
+    model = terms.select("term", F.array(F.lit(1.0), 1 / (F.col("id") + 1)).alias("counts"))
+    assigned = with_topic(frame(spark, "terms array<string>", (["en:bed", "en:"],)), model, 2)
+    assert "Exchange" not in executed_plan(assigned)
+    assert assigned.first().topic == 2
