@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_REPEATED_ROWS_PER_TASK = 500_000
+
 
 def for_every_subset(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Repeat each row for every subset of the dimensions, the others being null.
@@ -25,7 +27,12 @@ def distinct_counts(rows: DataFrame, dimensions: Sequence[str], value: str, into
 
     ``cube`` would shuffle each value once per subset. Here the rows are brought together by value
     before they are repeated. However frequent a value is, it has one row per combination at most.
+    A task holds all its repeated rows, which Spark can't foresee from the bytes that it shuffles,
+    so the number of tasks is worked out from the rows.
     """
-    sightings = rows.where(F.isnotnull(value)).select(*dimensions, value).distinct()
-    per_subset = for_every_subset(sightings.repartition(value), dimensions).distinct()
+    sightings = rows.where(F.isnotnull(value)).select(*dimensions, value)
+    needed = sightings.count() * 2 ** len(dimensions) // _REPEATED_ROWS_PER_TASK + 1
+    tasks = max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+    by_value = sightings.distinct().repartition(tasks, value)
+    per_subset = for_every_subset(by_value, dimensions).distinct()
     return per_subset.groupBy("totalled", *dimensions).agg(F.count("*").alias(into))

@@ -1,11 +1,12 @@
 """The physical plans have the shape that lets them scale."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from lodgelens.operators.cube import distinct_counts
+from lodgelens.operators.cube import distinct_counts, for_every_subset
 from lodgelens.operators.joins import (
     MOST_BROADCAST_KEYS,
     broadcast_if_small,
@@ -104,6 +105,15 @@ def test_values_are_not_shuffled_once_per_subset(spark, skewed):
     assert tuples(counts.select("a", "b", "totalled", "keys")) == tuples(cube)
 
 
+def test_a_task_gets_a_bounded_number_of_rows_to_repeat(spark):
+    dimensions = {name: F.col("id") % 3 for name in "abcdefgh"}
+    rows = spark.range(100_000).withColumns(dimensions)
+    with mock.patch("lodgelens.operators.cube.for_every_subset", wraps=for_every_subset) as repeat:
+        distinct_counts(rows, list(dimensions), "id", "ids")
+    by_task = repeat.call_args.args[0].groupBy(F.spark_partition_id()).count()
+    assert max(size for _, size in by_task.collect()) * 2 ** len(dimensions) < 600_000
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     plan = executed_plan(top_per_group(skewed, ["key"], ["id"], 3))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
