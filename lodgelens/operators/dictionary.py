@@ -88,7 +88,8 @@ def _broadcast_look_up(table: DataFrame) -> Callable[[str], Column]:
         offsets = pa.array(np.append(0, ends), pa.int32())
         return pa.ListArray.from_arrays(offsets, values, mask=texts.is_null())
 
-    return F.arrow_udf(entries_of, ArrayType(table.schema["entry"].dataType))
+    # Otherwise Spark would fold one lookup into the argument of the next, where it can't run it.
+    return F.arrow_udf(entries_of, ArrayType(table.schema["entry"].dataType)).asNondeterministic()
 
 
 def _hash_buckets(entries: list[Row], count: int, entry_type: DataType) -> Column:
