@@ -78,8 +78,8 @@ def find_leaks(
     leaks = [documents.sparkSession.createDataFrame([], _LEAKS).limit(0)]
     if not items.rows:
         return leaks[0]
-    corpus, counts = _corpus_passages(texts), latent.passage_counts(texts)
-    built = (_Index.build(b, corpus, counts, search) for b in _blocks(items, search.block_passages))
+    counts = latent.passage_counts(texts)
+    built = (_Index.build(b, texts, counts, search) for b in _blocks(items, search.block_passages))
     while indexes := list(islice(built, _INDEXES_PER_PASS)):
         leaks.append(stage(map_batches(texts, partial(_scan, indexes), _LEAKS)).frame)
     return greatest_per_key(reduce(DataFrame.union, leaks), [*KEY, "item_id"], ["overlap"])
@@ -145,14 +145,18 @@ def _blocks(items: Written, size: int) -> list[DataFrame]:
     return [placed.where(F.col("weight_before").between(n, n + size - 1)) for n in firsts]
 
 
-def _corpus_passages(texts: DataFrame) -> DataFrame:
-    """The packed ``terms`` of every passage, many to a row."""
+def _all_passages(block: DataFrame, texts: DataFrame, corpus_scale: float) -> DataFrame:
+    """The packed ``terms`` and ``scale`` of every passage of a block and of the texts."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in text_slices(batches):
-            yield {"terms": [Passages.of(Words.of(batch["text"])).terms.tobytes()]}
+            of_items = b"".join(batch["terms"].drop_null().to_pylist())
+            of_texts = Passages.of(Words.of(batch["text"])).terms.tobytes()
+            yield {"terms": [of_items, of_texts], "scale": [1.0, corpus_scale]}
 
-    return map_batches(texts.select("text"), cut, "terms binary")
+    items = block.select("terms", F.lit("").alias("text")).coalesce(1)
+    rows = items.unionByName(texts.select("text"), allowMissingColumns=True)
+    return map_batches(rows, cut, "terms binary, scale double")
 
 
 class _ItemPassage(NamedTuple):
@@ -184,7 +188,7 @@ class _Index:
 
     @classmethod
     def build(
-        cls, block: DataFrame, corpus: DataFrame, counts: np.ndarray, search: LeakSearch
+        cls, block: DataFrame, texts: DataFrame, counts: np.ndarray, search: LeakSearch
     ) -> "_Index":
         table = block.toArrow().sort_by([("item_id", "ascending"), ("words", "ascending")])
         terms = latent.unpacked_terms(table["terms"].combine_chunks())
@@ -193,8 +197,7 @@ class _Index:
         space = TermSpace.over(np.union1d(terms, frequent), idf)
         # The corpus as a whole weighs no more than the items, or it would crowd them out.
         scale = math.sqrt(len(table) / max(counts[latent.NO_TERM], len(table)))
-        of_items = block.select("terms", F.lit(1.0).alias("scale")).coalesce(1)
-        rows = of_items.union(corpus.select("terms", F.lit(scale)))
+        rows = _all_passages(block, texts, scale)
         basis = space.weighted(latent.randomized_svd(rows, space, search.rank)[1])
         coordinates = space.project(terms, basis)
         probes = coordinates.T / np.square(coordinates).sum(axis=1)

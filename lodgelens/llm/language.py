@@ -22,7 +22,7 @@ from lodgelens.functions.text import has_letter, matches
 from lodgelens.llm import arrays
 from lodgelens.llm.corpus import whole_text
 from lodgelens.llm.crf import Crf, Features, fit_crf
-from lodgelens.llm.tasks import SLICE_BYTES, sum_over_partitions, text_function
+from lodgelens.llm.tasks import SLICE_BYTES, sum_over_partitions, text_function, text_slices
 from lodgelens.llm.words import Words
 
 UNDETERMINED = "und"
@@ -155,11 +155,10 @@ def _fit_shards(languages: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray
 def _fit_shard(shard: pa.Table, languages: int) -> tuple[np.ndarray, Crf]:
     """The features that occur in a shard, and a model that has weights for only those."""
     shard = shard.sort_by([("label", "ascending"), ("passage", "ascending")])
-    words = Words.of(shard["passage"], _LETTERS)
-    count, items, ids, occurrences = _distinct_features(words)
-    is_used = np.bincount(ids, minlength=_FEATURES) > 0
-    ids = (np.cumsum(is_used) - 1)[ids[np.argsort(items, kind="stable")]]
-    sizes = np.bincount(items, minlength=count)
+    counts, occurrences, sizes, ids = _vocabulary(shard["passage"])
+    is_used = np.zeros(_FEATURES, bool)
+    is_used[ids] = True
+    ids = (np.cumsum(is_used) - 1)[ids]
     firsts = arrays.offsets_of(sizes)
 
     def features_of(chosen: np.ndarray, _: np.ndarray) -> Features:
@@ -170,7 +169,7 @@ def _fit_shard(shard: pa.Table, languages: int) -> tuple[np.ndarray, Crf]:
     return np.flatnonzero(is_used), fit_crf(
         features_of,
         shard["label"].to_numpy(),
-        words.counts,
+        counts,
         shape=(languages, is_used.sum()),
         mean_run=_MEAN_RUN_WORDS,
         epochs=2,
@@ -178,17 +177,40 @@ def _fit_shard(shard: pa.Table, languages: int) -> tuple[np.ndarray, Crf]:
     )
 
 
+def _vocabulary(passages: pa.ChunkedArray) -> list[np.ndarray]:
+    """Describe a shard's words a slice at a time, as that takes many times the memory of the text.
+
+    Returns each passage's number of words, each word's place among the distinct words, the number
+    of features of each of those, and the ids of these features, end to end.
+    """
+    known, parts = np.empty(0, np.uint64), []
+    for batch in text_slices(pa.table({"text": passages}).to_batches(), SLICE_BYTES // 2):
+        words = Words.of(batch["text"], _LETTERS)
+        distinct, places = _encoded(np.append(known, words.hashes))
+        occurrences = places[len(known) :]
+        count, items, ids, _ = _word_features(words, _examples(distinct, occurrences)[len(known) :])
+        by_word = ids[np.argsort(items, kind="stable")].astype(np.int32)
+        parts.append((words.counts, occurrences, np.bincount(items, minlength=count), by_word))
+        known = distinct
+    return [np.concatenate(column) for column in zip(*parts)]
+
+
 def _encoded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values, and the place of each value among them."""
     encoded = pa.array(values).dictionary_encode()
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
 
 
-def _distinct_features(words: Words) -> Features:
-    distinct, occurrences = _encoded(words.hashes)
+def _examples(distinct: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
+    """For each of the distinct words that occur, one place where it does."""
     examples = np.zeros(len(distinct), np.int64)
     examples[occurrences] = np.arange(len(occurrences))
-    return _word_features(words, examples)._replace(occurrences=occurrences)
+    return examples
+
+
+def _distinct_features(words: Words) -> Features:
+    distinct, occurrences = _encoded(words.hashes)
+    return _word_features(words, _examples(distinct, occurrences))._replace(occurrences=occurrences)
 
 
 def _word_features(words: Words, chosen: np.ndarray) -> Features:

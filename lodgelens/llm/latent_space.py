@@ -162,8 +162,6 @@ def randomized_svd(
     Each of ``rows`` has the packed ``terms`` of any number of passages. The matrix has the unit
     TF-IDF vector of every passage, times its row's ``scale``.
     """
-    # Every task hands on a whole thin matrix, so their number doesn't grow with the rows.
-    rows = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism * _TASKS_PER_CORE)
     width = space.columns[NO_TERM]
     image = np.random.default_rng(0).standard_normal((width, min(rank + _OVERSAMPLING, width)))
     for _ in range(max(power_steps, 1)):
@@ -188,7 +186,9 @@ def _gram_product(rows: DataFrame, space: TermSpace, thin: np.ndarray) -> np.nda
             space.add_by_column(terms, space.project(terms, weighted) * factors, share)
         return space.weighted(share)[:-1]
 
-    return sum_over_partitions(rows, multiply).reshape(shape)
+    # Every task hands on a whole thin matrix, so their number doesn't grow with the rows.
+    most_tasks = rows.sparkSession.sparkContext.defaultParallelism * _TASKS_PER_CORE
+    return sum_over_partitions(rows, multiply, most_tasks).reshape(shape)
 
 
 def _passages_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

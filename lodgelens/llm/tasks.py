@@ -1,10 +1,13 @@
 """Running array code in Spark's Python workers, on slices of text of a bounded size."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,8 @@ _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 *
 _NUMBERS_PER_SUM = 2**14
 
 _supplied_applications: set[str] = set()
+# For each result of ``map_batches``, the rows that it is made from and the function that makes it.
+_origins: WeakKeyDictionary[DataFrame, tuple[DataFrame, Callable]] = WeakKeyDictionary()
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -54,20 +59,42 @@ def _ship_library(spark: SparkSession) -> None:
 
 
 def map_batches(
-    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], columns: str
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]],
+    columns: str,
+    most_tasks: int | None = None,
 ) -> DataFrame:
-    """Run ``compute`` on each partition. It yields arrays by name, to be cast to ``columns``."""
+    """Run ``compute`` on each partition. It yields arrays by name, to be cast to ``columns``.
+
+    Applied directly to its own result, it runs both steps in one worker. Spark would start one for
+    each, and keep them all, with their memory, for as long as later jobs use any.
+    """
     prepare_workers(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(columns))
+    source, earlier = _origins.get(rows, (rows, iter))
+    if most_tasks:
+        source = source.coalesce(most_tasks)
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.RecordBatch.from_pydict(arrays, schema) for arrays in compute(batches))
+        yield from (pa.RecordBatch.from_pydict(made, schema) for made in compute(earlier(batches)))
+        _release_freed_memory()
+
+    mapped = source.mapInArrow(typed, columns)
+    _origins[mapped] = source, typed
+    return mapped
+
 
-    return rows.mapInArrow(typed, columns)
+def _release_freed_memory() -> None:
+    """Give the system what the allocators hold back, as idle workers live on beside other tasks."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def sum_over_partitions(
-    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], np.ndarray]
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    most_tasks: int | None = None,
 ) -> np.ndarray:
     """Add up, in a shuffle, the arrays of one size that ``compute`` gives; the sum comes flat."""
 
@@ -82,7 +109,7 @@ def sum_over_partitions(
         yield pa.record_batch({"first": [key[0].as_py()], "sums": [total.tobytes()]})
 
     columns = "first long, sums binary"
-    totals = map_batches(rows, cut, columns).groupBy("first").applyInArrow(add, columns)
+    totals = map_batches(rows, cut, columns, most_tasks).groupBy("first").applyInArrow(add, columns)
     return unpack(totals.toArrow().sort_by("first")["sums"].combine_chunks(), np.float64)[0]
 
 
@@ -105,7 +132,9 @@ def text_function(
     """Like ``array_function``, for a few whole texts at a time. A null text is passed as empty."""
 
     def by_slice(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in _slices(texts, slice_bytes)])
+        results = pa.concat_arrays([compute(texts[part]) for part in _slices(texts, slice_bytes)])
+        _release_freed_memory()
+        return results
 
     return array_function(by_slice, kind, whole_text(text))
 
