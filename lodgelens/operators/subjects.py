@@ -11,9 +11,9 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgelens.functions.text import ANY_SCRIPT_WORD, compose, matches
 from lodgelens.operators.dictionary import Dictionary
 from lodgelens.operators.joins import lookup_join
+from lodgelens.operators.sentences import spaced_terms, word_pair_counts
 from lodgelens.staging import stage
 
 # The languages for which Spark has a list of stop words, by code.
@@ -30,7 +30,6 @@ _STOP_WORD_LISTS = {
 # A word's role, from the likeliest subject to the least likely one.
 _NEUTRAL, _MODIFIER, _GRIEVANCE = range(3)
 
-_SENTENCE_END = r"[.!?;\n。！？]+"
 _REACH = 5
 _LEAST_USES = 3
 # A word is an opinion if its count in complaints lies this many standard deviations from the
@@ -51,17 +50,9 @@ def word_roles(texts: DataFrame, complains: Column) -> DataFrame:
     ``texts`` has their ``language`` and ``text``. Praise, stop words, words that nearly every text
     has and words too rare to judge get no role.
     """
-    following = F.get("_words", F.col("place") + 1)
-    # Every text starts with a gap, so the pairs at place 0 count the texts.
-    pairs = stage(
-        _with_words(texts)
-        .select("*", F.posexplode("_words").alias("place", "word"))
-        .where((F.col("word") != "") | (F.col("place") == 0))
-        .groupBy("language", "word", following.alias("following"))
-        .agg(F.count("*").alias("uses"), F.count_if(complains).alias("complaining"))
-    ).frame
+    pairs = stage(word_pair_counts(texts, complains)).frame
     usage = pairs.groupBy("language", "word").agg(
-        F.sum("uses").alias("uses"), F.sum("complaining").alias("complaining")
+        F.sum("uses").alias("uses"), F.sum("marked_uses").alias("complaining")
     )
     judged = stage(_with_leaning(usage)).frame
 
@@ -99,20 +90,13 @@ def with_subjects(complaints: DataFrame, roles: DataFrame) -> DataFrame:
         nearby = F.transform(F.sequence(F.lit(-_REACH), F.lit(_REACH)), rank)
         return F.when(role == _GRIEVANCE, F.array_min(nearby)["term"])
 
-    terms = _with_words(complaints).withColumn("_terms", F.transform("_words", term))
+    # The gaps keep other sentences out of reach.
+    terms = complaints.withColumn("_terms", spaced_terms(term(F.lit("")), gap=_REACH))
     found = Dictionary(roles, F.col("term"), F.col("role")).look_up(terms, "_terms", "_roles")
     subjects = F.array_distinct(F.array_compact(F.transform("_roles", subject)))
     return found.select(*complaints.columns, subjects.alias("subjects"))
 
 
-def _with_words(texts: DataFrame) -> DataFrame:
-    """Add ``_words``, with enough empty ones before each sentence to keep others out of reach."""
-    gap = F.array_repeat(F.lit(""), _REACH)
-    spaced = F.transform("_sentences", lambda part: F.concat(gap, matches(part, ANY_SCRIPT_WORD)))
-    sentences = F.split(F.lower(compose("text")), _SENTENCE_END)
-    return texts.withColumn("_sentences", sentences).withColumn("_words", F.flatten(spaced))
-
-
 def _with_leaning(usage: DataFrame) -> DataFrame:
     """Add each word's ``leaning``: 1 towards complaints, -1 away from them, or 0."""
     is_word = F.col("word") != ""

@@ -2,7 +2,7 @@
 
 A text is taken to be about one topic, which suits reviews. Every language has topics of its own,
 or the topics would just be the languages; all of them are fitted together, by one scan of the texts
-for each pass of expectation and maximisation.
+for each pass of expectation and maximisation. Texts with the same terms are weighed as one row.
 
 A term is 'language:word'. Every text also holds the empty word, so its counts are those of texts.
 """
@@ -42,11 +42,13 @@ def _word_of_term() -> Column:
 def fit_topics(texts: DataFrame, topics: int, tolerance: float, most_passes: int) -> Fit:
     """Fit to the texts' ``terms`` until a pass gains under ``tolerance`` of the log-likelihood."""
     model, likelihood = _dealt_terms(texts, topics), -math.inf
-    counts = F.array(*(F.sum(F.col("memberships")[topic]) for topic in range(topics)))
+    distinct = stage(texts.groupBy(F.sort_array("terms").alias("terms")).count()).frame
+    copies = F.col("count")
+    counts = F.array(*(F.sum(F.col("memberships")[topic] * copies) for topic in range(topics)))
     of_texts = F.sum(F.when(_word_of_term() == "", F.col("likelihood")))
     for passes in range(1, max(most_passes, 1) + 1):
-        assigned = _with_memberships(texts, model, topics).withColumn("term", F.explode("terms"))
-        sums = counts.alias("counts"), F.sum("likelihood").alias("likelihood")
+        assigned = _with_memberships(distinct, model, topics).withColumn("term", F.explode("terms"))
+        sums = counts.alias("counts"), F.sum(F.col("likelihood") * copies).alias("likelihood")
         staged = stage(assigned.groupBy("term").agg(*sums), total=F.coalesce(of_texts, F.lit(0.0)))
         model, total = staged.frame.drop("likelihood"), staged.figures["total"]
         gain, likelihood = min((total - likelihood) / max(-total, 1), 1), total
