@@ -2,7 +2,8 @@
 
 1. Items and documents are cut into passages, weighted by frequencies over the whole corpus.
 2. A randomised SVD of the items' passages and all those of the corpus gives a latent space.
-3. Every passage of the corpus is projected into it, and cosines name candidate item passages.
+3. Cosines in that space name candidate item passages for every passage of the corpus. They are
+   bounded from above first, and worked out wherever the bound allows a candidate, so none is lost.
 4. A candidate is a leak if the longest common subsequence of the words covers most of the item's
    passage, or a good part of it while the item's answer stands nearby.
 
@@ -40,6 +41,9 @@ ANSWER_WORDS = 4
 
 _CORPUS_TERMS = 4096
 _INDEXES_PER_PASS = 8
+_PROBE_GROUPS = 16
+# Far more than rounding can put a cosine above its bound.
+_BOUND_SLACK = 1e-3
 _LEAKS = (
     "doc_id long, text_hash long, item_id long, start long, end long, "
     "cosine double, overlap double, has_answer boolean"
@@ -184,6 +188,8 @@ class _Index:
     basis: np.ndarray
     # A column for each passage, scaled so that its product with the passage's coordinates is 1.
     probes: np.ndarray
+    # For each row of the basis and each group of probes, the most that it adds to a cosine.
+    ceilings: np.ndarray
     search: LeakSearch
 
     @classmethod
@@ -201,14 +207,20 @@ class _Index:
         basis = space.weighted(latent.randomized_svd(rows, space, search.rank)[1])
         coordinates = space.project(terms, basis)
         probes = coordinates.T / np.square(coordinates).sum(axis=1)
+        groups = np.array_split(probes, min(_PROBE_GROUPS, len(table)), axis=1)
+        # A passage without coordinates has a probe of NaNs, which must not hide its group.
+        ceilings = np.column_stack([np.fmax.reduce(basis @ group, axis=1) for group in groups])
         passages = [
             _ItemPassage(**row | {"words": np.frombuffer(row["words"], np.uint64)})
             for row in table.select(_ItemPassage._fields).to_pylist()
         ]
-        return cls(passages, space, basis, probes, search)
+        return cls(passages, space, basis, probes, ceilings, search)
 
     def best_leaks(self, words: Words, passages: Passages) -> dict[tuple[int, int | None], _Leak]:
         """By number of the text and id of the item. The closest candidates are verified first."""
+        bounds = self.space.project(passages.terms, self.ceilings)
+        within_reach = (bounds >= self.search.least_cosine - _BOUND_SLACK).any(axis=1)
+        passages = Passages(*(field[within_reach] for field in passages))
         cosines = self.space.project(passages.terms, self.basis) @ self.probes
         candidates = np.flatnonzero(cosines >= self.search.least_cosine)
         candidates = candidates[np.argsort(-cosines.ravel()[candidates], kind="stable")]

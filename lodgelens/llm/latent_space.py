@@ -5,6 +5,8 @@ of passages stays distributed; only its products with a thin matrix of fixed siz
 """
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +27,12 @@ TERM = np.dtype(np.int32)
 
 _OVERSAMPLING = 8
 _ROUNDING = 1e-6
-_ROWS_IN_CACHE = 256
-_ROWS_PER_SUM = 8
+_NUMBERS_IN_CACHE = 2**16
+_PASSAGES_IN_CACHE = 2**14
+# NumPy gathers rows of up to 32 bytes fastest, and a strip that narrow stays in a core's cache.
+_STRIP_WIDTH = 8
+# The leading bits that a list's length keeps when it is rounded up.
+_LENGTH_BITS = 4
 _TASKS_PER_CORE = 2
 
 
@@ -93,32 +99,50 @@ class TermSpace(NamedTuple):
         """The coordinates of passages' unit vectors in a basis."""
         return _row_sums(weighted_basis, self.columns.take(terms)) / self.lengths(terms)
 
-    def add_by_column(self, terms: np.ndarray, values: np.ndarray, sums: np.ndarray) -> None:
-        """Add each passage's row of ``values`` to the rows of ``sums`` that its terms have."""
-        columns = self.columns.take(terms).ravel().astype(np.min_scalar_type(len(sums)))
-        counts = np.bincount(columns, minlength=len(sums))[: len(sums)]
-        chosen = np.argsort(columns, kind="stable")[: counts.sum()] // PASSAGE_WORDS
-        pending = np.flatnonzero(counts)
-        counts = counts[pending]
-        # A column's rows are added up a few at a time, then those sums, until one is left.
-        while len(pending):
-            parts = -(-counts // _ROWS_PER_SUM)
-            firsts = arrays.offsets_of(parts)[:-1]
-            padded = np.full(parts.sum() * _ROWS_PER_SUM, len(values))
-            padded[arrays.ranges(firsts * _ROWS_PER_SUM, counts)] = chosen
-            with_zeros = np.vstack([values, np.zeros_like(values[:1])])
-            values, done = _row_sums(with_zeros, padded.reshape(-1, _ROWS_PER_SUM)), parts == 1
-            sums[pending[done]] += values[firsts[done]]
-            pending, counts = pending[~done], parts[~done]
-            chosen = arrays.ranges(firsts[~done], counts)
+
+class _RowLists(NamedTuple):
+    """Lists of row numbers, arranged once so that their rows can be added up in many strips."""
+
+    places: np.ndarray  # Of each list, in the order of their lengths.
+    blocks: list[tuple[int, np.ndarray]]  # A first place, and a column for each list from there on.
+
+    @classmethod
+    def of(cls, rows: np.ndarray, lengths: np.ndarray, zero_row: int) -> "_RowLists":
+        """Lists are filled up with ``zero_row`` to a few round lengths, so blocks are few."""
+        steps = 1 << np.maximum(np.frexp(lengths)[1] - _LENGTH_BITS, 0)
+        heights = -(-lengths // steps) * steps
+        order = np.argsort(heights.astype(np.min_scalar_type(heights.max())), kind="stable")
+        starts, lengths, heights = arrays.offsets_of(lengths)[order], lengths[order], heights[order]
+        blocks = []
+        for first, end in pairwise([*np.flatnonzero(np.diff(heights, prepend=0)), len(order)]):
+            within = np.arange(heights[first])[:, None]
+            step = max(_NUMBERS_IN_CACHE // _STRIP_WIDTH // len(within), 1)
+            for place in range(first, end, step):
+                part = slice(place, min(place + step, end))
+                block = rows.take(starts[part] + within, mode="clip")
+                np.putmask(block, within >= lengths[part], zero_row)
+                blocks.append((place, block))
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return cls(places, blocks)
+
+    def sums(self, strip: np.ndarray) -> np.ndarray:
+        sums = np.zeros((len(self.places), _STRIP_WIDTH), np.float32)
+        ones = np.ones(len(self.blocks[-1][1]) if self.blocks else 0, np.float32)
+        for place, block in self.blocks:
+            height, lists = block.shape
+            gathered = strip.take(block, axis=0, mode="clip").reshape(height, -1)
+            ones[:height].dot(gathered, out=sums[place : place + lists].ravel())
+        return sums.take(self.places, axis=0)
 
 
 def _row_sums(matrix: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """For each row of ``chosen``, the sum of the matrix's rows that it names."""
     sums = np.zeros((len(chosen), matrix.shape[1]), np.float32)
-    for start in range(0, len(chosen), _ROWS_IN_CACHE):
-        part = sums[start : start + _ROWS_IN_CACHE]
-        for rows in chosen[start : start + _ROWS_IN_CACHE].T:
+    step = -(-_NUMBERS_IN_CACHE // matrix.shape[1])
+    for start in range(0, len(chosen), step):
+        part = sums[start : start + step]
+        for rows in chosen[start : start + step].T:
             part += matrix.take(rows, axis=0)
     return sums
 
@@ -176,19 +200,67 @@ def randomized_svd(
 
 def _gram_product(rows: DataFrame, space: TermSpace, thin: np.ndarray) -> np.ndarray:
     """A.T @ A @ thin for the distributed matrix A. The tasks' shares are added up in a shuffle."""
-    weighted, shape = space.weighted(thin), thin.shape
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        share = np.zeros(shape)
-        for batch in batches:
-            terms, scales = _passages_of(batch)
-            factors = scales**2 / space.lengths(terms)
-            space.add_by_column(terms, space.project(terms, weighted) * factors, share)
-        return space.weighted(share)[:-1]
-
+    multiply = partial(_gram_share, space, space.weighted(thin))
     # Every task hands on a whole thin matrix, so their number doesn't grow with the rows.
     most_tasks = rows.sparkSession.sparkContext.defaultParallelism * _TASKS_PER_CORE
-    return sum_over_partitions(rows, multiply, most_tasks).reshape(shape)
+    return sum_over_partitions(rows, multiply, most_tasks).reshape(thin.shape)
+
+
+def _gram_share(
+    space: TermSpace, weighted: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> np.ndarray:
+    """One task's part of ``_gram_product``, computed on narrow strips of the thin matrix."""
+    padded = np.pad(weighted, [(0, 0), (0, -weighted.shape[1] % _STRIP_WIDTH)])
+    strips = padded.reshape(len(padded), -1, _STRIP_WIDTH).swapaxes(0, 1).copy()
+    share = np.zeros(strips[:, :-1].shape)
+    for batch in batches:
+        terms, scales = _passages_of(batch)
+        for start in range(0, len(terms), _PASSAGES_IN_CACHE):
+            part = slice(start, start + _PASSAGES_IN_CACHE)
+            factors = np.square(scales[part] / space.lengths(terms[part]))
+            _add_products(space.columns.take(terms[part]), factors, strips, share)
+    return space.weighted(np.hstack(share)[:, : weighted.shape[1]])[:-1]
+
+
+def _add_products(
+    columns: np.ndarray, factors: np.ndarray, strips: np.ndarray, share: np.ndarray
+) -> None:
+    """Add the sum of each passage's rows of ``strips``, times its factor, to those of ``share``."""
+    count, width = len(columns), share.shape[1]
+    owners, columns = _shared_entries(columns, width)
+    order = np.argsort(owners.astype(np.min_scalar_type(2 * count)), kind="stable")
+    by_owner = _RowLists.of(columns[order], np.bincount(owners, minlength=2 * count), width)
+    by_column = _RowLists.of(owners, np.bincount(columns, minlength=width), 2 * count)
+    factors = factors.repeat(_STRIP_WIDTH, axis=1)
+    # A row for each owner, and one of zeros.
+    values = np.zeros((2 * count + 1, _STRIP_WIDTH), np.float32)
+    for strip, total in zip(strips, share):
+        sums, with_next = np.split(by_owner.sums(strip), 2)
+        sums += with_next
+        sums[1:] += with_next[:-1]
+        scaled = np.multiply(sums, factors, out=values[:count])
+        np.add(scaled[:-1], scaled[1:], out=values[count:-2])
+        total += by_column.sums(values)
+
+
+def _shared_entries(columns: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The owner and column of the entries below ``width``, in the order of the columns.
+
+    Passages overlap, so most entries stand in two successive rows, and those are listed once. An
+    owner is the number of a row, or that plus the number of all rows for the row and its successor.
+    """
+    shift = len(columns).bit_length()
+    kind = np.min_scalar_type((width + 1) << shift)
+    keys = (columns.astype(kind) << shift | np.arange(len(columns), dtype=kind)[:, None]).ravel()
+    keys.sort()
+    keys = keys[: np.count_nonzero(columns < width)].astype(np.intp)
+    runs = np.diff(np.flatnonzero(np.diff(keys, prepend=-2, append=-2) != 1))
+    # A run of rows with the same column is cut into pairs; an odd last row stays alone.
+    entries = (runs + 1) // 2
+    keys = keys[arrays.offsets_of(runs)[:-1]].repeat(entries) + 2 * arrays.ranges(0, entries)
+    owners = (keys & (2**shift - 1)) + len(columns)
+    owners[np.cumsum(entries) - 1] -= (runs & 1) * len(columns)
+    return owners, keys >> shift
 
 
 def _passages_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 """Finding benchmark items, against a dense SVD, exhaustive alignment and planted leaks."""
 
 import random
+import tracemalloc
 from functools import cache
 from unittest import mock
 
@@ -8,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from lodgelens.llm import decontamination
 from lodgelens.llm import latent_space as latent
 from lodgelens.llm.decontamination import (
     LeakSearch,
@@ -69,6 +71,75 @@ def test_the_latent_space_is_fitted_on_every_passage(spark):
     assert len(seen) == 2_000 * 9 + 1
 
 
+def product_in_one_task(spark, monkeypatch, batches, space, thin):
+    monkeypatch.setattr(latent, "sum_over_partitions", lambda _, compute, __: compute(batches))
+    return latent._gram_product(spark.range(0), space, thin)
+
+
+def batch_of(terms, scale=1.0):
+    return pa.record_batch({"terms": [terms.tobytes()], "scale": [scale]})
+
+
+@pytest.mark.parametrize("rank", [1, 8, 19])
+def test_products_are_those_of_the_dense_matrix_however_passages_overlap(spark, monkeypatch, rank):
+    rng, numbers = random.Random(5), np.random.default_rng(5)
+    known, unknown = words(rng, 90), words(rng, 40, "ru")
+    texts = [" ".join(rng.choices(known + unknown, k=rng.randint(1, 200))) for _ in range(60)]
+    texts = [" ".join(unknown), *texts, *[texts[0]] * 3, f"{known[0]} " * 500]
+    terms = latent.Passages.of(Words.of(pa.array(texts))).terms
+    idf = np.append(numbers.uniform(1, 9, latent.NO_TERM), 0).astype(np.float32)
+    own = np.unique(latent.terms_of(Words.of(pa.array(known)).hashes))
+    matrix = (terms[:, :, None] == own).any(axis=1) * idf[own]
+    matrix = 3 * matrix / np.linalg.norm(idf[terms], axis=1)[:, None]
+    space, thin = latent.TermSpace.over(own, idf), numbers.standard_normal((len(own), rank))
+    # The first three batches have no passage, no known word, and a single passage.
+    batches = [batch_of(part, 3.0) for part in np.split(terms, [0, 2, 3, 67, 130])]
+    product = product_in_one_task(spark, monkeypatch, batches, space, thin)
+    assert product == pytest.approx(matrix.T @ (matrix @ thin), abs=1e-3)
+
+
+def test_a_product_over_a_long_text_holds_no_coordinates_of_all_its_passages(spark, monkeypatch):
+    terms = latent.Passages.of(Words.of(pa.array([prose(random.Random(6), 400)]))).terms
+    space = latent.TermSpace.over(terms, np.ones(latent.NO_TERM + 1, np.float32))
+    thin = np.ones((space.columns[latent.NO_TERM], 136))
+    once = product_in_one_task(spark, monkeypatch, [batch_of(terms)], space, thin)
+    batches = [batch_of(np.tile(terms, (600, 1)))]
+    tracemalloc.start()
+    try:
+        product = product_in_one_task(spark, monkeypatch, batches, space, thin)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(product, 600 * once, rtol=1e-4)
+    assert peak < 600 * len(terms) * thin.shape[1] * np.float32().itemsize
+
+
+def test_few_passages_are_projected_in_full_and_no_candidate_is_lost(spark):
+    rng = random.Random(7)
+    items = [" ".join(words(rng, 30)) for _ in range(60)]
+    # From whole copies to texts with next to nothing left, so that cosines lie at the threshold.
+    texts = [edited(rng, item, changes) for item in items[::3] for changes in range(0, 30, 2)]
+    texts += [prose(rng, 200) for _ in range(50)]
+    corpus, kind = documents(spark, enumerate(texts)), decontamination._Index
+    block = decontamination._item_passages(frame(spark, ITEMS, *enumerate(items)), None)
+    index = kind.build(block, corpus, latent.passage_counts(corpus), LeakSearch())
+    split = Words.of(pa.array(texts))
+    passages = latent.Passages.of(split)
+    project = latent.TermSpace.project
+    cosines = project(index.space, passages.terms, index.basis) @ index.probes
+    found, sought = np.nonzero(cosines >= index.search.least_cosine)
+
+    with (
+        mock.patch.object(latent.TermSpace, "project", autospec=True, side_effect=project) as made,
+        mock.patch.object(kind, "_verify", return_value=None) as verify,
+    ):
+        index.best_leaks(split, passages)
+    verified = sorted((call.args[2], call.args[3].item_id) for call in verify.call_args_list)
+    assert len(verified) > 100 and verified == list(zip(passages.starts[found], sought))
+    in_full = sum(len(call.args[1]) for call in made.call_args_list if call.args[2] is index.basis)
+    assert in_full < len(passages.terms) / 10
+
+
 def test_copies_parts_and_paraphrases_are_found_and_nothing_else(spark):
     rng = random.Random(3)
     items = [" ".join(words(rng, rng.randint(16, 70))) for _ in range(150)]
