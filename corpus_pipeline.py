@@ -3,6 +3,7 @@
 Each stage takes what the one before it kept. All but the last return the columns of the documents,
 and every result is written to the shared folder, so a lost executor costs part of one stage at
 most. Empty tables pass through, and further columns are carried along whatever their names.
+A stage that runs Python workers first reclaims for them the heap that earlier stages left behind.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from lodgelens.llm.language import fit_language_model
 from lodgelens.llm.line_dedup import dedup_lines
 from lodgelens.llm.near_duplicates import drop_near_duplicates
 from lodgelens.llm.queries import packed_pieces
+from lodgelens.llm.tasks import make_room_for_workers
 from lodgelens.staging import stage
 
 LEAST_LANGUAGE_SHARE = 0.5
@@ -26,6 +28,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     That takes null texts and those without a letter too. The model learns from the documents' own
     ``lang``, which stays as it is; if none has one, all texts with a letter are kept.
     """
+    make_room_for_workers(spark)
     model = fit_language_model(docs)
     if not model.languages:
         return docs.where(has_letter("text"))
@@ -42,16 +45,19 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and it only once."""
+    make_room_for_workers(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that leak an item of the folder's ``benchmark``."""
+    make_room_for_workers(spark)
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row into pieces of token ids, placed in sequences of 2,048."""
+    make_room_for_workers(spark)
     return packed_pieces(docs)
 
 

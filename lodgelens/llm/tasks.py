@@ -41,6 +41,17 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+def make_room_for_workers(spark: SparkSession) -> None:
+    """Have the executors give back the heap that earlier jobs grew and no longer use.
+
+    Workers share an executor's memory with its JVM, which keeps its largest heap until a full
+    collection. A task for each core asks for one; an executor that is busy may be left out.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    collection = F.java_method(F.lit("java.lang.System"), F.lit("gc"))
+    spark.range(0, cores, numPartitions=cores).select(collection).collect()
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, once, so that it needn't be installed there."""
     context = spark.sparkContext

@@ -8,7 +8,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -82,7 +82,8 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._vocabulary = vocabulary
-        self._known: dict[str, bytes] = {}
+        # In the order of the hashes. A dict would take several times the memory of these arrays.
+        self._known = pa.record_batch({"hash": [hash("")], "chunk": [""], "ids": [b""]})
         # A few letters split a word, such as the dotted capital I once it is in lower case.
         self.letters = "".join(c for c in _PLAIN_LETTERS if len(self._pieces(f"a{c}a")) == 1)
         self._spelling = {ord(c): "".join(self._pieces(c)) for c in f" {self.letters}"}
@@ -91,7 +92,7 @@ class Encoder:
         chunks, text_offsets = _cut_into_chunks(texts)
         encoded = chunks.dictionary_encode()
         distinct, uses = encoded.dictionary, encoded.indices
-        by_chunk = pa.array(self._ids_of(distinct), pa.binary()).take(uses)
+        by_chunk = self._ids_of(distinct).take(uses)
         ids, chunk_offsets = arrays.unpack(by_chunk, self._vocabulary.dtype)
         text_ends = chunk_offsets[text_offsets[1:]]
 
@@ -111,21 +112,23 @@ class Encoder:
             "ids": arrays.pack(np.insert(ids, text_ends, self._vocabulary.end_id), offsets),
         }
 
-    def _ids_of(self, chunks: pa.Array) -> np.ndarray:
-        strings = chunks.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._known.get, strings), object, len(strings))
-        unknown = np.flatnonzero(np.equal(ids, None))
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        known = self._known
+        hashes = np.fromiter(map(hash, chain.from_iterable(_in_lists(chunks))), np.int64)
+        places = np.minimum(known["hash"].to_numpy().searchsorted(hashes), len(known) - 1)
+        unknown = np.flatnonzero(pc.not_equal(known["chunk"].take(places), chunks))
         is_plain = np.array(pc.match_substring_regex(chunks.take(unknown), f"^ [{self.letters}]+$"))
-        for ask, places in (self._ask_model, unknown[is_plain]), (self._ask, unknown[~is_plain]):
-            for start in range(0, len(places), _CHUNKS_PER_CALL):
-                some = places[start : start + _CHUNKS_PER_CALL]
-                new_ids, offsets = ask(strings[some].tolist())
-                packed = arrays.pack(np.array(new_ids, self._vocabulary.dtype), offsets)
-                ids[some] = packed.to_numpy(zero_copy_only=False)
-
-        new = zip(strings[unknown], ids[unknown])
-        short = (entry for entry in new if len(entry[0]) <= _MOST_CACHED_CHARACTERS)
-        self._known.update(islice(short, _MOST_CACHED_CHUNKS - len(self._known)))
+        answers = [known["ids"]]
+        for ask, asked in (self._ask_model, unknown[is_plain]), (self._ask, unknown[~is_plain]):
+            places[asked] = sum(map(len, answers)) + np.arange(len(asked))
+            for new_ids, offsets in map(ask, _in_lists(chunks.take(asked))):
+                answers.append(arrays.pack(np.array(new_ids, self._vocabulary.dtype), offsets))
+        ids = pa.concat_arrays(answers).take(places)
+
+        short = unknown[pc.utf8_length(chunks).to_numpy()[unknown] <= _MOST_CACHED_CHARACTERS]
+        if len(new := short[: _MOST_CACHED_CHUNKS - len(known)]):
+            learned = pa.record_batch({"hash": hashes, "chunk": chunks, "ids": ids}).take(new)
+            self._known = pa.concat_batches([known, learned]).sort_by("hash")
         return ids
 
     def _ask(self, chunks: list[str]) -> tuple[list[int], np.ndarray]:
@@ -153,6 +156,12 @@ def _encoder_for(vocabulary: Vocabulary) -> Encoder:
     return Encoder(vocabulary)
 
 
+def _in_lists(chunks: pa.Array) -> Iterator[list[str]]:
+    """The chunks as Python strings, of which only a few exist at a time."""
+    for start in range(0, len(chunks), _CHUNKS_PER_CALL):
+        yield chunks[start : start + _CHUNKS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+
+
 def _cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The chunks of the texts, and the number of each text's first.
 

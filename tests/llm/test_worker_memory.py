@@ -10,8 +10,10 @@ from unittest import mock
 import numpy as np
 import pyarrow as pa
 
-from lodgelens.llm import language
+import corpus_pipeline
+from lodgelens.llm import language, tokens
 from lodgelens.llm.decontamination import find_leaks
+from lodgelens.llm.queries import END_ID, TOKENIZER_FILE
 from lodgelens.llm.tasks import map_batches
 from lodgelens.llm.words import Words
 from tests.llm.support import SYLLABLES, documents, prose
@@ -62,6 +64,43 @@ def test_a_linux_worker_gives_back_the_memory_that_a_step_has_freed(spark):
     assert resident_megabytes(worker.pid) < worker.megabytes - 100
 
 
+def test_packing_starts_without_the_garbage_of_earlier_stages(spark, monkeypatch):
+    java = spark.sparkContext._jvm.java
+    holder = java.util.ArrayList()
+    holder.add("what an earlier stage left")
+    watched = java.util.Collections.newSetFromMap(java.util.WeakHashMap())
+    watched.addAll(holder)
+    # Once it has outlived a full collection, the routine ones pass it over.
+    java.lang.System.gc()
+    del holder[0]
+    monkeypatch.setattr(corpus_pipeline, "packed_pieces", lambda _: watched.size())
+    assert corpus_pipeline.pack(spark, documents(spark, []), "") == 0
+
+
+def test_a_remembered_chunk_takes_little_more_than_its_letters_and_ids():
+    encoder = tokens.Encoder(tokens.Vocabulary.load(TOKENIZER_FILE, END_ID))
+    rng, count = random.Random(3), 30_000
+    texts = pa.array([" ".join("".join(rng.choices("aeinrst", k=10)) for _ in range(count))])
+    arrow_before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        held, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(encoder._known) > 0.99 * count
+    assert held + pa.total_allocated_bytes() - arrow_before < 60 * count
+
+
+def test_remembered_chunks_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    vocabulary, rng = tokens.Vocabulary.load(TOKENIZER_FILE, END_ID), random.Random(4)
+    batches = [pa.array([prose(rng, 30)]) for _ in range(3)]
+    expected = list(map(tokens.Encoder(vocabulary).encode, batches))
+    monkeypatch.setattr(tokens, "hash", len, raising=False)
+    encoded = map(tokens.Encoder(vocabulary).encode, batches)
+    assert [own["ids"] for own in encoded] == [own["ids"] for own in expected]
+
+
 def shard_of(passages):
     rng, languages = random.Random(2), list(SYLLABLES)
     labels = [n % len(languages) for n in range(passages)]
