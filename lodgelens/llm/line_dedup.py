@@ -28,6 +28,7 @@ from lodgelens.staging import Written, stage
 
 _PADDING = " \t\r"
 _BORROWING_REACH = 4
+_SHINGLES_PER_ROW = 4  # A power of two.
 _BITMAP = [f"bits_{word}" for word in range(16)]
 _STRAYS_PER_TASK = 128
 _WAVE_GROWTH = 64
@@ -84,16 +85,11 @@ def line_removals(documents: DataFrame, similarity: LineSimilarity = LineSimilar
     last. A null text stays null, and a text that loses every line becomes empty. Rows that agree in
     id and text count as one document and all get its result.
     """
-    lines = _lines(documents)
-    members = _bucket_members(lines, similarity)
-    # One more pass over the texts notes where each line occurs, and fetches those to be compared.
-    wanted = broadcast_if_small(members.select("line_id", F.lit(True).alias("wanted")).distinct())
-    occurrences = stage(
-        lines.join(wanted, "line_id", "left").select(
-            *KEY, "line_no", "line_id", F.when(F.col("wanted"), F.col("line")).alias("line")
-        ),
-        options=_HASH_FILES,
-    ).frame
+    lines = _lines(documents, similarity)
+    with _tuned(lines.sparkSession, *_ROOMY_FAST_MAP):
+        banded = stage(_band_keys(lines, similarity), options=_HASH_FILES).frame
+    members = _bucket_members(banded.drop("copies"))
+    occurrences = _occurrences(lines, members, banded.where(F.col("copies") > 1))
     texts = occurrences.where(F.isnotnull("line")).select("line_id", "line").distinct()
     components = _components(members, stage(texts).frame, similarity)
 
@@ -110,7 +106,7 @@ def line_removals(documents: DataFrame, similarity: LineSimilarity = LineSimilar
     )
 
 
-def _lines(documents: DataFrame) -> DataFrame:
+def _lines(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
     # Trimming a set of characters reads the whole line, so it is kept for lines that need it.
     line = F.col("line")
     is_padded = F.greatest(*(line.startswith(space) | line.endswith(space) for space in _PADDING))
@@ -121,6 +117,7 @@ def _lines(documents: DataFrame) -> DataFrame:
         .withColumn("line", trimmed)
         .where(F.col("line") != "")
         .withColumn("line_id", F.xxhash64("line"))
+        .withColumn("is_short", F.substring("line", similarity.shingle_characters + 1, 1) == "")
     )
 
 
@@ -135,28 +132,52 @@ def _tuned(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
-def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The buckets of each distinct line, in a column for each band of its signature.
+def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each distinct line's ``copies``, and its least hash in each bin, null for an empty one.
 
-    This is one-permutation hashing with densification (Shrivastava and Li, ICML 2014). A
-    shingle is hashed once and competes for the minimum of one bin; an empty bin borrows from a
-    few others, or else takes its ring's minimum. Shingles are aggregated as they are made, so only
-    signatures are shuffled.
+    Shingles are aggregated as they are made, so only signatures are shuffled. A row holds several,
+    since looking up its line and trying every bin costs more than hashing a shingle. Nothing that
+    is done for each shingle adds or multiplies integers, as Spark's overflow checks allocate.
     """
-    # UTF-16 gives every character its own offset; a string would be searched from its start.
-    width, bands = 2 * similarity.shingle_characters, similarity.bands
-    offsets = F.sequence(F.lit(1), F.length("units") - width + 1, F.lit(2))
-    bins = [f"bin_{number}" for number in range(bands * similarity.band_size)]
-    minima = (F.expr(f"min(hash) FILTER (WHERE bin = {n}) AS {own}") for n, own in enumerate(bins))
-    signatures = (
-        lines.where(F.substring("line", similarity.shingle_characters + 1, 1) != "")
+    width, bins = 2 * similarity.shingle_characters, similarity.bands * similarity.band_size
+    slots = range(_SHINGLES_PER_ROW)
+
+    def hash_at(slot: int) -> Column:
+        # A line's last row is filled up with its last shingle, which changes no minimum.
+        offset = F.least(F.col("offset").bitwiseOR(2 * slot), "last")
+        return F.xxhash64(F.substring("units", offset, width)).alias(f"hash_{slot}")
+
+    def bin_at(slot: int) -> Column:
+        return F.floor(F.col(f"hash_{slot}").bitwiseAND(0xFFFF) * (bins / 2**16))
+
+    def minimum(n: int) -> Column:
+        own = ", ".join(f"if(bin_of_{slot} = {n}, hash_{slot}, null)" for slot in slots)
+        return F.expr(f"min(least({own})) FILTER (WHERE hit & shiftleft(1L, {n}) != 0) AS bin_{n}")
+
+    offsets = F.sequence(F.lit(1), "last", F.lit(2 * len(slots)))
+    return (
+        lines.where(~F.col("is_short"))
+        # UTF-16 gives every character its own offset; a string would be searched from its start.
         .select("line_id", F.encode("line", "UTF-16LE").alias("units"))
-        .select("line_id", "units", F.explode(offsets).alias("offset"))
-        .select("line_id", F.xxhash64(F.substring("units", F.col("offset"), width)).alias("hash"))
-        .withColumn("bin", F.shiftright(F.col("hash").bitwiseAND(0xFFFF) * len(bins), 16))
+        .withColumn("last", F.length("units") - width + 1)
+        .withColumn("offset", F.explode(offsets))
+        .select("line_id", "offset", *map(hash_at, slots))
+        .withColumns({f"bin_of_{slot}": bin_at(slot) for slot in slots})
+        .withColumn("hit", F.expr(" | ".join(f"shiftleft(1L, int(bin_of_{n}))" for n in slots)))
         .groupBy("line_id")
-        .agg(*minima)
+        .agg(F.expr("count(*) FILTER (WHERE offset = 1) AS copies"), *map(minimum, range(bins)))
     )
+
+
+def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each distinct line's ``copies``, and its buckets in a column for each band of its signature.
+
+    This is one-permutation hashing with densification (Shrivastava and Li, ICML 2014). A
+    shingle is hashed once and competes for the minimum of one bin; an empty bin borrows from a
+    few others, or else takes its ring's minimum.
+    """
+    signatures, bands = _signatures(lines, similarity), similarity.bands
+    bins = signatures.drop("line_id", "copies").columns
     # A band has one bin of each ring. Borrowing at square distances keeps the bands of a short
     # line from all depending on the same few shingles.
     rings = [bins[start : start + bands] for start in range(0, len(bins), bands)]
@@ -171,20 +192,18 @@ def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         f"band_{band}": F.xxhash64(F.lit(band), *(filled(ring, band) for ring in range(len(rings))))
         for band in range(bands)
     }
-    return signatures.withColumns(least).withColumns(buckets).select("line_id", *buckets)
+    return signatures.withColumns(least).withColumns(buckets).select("line_id", "copies", *buckets)
 
 
-def _bucket_members(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _bucket_members(banded: DataFrame) -> DataFrame:
     """A row for each line in each shared bucket, with the bucket's ``size`` and ``pivot``.
 
     The pivot is the line whose buckets are the fullest, which tends to be the original of the rest.
     """
-    with _tuned(lines.sparkSession, *_ROOMY_FAST_MAP):
-        signatures = stage(_band_keys(lines, similarity), options=_HASH_FILES).frame
-    buckets = F.array(*signatures.drop("line_id").columns)
-    entries = signatures.select("line_id", F.explode(buckets).alias("bucket"))
+    buckets = F.array(*banded.drop("line_id").columns)
+    entries = banded.select("line_id", F.explode(buckets).alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
-    with _tuned(lines.sparkSession, *_NO_FAST_MAP):
+    with _tuned(banded.sparkSession, *_NO_FAST_MAP):
         shared = broadcast_if_small(sizes.where(F.col("size") > 1))
     # The id, scaled to under a half, breaks ties. The maximum of a struct would need a sort.
     company = F.sum("size").over(Window.partitionBy("line_id")) + F.col("line_id") / 2.0**65
@@ -193,6 +212,22 @@ def _bucket_members(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return stage(members.join(broadcast_if_small(pivots), "bucket").drop("company")).frame
 
 
+def _occurrences(lines: DataFrame, members: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Where the lines occur that may have a copy, with the ``line`` of those to be compared.
+
+    Most lines occur once and share no bucket. They stay in any case, so they are left out.
+    """
+    compared = members.select("line_id", F.lit(True).alias("wanted"))
+    copied = repeated.select("line_id", F.lit(False))
+    marks = compared.union(copied).groupBy("line_id").agg(F.max("wanted").alias("wanted"))
+    return stage(
+        lines.join(broadcast_if_small(marks), "line_id", "left")
+        .where(F.isnotnull("wanted") | F.col("is_short"))
+        .select(*KEY, "line_no", "line_id", F.when(F.col("wanted"), F.col("line")).alias("line")),
+        options=_HASH_FILES,
+    ).frame
+
+
 def _components(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> UnionFind:
     components = UnionFind()
     others = members.where(F.col("line_id") != F.col("pivot"))

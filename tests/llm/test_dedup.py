@@ -3,6 +3,7 @@
 import random
 import string
 from itertools import combinations
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,6 +100,35 @@ def test_nearly_all_pairs_of_lines_right_at_the_threshold_are_found(spark):
     assert min(recall.values()) > 0.985, recall
 
 
+@pytest.mark.parametrize("bands", [10, 17])
+def test_a_signature_has_the_least_hash_in_each_bin_for_any_length(spark, bands):
+    rng, similarity = random.Random(7), LineSimilarity(bands=bands)
+    lines = ["".join(rng.choices("abcdé漢", k=length)) for length in (*range(9, 19), 300)]
+    parts = [(line, line[n : n + 8]) for line in lines for n in range(len(line) - 7)]
+    hashed = frame(spark, "line string, shingle string", *parts).select(
+        "line", F.xxhash64("line"), F.xxhash64(F.encode("shingle", "UTF-16LE")).alias("hash")
+    )
+    bins, expected = bands * similarity.band_size, {}
+    for line, line_id, value in hashed.orderBy(F.desc("hash")).collect():
+        own = expected.setdefault(line_id, [1 + (line in lines[-2:]), *[None] * bins])
+        own[1 + ((value & 0xFFFF) * bins >> 16)] = value
+
+    corpus = documents(spark, enumerate([*lines, *lines[-2:]]))
+    signatures = line_dedup._signatures(line_dedup._lines(corpus, similarity), similarity)
+    assert {line_id: own for line_id, *own in signatures.collect()} == expected
+
+
+def test_lines_without_a_copy_are_not_ranked_by_their_place(spark):
+    rng = random.Random(8)
+    near, twice, *single = ("".join(rng.choices(string.ascii_letters, k=90)) for _ in range(50))
+    texts = ["\n".join([near, twice, "Home", *single]), "\n".join([f"{near}!", twice, "Home"])]
+    ranking = mock.Mock(wraps=line_dedup._later_occurrences)
+    with mock.patch.object(line_dedup, "_later_occurrences", ranking):
+        result = dedup_lines(documents(spark, enumerate(texts)))
+    assert tuples(result.select("doc_id", "text")) == [(0, texts[0]), (1, "")]
+    assert ranking.call_args.args[0].count() == 6
+
+
 def test_line_dedup_keeps_odd_rows_and_their_columns(spark):
     long_line, many = prose(random.Random(3), 3_000), [f"{n}" for n in range(30_000)]
     changed = [
