Score a delivery without rereading the scored reviews

Symptom: delivery_refresh read all stored reviews three times and rewrote their partitions a second time, to score a quarter of them.
Evidence: On 0.08 GB it read 9,358,385 rows, 2,572,975 of them reviews in the backfill; touched partitions, merge keys and hotels without a photo each took an extra pass.
Fix: The merge stores reviews that await a score in folders of their own, and the backfill reads and replaces only those; partitions, merge keys and hotels without a photo are worked out once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2065 -> 1805 s, shuffle 5.80 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 3.77 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 7025 -> 5404 s, shuffle 45.50 -> 45.21 GB, spill 0.00 -> 0.00 GB, read 37.17 -> 22.59 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 1900 -> 1325 s, shuffle 5.78 -> 5.75 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 3.74 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -71,10 +71,10 @@ def replace_by_key(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
     ``action`` says which happened: 'replaced', 'inserted', or 'kept' for the other target rows.
     A null key matches nothing.
     """
-    source = require_unique(source, key)
-    keys = broadcast_if_small(source.select(key))
+    keys = broadcast_if_small(require_unique(source.select(key), key))
+    # Joined in the same way both times, the keys are read and sent to the tasks once.
     kept = lookup_join(target, keys, key, "left_anti")
-    stored_keys = target.select(key).distinct().join(keys, key, "left_semi")
+    stored_keys = lookup_join(target.select(key).distinct(), keys, key, "left_semi")
     replaced = stored_keys.withColumn("action", F.lit("replaced"))
     written = source.join(replaced, key, "left").fillna("inserted", "action")
     return kept.withColumn("action", F.lit("kept")).unionByName(written)

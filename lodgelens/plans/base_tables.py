@@ -1,6 +1,8 @@
 """Setting up a warehouse from tables that already exist, and keeping its files in shape."""
 
+from collections.abc import Iterator
 from functools import reduce
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,14 +57,21 @@ def expired_folders(
         raise FileNotFoundError(f"{data_dir} holds no table {table}")
     oldest = max(stored.version - keep_versions, 0) + 1
     needed = {part for n in range(oldest, stored.version + 1) for part in stored.parts(n)}
-    partly_needed = {part.partition("/")[0] for part in needed}
+    partly_needed = {str(parent) for part in needed for parent in PurePosixPath(part).parents}
+
+    def unneeded(part: str) -> Iterator[str]:
+        if part in partly_needed:
+            for name in (stored.folder / part).names():
+                if "=" in name:
+                    yield from unneeded(f"{part}/{name}")
+        elif part not in needed:
+            yield (stored.folder / part).path
+
     expired = []
     for write in stored.folder.names():
         # Later folders may belong to a write that is still under way.
-        if write.startswith("v") and write < f"v{oldest:08d}" and write not in needed:
-            ranges = (stored.folder / write).names() if write in partly_needed else ()
-            folders = [f"{write}/{name}" for name in ranges if "=" in name] or [write]
-            expired += [(stored.folder / part).path for part in folders if part not in needed]
+        if write.startswith("v") and write < f"v{oldest:08d}":
+            expired += unneeded(write)
     return spark.createDataFrame([(path,) for path in sorted(expired)], "path string")
 
 

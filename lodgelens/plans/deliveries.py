@@ -13,6 +13,8 @@ from lodgelens.functions.text import trim_to_null
 from lodgelens.operators import ingest
 from lodgelens.operators.joins import broadcast_if_small, lookup_join
 from lodgelens.operators.merge import count_actions, replace_by_key, update_matches
+from lodgelens.operators.partitioning import key_range
+from lodgelens.plans.scoring import awaits_score
 from lodgelens.sources.sheets import delivery_id, read_sheet
 from lodgelens.sources.warehouse import Warehouse
 from lodgelens.staging import stage
@@ -140,12 +142,16 @@ def review_delivery_upsert(
     run_at: datetime = DEFAULT_RUN_AT,
     accepted_only: bool = False,
     date_formats: Sequence[str] = (),
+    unscored_apart: bool = False,
 ) -> DataFrame:
     """Merge a review delivery into the stored reviews.
 
     The last delivered row of an id replaces all stored rows with that id, score included, or is
     added. Rows without an id go to ``delivered_reviews_without_id``. With ``accepted_only``, the
     delivery first goes through ``review_load_quarantine``, which sets aside all faulty rows.
+    ``unscored_apart`` stores the reviews that await a score in folders of their own, so that a
+    ``score_backfill`` that follows neither reads nor rewrites the others.
+
     Returns the reviews table with each row's ``action``: 'replaced', 'inserted' or 'kept'.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
@@ -153,19 +159,22 @@ def review_delivery_upsert(
         folders = (spark, data_dir, warehouse.root.path)
         review_load_quarantine(*folders, run_at=run_at, date_formats=date_formats)
         set_aside = warehouse.last_report("review_load_quarantine")["quarantined"]
-        delivered = warehouse.read("accepted_reviews")
+        delivered = keys = warehouse.read("accepted_reviews")
     else:
         sheet = read_sheet(spark, data_dir, "raw_reviews")
         nameless = sheet.where(as_id("id").isNull())
         set_aside = _quarantine(warehouse, "delivered_reviews_without_id", nameless, "raw_reviews")
         typed = ingest.typed_reviews(sheet, run_at, date_formats)
-        delivered = stage(ingest.last_written(typed, "review_id").drop("row_no")).frame
+        latest = ingest.last_written(typed, "review_id").drop("row_no")
+        staged = stage(latest, ranges=F.collect_set(key_range("review_id")))
+        delivered, keys = staged.frame, staged.figures["ranges"]
 
     reviews = warehouse.table("hotel_reviews")
-    portion = reviews.touched_by(delivered)
+    portion = reviews.touched_by(keys)
     merged = replace_by_key(portion.rows, delivered, "review_id")
     actions = count_actions("inserted", "replaced", "kept")
-    written = reviews.replace(merged, portion, trace=["action"], **actions)
+    split_by = awaits_score() if unscored_apart else None
+    written = reviews.replace(merged, portion, split_by=split_by, trace=["action"], **actions)
     counts = written.figures | {"kept": written.figures["kept"] + portion.others.count()}
     warehouse.report("review_delivery_upsert", **counts, quarantined=set_aside)
     return written.frame.unionByName(portion.others.withColumn("action", F.lit("kept")))

@@ -81,6 +81,8 @@ def enrich_missing_photos(
     stored = warehouse.table("hotel_photos")
     if stored.exists():
         pending = pending.join(stored.read().select("hotel_id").distinct(), "hotel_id", "left_anti")
+    # The hotels are read twice: to find their photos, and to list those that got none.
+    pending = stage(pending).frame
     answers = photos.latest_answers(warehouse.read("photo_searches"))
     return _append_photos(warehouse, "enrich_missing_photos", pending, answers, run_at)
 

@@ -90,7 +90,9 @@ def delivery_refresh(
         warehouse.report("first_mart", published=is_new)
 
     def merge_reviews() -> None:
-        review_delivery_upsert(*folders, run_at=run_at, date_formats=date_formats)
+        review_delivery_upsert(
+            *folders, run_at=run_at, date_formats=date_formats, unscored_apart=True
+        )
 
     stages = {
         "first_mart": publish_first_mart,

@@ -18,7 +18,7 @@ from lodgelens.operators.sentiment.routing import ReviewScorer, is_scorable
 from lodgelens.plans.metrics import metrics_table, upsert_metrics, widened_metrics
 from lodgelens.sources.changes import changes_since
 from lodgelens.sources.models import load_detector
-from lodgelens.sources.tables import read_table
+from lodgelens.sources.tables import Flag, read_table
 from lodgelens.sources.warehouse import Warehouse
 from lodgelens.staging import Written, stage, write_parquet
 
@@ -29,6 +29,11 @@ _NOTHING_SCORED = {"reviews_fetched": 0, "reviews_scored": 0}
 _SCORED_ROWS_PER_TASK = 250_000
 
 
+def awaits_score() -> Flag:
+    """The reviews that can be given a score and have none yet."""
+    return Flag("awaits_score", is_scorable() & F.isnull("sentiment_score"))
+
+
 def _among_first_ids(reviews: DataFrame, limit: int | None) -> Column:
     """The scorable reviews with one of the ``limit`` smallest ids; all, if it is 0 or none."""
     if not limit:
@@ -139,19 +144,25 @@ def score_backfill(
 
     Every month's rows are saved in a folder of their own and recorded as finished, whatever their
     number. Months that have ``rows_per_step`` rows at most between them share one Spark job. The
-    touched partitions of the reviews are rewritten once, at the end. Returns the rows scored,
-    those of a stopped run included.
+    touched partitions of the reviews are rewritten once, at the end, or only the pending rows where
+    a merge has stored them apart. Returns the rows scored, those of a stopped run included.
     """
     warehouse = Warehouse(spark, data_dir, output_dir)
     table, progress = warehouse.table("hotel_reviews"), warehouse.journal("score_backfill")
     mark, reviews, _ = changes_since(warehouse, "hotel_reviews")
-    is_pending = is_scorable() & F.isnull("sentiment_score")
+    awaiting, is_stored = awaits_score(), table.version > 0
+    if is_stored:
+        reviews = table.scan(table.parts_for(awaiting))
     load_month = F.trunc(utc_date("ingested_at"), "month").alias("load_month")
-    pending = reviews.where(is_pending).select("*", load_month)
+    pending = reviews.where(awaiting.holds).select("*", load_month)
     scorer = ReviewScorer(warehouse.read("english_lexicon"))
 
-    counts = pending.groupBy(F.col("load_month").cast("string")).count()
-    rows_by_month = dict(sorted(counts.collect()))
+    backlog = (
+        pending.groupBy(F.col("load_month").cast("string").alias("month"))
+        .agg(F.count("*").alias("rows"), F.collect_set(key_range("review_id")).alias("ranges"))
+        .collect()
+    )
+    rows_by_month = dict(sorted((row.month, row.rows) for row in backlog))
     # What a stopped run finished only counts while the reviews are those it was made on.
     resumed = progress.last is not None and progress.last["reviews"] == mark
     folders = progress.last["months"] if resumed else {}
@@ -172,12 +183,12 @@ def score_backfill(
     reader = spark.read.schema(reviews.withColumn("route", F.lit("")).schema)
     backfilled = reader.parquet(*((warehouse.root / folder).path for folder in folders.values()))
     if folders:
-        portion = table.touched_by(backfilled)
+        ranges = {number for row in backlog for number in row.ranges}
+        portion = table.touched_by(ranges, awaiting)
         # Stored rows lie by partition already, so only the newly scored ones are shuffled.
         ranged = backfilled.withColumn("_range", key_range("review_id")).hint("rebalance", "_range")
-        is_stored = table.version > 0
         added = (ranged if is_stored else backfilled).select(reviews.columns)
-        merged = portion.rows.where(~is_pending).unionByName(added)
+        merged = portion.rows.where(~awaiting.holds).unionByName(added)
         table.replace(merged, portion, clustered=is_stored)
     warehouse.report("score_backfill", scored_per_month=rows_by_month)
     return backfilled.select("review_id", "hotel_id", load_month, "route", "sentiment_score")

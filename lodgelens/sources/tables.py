@@ -36,6 +36,13 @@ class Portion(NamedTuple):
     other_parts: Sequence[str]
 
 
+class Flag(NamedTuple):
+    """A condition, never null, that splits a partition into ``name=true`` and ``name=false``."""
+
+    name: str
+    holds: Column
+
+
 class Table:
     """One table, as of the moment it was opened plus the writes made through this object.
 
@@ -107,13 +114,23 @@ class Table:
         paths = [(self.folder / part).path for part in parts]
         return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
-    def touched_by(self, keys: DataFrame) -> Portion:
-        """The portion of the table in which the rows with the range key of any of ``keys`` lie."""
+    def parts_for(self, flag: Flag) -> Sequence[str]:
+        """The current folders, but for those in which the flag is known to hold for no row."""
+        return [part for part in self.parts() if not part.endswith(f"/{flag.name}=false")]
+
+    def touched_by(self, keys: DataFrame | Iterable[int], flag: Flag | None = None) -> Portion:
+        """The portion of the table in which the rows with the range key of any of ``keys`` lie.
+
+        A caller that knows their ``key_range`` numbers can give those, and spare a pass over them.
+        With a ``flag``, only the rows for which it holds are sure to be in the portion.
+        """
         if not (self._range_key and self.parts()):
             return Portion(self.read(), self.read().where(F.lit(False)), ())
-        ranges = keys.select(key_range(self._range_key)).distinct().collect()
-        names = {f"{_RANGE}={number}" for (number,) in ranges}
-        touched = [part for part in self.parts() if part.rpartition("/")[2] in names]
+        if isinstance(keys, DataFrame):
+            keys = [row[0] for row in keys.select(key_range(self._range_key)).distinct().collect()]
+        names = {f"{_RANGE}={number}" for number in keys}
+        parts = self.parts_for(flag) if flag else self.parts()
+        touched = [part for part in parts if part.split("/")[1] in names]
         others = sorted(set(self.parts()).difference(touched))
         return Portion(self.scan(touched), self.scan(others), others)
 
@@ -137,6 +154,7 @@ class Table:
         portion: Portion | None = None,
         *,
         clustered: bool = False,
+        split_by: Flag | None = None,
         trace: Sequence[str] = (),
         notes: Notes | None = None,
         expected_rows: int | None = None,
@@ -145,13 +163,16 @@ class Table:
         """Replace all rows and columns, or only the rows of a ``portion``.
 
         Rows are shuffled to their partitions, unless they come ``clustered`` by the range key
-        already. The columns named in ``trace`` tell the caller what happened to each row. They come
-        back in the result, which spares computing the rows twice, but are no columns of the table.
+        already. If partitions are ``split_by`` a flag, a later job can replace the flagged rows
+        without reading or rewriting the others.
+
+        The columns named in ``trace`` tell the caller what happened to each row. They come back in
+        the result, which spares computing the rows twice, but are no columns of the table.
         A write that doesn't come to the ``expected_rows`` fails and leaves the table as it was.
         """
         if portion:
             frame = frame.select(*self.schema.names, *trace)
-        parts, written = self._write(frame, clustered, **figures)
+        parts, written = self._write(frame, clustered, split_by, **figures)
         if expected_rows not in (None, written.rows):
             raise RuntimeError(f"{self.folder.path}: {written.rows} rows, not {expected_rows}")
         kept = portion.other_parts if portion else ()
@@ -175,7 +196,7 @@ class Table:
         self.replace(self.read())
 
     def _write(
-        self, frame: DataFrame, clustered: bool, **figures: Column
+        self, frame: DataFrame, clustered: bool, split_by: Flag | None = None, **figures: Column
     ) -> tuple[list[str], Written]:
         part = f"v{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         path = (self.folder / part).path
@@ -184,10 +205,15 @@ class Table:
             return [part] if written.rows else [], written
         ranged = frame.withColumn(_RANGE, key_range(self._range_key))
         ranged = ranged if clustered else ranged.hint("rebalance", _RANGE)
-        figures[_RANGE] = F.collect_set(_RANGE)
-        written = write_parquet(ranged, path, partition_by=_RANGE, **figures)
-        parts = [f"{part}/{_RANGE}={number}" for number in sorted(written.figures.pop(_RANGE))]
-        return parts, written._replace(frame=written.frame.drop(_RANGE))
+        levels, folder = [_RANGE], F.col(_RANGE)
+        if split_by:
+            ranged = ranged.withColumn(split_by.name, split_by.holds)
+            levels = [_RANGE, split_by.name]
+            folder = F.concat_ws(f"/{split_by.name}=", *levels)
+        figures[_RANGE] = F.collect_set(folder)
+        written = write_parquet(ranged, path, partition_by=levels, **figures)
+        parts = [f"{part}/{_RANGE}={name}" for name in sorted(written.figures.pop(_RANGE))]
+        return parts, written._replace(frame=written.frame.drop(*levels))
 
     def _commit(self, schema: StructType, parts: Sequence[str], notes: Notes) -> None:
         if not parts:

@@ -1,6 +1,6 @@
 """Writing a DataFrame once and reading it back, with figures gathered on the way."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any, NamedTuple
@@ -29,7 +29,7 @@ def write_parquet(
     frame: DataFrame,
     path: str,
     *,
-    partition_by: str | None = None,
+    partition_by: str | Sequence[str] | None = None,
     options: Mapping[str, str] | None = None,
     **figures: Column,
 ) -> Written:

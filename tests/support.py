@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -113,6 +114,21 @@ def stopped_before(entry: str) -> Iterator[None]:
             yield
 
 
+def rows_read_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Do the work, and count the rows that its tasks read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def commit_of(table: str, version: int) -> str:
     return f"/{table}/_versions/{version:08d}"
 

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lodgelens.operators.merge import replace_by_key, update_matches, upsert
-from tests.support import frame, tuples
+from lodgelens.staging import stage
+from tests.support import frame, rows_read_by, tuples
 
 
 @pytest.fixture
@@ -54,6 +55,13 @@ def test_a_replacement_stands_for_all_rows_of_its_key(rows):
     ]
 
 
+def test_a_replacement_reads_its_staged_keys_once(spark, rows):
+    target = stage(rows(("0", 1), ("stale", 1))).frame
+    source = stage(rows(*((str(number), 2) for number in range(1_000)))).frame
+    # The source is read for its keys and for its rows.
+    assert rows_read_by(spark, lambda: replace_by_key(target, source, "key").collect()) < 3_100
+
+
 @pytest.mark.parametrize("merge", [update_matches, upsert, replace_by_key])
 def test_a_source_with_a_repeated_key_is_refused(rows, merge):
     with pytest.raises(Exception, match="more than one row with key a"):

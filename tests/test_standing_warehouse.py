@@ -5,13 +5,23 @@ from unittest import mock
 import pytest
 
 from lodgelens.plans import refresh
+from lodgelens.plans.base_tables import create_base_tables
 from lodgelens.plans.consolidation import consolidate_listings
-from lodgelens.plans.deliveries import hotel_delivery_upsert
+from lodgelens.plans.deliveries import hotel_delivery_upsert, review_delivery_upsert
+from lodgelens.plans.enrichment import enrich_missing_photos
 from lodgelens.plans.live_mart import LIVE_VIEW, create_live_mart
 from lodgelens.plans.mart import MART_VIEW, dashboard_mart
 from lodgelens.plans.origins import country_stats
+from lodgelens.plans.scoring import score_backfill
 from lodgelens.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, commit_of, stopped_before, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    commit_of,
+    rows_read_by,
+    stopped_before,
+    tuples,
+    write_tables,
+)
 
 PLACE = {"parent_geo": "X", "latitude": 16.0, "longitude": 108.0}
 STORED = {"language": "en", "text": "fine", "sentiment_score": 0.9}
@@ -60,6 +70,37 @@ def test_a_stopped_delivery_resumes_and_the_next_one_with_its_stamp_applies(spar
     assert_same_rows(warehouse.read("hotel_country_stats"), country_stats(spark, out))
 
 
+def test_scoring_a_delivery_does_not_read_the_reviews_that_have_a_score(spark, given, out):
+    scored = [STORED | {"review_id": str(10_000_000 + number)} for number in range(2_000)]
+    edited = {"id": "10000001", "language": "vi", "text": "tốt"}
+    data_dir = given(hotel_reviews=scored, raw_reviews=[edited])
+    with stopped_before("_journals/score_backfill/"):
+        refresh.delivery_refresh(spark, data_dir, out)
+    assert 0 < rows_read_by(spark, lambda: score_backfill(spark, data_dir, out)) < 10
+    reviews = Warehouse(spark, out, out).read("hotel_reviews")
+    assert tuples(reviews.groupBy("sentiment_score").count()) == [(0.667, 1), (0.9, 1_999)]
+
+
+def test_storing_unscored_reviews_apart_changes_no_row_and_no_report(spark, awkward_dir, out):
+    def outcome(folder, apart):
+        folders, warehouse = (spark, awkward_dir, folder), Warehouse(spark, folder, folder)
+        create_base_tables(*folders)
+        merged = review_delivery_upsert(*folders, unscored_apart=apart)
+        results = merged, score_backfill(*folders), warehouse.read("hotel_reviews")
+        reports = map(warehouse.last_report, ("review_delivery_upsert", "score_backfill"))
+        return [*map(tuples, results), *reports]
+
+    assert outcome(f"{out}_apart", True) == outcome(out, False)
+
+
+def test_hotels_without_a_photo_are_looked_for_once(spark, given, out):
+    photos = [{"hotel_id": "1"}] * 2_000
+    data_dir = given(hotels_core=STANDING["hotels_core"] * 2 + [{}], hotel_photos=photos)
+    assert rows_read_by(spark, lambda: enrich_missing_photos(spark, data_dir, out)) < 2_100
+    unlucky = Warehouse(spark, out, out).read("hotels_without_results")
+    assert tuples(unlucky.select("hotel_id")) == [("2",), ("3",)]
+
+
 def test_the_live_mart_shows_later_writes_as_a_new_publication_does(spark, given, out):
     data_dir = given(**STANDING, raw_hotels=[{"locationid": "4", "parentgeo": "X"}])
     assert tuples(create_live_mart(spark, data_dir, out).select("review_count")) == [(0,)] * 3

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lodgelens.plans.base_tables import compact_table, expired_folders
 from lodgelens.sources.locations import Journal, Location, WriteConflict
-from lodgelens.sources.tables import read_table
+from lodgelens.sources.tables import Flag, read_table
 from lodgelens.sources.warehouse import Warehouse
 from lodgelens.staging import stage, temporary_stages
 from tests.support import commit_of, frame, stopped_before, tuples
@@ -100,6 +100,22 @@ def test_expired_folders_are_just_those_that_kept_versions_do_not_need(spark, wa
     assert expired_folders(spark, out, table="t", keep_versions=1).count() == 3
 
 
+def test_flagged_rows_are_replaced_and_expire_alone(spark, warehouse, rows, out):
+    warehouse.create_namespace()
+    table = warehouse.own_table("t", range_key="key")
+    staying = [(None, None), (None, 1), ("10000001", 1), ("10000001", 1)]
+    blank = Flag("blank", F.isnull("value"))
+    written = table.replace(rows(*staying, ("10000002", None)), split_by=blank)
+    assert tuples(written.frame) == tuples(table.read()) == [*staying, ("10000002", None)]
+
+    filled = rows(("10000002", 2))
+    assert table.touched_by(filled).rows.count() == 3
+    table.replace(filled, table.touched_by(filled, blank))
+    assert tuples(spark.table(f"{warehouse.namespace}.t")) == [*staying, ("10000002", 2)]
+    ((expired,),) = expired_folders(spark, out, table="t", keep_versions=1).collect()
+    assert tuples(spark.read.parquet(expired)) == [("10000002", None)]
+
+
 def test_only_stages_made_in_a_temporary_block_are_removed(rows):
     def folder_of(written):
         return Path(written.frame.inputFiles()[0].removeprefix("file:")).parent
