Find the headers of traced exports in one pass

Symptom: load_unnumbered_exports read the whole folder again for every column order and line ending in it.
Evidence: With four layouts, five text scans of 200,977 lines each made up 1,004,885 of the 1,748,899 rows read on 0.015 GB.
Fix: The headers, one row per file, are staged once, and the files of all layouts are listed from them in one step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 482 -> 366 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 1.67 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 1242 -> 884 s, shuffle 4.06 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 22.81 -> 10.02 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 442 -> 293 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 1.67 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -118,7 +118,9 @@ def read_traced_csv_sheet(spark: SparkSession, path: str, schema: StructType) ->
         "_read": F.monotonically_increasing_id(),
     }
     traced = StructType.fromDDL(f"{cells.toDDL()}, source_file string, _file string, _read long")
-    sheets = _sheets_by_layout(_headers_of_files(spark, path), path, cells)
+    # Finding the headers takes a pass over the files, and mixed layouts look at them twice.
+    headers = stage(_headers_of_files(spark, path)).frame
+    sheets = _sheets_by_layout(headers, path, cells)
     declared = (_as_declared(s.withColumns(origin), traced, file) for file, s in sheets.items())
     records = stage(reduce(DataFrame.unionByName, declared)).frame
 
@@ -141,18 +143,22 @@ def _sheets_by_layout(files: DataFrame, path: str, schema: StructType) -> dict[s
     if not examples:
         raise FileNotFoundError(f"{path} holds no CSV file")
 
+    paths = _paths_of(files, layout) if len(examples) > 1 else {}
     sheets = {}
     for columns, (example, header) in examples:
         if not header:
             raise schemas.SchemaError(f"{example}: no header with {_IN_EVERY_HEADER} in line 1")
-        paths = [path] if len(examples) == 1 else _paths_of(files.where(layout == columns))
-        sheets[example] = _csv_reader(files.sparkSession, header, schema).csv(paths)
+        reader = _csv_reader(files.sparkSession, header, schema)
+        sheets[example] = reader.csv(paths[columns] if paths else [path])
     return sheets
 
 
-def _paths_of(files: DataFrame) -> list[str]:
-    """The list is no longer than the one that Spark itself keeps to read the folder."""
-    return [row.file for row in files.select("file").collect()]
+def _paths_of(files: DataFrame, layout: Column) -> dict[str, list[str]]:
+    """Each layout's files. They are no more than Spark itself lists to read the folder."""
+    paths = {}
+    for columns, file in files.select(layout, "file").collect():
+        paths.setdefault(columns, []).append(file)
+    return paths
 
 
 def _numbered(sheet: DataFrame, offsets: DataFrame) -> DataFrame:

@@ -2,14 +2,16 @@
 
 import csv
 from datetime import date
+from itertools import product
 
 import pytest
 
 from lodgelens import schemas
 from lodgelens.plans.loading import load_traced_exports
-from tests.support import tuples
+from tests.support import rows_read_by, tuples
 
 HEADERS = [name for name in schemas.REVIEW_SHEET.names if name != "row_no"]
+LAYOUTS = list(product([HEADERS, HEADERS[::-1]], ["\n", "\r\n"]))
 
 
 def write_export(path, headers, line_ending, *rows):
@@ -34,6 +36,26 @@ def test_records_are_numbered_by_file_name_and_place(spark, tmp_path):
     ]
 
 
+def test_headers_are_looked_for_once_however_many_layouts_there_are(spark, tmp_path):
+    for number, layout in enumerate(LAYOUTS):
+        write_export(tmp_path / f"{number}.csv", *layout, *[{"id": "1"}] * 250)
+    # One pass each finds the headers, parses the records, counts them and stores them.
+    assert rows_read_by(spark, lambda: load_traced_exports(spark, str(tmp_path))) < 4_100
+
+
+def test_blank_repeated_and_stray_header_rows_stay_in_every_layout(spark, tmp_path):
+    rows = [{}, {"id": "1"}, {"id": "1"}, dict(zip(HEADERS, HEADERS))]
+    for number, layout in enumerate(LAYOUTS * 2):
+        write_export(tmp_path / f"{number}.csv", *layout, *rows)
+    (tmp_path / "empty.csv").touch()
+    loaded = load_traced_exports(spark, str(tmp_path))
+    assert tuples(loaded.select("load_no", "source_file", "source_row", "review_id")) == [
+        (4 * number + place, f"{number}.csv", place, review_id)
+        for number in range(8)
+        for place, review_id in enumerate([None, "1", "1", "id"], 1)
+    ]
+
+
 def test_one_file_that_lacks_a_column_stops_the_load(spark, tmp_path):
     write_export(tmp_path / "a.csv", HEADERS, "\n", {"id": "1"})
     write_export(tmp_path / "b.csv", HEADERS[:-1], "\n", {"id": "2"})
